@@ -1,0 +1,212 @@
+"""Windows and joins that stay spread over the cluster when one key holds a large share of the rows.
+
+A window sends all rows of a key to one task, and so does a join. Change logs always have a few keys that
+change all the time and a few commits that touch everything. The helpers here find such *heavy* groups in
+a small sample and cut them into slices. The sample only decides where work runs, never what comes out,
+and the cuts are constants of the plan, so a retried task computes the same rows again.
+
+Each helper reads its input once to count it and once to sample it: pass scans or materialized rows.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rowtide.functions.columns import count_below, long_array, quoted, union_all
+from rowtide.workspace import freeze_partitions, materialize
+
+# The sample has about SAMPLES_PER_SLICE * MAX_SLICES rows of a few integers at most, whatever the input.
+SLICES_PER_PARTITION = 4
+SAMPLES_PER_SLICE = 16
+MAX_SLICES = 32_768
+
+_SLICE = "_slice"
+_CARRIED = "_carried"
+
+
+@dataclass(frozen=True)
+class Fold:
+    """A value combined over a run of rows, such that folding the results of adjoining runs folds both."""
+
+    value: Column
+    over_window: Callable[[Column], Column]
+    over_slice: Callable[[Column, Column], Column]
+
+
+def total(value: Column) -> Fold:
+    return Fold(value, F.sum, lambda values, _: F.sum(values))
+
+
+def greatest(value: Column) -> Fold:
+    return Fold(value, F.max, lambda values, _: F.max(values))
+
+
+def nearest(value: Column) -> Fold:
+    """The closest value that isn't null. Wrap it in a struct to get `lag` or `lead`."""
+    return Fold(
+        value,
+        lambda values: F.last(values, ignorenulls=True),
+        lambda values, place: F.max_by(values, F.when(values.isNotNull(), place)),
+    )
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows grouped by `keys` and sorted by the integer columns `order`, cut into slices at `cuts`."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: Sequence[tuple[int, ...]] = ()
+
+    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add each fold over the rows before this one in its group; null where there are none."""
+        return self._fold(rows, folds, lambda place: place)
+
+    def following(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add each fold over the rows after this one in its group; null where there are none."""
+        return self._fold(rows, folds, F.bitwise_not)
+
+    def _fold(self, rows: DataFrame, folds: dict[str, Fold], direct: Callable[[Column], Column]) -> DataFrame:
+        def running(groups: Sequence[str], order: Sequence[Column]) -> dict[str, Column]:
+            earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+            return {name: fold.over_window(F.col(name)).over(earlier) for name, fold in folds.items()}
+
+        place = [direct(F.col(name)) for name in self.order]
+        rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
+        if not self.cuts:
+            return rows.withColumns(running(self.keys, place))
+
+        # One extra row at the head of each slice carries in the fold of all slices before it.
+        rows = rows.withColumn(_SLICE, self._slice_number())
+        summaries = [fold.over_slice(F.col(name), F.struct(*place)).alias(name) for name, fold in folds.items()]
+        carried = (
+            rows.groupBy(*self.keys, _SLICE)
+            .agg(*summaries)
+            .withColumns({**running(self.keys, [direct(F.col(_SLICE))]), _CARRIED: F.lit(True)})
+        )
+        return (
+            union_all([rows.withColumn(_CARRIED, F.lit(False)), carried])
+            .withColumns(running([*self.keys, _SLICE], [F.desc(_CARRIED), *place]))
+            .where(~F.col(_CARRIED))
+            .drop(_SLICE, _CARRIED)
+        )
+
+    def _slice_number(self) -> Column:
+        place = F.array(_group_hash(self.keys), *[F.col(name).cast("bigint") for name in self.order])
+        return count_below(long_array(self.cuts, nested=True), len(self.cuts), place)
+
+
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    build: Callable[[DataFrame, Ordering], DataFrame],
+) -> DataFrame:
+    """Apply `build`, which works group by group and in order, without giving one task a heavy group.
+
+    `build` is called once for the ordinary groups, whose aggregates and windows then share one shuffle,
+    and once for the heavy ones, which are sliced. With no `keys`, all rows form one group. The `order`
+    columns must be integers and not null.
+    """
+    heavy = _heavy_groups(rows, keys, order)
+    cuts = [
+        (group, *place)
+        for group, places in sorted(heavy.items())
+        for place in sorted(places)[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]
+    ]
+    if not keys:
+        return build(rows, Ordering(keys, order, cuts))
+    is_heavy = _is_among(keys, heavy)
+    ordinary = build(rows.where(~is_heavy).repartition(*keys), Ordering(keys, order))
+    if not heavy:
+        return ordinary
+    return ordinary.unionByName(build(rows.where(is_heavy), Ordering(keys, order, cuts)))
+
+
+def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+    """Add each fold over the rows that precede a row in its group. See `in_order`."""
+    return in_order(rows, keys, order, lambda part, ordering: ordering.preceding(part, **folds))
+
+
+def fold_up_to(probes: DataFrame, marks: DataFrame, position: str, **folds: Fold) -> DataFrame:
+    """Add to each of `probes` the folds over all `marks` whose integer `position` is at most its own.
+
+    This answers an inequality join by sorting both sides together, so the work is their sum, not their product.
+    """
+    # Marks go first within a position; the hash lets a crowd of probes at one position be sliced.
+    turn = F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("_turn")
+    values = [fold.value.alias(name) for name, fold in folds.items()]
+    line = union_all([probes.select("*", turn), marks.select(position, F.lit(-1).alias("_turn"), *values)])
+    folds = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+    return with_preceding(materialize(line), [], [position, "_turn"], **folds).where("_turn >= 0").drop("_turn")
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which many `rows` may meet the same row of `lookup`.
+
+    The rows of a heavy key are salted by the columns `spread_by`, which should tell them apart, and its
+    lookup row is repeated once per salt: about twice per slice in all. If `rows` are costly to compute,
+    `like` names cheaper rows with the same heavy keys, which are sampled in their place.
+    """
+    groups_by_salts = defaultdict(list)
+    for group, places in _heavy_groups(rows if like is None else like, on).items():
+        groups_by_salts[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
+    if not groups_by_salts:
+        return rows.join(lookup, list(on), how)
+
+    salts = F.coalesce(*[F.when(_is_among(on, groups), n) for n, groups in groups_by_salts.items()], F.lit(1))
+    salted = rows.withColumn(_SLICE, F.pmod(F.hash(*map(quoted, spread_by)), salts))
+    # Equal values of different types hash differently.
+    lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
+    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*on, _SLICE], how).drop(_SLICE)
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort `rows` by columns of any type and number them from 1 without gaps.
+
+    Each partition of the result holds one sorted range. Only one count per partition is collected.
+    """
+    # The id holds the partition above bit 33 and the row's index within the partition below it.
+    ranged = freeze_partitions(rows.orderBy(*map(quoted, order)).withColumn(name, F.monotonically_increasing_id()))
+    partition, index = F.shiftright(name, 33).cast("int"), F.col(name).bitwiseAND((1 << 33) - 1)
+    sizes = dict(ranged.groupBy(partition).count().collect())
+    firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    return ranged.withColumn(name, F.get(long_array(firsts), partition) + index)
+
+
+def _heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
+    """For the hash of each group that is larger than a slice, the `order` values of its sampled rows."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
+    places = rows.select(_group_hash(keys), *order)
+    sampled = defaultdict(list)
+    for group, *place in places.sample(wanted / max(rows.count(), wanted), seed=0).collect():
+        sampled[group].append(tuple(place))
+    return {group: places for group, places in sampled.items() if len(places) > SAMPLES_PER_SLICE}
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.expr(_hash_sql(keys))
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_hash_sql(keys)} IN ({listed})") if listed else F.lit(False)
