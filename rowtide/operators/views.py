@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, IntegralType
 
 from rowtide.functions.columns import union_all, unpack
 from rowtide.model import HAS_ROW, ChangeLog
@@ -39,6 +39,8 @@ class Totals:
             term, data_type = F.col(name), rows.schema[name].dataType
             if isinstance(data_type, DecimalType):
                 term = term.cast(DecimalType(38, data_type.scale))
+            elif isinstance(data_type, IntegralType):
+                term = term.cast("bigint")
             return F.coalesce(F.sum(F.when(F.col("_negative"), -term).otherwise(term)), F.lit(0)).alias(name)
 
         return rows.groupBy(*self.groups).agg(*map(signed_sum, terms))
