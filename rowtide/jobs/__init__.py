@@ -28,6 +28,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def expected_sql(job: str) -> str:
-    """The statement that gives a job's result for its default parameters."""
-    return resources.files(__name__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+def expected_sql() -> dict[str, str]:
+    """By job name, the statement that gives the job's result for its default parameters."""
+    files = sorted(resources.files(__name__).joinpath("sql").iterdir(), key=lambda file: file.name)
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rowtide import build_session
+from tests.ledgers import awkward_tables, write_ledger
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,19 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_ledger(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_ledger(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["data", "awkward", "empty"])
+def ledger_dir(request) -> str:
+    """Each of the databases in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
