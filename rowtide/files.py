@@ -71,6 +71,18 @@ class Folder:
             stream.close()
         self._rename(draft, self._entry(name))
 
+    def read_mark(self, name: str) -> int | None:
+        """The number that `move_mark` last saved under that name, or None."""
+        return max(self.numbers(name), default=None)
+
+    def move_mark(self, name: str, number: int) -> None:
+        """Save a number that keeps changing. It is part of an empty subfolder's name, so one rename moves it."""
+        saved = self.read_mark(name)
+        if saved is None:
+            self._fs.mkdirs(self._entry(f"{name}={number}"))
+        elif saved != number:
+            self._rename(self._entry(f"{name}={saved}"), self._entry(f"{name}={number}"))
+
     def publish_as(self, target: Folder) -> None:
         """Give this folder its final name, which must be free."""
         self._rename(self._path, target._path)
