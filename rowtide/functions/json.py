@@ -6,37 +6,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
+_ERROR = "error"
 
 
-def object_members(text: Column) -> Column:
-    """The top-level members as a map from name to text; null unless `text` is one standard JSON object.
+def member_texts(text: Column, names: Sequence[str]) -> Column:
+    """A struct with the text of each named member; null unless `text` is one standard JSON object.
 
-    A repeated name keeps all its entries, in order. Spark's parser stops at the end of the first value
-    and so overlooks anything behind it. The text is therefore parsed as the first element of a list whose
-    second element is a seal: only a single, whole value leaves the seal in its place.
+    Of repeated members the last counts. Spark's parser stops at the end of the first value and so overlooks
+    anything behind it. The text is therefore parsed inside a list, between two seals that depend on its
+    hash: only a single, whole value leaves both in their places.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, "array<map<string,string>>", _STANDARD_ONLY)
+    code = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), code, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    item = _fields([*names, _SEAL], StringType())
+    schema = StructType().add("items", ArrayType(item)).add(_ERROR, StringType())
+    parsed = F.from_json(sealed, schema, {**_STANDARD_ONLY, "columnNameOfCorruptRecord": _ERROR})
+
+    def between_seals(result: Column) -> Column:
+        first, middle, last = (F.get(result["items"], place) for place in range(3))
+        intact = result[_ERROR].isNull() & (first[_SEAL] == code) & (last[_SEAL] == code)
+        return F.when(intact, middle)
+
     # The one-element array binds the parsed value to a name, so that the text is parsed only once.
-    intact = F.filter(F.array(parsed), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1)["seal"] == seal))
-    return F.get(F.get(intact, 0), 0)
+    return F.get(F.transform(F.array(parsed), between_seals), 0)
 
 
-def member_text(members: Column, name: str) -> Column:
-    """The text of the last member of that name in `object_members`; null if it is absent or null."""
-    place_from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - place_from_end)
+def is_json_object(text: Column) -> Column:
+    return member_texts(text, []).isNotNull()
 
 
 def member_variants(text: Column, names: Sequence[str]) -> Column:
     """The named members as a struct of variants, which unlike text remember their JSON type."""
-    return F.from_json(text, StructType([StructField(name, VariantType()) for name in names]), _STANDARD_ONLY)
+    return F.from_json(text, _fields(names, VariantType()), _STANDARD_ONLY)
 
 
 def is_json_string(variant: Column, text: Column) -> Column:
     """Whether the member with this variant and this text was written as a JSON string."""
     return (F.schema_of_variant(variant) == "STRING") & variant.try_cast("string").eqNullSafe(text)
+
+
+def _fields(names: Sequence[str], data_type: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name in names])

@@ -6,11 +6,12 @@ chain. Every pass is materialized, so a lost executor repeats part of one pass a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import union_all
 from rowtide.model import FEED_VERSION, VERSION, ChangeLog
+from rowtide.operators.components import connected_components
 from rowtide.operators.feed import newest_versions
 from rowtide.operators.skew import Ordering, in_order, spread_join, total
 from rowtide.workspace import materialize
@@ -77,48 +78,10 @@ def independent_commit_groups(log: ChangeLog, since: int) -> DataFrame:
     def place_in_group(commits: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.preceding(commits, _earlier=total(F.lit(1)))
 
-    groups = members.groupBy("component").agg(F.min(VERSION).alias("group_version"), F.count("*").alias("group_commits"))
+    groups = members.groupBy("component").agg(
+        F.min(VERSION).alias("group_version"), F.count("*").alias("group_commits")
+    )
     placed = in_order(members, ["component"], [VERSION], place_in_group)
     return spread_join(placed, groups, ["component"], spread_by=[VERSION], like=members).select(
         VERSION, "group_version", "group_commits", (F.coalesce("_earlier", F.lit(0)) + 1).alias("replay_position")
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """For the graph of a two-column table of links, `node` and a `component` label, which is one of its nodes.
-
-    Nodes that are linked only to themselves are left out. This is randomised contraction (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020): in each pass every node merges into the
-    neighbour with the least hash, until no link is left. The merges are then undone, last first.
-    """
-    edges = materialize(_simplified(links))
-    merges = []
-    while not edges.isEmpty():
-        merged = materialize(_merges(edges, seed=len(merges)))
-        merges.append(merged)
-        moved = spread_join(edges, merged.toDF("a", "_a"), ["a"], spread_by=["b"], how="inner")
-        moved = spread_join(moved, merged.toDF("b", "_b"), ["b"], spread_by=["a"], how="inner", like=edges)
-        edges = materialize(_simplified(moved.select("_a", "_b")))
-
-    labels = edges.toDF("node", "component")
-    for merged in reversed(merges):
-        labelled = spread_join(merged, labels.toDF("into", "component"), ["into"], spread_by=["node"])
-        labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
-    return labels
-
-
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one it merges `into`: of itself and its neighbours, that with the least hash."""
-
-    def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    into = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), into.alias("into"))
-    return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
-
-
-def _simplified(links: DataFrame) -> DataFrame:
-    """Each link between two different nodes once, as (a, b) with a < b."""
-    ends = links.columns
-    return links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a < b").distinct()

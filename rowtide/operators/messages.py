@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import all_of
-from rowtide.functions.json import is_json_string, member_text, member_variants, object_members
+from rowtide.functions.json import is_json_object, is_json_string, member_texts, member_variants
 from rowtide.functions.parsing import matches, parse_as
 from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE
 
@@ -31,16 +31,16 @@ def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]
     operation and key, and a 'bad_value' if another member doesn't have its column's type. Nothing is
     coerced: "7" is no integer. Absent members are null, unknown ones ignored; of repeated ones the last counts.
     """
-    members, typed = F.col("_members"), F.col("_typed")
+    texts, typed = F.col("_texts"), F.col("_typed")
     parsed = (
-        messages.withColumns({"_members": object_members(F.col(BODY)), "_variants": member_variants(F.col(BODY), schema.names)})
-        .withColumn("_texts", F.struct(*[member_text(members, name).alias(name) for name in schema.names]))
+        messages.withColumn("_texts", member_texts(F.col(BODY), schema.names))
+        .withColumn("_variants", member_variants(F.col(BODY), schema.names))
         .withColumn("_typed", F.struct(*[_typed_member(field).alias(field.name) for field in schema]))
     )
     header_ok = all_of(typed[name].isNotNull() for name in [FEED_VERSION, FEED_OP, *keys])
-    values_ok = all_of(F.col("_texts")[name].isNull() | typed[name].isNotNull() for name in schema.names)
+    values_ok = all_of(texts[name].isNull() | typed[name].isNotNull() for name in schema.names)
     status = (
-        F.when(members.isNull(), "malformed")
+        F.when(texts.isNull(), "malformed")
         .when(~header_ok | ~typed[FEED_OP].isin(INSERT, UPDATE, DELETE), "bad_header")
         .when(~values_ok, "bad_value")
         .otherwise(OK)
@@ -51,9 +51,10 @@ def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]
 
 def unknown_members(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogued table, the members of its messages that are no column of it, and when they were seen."""
-    names = F.array_except(F.map_keys(object_members(F.col(BODY))), F.lit([FEED_VERSION, FEED_OP]))
+    names = F.array_except(F.json_object_keys(BODY), F.lit([FEED_VERSION, FEED_OP]))
     return (
-        messages.select(TABLE_NAME, "received_at", F.explode(names).alias("field_name"))
+        messages.where(is_json_object(F.col(BODY)))
+        .select(TABLE_NAME, "received_at", F.explode(names).alias("field_name"))
         .groupBy(TABLE_NAME, "field_name")
         .agg(
             F.count("*").alias("messages"),

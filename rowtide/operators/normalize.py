@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,6 @@ def land_records(
     require_supported(schema)
     require_columns(schema.names, keys, "the declared schema")
     require_columns(records.columns, [RECORD_ID, VERSION, OP, *schema.names], "the landed log")
-    spark = records.sparkSession
 
     version = parsing.parse_integer(F.trim(VERSION))
     op = F.when(F.trim(OP).isin(INSERT, UPDATE, DELETE), F.trim(OP))
@@ -93,29 +92,37 @@ def land_records(
         .when(~all_of(convert(schema[key], zone).isNotNull() for key in keys), "bad_key")
     )
     header = [RECORD_ID, version.alias(VERSION), op.alias(OP)]
-    id_field = records.schema[RECORD_ID]
 
-    content = F.struct(*[quoted(name) for name in sorted(records.columns) if name != RECORD_ID])
-    fingerprint = F.unhex(F.sha2(F.to_json(content), 256)).alias(_FINGERPRINT)
-    (
-        records.where(problem.isNull())
-        .groupBy(fingerprint)
-        .agg(F.min_by(F.struct(*header, *typed_columns(schema, zone)), RECORD_ID).alias("_first"))
-        .join(_stored(spark, table, T.StructField(_FINGERPRINT, T.BinaryType())), _FINGERPRINT, "left_anti")
-        .select("_first.*", _FINGERPRINT)
-        .write.parquet(table, mode="append")
+    originals = _first_copies(records.where(problem.isNull()))
+    _append_missing(originals.select(*header, *typed_columns(schema, zone), _FINGERPRINT), _FINGERPRINT, table)
+    _append_missing(records.where(problem.isNotNull()).withColumn(STATUS, problem), RECORD_ID, quarantine)
+
+    landed = _stored(records.sparkSession, table, records.schema[RECORD_ID]).withColumn("_landed", F.lit("landed"))
+    return (
+        records.select(*header, *[convert(schema[key], zone).alias(key) for key in keys], problem.alias(STATUS))
+        .join(landed, RECORD_ID, "left")
+        .withColumn(STATUS, F.coalesce(STATUS, "_landed", F.lit("repeat")))
+        .drop("_landed")
     )
-    (
-        records.where(problem.isNotNull())
-        .withColumn(STATUS, problem)
-        .join(_stored(spark, quarantine, id_field), RECORD_ID, "left_anti")
-        .write.parquet(quarantine, mode="append")
+
+
+def _first_copies(records: DataFrame) -> DataFrame:
+    """Of records that are equal but for their id, the one with the least id, and a digest of its content.
+
+    Spark applies the rank filter within each task before it shuffles, so a much repeated record is no burden.
+    """
+    content = F.struct(*[quoted(name) for name in sorted(records.columns) if name != RECORD_ID])
+    return (
+        records.withColumn(_FINGERPRINT, F.unhex(F.sha2(F.to_json(content), 256)))
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(_FINGERPRINT).orderBy(RECORD_ID)))
+        .where("_copy = 1")
+        .drop("_copy")
     )
 
-    landed = _stored(spark, table, id_field).withColumn("_landed", F.lit("landed"))
-    return records.select(
-        *header, *typed_columns(T.StructType([schema[key] for key in keys]), zone), problem.alias(STATUS)
-    ).join(landed, RECORD_ID, "left").withColumn(STATUS, F.coalesce(STATUS, "_landed", F.lit("repeat"))).drop("_landed")
+
+def _append_missing(rows: DataFrame, identity: str, path: str) -> None:
+    stored = _stored(rows.sparkSession, path, rows.schema[identity])
+    rows.join(stored, identity, "left_anti").select(*map(quoted, rows.columns)).write.parquet(path, mode="append")
 
 
 def _stored(spark: SparkSession, path: str, field: T.StructField) -> DataFrame:
