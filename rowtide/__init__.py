@@ -7,7 +7,7 @@ from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.sinks.stored_log import StoredLog
 from rowtide.sinks.tables import KeyedTable, PartitionedTable
 from rowtide.sources.database import DatabaseFeed
-from rowtide.sources.parquet import read_log, stream_log
+from rowtide.sources.parquet import read_log, stream_log, stream_sink
 from rowtide.streaming.database import start_database_feed
 from rowtide.streaming.feed import FeedSettings, start_feed, start_feeds
 
@@ -29,4 +29,5 @@ __all__ = [
     "start_feed",
     "start_feeds",
     "stream_log",
+    "stream_sink",
 ]

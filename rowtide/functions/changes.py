@@ -20,9 +20,10 @@ def last_change(*carried: Column | str) -> Column:
     return F.max(F.struct(VERSION, SEQ, (F.col(OP) == DELETE).alias(DELETES), *carried))
 
 
-def first_change() -> Column:
-    """The group's first change: its version, its `change_seq` and INSERTS."""
-    return F.min(F.struct(VERSION, SEQ, (F.col(OP) == INSERT).alias(INSERTS)))
+def first_change(where: Column | None = None) -> Column:
+    """The group's first change that meets `where`: its version, its `change_seq` and INSERTS."""
+    change = F.struct(VERSION, SEQ, (F.col(OP) == INSERT).alias(INSERTS))
+    return F.min(change if where is None else F.when(where, change))
 
 
 def first_change_of_last_commit(*carried: Column | str) -> Column:

@@ -16,7 +16,7 @@ def _epoch() -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is earlier."""
-    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(moment: Column) -> Column:

@@ -15,14 +15,14 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from rowtide.jobs import feeds, history, landing, monitoring, planning, replicas, streams
+from rowtide.jobs import feeds, history, landing, live_tables, monitoring, planning, replicas, streams
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job, by name."""
     return {
         name: function
-        for module in (feeds, streams, planning, landing, replicas, history, monitoring)
+        for module in (feeds, streams, live_tables, planning, landing, replicas, history, monitoring)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

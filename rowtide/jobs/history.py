@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, read_table
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, SYNC_VERSION, read_table
 from rowtide.operators import history
 from rowtide.sinks.tables import PartitionedTable
 from rowtide.workspace import new_path
@@ -35,6 +35,16 @@ def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.column_changes(ACCOUNTS.log(spark, data_dir))
 
 
+def changed_columns_feed(spark: SparkSession, data_dir: str, start: int = SYNC_VERSION) -> DataFrame:
+    """Each account's net change with the columns that really differ, so that consumers can skip the others."""
+    return history.net_column_changes(ACCOUNTS.log(spark, data_dir), start)
+
+
+def commit_rollback(spark: SparkSession, data_dir: str, version: int = 82_000_000) -> DataFrame:
+    """The changes that undo one commit to the accounts, such as a mistaken purge, and which of them are safe."""
+    return history.undo_commit(ACCOUNTS.log(spark, data_dir), version)
+
+
 def as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock insert and update with its owner's tier and balance as they were at that commit."""
     stock, accounts = STOCK.log(spark, data_dir), ACCOUNTS.log(spark, data_dir)

@@ -94,7 +94,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.unknown_members(delivered, catalog)
 
 
-def log_compaction(spark: SparkSession, data_dir: str, horizon: int = SYNC_VERSION, out: str | None = None) -> DataFrame:
+def log_compaction(
+    spark: SparkSession, data_dir: str, horizon: int = SYNC_VERSION, out: str | None = None
+) -> DataFrame:
     """Store a smaller account log that keeps only each account's last change up to `horizon`."""
     compacted = upkeep.compact_log(ACCOUNTS.log(spark, data_dir), horizon, out or new_path(spark, "compacted-log"))
     return compacted.read().drop(VERSION_BUCKET)

@@ -47,8 +47,8 @@ class Tracked:
     def log(self, spark: SparkSession, data_dir: str) -> ChangeLog:
         return read_log(spark, table_path(data_dir, self.log_name), self.keys)
 
-    def log_stream(self, spark: SparkSession, data_dir: str) -> ChangeLog:
-        return stream_log(spark, table_path(data_dir, self.log_name), self.keys)
+    def log_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> ChangeLog:
+        return stream_log(spark, table_path(data_dir, self.log_name), self.keys, files_per_batch=files_per_batch)
 
     def feed_settings(self, data_dir: str, out: str, **options) -> FeedSettings:
         """The table's feed, with its sink and its checkpoint under `out`."""

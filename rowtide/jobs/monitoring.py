@@ -53,19 +53,24 @@ def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.landing_lag(ACCOUNTS.log(spark, data_dir), read_table(spark, data_dir, "commit_log"))
 
 
-def change_volume_forecast(spark: SparkSession, data_dir: str, learn_from: str = "2025-03-03", weeks: int = 3) -> DataFrame:
+def change_volume_forecast(
+    spark: SparkSession, data_dir: str, learn_from: str = "2025-03-03", weeks: int = 3
+) -> DataFrame:
     """Next week's account changes per hour, learned from the weeks before, to size batches and clusters."""
     return learning.forecast_volume(ACCOUNTS.log(spark, data_dir), datetime.fromisoformat(learn_from), weeks)
 
 
-def rechange_prediction(spark: SparkSession, data_dir: str, cutoff: int = 75_000_000, horizon: int = 25_000_000) -> DataFrame:
+def rechange_prediction(
+    spark: SparkSession, data_dir: str, cutoff: int = 75_000_000, horizon: int = 25_000_000
+) -> DataFrame:
     """Each account's chance of changing again, so that a replica can store busy rows apart from settled ones."""
     return learning.rechange_scores(ACCOUNTS.log(spark, data_dir), cutoff, horizon)
 
 
 def hierarchy_change_impact(spark: SparkSession, data_dir: str, since: int = 90_000_000) -> DataFrame:
     """Every account at or beneath a changed account, whose inherited values must be refreshed."""
-    return dependencies.rows_beneath_changes(ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir), "parent_id", since)
+    log, table = ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir)
+    return dependencies.rows_beneath_changes(log, table, "parent_id", since)
 
 
 def commit_dependency_groups(spark: SparkSession, data_dir: str, since: int = 90_000_000) -> DataFrame:

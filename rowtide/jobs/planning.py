@@ -26,7 +26,9 @@ def next_versions_all(spark: SparkSession, data_dir: str, start: int = 0) -> Dat
     return versions.next_versions(STOCK.log(spark, data_dir), start, NO_CAP)
 
 
-def next_versions_top_n(spark: SparkSession, data_dir: str, start: int = SYNC_VERSION, max_changes: int = 100) -> DataFrame:
+def next_versions_top_n(
+    spark: SparkSession, data_dir: str, start: int = SYNC_VERSION, max_changes: int = 100
+) -> DataFrame:
     """The versions that make up the next capped batch of the stock feed."""
     return versions.next_versions(STOCK.log(spark, data_dir), start, max_changes)
 
@@ -74,6 +76,12 @@ def consumer_backlog(spark: SparkSession, data_dir: str, retention: int = RETENT
     return consumers.backlogs(read_table(spark, data_dir, "stream_offsets"), log)
 
 
+def retention_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many account changes an expiry up to it would remove and how many streams it would cut off."""
+    entries, commits = (read_table(spark, data_dir, name) for name in ("stream_offsets", "commit_log"))
+    return consumers.expiry_costs(entries, ACCOUNTS.log(spark, data_dir), commits)
+
+
 def offset_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoints whose offset moved backwards, and how many changes may be sent again because of it."""
     return consumers.regressions(read_table(spark, data_dir, "stream_offsets"), ACCOUNTS.log(spark, data_dir))

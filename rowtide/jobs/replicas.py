@@ -34,7 +34,9 @@ def replica_soft_delete(spark: SparkSession, data_dir: str, out: str | None = No
     return stored.read()
 
 
-def replica_resync(spark: SparkSession, data_dir: str, retention: int = 30_000_000, out: str | None = None) -> DataFrame:
+def replica_resync(
+    spark: SparkSession, data_dir: str, retention: int = 30_000_000, out: str | None = None
+) -> DataFrame:
     """Sync a stored replica from the feed, or by a full comparison if its version has expired; return the fixes."""
     copy, log, table = _inputs(spark, data_dir)
     log = log.with_retention(retention)
@@ -47,7 +49,8 @@ def partition_refresh(spark: SparkSession, data_dir: str, out: str | None = None
     month = F.trunc("opened_on", "month")
     stored = PartitionedTable(spark, out or new_path(spark, "replica"))
     if not stored.exists:
-        stored.create(copy.select(*table.columns, month.alias("opened_month")), "opened_month", sync_version=SYNC_VERSION)
+        by_month = copy.select(*table.columns, month.alias("opened_month"))
+        stored.create(by_month, "opened_month", sync_version=SYNC_VERSION)
     return replica.refresh_partitions(stored, log, table, month)
 
 
@@ -63,7 +66,8 @@ def sync_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_feed(spark: SparkSession, data_dir: str, tier: str = "gold") -> DataFrame:
     """The feed for a consumer that holds only the names and balances of one tier's accounts."""
-    return replica.filter_feed(*_inputs(spark, data_dir), SYNC_VERSION, F.col("tier") == tier, ["holder_name", "balance"])
+    wanted = F.col("tier") == tier
+    return replica.filter_feed(*_inputs(spark, data_dir), SYNC_VERSION, wanted, ["holder_name", "balance"])
 
 
 def changed_key_prefilter(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -86,7 +90,8 @@ def incremental_aggregate(spark: SparkSession, data_dir: str, out: str | None =
     before = stored.create(totals.of(copy), totals.groups, sync_version=SYNC_VERSION).read()
     views.update_totals(stored, totals, copy, log, table)
     both = union_all(
-        rows.toDF("tier", f"accounts_{when}", f"balance_{when}") for when, rows in [("before", before), ("after", stored.read())]
+        rows.toDF("tier", f"accounts_{when}", f"balance_{when}")
+        for when, rows in [("before", before), ("after", stored.read())]
     )
     shown = ["accounts_before", "accounts_after", "balance_before", "balance_after"]
     return both.groupBy("tier").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in shown])
@@ -106,7 +111,8 @@ def incremental_join_view(spark: SparkSession, data_dir: str, since: int = 90_00
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChangeLog, DataFrame]:
-    return read_table(spark, data_dir, "account_replica"), ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir)
+    copy = read_table(spark, data_dir, "account_replica")
+    return copy, ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir)
 
 
 def _seeded(spark: SparkSession, out: str | None, rows: DataFrame, keys: list[str]) -> KeyedTable:

@@ -1,9 +1,8 @@
-"""Streaming jobs. Each works off what has landed and ends; run again with the same `out`, it resumes."""
+"""Feeds as streams. Each job works off what has landed and ends; run again with the same `out`, it resumes."""
 
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,7 @@ from rowtide.model import BATCH_NO, FEED_OP, FEED_VERSION, HAS_ROW, NO_CAP, TABL
 from rowtide.operators.feed import feed_schema, newest_versions
 from rowtide.operators.messages import MESSAGE_ID, OK, STATUS
 from rowtide.sinks.batch_folder import BatchFolder
-from rowtide.sinks.tables import KeyedTable
 from rowtide.sources.parquet import stream_table
-from rowtide.streaming import monitors
 from rowtide.streaming.feed import FeedSettings, latest_rows, start_feed, start_feeds
 from rowtide.streaming.messages import start_ingest
 from rowtide.streaming.runner import await_all
@@ -59,7 +56,9 @@ def stream_feed_many_tables(
     return union_all(map(summary, TRACKED, feeds))
 
 
-def snapshot_bootstrap(spark: SparkSession, data_dir: str, start: int = 90_000_000, out: str | None = None) -> DataFrame:
+def snapshot_bootstrap(
+    spark: SparkSession, data_dir: str, start: int = 90_000_000, out: str | None = None
+) -> DataFrame:
     """Start a new consumer of the stock levels with a full copy, then hand over to the feed without a gap."""
     delivered = _follow(spark, STOCK, data_dir, out, max_changes=NO_CAP, start_version=start, snapshot_first=True)
     in_snapshot = F.col(BATCH_NO) == 0
@@ -72,34 +71,10 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str, out: str | None = N
     out = out or new_path(spark, "ingested-messages")
     schema = feed_schema(ACCOUNTS.table(spark, data_dir).schema, ACCOUNTS.keys)
     messages = stream_table(spark, table_path(data_dir, "feed_messages")).where(F.col(TABLE_NAME) == ACCOUNTS.name)
-    start_ingest(messages, schema, ACCOUNTS.keys, f"{out}/feed", f"{out}/quarantine", f"{out}/checkpoint").awaitTermination()
-    accepted = BatchFolder(spark, f"{out}/feed").read().select(MESSAGE_ID, F.lit(OK).alias(STATUS), *schema.names)
-    return union_all([accepted, BatchFolder(spark, f"{out}/quarantine").read().select(MESSAGE_ID, STATUS)])
-
-
-def stream_change_rate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the counts of inserts, updates and deletes per table and hour."""
-    out = out or new_path(spark, "change-rates")
-    logs = {tracked.name: tracked.log_stream(spark, data_dir) for tracked in TRACKED}
-    monitors.start_change_rates(logs, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return KeyedTable(spark, f"{out}/table").read()
-
-
-def stream_change_bursts(spark: SparkSession, data_dir: str, gap_minutes: int = 10, out: str | None = None) -> DataFrame:
-    """Fold each run of rapid changes to an account into one row, so that it causes one notification."""
-    out = out or new_path(spark, "bursts")
-    log, gap = ACCOUNTS.log_stream(spark, data_dir), timedelta(minutes=gap_minutes)
-    monitors.start_bursts(log, gap, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return monitors.read_bursts(spark, f"{out}/table")
-
-
-def stream_commit_lag(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep, per transaction, what it touched in each table and how long it took to land."""
-    out = out or new_path(spark, "transactions")
-    logs = {"account_rows": ACCOUNTS.log_stream(spark, data_dir), "stock_rows": STOCK.log_stream(spark, data_dir)}
-    commits = stream_table(spark, table_path(data_dir, "commit_log"))
-    monitors.start_transactions(logs, commits, f"{out}/table", f"{out}/checkpoint").awaitTermination()
-    return monitors.read_transactions(spark, f"{out}/table")
+    table, quarantine = f"{out}/feed", f"{out}/quarantine"
+    start_ingest(messages, schema, ACCOUNTS.keys, table, quarantine, f"{out}/checkpoint").awaitTermination()
+    accepted = BatchFolder(spark, table).read().select(MESSAGE_ID, F.lit(OK).alias(STATUS), *schema.names)
+    return union_all([accepted, BatchFolder(spark, quarantine).read().select(MESSAGE_ID, STATUS)])
 
 
 def _follow(spark: SparkSession, tracked: Tracked, data_dir: str, out: str | None, **options) -> DataFrame:

@@ -55,11 +55,17 @@ def check_feed_options(options: DataFrame, catalog: DataFrame) -> DataFrame:
     problem = F.coalesce(
         F.when(F.coalesce("jdbc_url", F.lit("")) == "", "no_url"), "_key_problem", F.when(cap.isNull(), "bad_cap")
     )
-    parsed = {TABLE_NAME: F.col(TABLE_NAME), "key_columns": F.col("_keys"), "max_changes": F.greatest(cap, F.lit(NO_CAP))}
+    valid = F.col("problem").isNull()
     return (
         _with_checked_keys(options, catalog)
         .withColumn("problem", problem)
-        .select("feed_id", *[F.when(F.col("problem").isNull(), value).alias(name) for name, value in parsed.items()], "problem")
+        .select(
+            "feed_id",
+            F.when(valid, F.col(TABLE_NAME)).alias(TABLE_NAME),
+            F.when(valid, F.col("_keys")).alias("key_columns"),
+            F.when(valid, F.greatest(cap, F.lit(NO_CAP))).alias("max_changes"),
+            "problem",
+        )
     )
 
 
@@ -92,7 +98,8 @@ def feed_columns(options: DataFrame, catalog: DataFrame) -> DataFrame:
 def _with_checked_keys(options: DataFrame, catalog: DataFrame) -> DataFrame:
     """The options with a trimmed table name, the parsed `_keys`, the table's `_fields` and any `_key_problem`."""
     # Databases allow a table a few thousand columns at most, which bounds these lists.
-    tables = catalog.groupBy(TABLE_NAME).agg(F.collect_list(F.struct("field_name", "field_no", "field_type")).alias("_fields"))
+    fields = F.collect_list(F.struct("field_name", "field_no", "field_type"))
+    tables = catalog.groupBy(TABLE_NAME).agg(fields.alias("_fields"))
     names = F.transform(F.split(F.coalesce("primary_key_columns", F.lit("")), ","), lambda name: F.trim(name))
     keys = F.col("_keys")
     problem = (

@@ -85,14 +85,19 @@ def rechange_scores(log: ChangeLog, cutoff: int, horizon: int) -> DataFrame:
         log.rows.groupBy(*log.keys, VERSION)
         .agg(last_change()[DELETES].alias(DELETES))
         .groupBy(*log.keys)
-        .agg(activity(earlier).alias("_then"), activity(cutoff).alias("_now"), (F.max(version) > cutoff).alias("changed_again"))
+        .agg(
+            activity(earlier).alias("_then"),
+            activity(cutoff).alias("_now"),
+            (F.max(version) > cutoff).alias("changed_again"),
+        )
         .where(F.col("_now._version").isNotNull())
     )
     stepped = [(F.rint(F.col("_then")[name] * _STEPS) / _STEPS).alias(name) for name in _FEATURES]
     label = (F.col("_now._version") > earlier).cast("double").alias("label")
-    intercept, weights = _fit_logistic(keys.where(F.col("_then._version").isNotNull()).groupBy(*stepped, label).count())
-    log_odds = sum((F.col("_now")[name] * weight for name, weight in zip(_FEATURES, weights, strict=True)), F.lit(intercept))
-    score = 1 / (1 + F.exp(-log_odds))
+    cases = keys.where(F.col("_then._version").isNotNull()).groupBy(*stepped, label).count()
+    intercept, weights = _fit_logistic(cases)
+    terms = [F.col("_now")[name] * weight for name, weight in zip(_FEATURES, weights, strict=True)]
+    score = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
     return keys.select(*log.keys, F.col("_now._version").alias("last_version"), "changed_again", score.alias("score"))
 
 
@@ -118,7 +123,7 @@ def score_commits(logs: Iterable[ChangeLog], commits: DataFrame, threshold: floa
 
     expected = changes * F.col("usual_delete_share")
     deviance = F.greatest(surprise(deletes, expected) + surprise(changes - deletes, changes - expected), F.lit(0.0))
-    finding = F.when(F.col("delete_score") > threshold, "mass_delete").when(F.col("size_score") > threshold, "oversized")
+    too_many_deletes, too_large = F.col("delete_score") > threshold, F.col("size_score") > threshold
     return (
         spread_join(profiles, habits, ["_writer"], spread_by=[VERSION])
         .withColumns(
@@ -128,7 +133,7 @@ def score_commits(logs: Iterable[ChangeLog], commits: DataFrame, threshold: floa
                 "delete_score": F.signum(deletes - expected) * F.sqrt(deviance),
             }
         )
-        .withColumn("finding", finding)
+        .withColumn("finding", F.when(too_many_deletes, "mass_delete").when(too_large, "oversized"))
         .drop("_writer", "_sizes")
     )
 

@@ -213,9 +213,12 @@ def _packed(rows: DataFrame, keys: Sequence[str], values: Sequence[str], name: s
 def _differences(
     source: DataFrame, copy: DataFrame, keys: Sequence[str], values: Sequence[str], *kept: str
 ) -> DataFrame:
-    both = _packed(source, keys, values, "_source").join(_packed(copy, keys, values, "_copy", *kept), list(keys), "full")
     left, right = F.col("_source"), F.col("_copy")
-    return both.where(left.isNull() | right.isNull() | rows_differ(left, right, values))
+    return (
+        _packed(source, keys, values, "_source")
+        .join(_packed(copy, keys, values, "_copy", *kept), list(keys), "full")
+        .where(left.isNull() | right.isNull() | rows_differ(left, right, values))
+    )
 
 
 def _by_side(only_source: str, only_copy: str, both: str) -> Column:

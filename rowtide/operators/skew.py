@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.columns import count_below, long_array, quoted, union_all
+from rowtide.functions.columns import all_of, count_below, long_array, quoted, union_all
 from rowtide.workspace import freeze_partitions, materialize
 
 # The sample has about SAMPLES_PER_SLICE * MAX_SLICES rows of a few integers at most, whatever the input.
@@ -64,6 +64,18 @@ class Ordering:
     order: Sequence[str]
     cuts: Sequence[tuple[int, ...]] = ()
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each row once, given that rows which tie in a group's order are copies.
+
+        In ordinary groups the sort that follows anyway puts copies side by side. A heavy group may consist
+        of one row's copies, which no cut can part, so there they are merged before the shuffle.
+        """
+        if self.cuts:
+            return rows.distinct()
+        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        repeats = all_of(F.lag(name).over(in_group).eqNullSafe(F.col(name)) for name in self.order)
+        return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add each fold over the rows before this one in its group; null where there are none."""
         return self._fold(rows, folds, lambda place: place)

@@ -48,7 +48,8 @@ class Totals:
     def of_replacements(self, replacements: DataFrame, old: Column, new: Column) -> DataFrame:
         """How the totals move when the rows in the struct `old` give way to those in `new`; null is no row."""
         sides = F.array(
-            F.struct(old.alias("_row"), F.lit(True).alias("_old")), F.struct(new.alias("_row"), F.lit(False).alias("_old"))
+            F.struct(old.alias("_row"), F.lit(True).alias("_old")),
+            F.struct(new.alias("_row"), F.lit(False).alias("_old")),
         )
         rows = replacements.select(F.inline(sides)).where(F.col("_row").isNotNull()).select("_row.*", "_old")
         return self.of(rows, take_back=F.col("_old"))

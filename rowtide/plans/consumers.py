@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import union_all
 from rowtide.functions.parsing import parse_integer
-from rowtide.model import ALL_HISTORY, BATCH_NO, FEED_VERSION, SEQ, VERSION, ChangeLog
+from rowtide.model import ALL_HISTORY, BATCH_NO, COMMITTED_AT, FEED_VERSION, SEQ, VERSION, ChangeLog
 from rowtide.operators.skew import fold_up_to, greatest, nearest, total, with_preceding
 from rowtide.plans.versions import END_VERSION, FEED_ROWS, START_VERSION, pending_versions
+from rowtide.workspace import materialize
 
 STREAM = "stream_id"
 RESUME_VERSION = "resume_version"
@@ -51,7 +52,8 @@ def regressions(entries: DataFrame, log: ChangeLog) -> DataFrame:
     offsets = _valid(entries).select(STREAM, BATCH_NO, END_VERSION)
     fallen = with_preceding(offsets, [STREAM], [BATCH_NO], high_version=greatest(F.col(END_VERSION)))
     fallen = fallen.where(F.col(END_VERSION) < F.col("high_version"))
-    return _count_between(fallen, F.col(END_VERSION), F.col("high_version"), _changes_per_version(log, "repeated_changes"))
+    counts = _changes_per_version(log, "repeated_changes")
+    return _count_between(fallen, F.col(END_VERSION), F.col("high_version"), counts)
 
 
 def skipped_batches(entries: DataFrame, log: ChangeLog) -> DataFrame:
@@ -64,8 +66,28 @@ def skipped_batches(entries: DataFrame, log: ChangeLog) -> DataFrame:
         .where(F.col("_empty") & (F.col(START_VERSION) < F.col(END_VERSION)))
         .select(STREAM, BATCH_NO, START_VERSION, END_VERSION)
     )
-    counted = _count_between(suspects, F.col(START_VERSION), F.col(END_VERSION), _feed_rows_per_version(log, "lost_rows"))
-    return counted.where("lost_rows > 0")
+    counts = _feed_rows_per_version(log, "lost_rows")
+    return _count_between(suspects, F.col(START_VERSION), F.col(END_VERSION), counts).where("lost_rows > 0")
+
+
+def expiry_costs(entries: DataFrame, log: ChangeLog, commits: DataFrame) -> DataFrame:
+    """For each day with commits, what it would mean to expire the log up to the end of that day.
+
+    `min_valid_version` is the greatest version committed by then. `removed_changes` lie at or below it.
+    `expired_streams` would resume below it, and so need a new full copy.
+    """
+    days = materialize(
+        commits.groupBy(F.unix_date(F.col(COMMITTED_AT).cast("date")).alias("_day")).agg(F.max(VERSION).alias(VERSION))
+    )
+    cutoffs = with_preceding(days, [], ["_day"], _earlier=greatest(F.col(VERSION))).select(
+        F.date_from_unix_date("_day").alias("expire_through"), F.greatest(VERSION, "_earlier").alias(VERSION)
+    )
+    first_needed = F.try_add(RESUME_VERSION, F.lit(1)).alias(VERSION)
+    streams = resume_points(entries).groupBy(first_needed).agg(F.count("*").alias("expired_streams")).dropna()
+    names = ["removed_changes", "expired_streams"]
+    counts = union_all([_changes_per_version(log, "removed_changes"), streams])
+    costs = fold_up_to(cutoffs, counts, VERSION, **{name: total(F.col(name)) for name in names})
+    return costs.fillna(0, names).withColumnRenamed(VERSION, "min_valid_version")
 
 
 def _offset() -> Column:
@@ -90,7 +112,7 @@ def _count_between(ranges: DataFrame, start: Column, end: Column, counts: DataFr
     A sum over a range is the running total at its end less that at its start.
     """
     names = [name for name in counts.columns if name != VERSION]
-    borders = [F.struct(version.alias(VERSION), F.lit(sign).alias("_sign")) for version, sign in [(start, -1), (end, 1)]]
+    borders = [F.struct(at.alias(VERSION), F.lit(sign).alias("_sign")) for at, sign in [(start, -1), (end, 1)]]
     probes = ranges.select("*", F.inline(F.array(*borders)))
     totals = fold_up_to(probes, counts, VERSION, **{name: total(F.col(name)) for name in names}).fillna(0, names)
     return totals.groupBy(*ranges.columns).agg(*[F.sum(F.col(name) * F.col("_sign")).alias(name) for name in names])

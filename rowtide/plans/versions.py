@@ -103,11 +103,11 @@ def hourly_start_versions(commits: DataFrame) -> DataFrame:
         )
     )
     hour = F.col("_hour")
-    hours = with_preceding(hours, [], ["_hour"], _earlier_hour=greatest(hour), **{START_VERSION: greatest(F.col(VERSION))})
+    hours = with_preceding(hours, [], ["_hour"], _earlier_hour=greatest(hour), _start=greatest(F.col(VERSION)))
     # The idle hours before an hour with commits start from the same version as that hour.
     covered = F.sequence(F.coalesce(F.col("_earlier_hour") + 1, hour), hour)
     return hours.withColumn("_covered", F.explode(covered)).select(
         hour_start(F.col("_covered")).alias("hour_start"),
-        F.coalesce(START_VERSION, F.lit(0)).alias(START_VERSION),
+        F.coalesce("_start", F.lit(0)).alias(START_VERSION),
         F.when(F.col("_covered") == hour, F.col("commits")).otherwise(0).alias("commits"),
     )

@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 100, a few streams push out each other's compiled code and compile it for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from rowtide.files import Folder
 from rowtide.functions.columns import floor_div, no_rows
@@ -62,9 +62,7 @@ class StoredLog:
     ) -> StoredLog:
         """Store `rows` in a new folder. Without `regroup` there is no shuffle: for rows that lie by version."""
         bucketed = rows.withColumn(VERSION_BUCKET, floor_div(F.col(VERSION), bucket_versions))
-        if regroup:
-            bucketed = _by_bucket(bucketed)
-        bucketed.write.partitionBy(VERSION_BUCKET).parquet(path)
+        _writer(bucketed, regroup).parquet(path)
         return cls.open_or_create(rows.sparkSession, path, rows.schema, bucket_versions, min_valid_version)
 
     def read(self, start: int = ALL_HISTORY) -> DataFrame:
@@ -79,13 +77,16 @@ class StoredLog:
     def as_change_log(self, keys: str | Sequence[str]) -> ChangeLog:
         return ChangeLog(self.read().drop(VERSION_BUCKET), keys, self.min_valid_version)
 
-    def append_new(self, changes: DataFrame, origin: str, identity: Sequence[str] = (SEQ,)) -> DataFrame:
+    def append_new(
+        self, changes: DataFrame, origin: str, identity: Sequence[str] = (SEQ,), regroup: bool = True
+    ) -> DataFrame:
         """Store those of `changes` that aren't stored yet, and return all that `origin` has contributed.
 
         Copies share their version, so only the `identity` of the versions in question is read to find
         them, however late they come. Repeating the call, even after a write that broke off half way,
-        stores nothing twice and returns the same rows.
+        stores nothing twice and returns the same rows. With `regroup`, the new files are sorted by version.
         """
+        identity = list(identity)
         changes = changes.withColumn(VERSION_BUCKET, floor_div(F.col(VERSION), self.bucket_versions))
         buckets, low, high = changes.agg(F.collect_set(VERSION_BUCKET), F.min(VERSION), F.max(VERSION)).first()
         if not buckets:
@@ -95,18 +96,21 @@ class StoredLog:
             present = set(buckets).intersection(self.folder.numbers(VERSION_BUCKET))
             return self._read_buckets(present).where(F.col(VERSION).between(low, high))
 
-        new = changes.dropDuplicates(list(identity)).join(stored().select(*identity), list(identity), "left_anti")
-        writer = _by_bucket(new.withColumn(_ORIGIN, F.lit(origin))).write.partitionBy(VERSION_BUCKET)
-        writer.parquet(self.folder.path, mode="append")
+        # An anti join can't be driven by its small side. The semi join can, and spares the log a shuffle.
+        repeated = stored().select(*identity).join(changes.select(*identity), identity, "left_semi")
+        new = changes.dropDuplicates(identity).join(repeated, identity, "left_anti")
+        _writer(new.withColumn(_ORIGIN, F.lit(origin)), regroup).parquet(self.folder.path, mode="append")
         return stored().where(F.col(_ORIGIN) == origin).select(*self.schema.names)
 
     def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(_ORIGIN, StringType()), StructField(VERSION_BUCKET, LongType())])
+        schema = StructType([*self.schema]).add(_ORIGIN, StringType()).add(VERSION_BUCKET, LongType())
         paths = [f"{self.folder.path}/{VERSION_BUCKET}={bucket}" for bucket in buckets]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
-def _by_bucket(rows: DataFrame) -> DataFrame:
-    return rows.hint("rebalance", VERSION_BUCKET).sortWithinPartitions(VERSION_BUCKET, VERSION, SEQ)
+def _writer(rows: DataFrame, regroup: bool) -> DataFrameWriter:
+    if regroup:
+        rows = rows.hint("rebalance", VERSION_BUCKET).sortWithinPartitions(VERSION_BUCKET, VERSION, SEQ)
+    return rows.write.partitionBy(VERSION_BUCKET)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from rowtide.files import Folder
 from rowtide.functions.columns import quoted
 from rowtide.model import ChangeLog
+from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.sinks.stored_log import StoredLog
 
 # By default Spark skips a file that is a week older than the newest it has seen, which would lose changes.
@@ -53,4 +54,14 @@ def stream_log(
     if not StoredLog.is_at(spark, path):
         return ChangeLog(stream_table(spark, path, schema, files_per_batch), keys)
     stored = StoredLog(spark, path)
-    return ChangeLog(stream_table(spark, path, schema or stored.schema, files_per_batch), keys, stored.min_valid_version)
+    changes = stream_table(spark, path, schema or stored.schema, files_per_batch)
+    return ChangeLog(changes, keys, stored.min_valid_version)
+
+
+def stream_sink(spark: SparkSession, path: str) -> DataFrame:
+    """What a feed has delivered to its sink and goes on delivering, as a stream for append mode.
+
+    This is the way to any other Spark sink, and any number of consumers may follow one feed like this. A
+    micro-batch can hold several of the feed's batches; the column `batch_no` tells their order.
+    """
+    return stream_table(spark, path, BatchFolder(spark, path).numbered_schema)

@@ -41,7 +41,9 @@ class Delivery:
             return None
         return self.sink.read(self.sink.next_number - 1).agg(F.max(FEED_VERSION)).first()[0]
 
-    def send(self, changes: DataFrame, origin: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def send(
+        self, changes: DataFrame, origin: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
         """Deliver materialized net changes. `complete` adds the feed's other columns, after the cut."""
         if 0 < self.max_changes < changes.count():
             numbered = complete(with_batch_numbers(changes, self.keys, self.max_changes))

@@ -90,7 +90,7 @@ def latest_rows(delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the rows read from a feed's sink, the last that each key received."""
     others = [quoted(name) for name in delivered.columns if name not in keys]
     latest = delivered.groupBy(*map(quoted, keys)).agg(F.max_by(F.struct(*others), BATCH_NO).alias("_row"))
-    return latest.select(*[F.col(quoted(name)) if name in keys else F.col("_row")[name].alias(name) for name in delivered.columns])
+    return latest.select(*map(quoted, keys), "_row.*").select(*map(quoted, delivered.columns))
 
 
 def _news(log: ChangeLog, start: int) -> DataFrame:
@@ -143,8 +143,8 @@ class _Feed:
             if changes.isEmpty():
                 return
         # An outer join can't be driven by its small side. The semi join can, and spares the table a shuffle.
-        changed_rows = self._table_now().join(changes.select(*map(quoted, self.keys)), self.keys, "left_semi")
-        delivery.send(changes, origin, lambda rows: attach_rows(rows, changed_rows, self.keys, self.settings.flag_rows))
+        needed = self._table_now().join(changes.select(*map(quoted, self.keys)), self.keys, "left_semi")
+        delivery.send(changes, origin, lambda rows: attach_rows(rows, needed, self.keys, self.settings.flag_rows))
 
     def _saved_start_version(self) -> int:
         """Saved before any snapshot is taken, so that changes made during the copy follow in the feed."""

@@ -30,12 +30,12 @@ def start_ingest(
     """
     ok = F.col(STATUS) == OK
     typed = type_messages(messages, schema, keys).withColumn(BODY, F.when(~ok, F.col(BODY)))
-    routes = [(table, ok, [MESSAGE_ID, *schema.names]), (quarantine, ~ok, [*messages.columns, STATUS])]
-    sinks = [(BatchFolder(messages.sparkSession, path, typed.select(*names).schema), wanted) for path, wanted, names in routes]
+    accepted = BatchFolder(messages.sparkSession, table, typed.select(MESSAGE_ID, *schema.names).schema)
+    rejected = BatchFolder(messages.sparkSession, quarantine, typed.select(*messages.columns, STATUS).schema)
 
     def route(batch: DataFrame, origin: str) -> None:
         batch = materialize(batch)
-        for sink, wanted in sinks:
+        for sink, wanted in [(accepted, ok), (rejected, ~ok)]:
             if not sink.last_batches_from(origin):
                 sink.append(batch.where(wanted).select(*sink.schema.names), origin)
 

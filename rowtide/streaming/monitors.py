@@ -7,7 +7,7 @@ checkpoint, which yields the changes that a batch brings for the first time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.clock import epoch_micros, hour_number, hour_start, micros_between
 from rowtide.functions.columns import floor_div, union_all
-from rowtide.model import COMMITTED_AT, DELETE, INSERT, LANDED_AT, OP, SEQ, TABLE_NAME, UPDATE, VERSION, WRITER, ChangeLog
+from rowtide.model import (
+    COMMITTED_AT,
+    DELETE,
+    INSERT,
+    LANDED_AT,
+    OP,
+    SEQ,
+    TABLE_NAME,
+    UPDATE,
+    VERSION,
+    WRITER,
+    ChangeLog,
+)
 from rowtide.operators.views import accumulate
 from rowtide.sinks.stored_log import StoredLog
 from rowtide.sinks.tables import REMOVE, KeyedTable
@@ -31,19 +43,19 @@ def start_change_rates(
     logs: Mapping[str, ChangeLog], path: str, checkpoint: str, poll_every: str | None = None
 ) -> StreamingQuery:
     """Count inserts, updates and deletes per table, as named in `logs`, and clock hour of landing."""
-    changes = union_all(log.rows.select(F.lit(name).alias(TABLE_NAME), SEQ, VERSION, OP, LANDED_AT) for name, log in logs.items())
+    changes = _all_changes(logs, OP, LANDED_AT)
 
     def hourly(rows: DataFrame) -> DataFrame:
         hour = hour_start(hour_number(F.col(LANDED_AT))).alias("hour_start")
-        return rows.groupBy(TABLE_NAME, hour).agg(*[F.count_if(F.col(OP) == op).alias(name) for name, op in _OPERATION_COUNTS.items()])
+        counts = [F.count_if(F.col(OP) == op).alias(name) for name, op in _OPERATION_COUNTS.items()]
+        return rows.groupBy(TABLE_NAME, hour).agg(*counts)
 
     rates = KeyedTable(changes.sparkSession, path).create_if_missing(hourly(changes).schema, [TABLE_NAME, "hour_start"])
-    seen = _seen_changes(changes, checkpoint)
+    unseen = _first_sightings(changes, [SEQ, TABLE_NAME], checkpoint)
 
     def update(batch: DataFrame, origin: str) -> None:
         if rates.notes.get(ORIGIN) != origin:
-            new = seen.append_new(batch, origin, identity=[TABLE_NAME, SEQ])
-            accumulate(rates, hourly(new), dict.fromkeys(_OPERATION_COUNTS, F.sum), origin=origin)
+            accumulate(rates, hourly(unseen(batch, origin)), dict.fromkeys(_OPERATION_COUNTS, F.sum), origin=origin)
 
     return start_batches(changes, update, checkpoint, poll_every)
 
@@ -56,7 +68,7 @@ def start_transactions(
     Commits and changes are folded into the same row in whatever order they arrive, which a stream-stream
     join could do only within a watermark. Read the table with `read_transactions`.
     """
-    changes = union_all(log.rows.select(F.lit(name).alias(TABLE_NAME), SEQ, VERSION, LANDED_AT) for name, log in logs.items())
+    changes = _all_changes(logs, LANDED_AT)
     events = union_all([changes, commits.select(VERSION, COMMITTED_AT, WRITER)])
 
     def per_version(rows: DataFrame) -> DataFrame:
@@ -69,12 +81,12 @@ def start_transactions(
 
     combine = dict.fromkeys(logs, F.sum) | dict.fromkeys([COMMITTED_AT, WRITER, _LAST], F.max)
     transactions = KeyedTable(events.sparkSession, path).create_if_missing(per_version(events).schema, [VERSION])
-    seen = _seen_changes(changes, checkpoint)
+    unseen = _first_sightings(changes, [SEQ, TABLE_NAME], checkpoint)
     is_change = F.col(TABLE_NAME).isNotNull()
 
     def update(batch: DataFrame, origin: str) -> None:
         if transactions.notes.get(ORIGIN) != origin:
-            new = seen.append_new(batch.where(is_change).select(*changes.columns), origin, identity=[TABLE_NAME, SEQ])
+            new = unseen(batch.where(is_change).select(*changes.columns), origin)
             accumulate(transactions, per_version(union_all([new, batch.where(~is_change)])), combine, origin=origin)
 
     return start_batches(events, update, checkpoint, poll_every)
@@ -110,11 +122,11 @@ def start_bursts(
         )
 
     bursts = KeyedTable(changes.sparkSession, path).create_if_missing(fragments(changes).schema, [*log.keys, _FIRST])
-    seen = _seen_changes(changes, checkpoint)
+    unseen = _first_sightings(changes, [SEQ], checkpoint)
 
     def update(batch: DataFrame, origin: str) -> None:
         if bursts.notes.get(ORIGIN) != origin:
-            new = materialize(fragments(seen.append_new(batch, origin)))
+            new = materialize(fragments(unseen(batch, origin)))
             held = bursts.read(matching=new.select(*log.keys).distinct())
             bursts.apply(_merged_bursts(held, new, log.keys, gap), origin=origin)
 
@@ -124,7 +136,8 @@ def start_bursts(
 def read_bursts(spark: SparkSession, path: str) -> DataFrame:
     """The table of `start_bursts`, with the version and operation of each burst's newest change."""
     newest = F.col("_newest")
-    return KeyedTable(spark, path).read().withColumns({"last_version": newest[VERSION], "last_op": newest[OP]}).drop("_newest")
+    bursts = KeyedTable(spark, path).read()
+    return bursts.withColumns({"last_version": newest[VERSION], "last_op": newest[OP]}).drop("_newest")
 
 
 def _merged_bursts(held: DataFrame, new: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
@@ -140,10 +153,19 @@ def _merged_bursts(held: DataFrame, new: DataFrame, keys: Sequence[str], gap: ti
         F.sum("changes").alias("changes"), *[F.max(name).alias(name) for name in (_LAST, "_newest", "_new")]
     )
     absorbed = pieces.where(~F.col("_new") & (F.col(_FIRST) != F.col("_burst")))
+    upserts = merged.where("_new").select(*held.columns, F.lit(False).alias(REMOVE))
+    return upserts.unionByName(absorbed.select(*held.columns, F.lit(True).alias(REMOVE)))
+
+
+def _all_changes(logs: Mapping[str, ChangeLog], *columns: str) -> DataFrame:
     return union_all(
-        rows.select(*held.columns, F.lit(remove).alias(REMOVE)) for rows, remove in [(merged.where("_new"), False), (absorbed, True)]
+        log.rows.select(F.lit(name).alias(TABLE_NAME), SEQ, VERSION, *columns) for name, log in logs.items()
     )
 
 
-def _seen_changes(changes: DataFrame, checkpoint: str) -> StoredLog:
-    return StoredLog.open_or_create(changes.sparkSession, f"{checkpoint}/seen", changes.schema)
+def _first_sightings(
+    changes: DataFrame, identity: Sequence[str], checkpoint: str
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function from a micro-batch of `changes` and its origin to those that no other batch has brought."""
+    seen = StoredLog.open_or_create(changes.sparkSession, f"{checkpoint}/seen", changes.schema)
+    return lambda batch, origin: seen.append_new(batch, origin, identity, regroup=False)

@@ -23,6 +23,11 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(sql: str, data_dir: str) -> list[tuple]:
+    with database(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, order and types, and the same rows equally often."""
     with database(data_dir) as connection:
@@ -33,6 +38,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             for name in ("actual", "expected")
         )
         assert actual == expected, f"columns {actual}, expected {expected}"
-        missing = connection.execute("SELECT t::VARCHAR FROM (FROM expected EXCEPT ALL FROM actual) t LIMIT 5").fetchall()
-        surplus = connection.execute("SELECT t::VARCHAR FROM (FROM actual EXCEPT ALL FROM expected) t LIMIT 5").fetchall()
+        missing, surplus = (
+            connection.execute(f"SELECT t::VARCHAR FROM (FROM {one} EXCEPT ALL FROM {other}) t LIMIT 5").fetchall()
+            for one, other in [("expected", "actual"), ("actual", "expected")]
+        )
         assert not missing and not surplus, f"missing {missing}, surplus {surplus}"

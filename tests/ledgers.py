@@ -34,10 +34,20 @@ _STOCK = {
     "is_blocked": pa.bool_(),
 }
 
-_INTEGERS = ["7", " -128 ", "+127", "128", "0007", "32768", "-9223372036854775808", "9223372036854775808", "1.0", "٤", "7\n"]
+_INTEGERS = ["7", " -128 ", "+127", "128", "0007", "32768", str(-(2**63)), str(2**63), "1.0", "٤", "7\n"]
 _FLOATS = [".5", "7.", ".", "1e3", "-1E-3", "1e39", "1e999", "NaN", "Infinity", "2.5f", "0x10", " 16777217 ", "\t1"]
 _DECIMALS = ["2.675", "-0.005", "19999", ".5", "7.", ".", "1e2", "9999999999.995", "9999999999.994", "1.2300", "1,5"]
-_DATES = ["2024-02-29", "2025-02-29", " 0001-01-01", "0000-01-01", "9999-12-31", "1582-10-10", "2025-3-1", "2025", "2025-03-01T"]
+_DATES = [
+    "2024-02-29",
+    "2025-02-29",
+    " 0001-01-01",
+    "0000-01-01",
+    "9999-12-31",
+    "1582-10-10",
+    "2025-3-1",
+    "2025",
+    "2025-03-01T",
+]
 _INSTANTS = [
     "2025-03-09 02:30:00",
     "2025-03-09T02:30:00.123456789+14:00",
@@ -64,6 +74,7 @@ _DEVICE_TEXTS = {
     "seen_at": _INSTANTS,
     "wake_time": _TIMES,
 }
+_TYPES = [None, "bigint", "string", "timestamp", "array<bigint>", "array<array<int>>", "decimal(9,2)", "INT", "int\n"]
 _DEVICE_BYTES = ["flag_bits", "row_ref", "firmware"]
 _DEVICE_LISTS = {"tag_list": [" a", "b"], "tariffs": _DECIMALS, "service_dates": _DATES, "alarm_times": _INSTANTS}
 
@@ -89,28 +100,37 @@ SCHEMAS = {
         "finished_at": _TIME,
         "rows_read": _LONG,
     },
-    "tracked_columns": {"dbtable": _TEXT, "field_name": _TEXT, "field_no": pa.int32(), "field_type": _TEXT, "type_hint": _TEXT},
+    "tracked_columns": {
+        "dbtable": _TEXT,
+        "field_name": _TEXT,
+        "field_no": pa.int32(),
+        "field_type": _TEXT,
+        "type_hint": _TEXT,
+    },
     "feed_options": {
         "feed_id": _LONG,
         **dict.fromkeys(["jdbc_url", "dbtable", "primary_key_columns", "suggested_max_changes"], _TEXT),
     },
 }
 
-ODD_BODIES = [
+_BODY_PATTERNS = [
     None,
     "",
     "heartbeat",
     "null",
     "[]",
     "{}",
-    '[{HEAD}]',
-    '{HEAD',
-    '{HEAD} x',
-    '{HEAD}]',
-    '{HEAD}{HEAD}',
-    '{HEAD},{HEAD}',
-    '{HEAD,}',
-    ' {HEAD}\n',
+    "[{HEAD}]",
+    "{HEAD",
+    "{HEAD} x",
+    "{HEAD}]",
+    "{HEAD}]}",
+    "{HEAD}{HEAD}",
+    "{HEAD},{HEAD}",
+    '{HEAD}],"items":[{},{HEAD}',
+    '{HEAD,"_seal":[1],"error":"none"}',
+    "{HEAD,}",
+    " {HEAD}\n",
     "{HEAD,'tier':'gold'}",
     '{HEAD,"extra":NaN}',
     '{HEAD,"extra":"a\tb"}',
@@ -140,6 +160,7 @@ ODD_BODIES = [
     '{HEAD,"account_id":null}',
 ]
 _HEAD = '"SYS_CHANGE_VERSION":5,"SYS_CHANGE_OPERATION":"U","account_id":1'
+ODD_BODIES = [pattern and pattern.replace("HEAD", _HEAD) for pattern in _BODY_PATTERNS]
 
 
 def write_ledger(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -160,7 +181,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     borders = [-10_000_001, -1, 0, 1, 60_000_000, 60_000_001, 75_000_000, 90_000_000, 90_000_001, 2**62 + 1]
     versions = borders + dice.sample(range(2, 130_000_000), 500)
     accounts = [-3, 0, 2**63 - 1, *range(1, 500)]
-    stock_keys = [(depot, sku) for depot in ("KEL", "KEL ", "kel", "KÉL", "", "a,1", "￮", "📦") for sku in range(-1, 40)]
+    depots = ["KEL", "KEL ", "kel", "KÉL", "", "a,1", "￮", "📦"]
+    stock_keys = [(depot, sku) for depot in depots for sku in range(-1, 40)]
 
     def moment() -> datetime:
         start = pick([datetime(2025, 3, 9, 1), datetime(2025, 3, 2) + timedelta(days=dice.randrange(32))])
@@ -218,7 +240,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         damaged = [None, "", f" {version}", f"{version}\n", f"{version}.0", str(2**63), str(2**63 - 1), "+007"]
         return mostly(pick(damaged), [str(version)])
 
-    types = [None, "bigint", "string", "timestamp", "array<bigint>", "array<array<int>>", "decimal(9,2)", "INT", "int\n"]
     keys = [None, "", "tier", "tier,account_id", " account_id , a.b", "tier,tier", "tier,", "Tier", "gone"]
     devices = [device() for _ in range(300)]
     # A long chain of parents that only its top changes, above rows that never change.
@@ -227,7 +248,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "account_changes": log(account, 7, accounts),
         "accounts": [account(key) for key in dice.sample([*accounts, 900, 901], 400)] + chain,
         "account_replica": [
-            {**account(key), "row_version": mostly(pick([None, 95_000_000]), versions), "edited_at": pick([None, moment()])}
+            {
+                **account(key),
+                "row_version": mostly(pick([None, 95_000_000]), versions),
+                "edited_at": pick([None, moment()]),
+            }
             for key in dice.sample([*accounts, 901, 902], 400)
         ],
         "stock_changes": log(stock, ("KEL", 1), stock_keys[20:]),
@@ -236,9 +261,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"change_version": version, "committed_at": moment(), "writer_app": pick([None, "", "app", "App"])}
             for version in [95_000_000, *dice.sample(versions[len(borders) :], 400), *borders[:6]]
         ],
-        "device_changes": [{"record_id": -number, **row} for number, row in enumerate(devices + dice.choices(devices, k=90))],
+        "device_changes": [
+            {"record_id": -number, **row} for number, row in enumerate(devices + dice.choices(devices, k=90))
+        ],
         "feed_messages": [
-            {"message_id": number, "dbtable": table, "received_at": moment(), "body_json": body and body.replace("HEAD", _HEAD)}
+            {"message_id": number, "dbtable": table, "received_at": moment(), "body_json": body}
             for number, (table, body) in enumerate(
                 (table, body) for table in ("accounts", "accounts", "Accounts", None) for body in ODD_BODIES
             )
@@ -260,7 +287,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "dbtable": table,
                 "field_name": name,
                 "field_no": dice.randrange(3),
-                "field_type": pick(types),
+                "field_type": pick(_TYPES),
                 "type_hint": pick([None, "binarylong", "rowid", "logical_time_type"]),
             }
             for table in ("accounts", "", "links", "Links", "a", "b", "c")
