@@ -15,11 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Columns of a change log.
+# Columns of a change log. Only some operators need LANDED_AT, and only a compacted log has FOLDED.
 VERSION = "change_version"
 SEQ = "change_seq"
 OP = "change_op"
 LANDED_AT = "landed_at"
+FOLDED = "folded_changes"
 
 # Columns of a commit log, beside VERSION.
 COMMITTED_AT = "committed_at"
@@ -92,7 +93,7 @@ class ChangeLog:
     @property
     def values(self) -> list[str]:
         """Names of the columns that hold the row as it was after each change."""
-        described = {VERSION, SEQ, OP, LANDED_AT, *self.keys}
+        described = {VERSION, SEQ, OP, LANDED_AT, FOLDED, *self.keys}
         return [name for name in self.rows.columns if name not in described]
 
     def after(self, start: int) -> DataFrame:

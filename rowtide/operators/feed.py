@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from rowtide.functions.changes import first_change, first_change_of_last_commit, last_change, net_operation
 from rowtide.functions.columns import all_of, nulls, quoted
@@ -34,12 +34,14 @@ def value_columns(table: DataFrame | StructType, keys: Sequence[str]) -> list[st
 def feed_schema(table: StructType, keys: str | Sequence[str], flag_rows: bool = False) -> StructType:
     """Version, operation, the keys in the order given, then the other columns. Every field is nullable."""
     keys = parse_keys(keys)
-    fields = [(FEED_VERSION, LongType()), (FEED_OP, StringType())]
-    fields += [(name, table[name].dataType) for name in [*keys, *value_columns(table, keys)]]
-    fields += [(HAS_ROW, BooleanType())] if flag_rows else []
-    if len(dict(fields)) < len(fields):
+    schema = StructType().add(FEED_VERSION, LongType()).add(FEED_OP, StringType())
+    for name in [*keys, *value_columns(table, keys)]:
+        schema.add(name, table[name].dataType, metadata=table[name].metadata)
+    if flag_rows:
+        schema.add(HAS_ROW, BooleanType())
+    if len(set(schema.names)) < len(schema):
         raise FeedConfigError(f"the tracked table has a column named like one that the feed adds: {table.names}")
-    return StructType([StructField(name, data_type) for name, data_type in fields])
+    return schema
 
 
 def changes_since(log: ChangeLog, start: int) -> DataFrame:

@@ -7,11 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import COMMITTED_AT, SEQ, VERSION, ChangeLog
+from rowtide.model import COMMITTED_AT, FOLDED, SEQ, VERSION, ChangeLog
 from rowtide.sinks.stored_log import StoredLog
 
-FOLDED = "folded_changes"
-
 
 def compact_log(log: ChangeLog, horizon: int, path: str) -> StoredLog:
     """Store each key's last change up to `horizon`, and every change after it, each once.

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rowtide import build_session
+from rowtide.streaming import runner
 from tests.ledgers import awkward_tables, write_ledger
 
 
@@ -14,6 +17,8 @@ from tests.ledgers import awkward_tables, write_ledger
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "8g",
+        # The tests run many short queries, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -48,3 +53,39 @@ def empty_dir(tmp_path_factory) -> str:
 def ledger_dir(request) -> str:
     """Each of the databases in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """A function that starts a stream and fails its n-th batch after all writes, before progress is saved."""
+
+    def run(start, batch: int = 1) -> None:
+        scope, finished = runner.scratch_scope, []
+
+        @contextmanager
+        def failing_scope(session):
+            with scope(session):
+                yield
+            finished.append(session)
+            if len(finished) == batch:
+                raise RuntimeError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+            patch.setattr(runner, "scratch_scope", failing_scope)
+            start().awaitTermination()
+
+    return run

@@ -14,3 +14,12 @@ STATEMENTS = expected_sql()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_the_rows_of_its_statement(spark, ledger_dir, name):
     assert_matches_sql(JOBS[name](spark, ledger_dir), STATEMENTS[name], ledger_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["normalize_datetime", "normalize_time_of_day", "version_at_time", "log_retention", "stream_commit_lag"]
+)
+def test_result_depends_on_neither_the_time_zone_nor_ansi_mode(spark, awkward_dir, configure, name):
+    configure("spark.sql.session.timeZone", "America/New_York")
+    configure("spark.sql.ansi.enabled", "false")
+    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)

@@ -1,0 +1,80 @@
+"""Properties of the physical plans that decide whether a job still works on very large tables."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+
+from rowtide.jobs import all_jobs
+
+JOBS = all_jobs()
+
+
+@pytest.fixture
+def plan(spark, data_dir, configure, capsys):
+    """A function from a job's name to its plan, as Spark makes it when no table is small enough to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.maxMetadataStringLength", "2000")
+
+    def explain(name: str, then=lambda rows: rows) -> str:
+        then(JOBS[name](spark, data_dir)).explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
+def scan(plan_text: str, table: str) -> str:
+    (line,) = [line for line in plan_text.splitlines() if f"/{table}.parquet" in line]
+    return line
+
+
+def test_feed_shuffles_each_side_once_and_nets_before_the_shuffle(plan):
+    text = plan("enriched_feed_composite")
+    assert text.count("Exchange") == 2
+    assert "partial_max" in text
+
+
+def test_feed_reads_only_the_header_and_key_of_the_log(plan):
+    columns = re.findall(r"(\w+):", scan(plan("enriched_feed"), "account_changes").split("ReadSchema:")[1])
+    assert sorted(columns) == ["account_id", "change_op", "change_seq", "change_version"]
+
+
+def test_lower_bound_reaches_the_scan_and_upper_bound_does_not(plan):
+    read = scan(plan("change_batch"), "account_changes")
+    assert "GreaterThan(change_version,60000000)" in read
+    assert "90000000" not in read
+
+
+def test_a_consumers_key_filter_and_columns_reach_both_scans(plan):
+    text = plan("enriched_feed", lambda feed: feed.where("account_id = 7").select("tier"))
+    assert "EqualTo(account_id,7)" in scan(text, "account_changes")
+    assert "EqualTo(account_id,7)" in scan(text, "accounts")
+    assert "remarks" not in text
+
+
+def test_deletes_are_listed_without_reading_the_table(plan):
+    assert "stock_levels" not in plan("deleted_rows")
+
+
+def test_next_batch_is_found_without_a_full_sort(plan):
+    assert "TakeOrderedAndProject" in plan("next_versions_top_n")
+
+
+def test_busiest_keys_are_ranked_before_the_shuffle(plan):
+    assert re.search(r"WindowGroupLimit.*Partial", plan("hot_keys"))
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("normalize_")])
+def test_conversions_need_no_shuffle_and_no_python(plan, name):
+    assert not re.search("Exchange|Python", plan(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["as_of_join", "batch_end_version", "change_batches", "consumer_backlog", "late_changes", "lost_batches"]
+)
+def test_running_totals_form_no_pairs_and_gather_only_one_row_per_slice(plan, name):
+    text = plan(name)
+    assert not re.search("NestedLoop|Cartesian|Broadcast", text)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", text):
+        assert re.search(r"Aggregate\(keys?=\[_slice#\d+\]", gathered)
