@@ -18,19 +18,42 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import union_all
 from rowtide.model import TABLE_NAME, ChangeLog
-from rowtide.sources.parquet import read_log, stream_log
+from rowtide.sources.parquet import read_log, stream_log, stream_table
 from rowtide.streaming.feed import FeedSettings
 
 SYNC_VERSION = 60_000_000
 RETENTION_VERSIONS = 50_000_000
 
+_CHANGE = "change_seq bigint, change_version bigint, change_op string, {row}, landed_at timestamp_ntz"
+_ACCOUNT = (
+    "account_id bigint, holder_name string, tier string, parent_id bigint, balance decimal(14,2), "
+    "opened_on date, remarks string"
+)
+_STOCK = "depot_code string, sku_id bigint, owner_id bigint, on_hand int, unit_cost decimal(10,4), is_blocked boolean"
+
+# The tables that grow by appending. With a declared schema, their streams can start before the first file.
+SCHEMAS = {
+    "account_changes": _CHANGE.format(row=_ACCOUNT),
+    "stock_changes": _CHANGE.format(row=_STOCK),
+    "commit_log": "change_version bigint, committed_at timestamp_ntz, writer_app string",
+    "feed_messages": "message_id bigint, dbtable string, received_at timestamp_ntz, body_json string",
+    "stream_offsets": (
+        "stream_id bigint, batch_no bigint, offset_json string, planned_at timestamp_ntz, "
+        "finished_at timestamp_ntz, rows_read bigint"
+    ),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 @dataclass(frozen=True)
@@ -45,15 +68,23 @@ class Tracked:
         return read_table(spark, data_dir, self.name)
 
     def log(self, spark: SparkSession, data_dir: str) -> ChangeLog:
-        return read_log(spark, table_path(data_dir, self.log_name), self.keys)
+        return read_log(spark, table_path(data_dir, self.log_name), self.keys, SCHEMAS[self.log_name])
 
     def log_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> ChangeLog:
-        return stream_log(spark, table_path(data_dir, self.log_name), self.keys, files_per_batch=files_per_batch)
+        path = table_path(data_dir, self.log_name)
+        return stream_log(spark, path, self.keys, SCHEMAS[self.log_name], files_per_batch)
 
     def feed_settings(self, data_dir: str, out: str, **options) -> FeedSettings:
         """The table's feed, with its sink and its checkpoint under `out`."""
-        log, table = table_path(data_dir, self.log_name), table_path(data_dir, self.name)
-        return FeedSettings(log, table, ",".join(self.keys), f"{out}/feed", f"{out}/checkpoint", **options)
+        return FeedSettings(
+            log=table_path(data_dir, self.log_name),
+            table=table_path(data_dir, self.name),
+            keys=",".join(self.keys),
+            sink=f"{out}/feed",
+            checkpoint=f"{out}/checkpoint",
+            log_schema=SCHEMAS[self.log_name],
+            **options,
+        )
 
 
 ACCOUNTS = Tracked("accounts", "account_changes", ["account_id"])

@@ -11,11 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, table_path
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, read_stream
 from rowtide.operators.views import Totals
 from rowtide.sinks.stored_log import StoredLog
 from rowtide.sinks.tables import KeyedTable
-from rowtide.sources.parquet import stream_table
 from rowtide.streaming import monitors, tables
 from rowtide.workspace import new_path
 
@@ -84,6 +83,6 @@ def stream_commit_lag(spark: SparkSession, data_dir: str, out: str | None = None
     """Keep, per transaction, what it touched in each table and how long it took to land."""
     out = out or new_path(spark, "transactions")
     logs = {"account_rows": ACCOUNTS.log_stream(spark, data_dir), "stock_rows": STOCK.log_stream(spark, data_dir)}
-    commits = stream_table(spark, table_path(data_dir, "commit_log"))
+    commits = read_stream(spark, data_dir, "commit_log")
     monitors.start_transactions(logs, commits, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return monitors.read_transactions(spark, f"{out}/table")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import union_all
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, table_path
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, read_stream
 from rowtide.model import BATCH_NO, FEED_OP, FEED_VERSION, HAS_ROW, NO_CAP, TABLE_NAME
 from rowtide.operators.feed import feed_schema, newest_versions
 from rowtide.operators.messages import MESSAGE_ID, OK, STATUS
 from rowtide.sinks.batch_folder import BatchFolder
-from rowtide.sources.parquet import stream_table
 from rowtide.streaming.feed import FeedSettings, latest_rows, start_feed, start_feeds
 from rowtide.streaming.messages import start_ingest
 from rowtide.streaming.runner import await_all
@@ -70,7 +69,7 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str, out: str | None = N
     """Type the JSON messages about accounts into a feed table, and quarantine those that don't fit."""
     out = out or new_path(spark, "ingested-messages")
     schema = feed_schema(ACCOUNTS.table(spark, data_dir).schema, ACCOUNTS.keys)
-    messages = stream_table(spark, table_path(data_dir, "feed_messages")).where(F.col(TABLE_NAME) == ACCOUNTS.name)
+    messages = read_stream(spark, data_dir, "feed_messages").where(F.col(TABLE_NAME) == ACCOUNTS.name)
     table, quarantine = f"{out}/feed", f"{out}/quarantine"
     start_ingest(messages, schema, ACCOUNTS.keys, table, quarantine, f"{out}/checkpoint").awaitTermination()
     accepted = BatchFolder(spark, table).read().select(MESSAGE_ID, F.lit(OK).alias(STATUS), *schema.names)

@@ -22,6 +22,7 @@ from rowtide.model import (
     parse_keys,
     require_columns,
 )
+from rowtide.operators.sizing import narrowed_to
 
 
 def value_columns(table: DataFrame | StructType, keys: Sequence[str]) -> list[str]:
@@ -70,6 +71,12 @@ def newest_versions(log: ChangeLog, start: int) -> DataFrame:
     return log.after(start).groupBy(*map(quoted, log.keys)).agg(F.max(VERSION).alias(FEED_VERSION))
 
 
+def lookup_side(table: DataFrame, log: ChangeLog, start: int, end: int | None = None) -> DataFrame:
+    """`table` for looking up the keys changed in a version range: it has at least their rows."""
+    changes = log.after(start) if end is None else log.after(start).where(F.col(VERSION) <= end)
+    return narrowed_to(table, changes.select(*map(quoted, log.keys)))
+
+
 def attach_rows(changes: DataFrame, table: DataFrame, keys: Sequence[str], flag_rows: bool = False) -> DataFrame:
     """Add the table's other columns to net changes. They are null for deletes and for rows that are gone.
 
@@ -93,7 +100,8 @@ def change_feed(
     Values come from `table`, never from the log, so they may be newer than the row's version. Over a
     streaming log the result is a stream too, to be written in update mode.
     """
-    return attach_rows(newest_changes(log, start, end), table, log.keys, flag_rows)
+    require_columns(table.columns, log.keys, "the tracked table")
+    return attach_rows(newest_changes(log, start, end), lookup_side(table, log, start, end), log.keys, flag_rows)
 
 
 def deleted_rows(log: ChangeLog, table: DataFrame, start: int = 0) -> DataFrame:

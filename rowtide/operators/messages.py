@@ -15,6 +15,7 @@ from rowtide.functions.columns import all_of
 from rowtide.functions.json import is_json_object, is_json_string, member_texts, member_variants
 from rowtide.functions.parsing import matches, parse_as
 from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE
+from rowtide.operators.sizing import spread_if_small
 
 MESSAGE_ID = "message_id"
 BODY = "body_json"
@@ -51,9 +52,10 @@ def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]
 
 def unknown_members(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalogued table, the members of its messages that are no column of it, and when they were seen."""
-    names = F.array_except(F.json_object_keys(BODY), F.lit([FEED_VERSION, FEED_OP]))
+    members = F.when(is_json_object(F.col(BODY)), F.json_object_keys(BODY))
+    names = F.array_except(members, F.lit([FEED_VERSION, FEED_OP]))
     return (
-        messages.where(is_json_object(F.col(BODY)))
+        spread_if_small(messages, by=MESSAGE_ID)
         .select(TABLE_NAME, "received_at", F.explode(names).alias("field_name"))
         .groupBy(TABLE_NAME, "field_name")
         .agg(

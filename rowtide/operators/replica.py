@@ -26,7 +26,7 @@ from rowtide.model import (
     VERSION,
     ChangeLog,
 )
-from rowtide.operators.feed import attach_rows, change_feed, newest_changes, newest_versions, value_columns
+from rowtide.operators.feed import attach_rows, change_feed, lookup_side, newest_changes, newest_versions, value_columns
 from rowtide.sinks.tables import REMOVE, KeyedTable, PartitionedTable
 from rowtide.workspace import materialize
 
@@ -45,7 +45,7 @@ def merge_feed(replica: KeyedTable, log: ChangeLog, table: DataFrame, since: int
     own_columns = [field for field in replica.schema if field.name not in [*table.columns, ROW_VERSION]]
     edits = (
         change_feed(log, table, since, flag_rows=True)
-        .join(replica.read().select(*log.keys, ROW_VERSION), log.keys, "left")
+        .join(lookup_side(replica.read(), log, since).select(*log.keys, ROW_VERSION), log.keys, "left")
         .where(_is_newer_than_row())
         .select(
             *table.columns,
@@ -70,7 +70,8 @@ def merge_keeping_deleted(replica: KeyedTable, log: ChangeLog, since: int | None
         last_change().alias("_last"), last_row(*values, where=F.col(OP) != DELETE).alias("_logged")
     )
     last, logged, held = F.col("_last"), F.col("_logged"), F.col("_held")
-    edits = changed.join(_packed(replica.read(), log.keys, values, "_held"), log.keys, "left").select(
+    stored = _packed(lookup_side(replica.read(), log, since), log.keys, values, "_held")
+    edits = changed.join(stored, log.keys, "left").select(
         *log.keys,
         *[F.when(logged.isNull(), held[name]).otherwise(logged[name]).alias(name) for name in values],
         last[DELETES].alias(IS_DELETED),
@@ -164,7 +165,7 @@ def edit_conflicts(
     edited = _packed(replica.where(F.col(edit_column).isNotNull()), log.keys, values, "_copy", ROW_VERSION, edit_column)
     incoming = newest_changes(log, sync_version).join(edited, log.keys).where(_is_newer_than_row())
     return (
-        attach_rows(incoming, table, log.keys, flag_rows=True)
+        attach_rows(incoming, lookup_side(table, log, sync_version), log.keys, flag_rows=True)
         .where(~F.col(HAS_ROW) | rows_differ(F.col("_copy"), F.struct(*values), values))
         .select(
             *log.keys,
@@ -183,10 +184,11 @@ def filter_feed(
 
     A row that comes to match is an insert to that consumer, and one that ceases to match is a delete.
     """
+    held = lookup_side(replica.where(wanted), log, sync_version).select(*log.keys, F.lit(True).alias("_held"))
     was_in, is_in = F.col("_held").isNotNull(), F.col(HAS_ROW)
     return (
         change_feed(log, table.where(wanted).select(*log.keys, *columns), sync_version, flag_rows=True)
-        .join(replica.where(wanted).select(*log.keys, F.lit(True).alias("_held")), log.keys, "left")
+        .join(held, log.keys, "left")
         .where(was_in | is_in)
         .withColumn(FEED_OP, F.when(was_in & is_in, UPDATE).when(is_in, INSERT).otherwise(DELETE))
         .select(FEED_VERSION, FEED_OP, *log.keys, *columns)

@@ -1,0 +1,36 @@
+"""Choices of plan that depend on how large an input is, and that Spark doesn't make by itself."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rowtide.functions.columns import quoted
+
+# Shuffling a smaller table costs about as much as finding out whether that can be avoided.
+LARGE_TABLE_BYTES = 512 << 20
+MAX_BROADCAST_KEYS = 2_000_000
+# The usual size of a Parquet row group, which only one task can read.
+ROW_GROUP_BYTES = 128 << 20
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of `rows`, which takes no job. It is huge where Spark can't tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """If `table` is large and the rows of `keys` are few, only its rows that match one of them; else all.
+
+    A left join can't broadcast its left side, so it would shuffle a whole table to look up a few rows.
+    This semi join drops the others while the table is read.
+    """
+    if keys.isStreaming or planned_bytes(table) < LARGE_TABLE_BYTES or keys.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(*map(quoted, table.columns))
+
+
+def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
+    """Ahead of costly work per row, deal out an input that may have too few row groups to occupy all cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(by) if planned_bytes(rows) < cores * ROW_GROUP_BYTES else rows

@@ -11,7 +11,7 @@ Each helper reads its input once to count it and once to sample it: pass scans o
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -159,6 +159,38 @@ def fold_up_to(probes: DataFrame, marks: DataFrame, position: str, **folds: Fold
     return with_preceding(materialize(line), [], [position, "_turn"], **folds).where("_turn >= 0").drop("_turn")
 
 
+@dataclass(frozen=True)
+class Salting:
+    """How to join on the columns `on`: `heavy` lists, by number of salts, the hashes of the keys that get so many.
+
+    The rows of a heavy key are salted by the columns `spread_by`, which should tell them apart, and its
+    lookup row is repeated once per salt: about twice per slice in all.
+    """
+
+    on: Sequence[str]
+    spread_by: Sequence[str]
+    heavy: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> Salting:
+        """The salting for `rows`, and for any rows with the same heavy keys."""
+        heavy = defaultdict(list)
+        for group, places in _heavy_groups(rows, on).items():
+            heavy[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
+        return cls(on, spread_by, heavy)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti join in which many `rows` may meet the same row of `lookup`."""
+        if not self.heavy:
+            return rows.join(lookup, list(self.on), how)
+        salts = F.coalesce(*[F.when(_is_among(self.on, groups), n) for n, groups in self.heavy.items()], F.lit(1))
+        salted = rows.withColumn(_SLICE, F.pmod(F.hash(*map(quoted, self.spread_by)), salts))
+        # Equal values of different types hash differently.
+        lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.on})
+        repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(repeated, [*self.on, _SLICE], how).drop(_SLICE)
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -167,24 +199,8 @@ def spread_join(
     how: str = "left",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which many `rows` may meet the same row of `lookup`.
-
-    The rows of a heavy key are salted by the columns `spread_by`, which should tell them apart, and its
-    lookup row is repeated once per salt: about twice per slice in all. If `rows` are costly to compute,
-    `like` names cheaper rows with the same heavy keys, which are sampled in their place.
-    """
-    groups_by_salts = defaultdict(list)
-    for group, places in _heavy_groups(rows if like is None else like, on).items():
-        groups_by_salts[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
-    if not groups_by_salts:
-        return rows.join(lookup, list(on), how)
-
-    salts = F.coalesce(*[F.when(_is_among(on, groups), n) for n, groups in groups_by_salts.items()], F.lit(1))
-    salted = rows.withColumn(_SLICE, F.pmod(F.hash(*map(quoted, spread_by)), salts))
-    # Equal values of different types hash differently.
-    lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in on})
-    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, _SLICE], how).drop(_SLICE)
+    """One join with a Salting of its own. If `rows` are costly to compute, those of `like` are sampled instead."""
+    return Salting.of(rows if like is None else like, on, spread_by).join(rows, lookup, how)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

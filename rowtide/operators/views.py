@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from rowtide.functions.columns import union_all, unpack
+from rowtide.functions.columns import union_all
 from rowtide.model import HAS_ROW, ChangeLog
-from rowtide.operators.feed import change_feed, value_columns
+from rowtide.operators.feed import change_feed, lookup_side, value_columns
 from rowtide.operators.replica import SYNC_VERSION
-from rowtide.operators.skew import spread_join
+from rowtide.operators.skew import Salting
 from rowtide.sinks.tables import REMOVE, KeyedTable
 from rowtide.workspace import materialize
 
@@ -83,7 +83,7 @@ def update_totals(stored: KeyedTable, totals: Totals, replica: DataFrame, log: C
     since = stored.notes[SYNC_VERSION]
     row = F.struct(*table.columns)
     replacements = change_feed(log, table, since, flag_rows=True).join(
-        replica.select(*log.keys, row.alias("_held")), log.keys, "left"
+        lookup_side(replica, log, since).select(*log.keys, row.alias("_held")), log.keys, "left"
     )
     movements = totals.of_replacements(replacements, F.col("_held"), F.when(F.col(HAS_ROW), row))
     totals.add_to(stored, movements, sync_version=max(since, log.newest_version() or 0))
@@ -104,29 +104,22 @@ def join_view_changes(
     `causes` or 'both'. The view has all columns of `table` and the non-key columns of `parent_table`.
     """
     own_cause, parent_cause = causes
-    changed = log.after(since).select(*log.keys).distinct().withColumn("_changed", F.lit(True))
-    changed_parents = parent_log.after(since).select(*parent_log.keys).distinct()
-
-    # A deleted parent is absent from its table but still changes its children's rows.
+    as_foreign_key = [F.col(key).alias(name) for key, name in zip(parent_log.keys, foreign_key, strict=True)]
+    changed = log.after(since).select(*log.keys).distinct()
+    changed_parents = parent_log.after(since).select(*as_foreign_key).distinct()
     inherited = value_columns(parent_table, parent_log.keys)
-    parents = parent_table.join(changed_parents.withColumn("_parent_changed", F.lit(True)), parent_log.keys, "full")
-    parents = parents.select(
-        *[F.col(key).alias(name) for key, name in zip(parent_log.keys, foreign_key, strict=True)],
-        "_parent_changed",
-        *inherited,
-    )
-    shown = [*value_columns(table, log.keys), *inherited]
-    view = spread_join(table, parents, foreign_key, spread_by=log.keys)
-    view = view.select(*log.keys, "_parent_changed", F.struct(*shown).alias("_row"))
 
+    # The affected rows are picked by key first, so that only they are joined to the parents' columns.
+    salting = Salting.of(table, foreign_key, spread_by=log.keys)
     own, parent = F.col("_changed").isNotNull(), F.col("_parent_changed").isNotNull()
-    return (
-        view.join(changed, log.keys, "full")
-        .where(own | parent)
-        .select(
-            F.when(F.col("_row").isNull(), "delete").otherwise("upsert").alias("view_op"),
-            F.when(own & parent, "both").when(own, own_cause).otherwise(parent_cause).alias("cause"),
-            *log.keys,
-            *unpack(F.col("_row"), shown),
-        )
+    marked = table.join(changed.withColumn("_changed", F.lit(True)), log.keys, "left")
+    affected = salting.join(marked, changed_parents.withColumn("_parent_changed", F.lit(True))).where(own | parent)
+    upserts = salting.join(affected, parent_table.select(*as_foreign_key, *inherited)).select(
+        F.lit("upsert").alias("view_op"),
+        F.when(own & parent, "both").when(own, own_cause).otherwise(parent_cause).alias("cause"),
+        *log.keys,
+        *value_columns(table, log.keys),
+        *inherited,
     )
+    gone = changed.join(lookup_side(table, log, since), log.keys, "left_anti")
+    return union_all([upserts, gone.withColumns({"view_op": F.lit("delete"), "cause": F.lit(own_cause)})])

@@ -18,22 +18,22 @@ _FOREVER = "36500d"
 
 
 def read_log(
-    spark: SparkSession, path: str, keys: str | Sequence[str], schema: StructType | None = None
+    spark: SparkSession, path: str, keys: str | Sequence[str], schema: StructType | str | None = None
 ) -> ChangeLog:
     """The change log in a file or folder. A StoredLog brings its oldest valid version along."""
     if StoredLog.is_at(spark, path):
         return StoredLog(spark, path).as_change_log(keys)
-    return ChangeLog((spark.read.schema(schema) if schema else spark.read).parquet(path), keys)
+    return ChangeLog(spark.read.load(path, "parquet", schema), keys)
 
 
 def stream_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a file, or of the files that appear in a folder, as a stream.
 
     Without `schema`, it is taken from the files that are there now and fixed from then on.
     """
-    schema = schema or spark.read.parquet(path).schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFileAge", _FOREVER)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -47,7 +47,7 @@ def stream_log(
     spark: SparkSession,
     path: str,
     keys: str | Sequence[str],
-    schema: StructType | None = None,
+    schema: StructType | str | None = None,
     files_per_batch: int | None = None,
 ) -> ChangeLog:
     """The change log in a file or growing folder, as a stream."""

@@ -19,8 +19,8 @@ Consumer = Callable[[DataFrame, int], None]
 class Delivery:
     """Appends feed rows to `sink` in version order, in batches of about `max_changes` whole commits' rows.
 
-    `on_batch(rows, batch_no)` is called once a batch is in the sink and before the next appears. After a
-    crash it may be called again, with the same rows under the same number.
+    Each file of a batch is sorted by version. `on_batch(rows, batch_no)` is called once a batch is in the sink
+    and before the next appears. After a crash it may be called again, with the same rows under the same number.
     """
 
     sink: BatchFolder
@@ -47,10 +47,10 @@ class Delivery:
         """Deliver materialized net changes. `complete` adds the feed's other columns, after the cut."""
         if 0 < self.max_changes < changes.count():
             numbered = complete(with_batch_numbers(changes, self.keys, self.max_changes))
-            for batch_no in self.sink.append_each(numbered, BATCH_NO, origin):
+            for batch_no in self.sink.append_each(numbered, BATCH_NO, origin, sort_by=[FEED_VERSION]):
                 self._announce(batch_no)
         else:
-            self._announce(self.sink.append(complete(changes), origin))
+            self._announce(self.sink.append(complete(changes).sortWithinPartitions(FEED_VERSION), origin))
 
     def _announce(self, batch_no: int) -> None:
         if self.on_batch:

@@ -60,7 +60,7 @@ class FeedSettings:
     start_version: int | None = None
     snapshot_first: bool = False
     flag_rows: bool = False
-    log_schema: StructType | None = None
+    log_schema: StructType | str | None = None
     files_per_batch: int | None = None
     poll_every: str | None = None
     on_batch: Consumer | None = None

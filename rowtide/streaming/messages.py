@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.operators.messages import BODY, MESSAGE_ID, OK, STATUS, type_messages
+from rowtide.operators.sizing import spread_if_small
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.streaming.runner import start_batches
 from rowtide.workspace import materialize
@@ -29,14 +30,15 @@ def start_ingest(
     The quarantine keeps each message as it came, with the status that `type_messages` gave it.
     """
     ok = F.col(STATUS) == OK
-    typed = type_messages(messages, schema, keys).withColumn(BODY, F.when(~ok, F.col(BODY)))
+    typed = type_messages(messages, schema, keys)
     accepted = BatchFolder(messages.sparkSession, table, typed.select(MESSAGE_ID, *schema.names).schema)
     rejected = BatchFolder(messages.sparkSession, quarantine, typed.select(*messages.columns, STATUS).schema)
 
     def route(batch: DataFrame, origin: str) -> None:
-        batch = materialize(batch)
+        batch = type_messages(spread_if_small(batch, by=MESSAGE_ID), schema, keys)
+        batch = materialize(batch.withColumn(BODY, F.when(~ok, F.col(BODY))))
         for sink, wanted in [(accepted, ok), (rejected, ~ok)]:
             if not sink.last_batches_from(origin):
                 sink.append(batch.where(wanted).select(*sink.schema.names), origin)
 
-    return start_batches(typed, route, checkpoint, poll_every)
+    return start_batches(messages, route, checkpoint, poll_every)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions.clock import epoch_micros, hour_number, hour_start, micros_between
-from rowtide.functions.columns import floor_div, union_all
+from rowtide.functions.clock import micros_between
+from rowtide.functions.columns import union_all
 from rowtide.model import (
     COMMITTED_AT,
     DELETE,
@@ -46,9 +46,9 @@ def start_change_rates(
     changes = _all_changes(logs, OP, LANDED_AT)
 
     def hourly(rows: DataFrame) -> DataFrame:
-        hour = hour_start(hour_number(F.col(LANDED_AT))).alias("hour_start")
+        hours = rows.withColumn("hour_start", F.window(LANDED_AT, "1 hour")["start"])
         counts = [F.count_if(F.col(OP) == op).alias(name) for name, op in _OPERATION_COUNTS.items()]
-        return rows.groupBy(TABLE_NAME, hour).agg(*counts)
+        return hours.groupBy(TABLE_NAME, "hour_start").agg(*counts)
 
     rates = KeyedTable(changes.sparkSession, path).create_if_missing(hourly(changes).schema, [TABLE_NAME, "hour_start"])
     unseen = _first_sightings(changes, [SEQ, TABLE_NAME], checkpoint)
@@ -109,9 +109,10 @@ def start_bursts(
 
     def fragments(rows: DataFrame) -> DataFrame:
         """Changes within one gap-long cell always share a burst. However busy, a key has one fragment per cell."""
-        cell = floor_div(epoch_micros(F.col(LANDED_AT)), gap // timedelta(microseconds=1))
+        cell = F.window(LANDED_AT, f"{gap // timedelta(microseconds=1)} microseconds")
         return (
-            rows.groupBy(*log.keys, cell.alias("_cell"))
+            rows.withColumn("_cell", cell["start"])
+            .groupBy(*log.keys, "_cell")
             .agg(
                 F.min(LANDED_AT).alias(_FIRST),
                 F.max(LANDED_AT).alias(_LAST),
@@ -149,12 +150,16 @@ def _merged_bursts(held: DataFrame, new: DataFrame, keys: Sequence[str], gap: ti
         .withColumn("_opens", F.when(reached.isNull() | (F.col(_FIRST) > reached + F.lit(gap)), F.col(_FIRST)))
         .withColumn("_burst", F.max("_opens").over(by_time))
     )
-    merged = pieces.groupBy(*keys, F.col("_burst").alias(_FIRST)).agg(
-        F.sum("changes").alias("changes"), *[F.max(name).alias(name) for name in (_LAST, "_newest", "_new")]
+    # Every piece counts towards its burst. An absorbed one also stands under its old start, to be removed there.
+    moved = F.col(_FIRST) != F.col("_burst")
+    starts = F.when(moved & ~F.col("_new"), F.array("_burst", _FIRST)).otherwise(F.array("_burst"))
+    return (
+        pieces.withColumn(_FIRST, F.explode(starts))
+        .groupBy(*keys, _FIRST, moved.alias(REMOVE))
+        .agg(F.sum("changes").alias("changes"), *[F.max(name).alias(name) for name in (_LAST, "_newest", "_new")])
+        .where(F.col("_new") | F.col(REMOVE))
+        .select(*held.columns, REMOVE)
     )
-    absorbed = pieces.where(~F.col("_new") & (F.col(_FIRST) != F.col("_burst")))
-    upserts = merged.where("_new").select(*held.columns, F.lit(False).alias(REMOVE))
-    return upserts.unionByName(absorbed.select(*held.columns, F.lit(True).alias(REMOVE)))
 
 
 def _all_changes(logs: Mapping[str, ChangeLog], *columns: str) -> DataFrame:

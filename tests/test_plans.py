@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from rowtide.jobs import all_jobs
+from rowtide.jobs import all_jobs, expected_sql
+from rowtide.operators import sizing
+from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()
 
@@ -53,6 +55,38 @@ def test_a_consumers_key_filter_and_columns_reach_both_scans(plan):
     assert "remarks" not in text
 
 
+def test_a_large_table_is_filtered_before_its_shuffle_only_if_the_changes_are_few(plan, monkeypatch):
+    assert "Broadcast" not in plan("change_batch")
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan("change_batch"))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 100)
+    assert "Broadcast" not in plan("change_batch")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "change_batch",
+        "enriched_feed_composite",
+        "filtered_feed",
+        "incremental_aggregate",
+        "incremental_join_view",
+        "replica_merge",
+        "replica_soft_delete",
+        "sync_conflicts",
+    ],
+)
+def test_filtering_a_large_table_first_changes_no_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), expected_sql()[name], awkward_dir)
+
+
+def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeypatch):
+    assert "REPARTITION" in plan("schema_drift_report")
+    monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)
+    assert "REPARTITION" not in plan("schema_drift_report")
+
+
 def test_deletes_are_listed_without_reading_the_table(plan):
     assert "stock_levels" not in plan("deleted_rows")
 

@@ -78,6 +78,15 @@ def test_last_rows_are_the_batch_feed_in_any_order_of_arrival(spark, feed):
     assert bag(last) == bag(expected_feed(CHANGES, TABLE))
 
 
+@pytest.mark.parametrize("cap", [0, 40])
+def test_every_file_of_the_sink_is_in_version_order(feed, cap):
+    arrive(feed.log, CHANGES)
+    feed.run(max_changes=cap)
+    files = Path(feed.settings.sink).glob("*/*.parquet")
+    columns = [pq.read_table(file)["SYS_CHANGE_VERSION"].to_pylist() for file in files]
+    assert columns and all(versions == sorted(versions) for versions in columns)
+
+
 def test_copies_and_outdated_changes_send_nothing_but_the_rest_of_a_commit_does(feed):
     feed.set_table([])
     arrive(feed.log, [(9, 90, "U", 1), (9, 92, "U", 2), (9, 93, "D", 3)])
