@@ -23,8 +23,9 @@ from rowtide.model import (
     ChangeLog,
     require_retained,
 )
-from rowtide.operators.feed import net_columns, value_columns
-from rowtide.operators.skew import Ordering, in_order, nearest, spread_join
+from rowtide.operators.feed import lookup_side, net_columns, value_columns
+from rowtide.operators.sizing import narrowed_to
+from rowtide.operators.skew import Ordering, in_order, nearest, spread_log_join
 
 PREVIOUS = "previous"
 VALID_FROM = "valid_from_version"
@@ -80,7 +81,8 @@ def net_column_changes(log: ChangeLog, start: int) -> DataFrame:
     """
     require_retained(start, log.min_valid_version)
     pending = F.col(VERSION) > start if start >= 0 else F.lit(True)
-    ends = log.rows.groupBy(*log.keys).agg(
+    by_key = lookup_side(log.rows, log, start).groupBy(*log.keys)
+    ends = by_key.agg(
         last_row(*log.values, where=~pending).alias("_held"),
         first_change(where=pending).alias("_first"),
         last_row(*log.values, where=pending).alias("_last"),
@@ -103,8 +105,8 @@ def undo_commit(log: ChangeLog, version: int) -> DataFrame:
     put back is older than the log, and otherwise 'ready'.
     """
     in_commit = F.col(VERSION) == version
-    touched = log.rows.where(in_commit).select(*log.keys).distinct()
-    rows = spread_join(log.rows, touched, log.keys, spread_by=[SEQ], how="left_semi")
+    touched = log.rows.where(in_commit).select(*log.keys)
+    rows = spread_log_join(narrowed_to(log.rows, touched), touched.distinct(), log.keys, "left_semi")
     ends = rows.groupBy(*log.keys).agg(
         last_row(*log.values, where=F.col(VERSION) < version).alias("_before"),
         first_change(where=in_commit).alias("_first"),
@@ -220,9 +222,12 @@ def daily_deltas(log: ChangeLog, commits: DataFrame, days: Sequence[date] | None
     A change belongs to the day of its commit, or to the day it landed if its commit isn't recorded.
     """
     commit_days = commits.select(VERSION, F.col(COMMITTED_AT).cast("date").alias(CHANGE_DAY))
-    dated = spread_join(log.rows, commit_days, [VERSION], spread_by=[SEQ]).withColumn(
-        CHANGE_DAY, F.coalesce(CHANGE_DAY, F.col(LANDED_AT).cast("date"))
-    )
+    changes, landed_day = log.rows, F.col(LANDED_AT).cast("date")
+    if days is not None:
+        # Only the changes that can belong to these days need to be joined.
+        low, high = commit_days.where(F.col(CHANGE_DAY).isin(*days)).agg(F.min(VERSION), F.max(VERSION)).first()
+        changes = changes.where(F.col(VERSION).between(low, high) | landed_day.isin(*days))
+    dated = spread_log_join(changes, commit_days, [VERSION]).withColumn(CHANGE_DAY, F.coalesce(CHANGE_DAY, landed_day))
     if days is not None:
         dated = dated.where(F.col(CHANGE_DAY).isin(*days))
     last = F.col("_last")

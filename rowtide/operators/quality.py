@@ -11,7 +11,7 @@ from rowtide.functions.columns import rows_differ
 from rowtide.model import DELETE, FEED_VERSION, INSERT, LANDED_AT, OP, SEQ, UPDATE, VERSION, ChangeLog
 from rowtide.operators.feed import value_columns
 from rowtide.operators.history import PREVIOUS, with_previous
-from rowtide.operators.skew import greatest, spread_join, with_preceding
+from rowtide.operators.skew import greatest, spread_join, spread_log_join, with_preceding
 from rowtide.workspace import materialize
 
 
@@ -74,7 +74,7 @@ def late_arrivals(log: ChangeLog) -> DataFrame:
         .select(LANDED_AT, "high_version")
     )
     changes = log.rows.select(SEQ, VERSION, *log.keys, LANDED_AT)
-    late = spread_join(changes, overtaken, [LANDED_AT], spread_by=[SEQ], how="inner")
+    late = spread_log_join(changes, overtaken, [LANDED_AT], "inner")
     newest = log.rows.groupBy(*log.keys).agg(last_change()[SEQ].alias(SEQ)).select(SEQ, F.lit(True).alias("_newest"))
     return (
         late.where(F.col(VERSION) < F.col("high_version"))

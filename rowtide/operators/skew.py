@@ -10,7 +10,7 @@ Each helper reads its input once to count it and once to sample it: pass scans o
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_of, count_below, long_array, quoted, union_all
+from rowtide.model import SEQ
 from rowtide.workspace import freeze_partitions, materialize
 
 # The sample has about SAMPLES_PER_SLICE * MAX_SLICES rows of a few integers at most, whatever the input.
@@ -174,10 +175,7 @@ class Salting:
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> Salting:
         """The salting for `rows`, and for any rows with the same heavy keys."""
-        heavy = defaultdict(list)
-        for group, places in _heavy_groups(rows, on).items():
-            heavy[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
-        return cls(on, spread_by, heavy)
+        return cls(on, spread_by, _by_salts(_heavy_groups(rows, on)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join in which many `rows` may meet the same row of `lookup`."""
@@ -203,6 +201,19 @@ def spread_join(
     return Salting.of(rows if like is None else like, on, spread_by).join(rows, lookup, how)
 
 
+def spread_log_join(changes: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A `spread_join` of log rows, for results to which the number of a change's copies doesn't matter.
+
+    No salt can part copies, so a change whose copies would fill a slice is reduced to one before the shuffle.
+    """
+    heavy = _heavy_groups(changes, on, [SEQ])
+    sightings = Counter(seq for places in heavy.values() for (seq,) in places)
+    if repeated := [seq for seq, count in sightings.items() if count > SAMPLES_PER_SLICE]:
+        is_repeated = F.col(SEQ).isin(repeated)
+        changes = changes.where(~is_repeated).unionByName(changes.where(is_repeated).distinct())
+    return Salting(on, [SEQ], _by_salts(heavy)).join(changes, lookup, how)
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort `rows` by columns of any type and number them from 1 without gaps.
 
@@ -227,6 +238,14 @@ def _heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     return {group: places for group, places in sampled.items() if len(places) > SAMPLES_PER_SLICE}
 
 
+def _by_salts(heavy: Mapping[int, Sequence[tuple]]) -> dict[int, list[int]]:
+    """The heavy groups by their number of slices, rounded up to a power of two so that there are few cases."""
+    groups = defaultdict(list)
+    for group, places in heavy.items():
+        groups[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
+    return groups
+
+
 def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
 

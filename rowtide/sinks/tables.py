@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rowtide.files import Folder
 from rowtide.functions.columns import all_of, no_rows
+from rowtide.operators.sizing import within_bounds_of
 
 REMOVE = "_remove"
 
@@ -110,7 +111,8 @@ class KeyedTable(_StoredTable):
             (f"{_REVISION}={n}" for n in range(base + 1, self.revision + 1)), StructField(REMOVE, BooleanType())
         )
         if matching is not None:
-            copy, edits = (_filter_by(rows, matching, "left_semi") for rows in (copy, edits))
+            copy = _filter_by(within_bounds_of(copy, matching), matching, "left_semi")
+            edits = _filter_by(within_bounds_of(edits, matching), matching, "left_semi")
         unedited = _filter_by(copy, edits.select(*self.keys), "left_anti")
         if self.revision > base + 1:
             others = [name for name in columns if name not in self.keys]
@@ -140,8 +142,8 @@ class KeyedTable(_StoredTable):
         return self.spark.read.schema(schema).parquet(self._revision_folder(self.revision).path)
 
     def compact(self) -> None:
-        """Fold the edits into a new full copy."""
-        self._write_full_copy(self.read(), self.keys, {})
+        """Fold the edits into a new full copy, sorted by key so that reads of a key range skip most of it."""
+        self._write_full_copy(self.read().orderBy(*self.keys), self.keys, {})
 
     def superseded_paths(self) -> list[str]:
         """Folders that new reads no longer use, for the table's owner to archive or remove."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from rowtide.jobs import all_jobs, expected_sql
@@ -11,9 +13,21 @@ JOBS = all_jobs()
 STATEMENTS = expected_sql()
 
 
+def compare_with_statement(spark, name: str, data_dir: str) -> None:
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, ledger_dir, request) -> dict[str, Future]:
+    """The selected jobs' comparisons. They run side by side, since one small job can't keep the cores busy."""
+    names = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare_with_statement, spark, name, ledger_dir) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_the_rows_of_its_statement(spark, ledger_dir, name):
-    assert_matches_sql(JOBS[name](spark, ledger_dir), STATEMENTS[name], ledger_dir)
+def test_job_returns_the_rows_of_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
@@ -22,4 +36,4 @@ def test_job_returns_the_rows_of_its_statement(spark, ledger_dir, name):
 def test_result_depends_on_neither_the_time_zone_nor_ansi_mode(spark, awkward_dir, configure, name):
     configure("spark.sql.session.timeZone", "America/New_York")
     configure("spark.sql.ansi.enabled", "false")
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+    compare_with_statement(spark, name, awkward_dir)

@@ -22,6 +22,7 @@ from rowtide import (
     read_log,
 )
 from rowtide.model import FOLDED
+from rowtide.operators import sizing
 from rowtide.operators.upkeep import compact_log, expire_log
 from rowtide.sinks.tables import REMOVE
 from rowtide.workspace import materialize, scratch_scope, shared_folder
@@ -48,6 +49,18 @@ def test_keyed_table_follows_a_dictionary_through_edits_and_compaction(spark, tm
     assert bag(first) == bag([(1, 0), (None, 0)])
 
 
+@pytest.mark.parametrize("key", ["id", "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 HOUR"])
+def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path, monkeypatch, configure, key):
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(1000, numPartitions=10).selectExpr(f"if(id = 7, NULL, {key}) AS key", "id")
+    table = KeyedTable(spark, str(tmp_path)).create(rows, ["key"])
+    found = table.read(matching=rows.where("id IN (7, 900, 950)").select("key"))
+    assert sorted(row.id for row in found.collect()) == [7, 900, 950]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 200
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
     rows = table_of(spark, [(1, "a", 1), (2, "b", 2)])
     table = KeyedTable(spark, str(tmp_path)).create(rows, ["item"], sync_version=1)

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import fold_up_to, greatest, in_order, nearest, numbered, spread_join, total, with_preceding
+from rowtide.operators.skew import (
+    fold_up_to,
+    greatest,
+    in_order,
+    nearest,
+    numbered,
+    spread_join,
+    spread_log_join,
+    total,
+    with_preceding,
+)
 from tests.compare import bag
 
 ROWS = 6_000
@@ -64,6 +74,15 @@ def test_spread_join_deals_out_a_heavy_key(spark, skewed):
     assert largest_share(spread_join(skewed, lookup, ["key"], ["id"])) < 1 / 3
 
 
+def test_the_copies_of_one_change_do_not_meet_in_one_task(spark, skewed):
+    changes = skewed.withColumnRenamed("id", "change_seq")
+    copies = changes.where("change_seq = 5").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(ROWS))))
+    lookup = spark.range(50).selectExpr("id AS key", "id * 2 AS found")
+    joined = spread_log_join(changes.union(copies.drop("copy")), lookup, ["key"])
+    assert bag(joined) == bag(changes.join(lookup, "key", "left"))
+    assert largest_share(joined) < 1 / 3
+
+
 def test_fold_up_to_equals_an_inequality_join(spark):
     probes = [(number, 10 if number % 2 else number % 37 - 5) for number in range(400)]
     marks = [(at, weight) for at in range(0, 30, 2) for weight in (1, at)]
