@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegralType
 
 from rowtide.functions.columns import all_of, quoted
 
@@ -14,8 +14,6 @@ MAX_BROADCAST_KEYS = 2_000_000
 # The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
-_RANGE_TYPES = (IntegralType, DateType, TimestampNTZType)
-
 
 def planned_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of `rows`, which takes no job. It is huge where Spark can't tell."""
@@ -34,21 +32,15 @@ def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def within_bounds_of(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """If `table` is large, without its rows that lie outside the range of an integer or time column of `keys`.
+    """If `table` is large, without its rows that lie outside the range of an integer or date column of `keys`.
 
-    Unlike a join, this reaches the scan, which skips the row groups of versions or hours that aren't wanted.
+    Unlike a join, this reaches the scan, which skips the row groups of versions or days that aren't wanted.
     """
-    types = {quoted(field.name): field.dataType for field in keys.schema if isinstance(field.dataType, _RANGE_TYPES)}
-    if not types or planned_bytes(table) < LARGE_TABLE_BYTES:
+    ranged = [F.col(quoted(key.name)) for key in keys.schema if isinstance(key.dataType, (IntegralType, DateType))]
+    if not ranged or planned_bytes(table) < LARGE_TABLE_BYTES:
         return table
-    # As text, clock times come back from Python without passing through a time zone.
-    bounds = keys.agg(*[F.array(F.min(name), F.max(name)).cast("array<string>") for name in types]).first()
-    return table.where(
-        all_of(
-            F.col(name).isNull() | F.col(name).between(F.lit(low).cast(types[name]), F.lit(high).cast(types[name]))
-            for name, (low, high) in zip(types, bounds, strict=True)
-        )
-    )
+    bounds = keys.agg(*[F.array(F.min(key), F.max(key)) for key in ranged]).first()
+    return table.where(all_of(key.isNull() | key.between(*ends) for key, ends in zip(ranged, bounds, strict=True)))
 
 
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:

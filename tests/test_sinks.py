@@ -49,7 +49,7 @@ def test_keyed_table_follows_a_dictionary_through_edits_and_compaction(spark, tm
     assert bag(first) == bag([(1, 0), (None, 0)])
 
 
-@pytest.mark.parametrize("key", ["id", "TIMESTAMP_NTZ '2025-03-01' + id * INTERVAL 1 HOUR"])
+@pytest.mark.parametrize("key", ["id", "date_from_unix_date(id)"])
 def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path, monkeypatch, configure, key):
     monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
     configure("spark.sql.adaptive.enabled", "false")
