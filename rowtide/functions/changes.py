@@ -42,3 +42,8 @@ def last_row(*carried: Column | str, where: Column | None = None) -> Column:
 def net_operation(first: Column, last: Column) -> Column:
     """What a run of changes amounts to: D if it ends in a delete, I if it begins with an insert, else U."""
     return F.when(last[DELETES], DELETE).when(first[INSERTS], INSERT).otherwise(UPDATE)
+
+
+def unless_deleted(change: Column) -> Column:
+    """A struct that holds a change's operation, or null if that is a delete, whose values don't count."""
+    return F.when(change[OP] != DELETE, change)

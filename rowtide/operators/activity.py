@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.clock import micros_between
 from rowtide.functions.columns import union_all
 from rowtide.model import COMMITTED_AT, DEFAULT_MAX_CHANGES, DELETE, LANDED_AT, OP, SEQ, VERSION, WRITER, ChangeLog
-from rowtide.operators.skew import spread_join
+from rowtide.scaling.joins import spread_join
 
 LANDED_DAY = "landed_day"
 

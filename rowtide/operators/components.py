@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import spread_join
+from rowtide.scaling.joins import spread_join
 from rowtide.workspace import materialize
 
 # Contraction stops at this many links, about 1.6 MB: further passes would be nothing but scheduling.

@@ -13,7 +13,8 @@ from rowtide.functions.columns import union_all
 from rowtide.model import FEED_VERSION, VERSION, ChangeLog
 from rowtide.operators.components import connected_components
 from rowtide.operators.feed import newest_versions
-from rowtide.operators.skew import Ordering, in_order, spread_join, total
+from rowtide.scaling.joins import spread_join
+from rowtide.scaling.windows import Ordering, in_order, total
 from rowtide.workspace import materialize
 
 

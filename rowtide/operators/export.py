@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType, StructType
 from rowtide.functions.columns import quoted
 from rowtide.model import FEED_VERSION, HAS_ROW, ChangeLog
 from rowtide.operators.feed import change_feed
-from rowtide.operators.skew import numbered
+from rowtide.scaling.windows import numbered
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",

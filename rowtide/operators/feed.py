@@ -22,7 +22,7 @@ from rowtide.model import (
     parse_keys,
     require_columns,
 )
-from rowtide.operators.sizing import narrowed_to
+from rowtide.scaling.sizing import narrowed_to
 
 
 def value_columns(table: DataFrame | StructType, keys: Sequence[str]) -> list[str]:

@@ -14,7 +14,7 @@ from rowtide.functions.changes import DELETES, last_change
 from rowtide.functions.clock import hour_number, hour_start
 from rowtide.model import LANDED_AT, SEQ, VERSION, WRITER, ChangeLog
 from rowtide.operators.activity import commit_profiles
-from rowtide.operators.skew import spread_join
+from rowtide.scaling.joins import spread_join
 from rowtide.workspace import materialize
 
 _WEEK_HOURS = 168

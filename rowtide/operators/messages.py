@@ -15,7 +15,7 @@ from rowtide.functions.columns import all_of
 from rowtide.functions.json import is_json_object, is_json_string, member_texts, member_variants
 from rowtide.functions.parsing import matches, parse_as
 from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE
-from rowtide.operators.sizing import spread_if_small
+from rowtide.scaling.sizing import spread_if_small
 
 MESSAGE_ID = "message_id"
 BODY = "body_json"

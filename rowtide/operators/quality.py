@@ -9,9 +9,10 @@ from rowtide.functions.changes import DELETES, last_change, last_row
 from rowtide.functions.clock import epoch_micros
 from rowtide.functions.columns import rows_differ
 from rowtide.model import DELETE, FEED_VERSION, INSERT, LANDED_AT, OP, SEQ, UPDATE, VERSION, ChangeLog
+from rowtide.operators.audit import PREVIOUS, with_previous
 from rowtide.operators.feed import value_columns
-from rowtide.operators.history import PREVIOUS, with_previous
-from rowtide.operators.skew import greatest, spread_join, spread_log_join, with_preceding
+from rowtide.scaling.joins import spread_join, spread_log_join
+from rowtide.scaling.windows import greatest, with_preceding
 from rowtide.workspace import materialize
 
 

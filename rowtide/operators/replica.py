@@ -14,18 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETES, last_change, last_row
 from rowtide.functions.columns import differing_fields, nulls, rows_differ, union_all, unpack
-from rowtide.model import (
-    DELETE,
-    FEED_OP,
-    FEED_VERSION,
-    HAS_ROW,
-    INSERT,
-    OP,
-    ROW_VERSION,
-    UPDATE,
-    VERSION,
-    ChangeLog,
-)
+from rowtide.model import DELETE, FEED_OP, FEED_VERSION, HAS_ROW, INSERT, OP, ROW_VERSION, UPDATE, VERSION, ChangeLog
 from rowtide.operators.feed import attach_rows, change_feed, lookup_side, newest_changes, newest_versions, value_columns
 from rowtide.sinks.tables import REMOVE, KeyedTable, PartitionedTable
 from rowtide.workspace import materialize

@@ -13,7 +13,7 @@ from rowtide.functions.columns import union_all
 from rowtide.model import HAS_ROW, ChangeLog
 from rowtide.operators.feed import change_feed, lookup_side, value_columns
 from rowtide.operators.replica import SYNC_VERSION
-from rowtide.operators.skew import Salting
+from rowtide.scaling.joins import Salting
 from rowtide.sinks.tables import REMOVE, KeyedTable
 from rowtide.workspace import materialize
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rowtide.functions.columns import union_all
 from rowtide.functions.parsing import parse_integer
 from rowtide.model import ALL_HISTORY, BATCH_NO, COMMITTED_AT, FEED_VERSION, SEQ, VERSION, ChangeLog
-from rowtide.operators.skew import fold_up_to, greatest, nearest, total, with_preceding
 from rowtide.plans.versions import END_VERSION, FEED_ROWS, START_VERSION, pending_versions
+from rowtide.scaling.windows import fold_up_to, greatest, nearest, total, with_preceding
 from rowtide.workspace import materialize
 
 STREAM = "stream_id"

@@ -11,7 +11,7 @@ from rowtide.functions.clock import hour_number, hour_start
 from rowtide.functions.columns import count_below, long_array, union_all
 from rowtide.model import COMMITTED_AT, DEFAULT_MAX_CHANGES, FEED_VERSION, SEQ, VERSION, ChangeLog
 from rowtide.operators.feed import newest_versions
-from rowtide.operators.skew import greatest, with_preceding
+from rowtide.scaling.windows import greatest, with_preceding
 from rowtide.workspace import materialize
 
 FEED_ROWS = "feed_rows"

@@ -1,17 +1,8 @@
-"""Windows and joins that stay spread over the cluster when one key holds a large share of the rows.
-
-A window sends all rows of a key to one task, and so does a join. Change logs always have a few keys that
-change all the time and a few commits that touch everything. The helpers here find such *heavy* groups in
-a small sample and cut them into slices. The sample only decides where work runs, never what comes out,
-and the cuts are constants of the plan, so a retried task computes the same rows again.
-
-Each helper reads its input once to count it and once to sample it: pass scans or materialized rows.
-"""
+"""Running totals, neighbouring rows and row numbers, without giving any task a whole heavy group."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -19,14 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import all_of, count_below, long_array, quoted, union_all
-from rowtide.model import SEQ
+from rowtide.scaling.sampling import SAMPLES_PER_SLICE, group_hash, heavy_groups, is_among
 from rowtide.workspace import freeze_partitions, materialize
 
-# The sample has about SAMPLES_PER_SLICE * MAX_SLICES rows of a few integers at most, whatever the input.
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 16
-MAX_SLICES = 32_768
-
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -111,7 +97,7 @@ class Ordering:
         )
 
     def _slice_number(self) -> Column:
-        place = F.array(_group_hash(self.keys), *[F.col(name).cast("bigint") for name in self.order])
+        place = F.array(group_hash(self.keys), *[F.col(name).cast("bigint") for name in self.order])
         return count_below(long_array(self.cuts, nested=True), len(self.cuts), place)
 
 
@@ -127,7 +113,7 @@ def in_order(
     and once for the heavy ones, which are sliced. With no `keys`, all rows form one group. The `order`
     columns must be integers and not null.
     """
-    heavy = _heavy_groups(rows, keys, order)
+    heavy = heavy_groups(rows, keys, order)
     cuts = [
         (group, *place)
         for group, places in sorted(heavy.items())
@@ -135,7 +121,7 @@ def in_order(
     ]
     if not keys:
         return build(rows, Ordering(keys, order, cuts))
-    is_heavy = _is_among(keys, heavy)
+    is_heavy = is_among(keys, heavy)
     ordinary = build(rows.where(~is_heavy).repartition(*keys), Ordering(keys, order))
     if not heavy:
         return ordinary
@@ -160,60 +146,6 @@ def fold_up_to(probes: DataFrame, marks: DataFrame, position: str, **folds: Fold
     return with_preceding(materialize(line), [], [position, "_turn"], **folds).where("_turn >= 0").drop("_turn")
 
 
-@dataclass(frozen=True)
-class Salting:
-    """How to join on the columns `on`: `heavy` lists, by number of salts, the hashes of the keys that get so many.
-
-    The rows of a heavy key are salted by the columns `spread_by`, which should tell them apart, and its
-    lookup row is repeated once per salt: about twice per slice in all.
-    """
-
-    on: Sequence[str]
-    spread_by: Sequence[str]
-    heavy: Mapping[int, Sequence[int]]
-
-    @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> Salting:
-        """The salting for `rows`, and for any rows with the same heavy keys."""
-        return cls(on, spread_by, _by_salts(_heavy_groups(rows, on)))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
-        """An inner, left, semi or anti join in which many `rows` may meet the same row of `lookup`."""
-        if not self.heavy:
-            return rows.join(lookup, list(self.on), how)
-        salts = F.coalesce(*[F.when(_is_among(self.on, groups), n) for n, groups in self.heavy.items()], F.lit(1))
-        salted = rows.withColumn(_SLICE, F.pmod(F.hash(*map(quoted, self.spread_by)), salts))
-        # Equal values of different types hash differently.
-        lookup = lookup.withColumns({name: F.col(name).try_cast(rows.schema[name].dataType) for name in self.on})
-        repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.on, _SLICE], how).drop(_SLICE)
-
-
-def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """One join with a Salting of its own. If `rows` are costly to compute, those of `like` are sampled instead."""
-    return Salting.of(rows if like is None else like, on, spread_by).join(rows, lookup, how)
-
-
-def spread_log_join(changes: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A `spread_join` of log rows, for results to which the number of a change's copies doesn't matter.
-
-    No salt can part copies, so a change whose copies would fill a slice is reduced to one before the shuffle.
-    """
-    heavy = _heavy_groups(changes, on, [SEQ])
-    sightings = Counter(seq for places in heavy.values() for (seq,) in places)
-    if repeated := [seq for seq, count in sightings.items() if count > SAMPLES_PER_SLICE]:
-        is_repeated = F.col(SEQ).isin(repeated)
-        changes = changes.where(~is_repeated).unionByName(changes.where(is_repeated).distinct())
-    return Salting(on, [SEQ], _by_salts(heavy)).join(changes, lookup, how)
-
-
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort `rows` by columns of any type and number them from 1 without gaps.
 
@@ -225,35 +157,3 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     sizes = dict(ranged.groupBy(partition).count().collect())
     firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
     return ranged.withColumn(name, F.get(long_array(firsts), partition) + index)
-
-
-def _heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
-    """For the hash of each group that is larger than a slice, the `order` values of its sampled rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    places = rows.select(_group_hash(keys), *order)
-    sampled = defaultdict(list)
-    for group, *place in places.sample(wanted / max(rows.count(), wanted), seed=0).collect():
-        sampled[group].append(tuple(place))
-    return {group: places for group, places in sampled.items() if len(places) > SAMPLES_PER_SLICE}
-
-
-def _by_salts(heavy: Mapping[int, Sequence[tuple]]) -> dict[int, list[int]]:
-    """The heavy groups by their number of slices, rounded up to a power of two so that there are few cases."""
-    groups = defaultdict(list)
-    for group, places in heavy.items():
-        groups[1 << (len(places) // SAMPLES_PER_SLICE).bit_length()].append(group)
-    return groups
-
-
-def _hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(map(quoted, keys))})" if keys else "0L"
-
-
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.expr(_hash_sql(keys))
-
-
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
-    listed = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"{_hash_sql(keys)} IN ({listed})") if listed else F.lit(False)

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rowtide.files import Folder
 from rowtide.functions.columns import all_of, no_rows
-from rowtide.operators.sizing import within_bounds_of
+from rowtide.scaling.sizing import within_bounds_of
 
 REMOVE = "_remove"
 

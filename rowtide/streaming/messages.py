@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rowtide.operators.messages import BODY, MESSAGE_ID, OK, STATUS, type_messages
-from rowtide.operators.sizing import spread_if_small
+from rowtide.scaling.sizing import spread_if_small
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.streaming.runner import start_batches
 from rowtide.workspace import materialize

@@ -10,8 +10,9 @@ from rowtide.functions.changes import DELETES, last_row
 from rowtide.functions.columns import union_all, unpack
 from rowtide.model import DELETE, OP, ROW_VERSION, SEQ, VERSION, ChangeLog
 from rowtide.operators.history import VALID_FROM, VALID_TO
-from rowtide.operators.skew import Ordering, in_order, nearest, spread_join
 from rowtide.operators.views import Totals
+from rowtide.scaling.joins import spread_join
+from rowtide.scaling.windows import Ordering, in_order, nearest
 from rowtide.sinks.stored_log import DEFAULT_BUCKET_VERSIONS, StoredLog
 from rowtide.sinks.tables import REMOVE, KeyedTable
 from rowtide.streaming.runner import ORIGIN, start_batches

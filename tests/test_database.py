@@ -98,6 +98,33 @@ def test_keys_match_exactly_although_the_database_ignores_trailing_blanks(spark,
     assert bag(feed) == bag([(1, "U", "A", 5, 1), (2, "I", "A ", 5, 2), (3, "U", "A  ", 5, None)])
 
 
+@pytest.mark.parametrize("strategy", [LOOKUPS, WHOLE_TABLE])
+def test_values_of_every_type_and_nulls_arrive_unchanged(spark, derby, strategy, tmp_path):
+    samples = {
+        "BOOLEAN": "false",
+        "SMALLINT": "-32768",
+        "REAL": "0.5",
+        "DOUBLE": "1e300",
+        "DECIMAL(20, 4)": "1234567890123456.7890",
+        "CHAR(4)": "'é'",
+        "CLOB": "''",
+        "DATE": "'2024-02-29'",
+        "TIME": "'23:59:58'",
+        "TIMESTAMP": "'2025-03-01 10:00:00.000001'",
+        "VARCHAR(8) FOR BIT DATA": "X'00ff'",
+    }
+    columns = ", ".join(f'"value {place}.a" {kind}' for place, kind in enumerate(samples))
+    derby.execute(f'CREATE TABLE typed ("item" INT, {columns})')
+    derby.execute(f"INSERT INTO typed VALUES (1, {', '.join(samples.values())})")
+    derby.execute('INSERT INTO typed ("item") VALUES (2)')
+    log = """(SELECT "item" AS change_version, "item" AS change_seq, 'I' AS change_op, "item" FROM typed)"""
+    options = {**derby.options, "dbtable": "typed"}
+    landed = DatabaseFeed(spark, {**options, **strategy, "changeLog": log}).land(f"{tmp_path}/feed")
+    table = spark.read.format("jdbc").options(**options).load()
+    assert landed.dtypes[2:] == table.dtypes
+    assert [row[2:] for row in sorted(landed.collect())] == [tuple(row) for row in sorted(table.collect())]
+
+
 def test_built_in_change_records_are_used_without_a_log(spark, derby, monkeypatch):
     """Derby keeps no such records, so a table and constants stand in for the functions that would offer them."""
     stand_ins = {

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from rowtide.jobs import all_jobs, expected_sql
-from rowtide.operators import sizing
+from rowtide.scaling import sizing
 from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()

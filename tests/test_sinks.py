@@ -22,8 +22,8 @@ from rowtide import (
     read_log,
 )
 from rowtide.model import FOLDED
-from rowtide.operators import sizing
 from rowtide.operators.upkeep import compact_log, expire_log
+from rowtide.scaling import sizing
 from rowtide.sinks.tables import REMOVE
 from rowtide.workspace import materialize, scratch_scope, shared_folder
 from tests.compare import bag

@@ -6,17 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.skew import (
-    fold_up_to,
-    greatest,
-    in_order,
-    nearest,
-    numbered,
-    spread_join,
-    spread_log_join,
-    total,
-    with_preceding,
-)
+from rowtide.scaling.joins import spread_join, spread_log_join
+from rowtide.scaling.windows import fold_up_to, greatest, in_order, nearest, numbered, total, with_preceding
 from tests.compare import bag
 
 ROWS = 6_000
