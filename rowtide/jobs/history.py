@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.ledger import ACCOUNTS, STOCK, SYNC_VERSION, read_table
-from rowtide.operators import history
+from rowtide.operators import audit, history
 from rowtide.sinks.tables import PartitionedTable
 from rowtide.workspace import new_path
 
@@ -27,22 +27,22 @@ def row_history(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 
 def before_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock change with the row before and after, for consumers that take back what they counted."""
-    return history.before_after(STOCK.log(spark, data_dir))
+    return audit.before_after(STOCK.log(spark, data_dir))
 
 
 def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit trail of the columns that each account update changed, with old and new values."""
-    return history.column_changes(ACCOUNTS.log(spark, data_dir))
+    return audit.column_changes(ACCOUNTS.log(spark, data_dir))
 
 
 def changed_columns_feed(spark: SparkSession, data_dir: str, start: int = SYNC_VERSION) -> DataFrame:
     """Each account's net change with the columns that really differ, so that consumers can skip the others."""
-    return history.net_column_changes(ACCOUNTS.log(spark, data_dir), start)
+    return audit.net_column_changes(ACCOUNTS.log(spark, data_dir), start)
 
 
 def commit_rollback(spark: SparkSession, data_dir: str, version: int = 82_000_000) -> DataFrame:
     """The changes that undo one commit to the accounts, such as a mistaken purge, and which of them are safe."""
-    return history.undo_commit(ACCOUNTS.log(spark, data_dir), version)
+    return audit.undo_commit(ACCOUNTS.log(spark, data_dir), version)
 
 
 def as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def resync(replica: KeyedTable, log: ChangeLog, table: DataFrame) -> DataFrame:
     expired = since < (log.min_valid_version or 0)
     if not expired:
         changed = log.after(since).select(*log.keys).distinct()
-        source, copy = (rows.join(changed, log.keys, "left_semi") for rows in (source, copy))
+        source, copy = (lookup_side(rows, log, since).join(changed, log.keys, "left_semi") for rows in (source, copy))
     fixes = _differences(source, copy, log.keys, values).select(
         F.lit("full" if expired else "incremental").alias("sync_mode"),
         _by_side(only_source=INSERT, only_copy=DELETE, both=UPDATE).alias("fix_op"),

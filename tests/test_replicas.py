@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowtide import HistoryExpiredError, KeyedTable, PartitionedTable
 from rowtide.jobs import history
 from rowtide.operators import replica
-from rowtide.operators.history import undo_commit
+from rowtide.operators.audit import undo_commit
 from tests.compare import bag
 from tests.logs import Change, log_of, random_changes, replay, table_of
 
