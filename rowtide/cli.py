@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import typing
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -13,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs import all_jobs
-from rowtide.model import DEFAULT_MAX_CHANGES, FeedConfigError, HistoryExpiredError
+from rowtide.model import DEFAULT_MAX_CHANGES, FEED_VERSION, FeedConfigError, HistoryExpiredError
 from rowtide.session import build_session
 from rowtide.sources.database import DatabaseFeed
 from rowtide.streaming.database import start_database_feed
@@ -24,6 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Settings that can't work end it with a one-line message and the status 2."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rowtide").setLevel(logging.INFO)
     try:
         options.pop("action")(build_session(), **options)
     except (FeedConfigError, HistoryExpiredError) as error:
@@ -38,6 +41,11 @@ def _follow_database(spark: SparkSession, **settings) -> None:
     start_database_feed(spark, **settings).awaitTermination()
 
 
+def _show(rows: DataFrame, batch_no: int) -> None:
+    print(f"Batch {batch_no}")
+    rows.orderBy(FEED_VERSION).show(truncate=False)
+
+
 def _read_database(spark: SparkSession, options: dict[str, str], out: str, start: int, end: int | None) -> None:
     DatabaseFeed(spark, options).land(out, start, end)
 
@@ -59,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="the folder in which progress is saved")
     stream.add_argument("--start-version", type=int, default=argparse.SUPPRESS, help="where a new feed begins")
     stream.add_argument("--poll-every", help='such as "10 seconds"; without it, catch up once and end')
+    stream.add_argument("--show", dest="on_batch", action="store_const", const=_show, help="print some of each batch")
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("options", type=_json_file, help="a JSON file with url, dbtable, primaryKeyColumns and so on")
 

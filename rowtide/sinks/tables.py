@@ -24,7 +24,8 @@ REMOVE = "_remove"
 _REVISION = "_revision"
 _MANIFEST = "_manifest.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MIN_EDITS_BEFORE_COMPACTING = 8
+_MIN_EDIT_REVISIONS = 8
+_MAX_EDIT_REVISIONS = 500
 
 
 class _StoredTable:
@@ -79,8 +80,8 @@ class _StoredTable:
 class KeyedTable(_StoredTable):
     """One row per key: a full copy, followed by revisions of upserts and deletes. Null is a key like any other.
 
-    Applying edits costs as much as the edits, not as much as the table. Once they outweigh the full copy
-    they are folded into a new one, so that reading stays proportional to the table.
+    Applying edits costs as much as the edits, not as much as the table. Once they outweigh the full copy or
+    fill some hundred folders, they are folded into a new copy, so that reading stays proportional to the table.
     """
 
     @property
@@ -129,8 +130,8 @@ class KeyedTable(_StoredTable):
         needed = {**{field.name: field.dataType.simpleString() for field in self.schema}, REMOVE: "boolean"}
         if not needed.items() <= given.items():
             raise ValueError(f"edits to {self.folder.path} need the columns {needed}, but have {given}")
-        many_edits = self.revision - self._manifest["base"] >= _MIN_EDITS_BEFORE_COMPACTING
-        if many_edits and self._manifest["edit_bytes"] > self._manifest["base_bytes"]:
+        outweighed = self._manifest["edit_bytes"] > self._manifest["base_bytes"]
+        if self.revision - self._manifest["base"] >= (_MIN_EDIT_REVISIONS if outweighed else _MAX_EDIT_REVISIONS):
             self.compact()
         with self._next_revision(notes) as (staged, manifest):
             edits.write.parquet(staged.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from rowtide.sinks.batch_folder import BatchFolder
 
 Consumer = Callable[[DataFrame, int], None]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -53,5 +56,6 @@ class Delivery:
             self._announce(self.sink.append(complete(changes).sortWithinPartitions(FEED_VERSION), origin))
 
     def _announce(self, batch_no: int) -> None:
+        logger.info("batch %d is in %s", batch_no, self.sink.folder.path)
         if self.on_batch:
             self.on_batch(self.sink.read(batch_no).drop(BATCH_NO), batch_no)

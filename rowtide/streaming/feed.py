@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,21 +38,22 @@ _SNAPSHOT = "snapshot"
 class FeedSettings:
     """One feed.
 
-    - `log`, `table`: Parquet paths of the change log and the tracked table. The table is read anew for
-      each micro-batch, with the schema it had at the start.
+    - `log`: the change log, as a Parquet path or as a streaming DataFrame from any source.
+    - `table`: the tracked table, as a Parquet path or as a function that reads it. It is read anew for each
+      micro-batch, with the schema it had at the start.
     - `keys`: the table's key, as a comma list or a sequence.
     - `sink`, `checkpoint`: folders of this feed alone. The sink is a BatchFolder.
     - `max_changes`: about how many rows a batch holds; 0 or less for no cap.
     - `start_version`: the version after which a new feed begins. By default that is 0, or with a snapshot
-      the log's newest version. It is saved in the checkpoint, and a restart ignores the setting.
+      a Parquet log's newest version. It is saved in the checkpoint, and a restart ignores the setting.
     - `snapshot_first`: deliver a copy of the whole table as batch 0.
     - `flag_rows`: add the column HAS_ROW.
     - `log_schema`, `files_per_batch`: see `stream_table`. `poll_every`: see `rowtide.streaming`.
     - `on_batch`: see `Delivery`.
     """
 
-    log: str
-    table: str
+    log: str | DataFrame
+    table: str | Callable[[], DataFrame]
     keys: str | Sequence[str]
     sink: str
     checkpoint: str
@@ -118,9 +119,15 @@ class _Feed:
         self.keys = parse_keys(settings.keys)
         if not isinstance(settings.max_changes, int):
             raise FeedConfigError(f"the batch cap must be an integer: {settings.max_changes!r}")
-        self.table_schema = spark.read.parquet(settings.table).schema
+        table = settings.table() if callable(settings.table) else spark.read.parquet(settings.table)
+        self.table_schema = table.schema
         self.schema = feed_schema(self.table_schema, self.keys, settings.flag_rows)
-        self.log = stream_log(spark, settings.log, self.keys, settings.log_schema, settings.files_per_batch)
+        if isinstance(settings.log, str):
+            self.log = stream_log(spark, settings.log, self.keys, settings.log_schema, settings.files_per_batch)
+        elif settings.log.isStreaming:
+            self.log = ChangeLog(settings.log, self.keys)
+        else:
+            raise FeedConfigError("the change log must be a path or a streaming DataFrame")
 
     def start(self) -> StreamingQuery:
         settings = self.settings
@@ -150,11 +157,13 @@ class _Feed:
         """Saved before any snapshot is taken, so that changes made during the copy follow in the feed."""
         checkpoint, start = Folder(self.spark, self.settings.checkpoint), self.settings.start_version
         if not checkpoint.holds(_START_NOTE):
-            if start is None and self.settings.snapshot_first:
+            if start is None and self.settings.snapshot_first and isinstance(self.settings.log, str):
                 start = read_log(self.spark, self.settings.log, self.keys, self.log.rows.schema).newest_version()
             require_retained(start or 0, self.log.min_valid_version)
             checkpoint.write_note(_START_NOTE, {"start_version": start or 0})
         return checkpoint.read_note(_START_NOTE)["start_version"]
 
     def _table_now(self) -> DataFrame:
+        if callable(self.settings.table):
+            return self.settings.table().to(self.table_schema)
         return self.spark.read.schema(self.table_schema).parquet(self.settings.table)

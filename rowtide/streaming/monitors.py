@@ -128,7 +128,8 @@ def start_bursts(
     def update(batch: DataFrame, origin: str) -> None:
         if bursts.notes.get(ORIGIN) != origin:
             new = materialize(fragments(unseen(batch, origin)))
-            held = bursts.read(matching=new.select(*log.keys).distinct())
+            in_reach = F.col(_LAST) >= new.select(F.min(_FIRST) - F.lit(gap)).scalar()
+            held = bursts.read(matching=new.select(*log.keys).distinct()).where(in_reach)
             bursts.apply(_merged_bursts(held, new, log.keys, gap), origin=origin)
 
     return start_batches(changes, update, checkpoint, poll_every)

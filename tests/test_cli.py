@@ -22,6 +22,12 @@ def test_follow_appends_the_feed_to_its_sink(spark, follow, small_data_dir, tmp_
     assert bag(delivered.drop("batch_no")) == bag(feeds.enriched_feed_composite(spark, small_data_dir, start=5000))
 
 
+def test_follow_can_show_and_logs_each_batch(follow, capsys, caplog):
+    main([*follow, "--keys", "depot_code,sku_id", "--show"])
+    assert "SYS_CHANGE_OPERATION" in capsys.readouterr().out
+    assert "batch 0 is in" in caplog.text
+
+
 def test_bad_settings_end_with_a_message(follow, capsys):
     with pytest.raises(SystemExit, match="2"):
         main([*follow, "--keys", "colour"])

@@ -61,6 +61,15 @@ def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path,
     assert scan.metrics().apply("numOutputRows").value() == 200
 
 
+def test_many_small_edits_are_folded_although_the_copy_outweighs_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rowtide.sinks.tables._MAX_EDIT_REVISIONS", 2)
+    table = KeyedTable(spark, str(tmp_path)).create(spark.range(50_000), ["id"])
+    for key in range(3):
+        table.apply(spark.range(key, key + 1, numPartitions=1).withColumn(REMOVE, F.lit(True)))
+    assert len(table.superseded_paths()) == 3
+    assert table.read().count() == 49_997
+
+
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
     rows = table_of(spark, [(1, "a", 1), (2, "b", 2)])
     table = KeyedTable(spark, str(tmp_path)).create(rows, ["item"], sync_version=1)

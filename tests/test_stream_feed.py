@@ -151,6 +151,20 @@ def test_a_running_feed_sees_the_table_as_it_is_at_each_batch(feed):
     assert feed.batches() == [[(1, "I", 1, "old", 1)], [(2, "U", 1, "new", 2)]]
 
 
+def test_log_and_table_may_come_from_any_source_and_the_schema_stays_fixed(spark, feed):
+    def widen_table(rows, batch_no: int) -> None:
+        spark.sql("SELECT 'red' AS colour, 2 AS units, 1L AS item, 'new' AS shelf").createOrReplaceTempView("items")
+
+    table_of(spark, [(1, "old", 1)]).createOrReplaceTempView("items")
+    for version in (1, 2):
+        arrive(feed.log, [(version, version, "U", 1)])
+    changes = spark.readStream.load(str(feed.log), "parquet", log_of(spark, []).rows.schema, maxFilesPerTrigger=1)
+    batches = feed.run(log=changes, table=lambda: spark.table("items"), on_batch=widen_table)
+    assert batches == [[(1, "U", 1, "old", 1)], [(2, "U", 1, "new", 2)]]
+    with pytest.raises(FeedConfigError):
+        feed.start(log=log_of(spark, []).rows)
+
+
 def test_snapshot_comes_first_is_taken_once_and_hands_over_at_its_version(feed, crash):
     feed.set_table([(1, "a", 1), (2, "b", 2)])
     arrive(feed.log, [(5, 1, "U", 1)])

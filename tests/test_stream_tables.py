@@ -118,6 +118,16 @@ def test_late_changes_extend_and_join_bursts(spark, log, run_with_replay):
     assert bag(monitors.read_bursts(spark, run_with_replay(monitors.start_bursts, log, GAP))) == bag(expected)
 
 
+def test_a_gap_of_exactly_the_limit_continues_a_stored_burst(spark, tmp_path):
+    too_late = NOON + 2 * GAP + timedelta(microseconds=1)
+    for seq, landed in enumerate([NOON, NOON + GAP, too_late]):
+        arrive(tmp_path / "log", [(seq, seq, "U", 1, None, None, landed)])
+    log = stream_log(spark, f"{tmp_path}/log", "item", files_per_batch=1)
+    monitors.start_bursts(log, GAP, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    bursts = monitors.read_bursts(spark, f"{tmp_path}/table")
+    assert bag(bursts) == bag([(1, NOON, NOON + GAP, 2, 1, "U"), (1, too_late, too_late, 1, 2, "U")])
+
+
 def test_commits_meet_their_changes_whichever_comes_first(spark, log, run_with_replay, tmp_path):
     schema = pa.schema({"change_version": pa.int64(), "committed_at": pa.timestamp("us"), "writer_app": pa.string()})
     commits = {version: (NOON + timedelta(hours=version), "till") for version in range(10, 120)}
