@@ -1,56 +1,29 @@
-"""A compact summary of changed keys, with which a consumer can mark the rows that may be stale.
-
-The summary is a split-block Bloom filter (Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient
-Bloom Filters", 2007), held as a table with one row per block. A key sets one bit in each word of one
-block. Building it is an aggregation and probing it is a join, so it never has to fit on one machine.
-"""
+"""A compact summary of changed keys, with which a consumer can mark the rows that may be stale."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rowtide.files import Folder
-from rowtide.functions.columns import all_of
 from rowtide.model import ChangeLog
+from rowtide.scaling.bloom import BLOCKS_SCHEMA, DEFAULT_BITS_PER_KEY, BloomLayout
 
-_WORDS = [f"_word{number}" for number in range(8)]
-_BLOCK = "_block"
 _NOTE = "_filter.json"
 
 
-def write_key_filter(log: ChangeLog, start: int, path: str, bits_per_key: int = 14) -> None:
-    """Store the summary of the keys changed after `start`. At 14 bits, about 0.2% of other keys pass it."""
-    changes = log.after(start)
-    key_count = changes.agg(F.approx_count_distinct(F.xxhash64(*log.keys))).first()[0]
-    blocks = max(1, math.ceil(key_count * bits_per_key / (64 * len(_WORDS))))
-    key = [F.col(name) for name in log.keys]
-    words = [F.bit_or(_bit(key, word)).alias(word) for word in _WORDS]
-    changes.groupBy(_block(key, blocks).alias(_BLOCK)).agg(*words).write.parquet(path)
-    key_types = [changes.schema[name].dataType.simpleString() for name in log.keys]
-    Folder(changes.sparkSession, path).write_note(_NOTE, {"blocks": blocks, "key_types": key_types})
+def write_key_filter(log: ChangeLog, start: int, path: str, bits_per_key: int = DEFAULT_BITS_PER_KEY) -> None:
+    """Store a Bloom filter of the keys changed after `start`."""
+    keys = log.after(start).select(*log.keys)
+    layout = BloomLayout.fitting(keys, bits_per_key)
+    layout.build(keys).write.parquet(path)
+    Folder(keys.sparkSession, path).write_note(_NOTE, asdict(layout))
 
 
 def mark_maybe_changed(rows: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Add `maybe_changed` from the stored summary alone. It is true for every changed key, and never null."""
     spark = rows.sparkSession
-    note = Folder(spark, path).read_note(_NOTE)
-    summary = spark.read.schema(", ".join(f"{name} bigint" for name in [_BLOCK, *_WORDS])).parquet(path)
-    key = [F.col(name).try_cast(key_type) for name, key_type in zip(keys, note["key_types"], strict=True)]
-    passes = all_of(F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS)
-    return rows.join(summary, _block(key, note["blocks"]) == F.col(_BLOCK), "left").select(
-        *rows.columns, F.coalesce(passes, F.lit(False)).alias("maybe_changed")
-    )
-
-
-def _block(key: Sequence[Column], blocks: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(blocks))
-
-
-def _bit(key: Sequence[Column], word: str) -> Column:
-    """The key's bit in a word. Each word takes six other bits of a second hash as the position."""
-    position = F.shiftright(F.xxhash64(F.lit("bits"), *key), 6 * _WORDS.index(word)).bitwiseAND(63)
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+    layout = BloomLayout(**Folder(spark, path).read_note(_NOTE))
+    return layout.probe(rows, keys, spark.read.schema(BLOCKS_SCHEMA).parquet(path), "maybe_changed")

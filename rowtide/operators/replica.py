@@ -16,6 +16,7 @@ from rowtide.functions.changes import DELETES, last_change, last_row
 from rowtide.functions.columns import differing_fields, nulls, rows_differ, union_all, unpack
 from rowtide.model import DELETE, FEED_OP, FEED_VERSION, HAS_ROW, INSERT, OP, ROW_VERSION, UPDATE, VERSION, ChangeLog
 from rowtide.operators.feed import attach_rows, change_feed, lookup_side, newest_changes, newest_versions, value_columns
+from rowtide.scaling.sizing import narrowed_to, split_by
 from rowtide.sinks.tables import REMOVE, KeyedTable, PartitionedTable
 from rowtide.workspace import materialize
 
@@ -109,23 +110,20 @@ def refresh_partitions(
     changed = feed.select(*log.keys)
     added = feed.where(HAS_ROW).withColumn(partition, partition_of).select(*table.columns, partition)
 
-    held = replica.read().join(changed.withColumn("_removed", F.lit(1)), log.keys, "left")
-    moves = union_all(
-        [held.select(partition, F.lit(1).alias("_held"), "_removed"), added.select(partition, F.lit(1).alias("_added"))]
-    )
+    held = replica.read()
+    removed = narrowed_to(held, changed).join(changed, log.keys, "left_semi")
+    counted = {"rows_before": held, "rows_removed": removed, "rows_added": added}
     report = materialize(
-        moves.groupBy(partition)
-        .agg(
-            F.count("_held").alias("rows_before"),
-            F.count("_removed").alias("rows_removed"),
-            F.count("_added").alias("rows_added"),
-        )
+        union_all(rows.select(partition, F.lit(1).alias(name)) for name, rows in counted.items())
+        .groupBy(partition)
+        .agg(*[F.count(name).alias(name) for name in counted])
         .where("rows_removed + rows_added > 0")
         .withColumn("rows_after", F.expr("rows_before - rows_removed + rows_added"))
     )
     touched = [row[0] for row in report.select(partition).collect()]
-    unchanged = replica.read(touched).join(changed, log.keys, "left_anti")
-    replica.replace(union_all([unchanged, added]), touched, sync_version=reached)
+    maybe_changed, unchanged = split_by(replica.read(touched), changed)
+    rewritten = union_all([unchanged, maybe_changed.join(changed, log.keys, "left_anti"), added])
+    replica.replace(rewritten, touched, sync_version=reached)
     return report
 
 

@@ -14,6 +14,7 @@ from rowtide.model import HAS_ROW, ChangeLog
 from rowtide.operators.feed import change_feed, lookup_side, value_columns
 from rowtide.operators.replica import SYNC_VERSION
 from rowtide.scaling.joins import Salting
+from rowtide.scaling.sizing import narrowed_to, split_by
 from rowtide.sinks.tables import REMOVE, KeyedTable
 from rowtide.workspace import materialize
 
@@ -105,21 +106,24 @@ def join_view_changes(
     """
     own_cause, parent_cause = causes
     as_foreign_key = [F.col(key).alias(name) for key, name in zip(parent_log.keys, foreign_key, strict=True)]
-    changed = log.after(since).select(*log.keys).distinct()
-    changed_parents = parent_log.after(since).select(*as_foreign_key).distinct()
+    changed, changed_parents = log.after(since).select(*log.keys), parent_log.after(since).select(*as_foreign_key)
     inherited = value_columns(parent_table, parent_log.keys)
 
-    # The affected rows are picked by key first, so that only they are joined to the parents' columns.
-    salting = Salting.of(table, foreign_key, spread_by=log.keys)
+    maybe_changed, unchanged = split_by(table, changed)
+    candidates = maybe_changed.unionByName(narrowed_to(unchanged, changed_parents))
+    parents = narrowed_to(parent_table.select(*as_foreign_key, *inherited), candidates.select(*foreign_key))
+
+    # The affected rows are picked by their keys first, so that only they are joined to the parents' columns.
+    salting = Salting.of(candidates, foreign_key, spread_by=log.keys)
+    marked = candidates.join(changed.distinct().withColumn("_changed", F.lit(True)), log.keys, "left")
+    marked = salting.join(marked, changed_parents.distinct().withColumn("_parent_changed", F.lit(True)))
     own, parent = F.col("_changed").isNotNull(), F.col("_parent_changed").isNotNull()
-    marked = table.join(changed.withColumn("_changed", F.lit(True)), log.keys, "left")
-    affected = salting.join(marked, changed_parents.withColumn("_parent_changed", F.lit(True))).where(own | parent)
-    upserts = salting.join(affected, parent_table.select(*as_foreign_key, *inherited)).select(
+    upserts = salting.join(marked.where(own | parent), parents).select(
         F.lit("upsert").alias("view_op"),
         F.when(own & parent, "both").when(own, own_cause).otherwise(parent_cause).alias("cause"),
         *log.keys,
         *value_columns(table, log.keys),
         *inherited,
     )
-    gone = changed.join(lookup_side(table, log, since), log.keys, "left_anti")
+    gone = changed.distinct().join(maybe_changed, log.keys, "left_anti")
     return union_all([upserts, gone.withColumns({"view_op": F.lit("delete"), "cause": F.lit(own_cause)})])

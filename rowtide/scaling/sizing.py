@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
 from rowtide.functions.columns import all_of, quoted
+from rowtide.scaling.bloom import BloomLayout
 
 # Shuffling a smaller table costs about as much as finding out whether that can be avoided.
 LARGE_TABLE_BYTES = 512 << 20
-MAX_BROADCAST_KEYS = 2_000_000
+# The largest key filter that is broadcast. It holds about 75 million keys of any width.
+MAX_FILTER_BYTES = 128 << 20
+# A filter that is larger than this share of its table lets too many rows through to pay for itself.
+MAX_FILTER_SHARE = 0.005
 # The usual size of a Parquet row group, which only one task can read.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -20,15 +24,25 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """If `table` is large and the rows of `keys` are few, only its rows that match one of them; else all.
+def split_by(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `table` that may match a row of `keys`, and the others, which surely don't.
 
-    A left join can't broadcast its left side, so it would shuffle a whole table to look up a few rows.
-    This semi join drops the others while the table is read.
+    A join with more keys than Spark broadcasts shuffles the whole table, however small a part of it they
+    are. A Bloom filter of the keys sets the rest aside while the table is read. If the table is small or
+    the keys are too many, no filter is built and all rows may match.
     """
-    if keys.isStreaming or planned_bytes(table) < LARGE_TABLE_BYTES or keys.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi").select(*map(quoted, table.columns))
+    table_bytes = planned_bytes(table)
+    if table_bytes >= LARGE_TABLE_BYTES and not keys.isStreaming and _hash_alike(table, keys):
+        layout = BloomLayout.fitting(keys)
+        if layout.size <= min(MAX_FILTER_BYTES, MAX_FILTER_SHARE * table_bytes):
+            probed = layout.probe(table, keys.columns, F.broadcast(layout.build(keys)), "_passes")
+            return probed.where("_passes").drop("_passes"), probed.where("NOT _passes").drop("_passes")
+    return table, table.limit(0)
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows of `table` that match a row of `keys`: the part that a lookup of these keys needs."""
+    return split_by(table, keys)[0]
 
 
 def within_bounds_of(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -47,3 +61,8 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Ahead of costly work per row, deal out an input that may have too few row groups to occupy all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(by) if planned_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+
+
+def _hash_alike(table: DataFrame, keys: DataFrame) -> bool:
+    """Keys that are equal only after a cast, or under a collation, have different hashes."""
+    return set(keys.dtypes) <= set(table.dtypes) and not any("collate" in kind for _, kind in keys.dtypes)

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from rowtide.files import Folder
 from rowtide.functions.columns import floor_div, no_rows
 from rowtide.model import ALL_HISTORY, SEQ, VERSION, ChangeLog, require_retained
+from rowtide.scaling.sizing import narrowed_to
 
 VERSION_BUCKET = "version_bucket"
 DEFAULT_BUCKET_VERSIONS = 10_000_000
@@ -96,9 +97,8 @@ class StoredLog:
             present = set(buckets).intersection(self.folder.numbers(VERSION_BUCKET))
             return self._read_buckets(present).where(F.col(VERSION).between(low, high))
 
-        # An anti join can't be driven by its small side. The semi join can, and spares the log a shuffle.
-        repeated = stored().select(*identity).join(changes.select(*identity), identity, "left_semi")
-        new = changes.dropDuplicates(identity).join(repeated, identity, "left_anti")
+        known = narrowed_to(stored().select(*identity), changes.select(*identity))
+        new = changes.dropDuplicates(identity).join(known, identity, "left_anti")
         _writer(new.withColumn(_ORIGIN, F.lit(origin)), regroup).parquet(self.folder.path, mode="append")
         return stored().where(F.col(_ORIGIN) == origin).select(*self.schema.names)
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from rowtide.files import Folder
 from rowtide.functions.columns import all_of, no_rows
-from rowtide.scaling.sizing import within_bounds_of
+from rowtide.scaling.sizing import narrowed_to, split_by, within_bounds_of
 
 REMOVE = "_remove"
 
@@ -112,9 +112,11 @@ class KeyedTable(_StoredTable):
             (f"{_REVISION}={n}" for n in range(base + 1, self.revision + 1)), StructField(REMOVE, BooleanType())
         )
         if matching is not None:
-            copy = _filter_by(within_bounds_of(copy, matching), matching, "left_semi")
-            edits = _filter_by(within_bounds_of(edits, matching), matching, "left_semi")
-        unedited = _filter_by(copy, edits.select(*self.keys), "left_anti")
+            copy, edits = _only_matching(copy, matching), _only_matching(edits, matching)
+        if self.revision == base:
+            return copy.select(*columns)
+        maybe_edited, unedited = split_by(copy, edits.select(*self.keys))
+        unedited = unedited.unionByName(_filter_by(maybe_edited, edits.select(*self.keys), "left_anti"))
         if self.revision > base + 1:
             others = [name for name in columns if name not in self.keys]
             newest = F.max_by(F.struct(REMOVE, *others), _REVISION).alias("_edit")
@@ -176,7 +178,10 @@ class PartitionedTable(_StoredTable):
 
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The rows as of now, of the given partitions or of all."""
-        return self._read_folders(self.partition_paths(partitions)).select(*self.schema.names)
+        live = self._manifest["partitions"]
+        names = live.keys() if partitions is None else live.keys() & map(_partition_name, partitions)
+        folders = [f"{_REVISION}={live[name]}/{self.partition_column}={name}" for name in sorted(names)]
+        return self._read_folders(folders).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable[date | None], **notes) -> None:
         """Make `rows` the content of the partitions they fall in, and empty the rest of `partitions`."""
@@ -186,17 +191,24 @@ class PartitionedTable(_StoredTable):
             kept = {name: revision for name, revision in manifest["partitions"].items() if name not in emptied}
             manifest["partitions"] = kept | dict.fromkeys(staged.partitions(column), self.revision + 1)
 
-    def partition_paths(self, partitions: Iterable[date | None] | None = None) -> list[str]:
-        """The folders, relative to the table, that hold these partitions now. Any others are superseded."""
-        live = self._manifest["partitions"]
-        names = live.keys() if partitions is None else live.keys() & map(_partition_name, partitions)
-        return [f"{_REVISION}={live[name]}/{self.partition_column}={name}" for name in sorted(names)]
+    def superseded_paths(self) -> list[str]:
+        """Folders that new reads no longer use, for the table's owner to archive or remove."""
+        return [
+            f"{self._revision_folder(revision).path}/{self.partition_column}={name}"
+            for revision in self.folder.numbers(_REVISION)
+            for name in sorted(self._revision_folder(revision).partitions(self.partition_column))
+            if self._manifest["partitions"].get(name) != revision and revision <= self.revision
+        ]
 
 
 def _partition_name(value: date | None) -> str:
     return _NULL_PARTITION if value is None else value.isoformat()
 
 
+def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return _filter_by(narrowed_to(within_bounds_of(rows, keys), keys), keys, "left_semi")
+
+
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A null-safe semi or anti join on all columns of `keys`."""
     aliases = {name: f"_key{place}" for place, name in enumerate(keys.columns)}

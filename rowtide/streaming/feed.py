@@ -24,6 +24,7 @@ from rowtide.model import (
     require_retained,
 )
 from rowtide.operators.feed import attach_rows, feed_schema, net_columns, snapshot_rows
+from rowtide.scaling.sizing import narrowed_to
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.sources.parquet import read_log, stream_log
 from rowtide.streaming.delivery import Consumer, Delivery
@@ -149,8 +150,7 @@ class _Feed:
             changes = changes.where(F.col(FEED_VERSION) > F.lit(delivery.last_version()))
             if changes.isEmpty():
                 return
-        # An outer join can't be driven by its small side. The semi join can, and spares the table a shuffle.
-        needed = self._table_now().join(changes.select(*map(quoted, self.keys)), self.keys, "left_semi")
+        needed = narrowed_to(self._table_now(), changes.select(*map(quoted, self.keys)))
         delivery.send(changes, origin, lambda rows: attach_rows(rows, needed, self.keys, self.settings.flag_rows))
 
     def _saved_start_version(self) -> int:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowtide import build_session
+from rowtide.scaling import sizing
 from rowtide.streaming import runner
 from tests.ledgers import awkward_tables, write_ledger
 
@@ -69,6 +70,13 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Makes the library plan for every table as it would for a very large one."""
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizing, "MAX_FILTER_SHARE", 1)
+
+
 @pytest.fixture
 def crash(monkeypatch):
     """A function that starts a stream and fails its n-th batch after all writes, before progress is saved."""

@@ -55,11 +55,10 @@ def test_a_consumers_key_filter_and_columns_reach_both_scans(plan):
     assert "remarks" not in text
 
 
-def test_a_large_table_is_filtered_before_its_shuffle_only_if_the_changes_are_few(plan, monkeypatch):
-    assert "Broadcast" not in plan("change_batch")
-    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
-    assert re.search(r"BroadcastHashJoin.*LeftSemi", plan("change_batch"))
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 100)
+@pytest.mark.parametrize("limit", [("LARGE_TABLE_BYTES", 1e9), ("MAX_FILTER_BYTES", 100), ("MAX_FILTER_SHARE", 0.005)])
+def test_a_key_filter_is_broadcast_only_within_its_limits(plan, large_tables, monkeypatch, limit):
+    assert re.search(r"BroadcastHashJoin.*_block", plan("change_batch"))
+    monkeypatch.setattr(sizing, *limit)
     assert "Broadcast" not in plan("change_batch")
 
 
@@ -67,20 +66,31 @@ def test_a_large_table_is_filtered_before_its_shuffle_only_if_the_changes_are_fe
     "name",
     [
         "change_batch",
+        "changed_columns_feed",
+        "commit_rollback",
         "enriched_feed_composite",
         "filtered_feed",
         "incremental_aggregate",
         "incremental_join_view",
+        "partition_refresh",
         "replica_merge",
         "replica_soft_delete",
+        "stream_feed_composite",
         "sync_conflicts",
     ],
 )
-def test_filtering_a_large_table_first_changes_no_result(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+def test_filtering_a_large_table_first_changes_no_result(spark, awkward_dir, large_tables, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), expected_sql()[name], awkward_dir)
 
 
+def test_a_key_filter_drops_nearly_all_other_rows_but_none_that_a_join_would_match(spark, large_tables):
+    table = spark.range(20_000).selectExpr("id", "collate(concat('k', id), 'UTF8_LCASE') AS name")
+    assert 500 <= sizing.narrowed_to(table, spark.range(500)).count() < 700
+    for key in ("concat('0', id) AS id", "collate(concat('K', id), 'UTF8_LCASE') AS name"):
+        keys = spark.range(500).selectExpr(key)
+        assert sizing.narrowed_to(table, keys).join(keys, keys.columns).count() == 500
+
+
 def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeypatch):
     assert "REPARTITION" in plan("schema_drift_report")
     monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)

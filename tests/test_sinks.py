@@ -23,7 +23,6 @@ from rowtide import (
 )
 from rowtide.model import FOLDED
 from rowtide.operators.upkeep import compact_log, expire_log
-from rowtide.scaling import sizing
 from rowtide.sinks.tables import REMOVE
 from rowtide.workspace import materialize, scratch_scope, shared_folder
 from tests.compare import bag
@@ -50,8 +49,7 @@ def test_keyed_table_follows_a_dictionary_through_edits_and_compaction(spark, tm
 
 
 @pytest.mark.parametrize("key", ["id", "date_from_unix_date(id)"])
-def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path, monkeypatch, configure, key):
-    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path, large_tables, configure, key):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(1000, numPartitions=10).selectExpr(f"if(id = 7, NULL, {key}) AS key", "id")
     table = KeyedTable(spark, str(tmp_path)).create(rows, ["key"])
@@ -61,6 +59,12 @@ def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path,
     assert scan.metrics().apply("numOutputRows").value() == 200
 
 
+def test_edits_replace_their_rows_in_a_large_table_even_under_a_null_key(spark, tmp_path, large_tables):
+    table = KeyedTable(spark, str(tmp_path)).create(spark.range(500).selectExpr("nullif(id, 0) AS key", "id"), ["key"])
+    table.apply(spark.createDataFrame([(None, -1, False), (1, 1, True)], f"key long, id long, {REMOVE} boolean"))
+    assert bag(table.read()) == bag([(None, -1), *((key, key) for key in range(2, 500))])
+
+
 def test_many_small_edits_are_folded_although_the_copy_outweighs_them(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("rowtide.sinks.tables._MAX_EDIT_REVISIONS", 2)
     table = KeyedTable(spark, str(tmp_path)).create(spark.range(50_000), ["id"])
@@ -100,6 +104,8 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table.replace(rows((4, replaced)), [replaced, None])
     assert bag(PartitionedTable(spark, str(tmp_path)).read()) == bag([(1, kept), (4, replaced)])
     assert table.read([kept]).inputFiles() == files
+    superseded = [path.removeprefix(f"{tmp_path}/_revision=0/") for path in table.superseded_paths()]
+    assert superseded == ["day=2025-03-02", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_batch_folder_is_plain_parquet_with_a_fixed_schema(spark, tmp_path):

@@ -55,6 +55,11 @@ def test_landing_stores_each_change_once_in_its_bucket(spark, log, run_with_repl
     assert sorted(path.name for path in tmp_path.glob("table/version_*")) == [f"version_bucket={n}" for n in range(3)]
 
 
+def test_landing_finds_copies_in_a_large_log(spark, log, large_tables, tmp_path):
+    tables.start_landing(log.rows, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert bag(StoredLog(spark, f"{tmp_path}/table").read().drop("version_bucket")) == bag(set(CHANGES))
+
+
 def test_replica_ends_as_the_table(spark, log, run_with_replay):
     replica = KeyedTable(spark, run_with_replay(tables.start_replica, log))
     runs = by_item(CHANGES)
