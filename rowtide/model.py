@@ -10,6 +10,7 @@ operation and the columns that the tracked table holds for it now.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -99,16 +100,25 @@ class ChangeLog:
     def after(self, start: int) -> DataFrame:
         """The changes above version `start`; all that are retained if `start` is negative."""
         require_retained(start, self.min_valid_version)
-        return self.rows if start < 0 else self.rows.where(F.col(VERSION) > start)
+        return self.rows if start < 0 else self._above(start)
 
     def newest_version(self) -> int | None:
         """The greatest logged version, or None for an empty log."""
         return self.rows.agg(F.max(VERSION)).first()[0]
 
+    def version_reached_from(self, start: int) -> int:
+        """Where a consumer at `start` stands once it has caught up. Earlier changes aren't read."""
+        return self._above(start).agg(F.coalesce(F.max(VERSION), F.lit(start))).first()[0]
+
     def oldest_valid_version(self, newest: int | None, retention: int) -> int:
         """Where valid reads begin if only `retention` versions before `newest` are kept."""
         return max((newest or 0) - retention, self.min_valid_version or 0, 0)
 
     def with_retention(self, versions: int) -> ChangeLog:
         """This log, refusing reads that start more than `versions` before its newest version."""
-        return ChangeLog(self.rows, self.keys, self.oldest_valid_version(self.newest_version(), versions))
+        log = copy.copy(self)
+        log.min_valid_version = self.oldest_valid_version(self.newest_version(), versions)
+        return log
+
+    def _above(self, version: int) -> DataFrame:
+        return self.rows.where(F.col(VERSION) > version)

@@ -66,7 +66,7 @@ def rechange_scores(log: ChangeLog, cutoff: int, horizon: int) -> DataFrame:
 
     The model is a logistic regression on how many commits touched the key, how long it has been idle and
     whether it is deleted. It is trained by asking the same question one horizon earlier, where the log up
-    to the cutoff holds the answer. Later changes only fill in `changed_again`, to judge the scores by.
+    to the cutoff holds the answer. Later changes only fill in `changed_again`, to check the scores against.
     """
     if not 0 < horizon < cutoff:
         raise ValueError("the horizon must lie between 0 and the cutoff")

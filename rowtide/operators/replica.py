@@ -187,7 +187,7 @@ def _sync_range(replica: KeyedTable | PartitionedTable, log: ChangeLog, since: i
     synced = replica.notes[SYNC_VERSION]
     if since is not None and since > synced:
         raise ValueError(f"the replica stands at version {synced}; starting at {since} would skip changes")
-    return synced if since is None else since, max(synced, log.newest_version() or 0)
+    return synced if since is None else since, log.version_reached_from(synced)
 
 
 def _is_newer_than_row() -> Column:

@@ -87,7 +87,7 @@ def update_totals(stored: KeyedTable, totals: Totals, replica: DataFrame, log: C
         lookup_side(replica, log, since).select(*log.keys, row.alias("_held")), log.keys, "left"
     )
     movements = totals.of_replacements(replacements, F.col("_held"), F.when(F.col(HAS_ROW), row))
-    totals.add_to(stored, movements, sync_version=max(since, log.newest_version() or 0))
+    totals.add_to(stored, movements, sync_version=log.version_reached_from(since))
 
 
 def join_view_changes(

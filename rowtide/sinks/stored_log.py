@@ -76,7 +76,8 @@ class StoredLog:
         return self._read_buckets(later).where(F.col(VERSION) > start).drop(_ORIGIN)
 
     def as_change_log(self, keys: str | Sequence[str]) -> ChangeLog:
-        return ChangeLog(self.read().drop(VERSION_BUCKET), keys, self.min_valid_version)
+        """The changes as of now, for the operators. Those that start at a version skip the earlier buckets."""
+        return _BucketedLog(self, keys)
 
     def append_new(
         self, changes: DataFrame, origin: str, identity: Sequence[str] = (SEQ,), regroup: bool = True
@@ -110,6 +111,16 @@ class StoredLog:
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
 
+class _BucketedLog(ChangeLog):
+    def __init__(self, stored: StoredLog, keys: str | Sequence[str]):
+        self._bucketed, self._bucket_versions = stored.read(), stored.bucket_versions
+        super().__init__(self._bucketed.drop(VERSION_BUCKET), keys, stored.min_valid_version)
+
+    def _above(self, version: int) -> DataFrame:
+        in_later_bucket = F.col(VERSION_BUCKET) >= version // self._bucket_versions
+        return self._bucketed.where(in_later_bucket & (F.col(VERSION) > version)).drop(VERSION_BUCKET)
+
+
 def _writer(rows: DataFrame, regroup: bool) -> DataFrameWriter:
     if regroup:
         rows = rows.hint("rebalance", VERSION_BUCKET).sortWithinPartitions(VERSION_BUCKET, VERSION, SEQ)

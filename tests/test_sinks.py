@@ -31,6 +31,11 @@ from tests.logs import log_of, random_changes, table_of
 CHANGES = random_changes(seed=8)
 
 
+def scan_metric(collected, name: str) -> int:
+    """A metric of the first scan of a DataFrame that was collected without adaptive execution."""
+    return collected._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
+
+
 def test_keyed_table_follows_a_dictionary_through_edits_and_compaction(spark, tmp_path):
     dice, expected = random.Random(9), {1: 0, None: 0}
     table = KeyedTable(spark, str(tmp_path))
@@ -55,8 +60,7 @@ def test_a_large_table_skips_the_files_outside_the_wanted_keys(spark, tmp_path,
     table = KeyedTable(spark, str(tmp_path)).create(rows, ["key"])
     found = table.read(matching=rows.where("id IN (7, 900, 950)").select("key"))
     assert sorted(row.id for row in found.collect()) == [7, 900, 950]
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 200
+    assert scan_metric(found, "numOutputRows") == 200
 
 
 def test_edits_replace_their_rows_in_a_large_table_even_under_a_null_key(spark, tmp_path, large_tables):
@@ -125,6 +129,15 @@ def test_a_version_range_opens_only_its_own_buckets(spark, tmp_path):
     assert bag(later.drop("version_bucket")) == bag(change for change in CHANGES if change.change_version > 65)
 
 
+def test_operators_skip_the_buckets_before_their_start(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    log = log_of(spark, CHANGES)
+    StoredLog.write(log.rows, f"{tmp_path}/log", bucket_versions=30)
+    changes = changes_since(read_log(spark, f"{tmp_path}/log", "item").with_retention(50), 65)
+    assert bag(changes) == bag(changes_since(log, 65))
+    assert scan_metric(changes, "numPartitions") == 2
+
+
 def test_compacting_twice_keeps_later_net_changes_and_the_count_of_changes(spark, tmp_path):
     log = log_of(spark, CHANGES)
     once = compact_log(log, 40, f"{tmp_path}/once").as_change_log("item")
