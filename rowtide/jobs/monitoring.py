@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, for_each_log, read_table
 from rowtide.model import DEFAULT_MAX_CHANGES
-from rowtide.operators import activity, dependencies, learning, quality
+from rowtide.operators import activity, anomalies, dependencies, learning, quality
 
 
 def log_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +32,10 @@ def commit_sizes(spark: SparkSession, data_dir: str, cap: int = DEFAULT_MAX_CHAN
     return activity.commit_size_summary(logs, read_table(spark, data_dir, "commit_log"), cap)
 
 
-def unusual_commits(spark: SparkSession, data_dir: str, threshold: float = 6.0) -> DataFrame:
+def unusual_commits(spark: SparkSession, data_dir: str, threshold: float = anomalies.DEFAULT_THRESHOLD) -> DataFrame:
     """Score every commit against its writer's habits; `finding` marks mass deletes and oversized commits."""
     logs = [tracked.log(spark, data_dir) for tracked in TRACKED]
-    return learning.score_commits(logs, read_table(spark, data_dir, "commit_log"), threshold)
+    return anomalies.score_commits(logs, read_table(spark, data_dir, "commit_log"), threshold)
 
 
 def hot_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

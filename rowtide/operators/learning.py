@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,9 +11,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETES, last_change
 from rowtide.functions.clock import hour_number, hour_start
-from rowtide.model import LANDED_AT, SEQ, VERSION, WRITER, ChangeLog
-from rowtide.operators.activity import commit_profiles
-from rowtide.scaling.joins import spread_join
+from rowtide.model import LANDED_AT, SEQ, VERSION, ChangeLog
 from rowtide.workspace import materialize
 
 _WEEK_HOURS = 168
@@ -101,43 +98,6 @@ def rechange_scores(log: ChangeLog, cutoff: int, horizon: int) -> DataFrame:
     return keys.select(*log.keys, F.col("_now._version").alias("last_version"), "changed_again", score.alias("score"))
 
 
-def score_commits(logs: Iterable[ChangeLog], commits: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Compare every commit with the usual ones of its writing program, and flag those far from them.
-
-    Both scores are in standard deviations. `size_score` compares the logarithm of the commit's size with
-    the writer's median and upper spread. `delete_score` is the binomial deviance of its deletes at the
-    writer's usual share. Every commit weighs the same in a profile, so a purge can't make itself look normal.
-    """
-    profiles = materialize(commit_profiles(logs, commits).withColumn("_writer", F.array(WRITER)))
-    changes, deletes = F.col("changes"), F.col("deletes")
-    # In a normal distribution the 84th percentile lies one standard deviation above the median.
-    habits = profiles.groupBy("_writer").agg(
-        F.percentile_approx(F.log(changes), [0.5, 0.84]).alias("_sizes"),
-        ((F.sum(deletes / changes) + 0.5) / (F.count("*") + 1)).alias("usual_delete_share"),
-    )
-    median, upper = F.col("_sizes")[0], F.col("_sizes")[1]
-    size_score = (F.log(changes) - median) / F.greatest(upper - median, F.lit(0.25))
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
-
-    expected = changes * F.col("usual_delete_share")
-    deviance = F.greatest(surprise(deletes, expected) + surprise(changes - deletes, changes - expected), F.lit(0.0))
-    too_many_deletes, too_large = F.col("delete_score") > threshold, F.col("size_score") > threshold
-    return (
-        spread_join(profiles, habits, ["_writer"], spread_by=[VERSION])
-        .withColumns(
-            {
-                "usual_changes": F.rint(F.exp(median)).cast("bigint"),
-                "size_score": size_score,
-                "delete_score": F.signum(deletes - expected) * F.sqrt(deviance),
-            }
-        )
-        .withColumn("finding", F.when(too_many_deletes, "mass_delete").when(too_large, "oversized"))
-        .drop("_writer", "_sizes")
-    )
-
-
 def _fit_logistic(cases: DataFrame) -> tuple[float, list[float]]:
     """Intercept and weights for counted cases. If all ended alike, the best guess is that idle keys stay idle."""
     cases = materialize(cases.repartition(1).sortWithinPartitions(*_FEATURES, "label"))

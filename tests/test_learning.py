@@ -13,7 +13,8 @@ import pytest
 from rowtide import ChangeLog
 from rowtide.jobs import monitoring
 from rowtide.jobs.ledger import ACCOUNTS
-from rowtide.operators.learning import forecast_volume, rechange_scores, score_commits
+from rowtide.operators.anomalies import score_commits
+from rowtide.operators.learning import forecast_volume, rechange_scores
 from tests.compare import bag, select
 from tests.logs import NOON, log_of
 
@@ -74,7 +75,7 @@ def test_commits_are_judged_by_their_own_writers_habits(spark):
     dice = random.Random(5)
     commits = [(None, "U" * dice.randint(1, 4) + "D" * (dice.random() < 0.05)) for _ in range(200)]
     commits += [("cleaner", "D" * dice.randint(60, 140)) for _ in range(30)]
-    commits += [(None, "D" * 100), (None, "U" * 400)]
+    commits += [(None, "D" * 100), (None, "U" * 400), (None, "UUUUUUUUUD" * 300), ("new", "U" * 900), (None, "DDD")]
     changes = [(version, op) for version, (_, ops) in enumerate(commits) for op in ops]
     log = log_of(spark, [(version, seq, op, seq) for seq, (version, op) in enumerate(changes)])
     records = spark.createDataFrame(
@@ -82,7 +83,7 @@ def test_commits_are_judged_by_their_own_writers_habits(spark):
         "change_version long, committed_at timestamp_ntz, writer_app string",
     )
     flagged = score_commits([log], records).where("finding IS NOT NULL").select("change_version", "finding")
-    assert bag(flagged) == bag([(230, "mass_delete"), (231, "oversized")])
+    assert bag(flagged) == bag([(230, "mass_delete"), (231, "oversized"), (232, "oversized"), (233, "oversized")])
 
 
 def test_every_commit_gets_finite_scores(spark, ledger_dir):
@@ -94,5 +95,6 @@ def test_every_commit_gets_finite_scores(spark, ledger_dir):
 
 def test_the_purge_is_flagged_and_little_else(spark, data_dir):
     findings = dict(monitoring.unusual_commits(spark, data_dir).select("change_version", "finding").collect())
-    assert findings[82_000_000] == "mass_delete"
+    assert [version for version, finding in findings.items() if finding == "mass_delete"] == [82_000_000]
+    assert findings[75_000_000] == "oversized"
     assert mean(finding is not None for finding in findings.values()) < 0.01
