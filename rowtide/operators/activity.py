@@ -11,6 +11,7 @@ from rowtide.functions.clock import micros_between
 from rowtide.functions.columns import union_all
 from rowtide.model import COMMITTED_AT, DEFAULT_MAX_CHANGES, DELETE, LANDED_AT, OP, SEQ, VERSION, WRITER, ChangeLog
 from rowtide.scaling.joins import spread_join
+from rowtide.workspace import materialize
 
 LANDED_DAY = "landed_day"
 
@@ -64,7 +65,7 @@ def busiest_keys(log: ChangeLog, top: int) -> DataFrame:
 
     Spark applies the rank filter within each task before it shuffles, so no task sorts a whole day.
     """
-    per_key = (
+    per_key = materialize(
         log.rows.groupBy(_landed_day(), *log.keys, VERSION)
         .agg(F.count_distinct(SEQ).alias("changes"))
         .groupBy(LANDED_DAY, *log.keys)

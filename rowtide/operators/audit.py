@@ -90,7 +90,7 @@ def undo_commit(log: ChangeLog, version: int) -> DataFrame:
     put back is older than the log, and otherwise 'ready'.
     """
     in_commit = F.col(VERSION) == version
-    touched = log.rows.where(in_commit).select(*log.keys)
+    touched = log.after(version - 1).where(in_commit).select(*log.keys)
     rows = spread_log_join(narrowed_to(log.rows, touched), touched.distinct(), log.keys, "left_semi")
     ends = rows.groupBy(*log.keys).agg(
         last_row(*log.values, where=F.col(VERSION) < version).alias("_before"),

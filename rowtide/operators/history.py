@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETES, INSERTS, first_change, last_row, unless_deleted
 from rowtide.functions.columns import union_all, unpack
-from rowtide.model import COMMITTED_AT, DELETE, LANDED_AT, OP, ROW_VERSION, SEQ, VERSION, ChangeLog
+from rowtide.model import COMMITTED_AT, DELETE, LANDED_AT, OP, ROW_VERSION, SEQ, VERSION, ChangeLog, require_retained
 from rowtide.operators.feed import net_columns, value_columns
 from rowtide.scaling.joins import spread_log_join
 from rowtide.scaling.windows import Ordering, in_order, nearest
@@ -51,6 +51,7 @@ def table_as_of(log: ChangeLog, table: DataFrame, version: int) -> DataFrame:
     `origin` says where a row's values come from: 'log' (its last change by then), 'table' (it never
     changed), or 'unknown' (it existed, but only later changes are logged, so its values are lost).
     """
+    require_retained(version, log.min_valid_version)
     values = value_columns(table, log.keys)
     logged = log.rows.groupBy(*log.keys).agg(
         last_row(*values, where=F.col(VERSION) <= version).alias("_then"), first_change().alias("_first")

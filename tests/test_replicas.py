@@ -9,6 +9,7 @@ from rowtide import HistoryExpiredError, KeyedTable, PartitionedTable
 from rowtide.jobs import history
 from rowtide.operators import replica
 from rowtide.operators.audit import undo_commit
+from rowtide.operators.history import table_as_of
 from tests.compare import bag
 from tests.logs import Change, log_of, random_changes, replay, table_of
 
@@ -92,6 +93,15 @@ def test_running_a_day_again_replaces_only_that_days_delta(spark, small_data_dir
     assert {file.split("/")[-2] for file in rewritten} == {"change_day=2025-03-10"}
 
 
+def test_an_expired_version_can_be_neither_rebuilt_nor_undone(spark):
+    log, table = source_at(spark, NEWEST)
+    log = log.with_retention(NEWEST - 50)
+    with pytest.raises(HistoryExpiredError):
+        table_as_of(log, table, 49)
+    with pytest.raises(HistoryExpiredError):
+        undo_commit(log, 50)
+
+
 def test_undoing_the_last_commit_gives_the_table_before_it(spark):
     changes = [Change(0, 1000 + item, "I", item, "first", item) for item in range(40)] + up_to(50)
     undo = undo_commit(log_of(spark, changes), 50).collect()
