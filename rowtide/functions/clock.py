@@ -20,6 +20,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to `moment`."""
     return micros_between(_epoch(), moment)
 
 

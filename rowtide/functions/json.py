@@ -37,6 +37,7 @@ def member_texts(text: Column, names: Sequence[str]) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
+    """Whether `text` is one standard JSON object and nothing else."""
     return member_texts(text, []).isNotNull()
 
 

@@ -49,10 +49,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its schema in SCHEMAS, or else with that of its files."""
     return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in SCHEMAS, as a stream."""
     return stream_table(spark, table_path(data_dir, name), SCHEMAS[name])
 
 

@@ -28,6 +28,7 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 
 
 def group_hash(keys: Sequence[str]) -> Column:
+    """The hash of a row's group. Groups that share one are merely sliced alike; they are never mixed."""
     return F.expr(_hash_sql(keys))
 
 

@@ -27,10 +27,12 @@ class Fold:
 
 
 def total(value: Column) -> Fold:
+    """The sum of the values."""
     return Fold(value, F.sum, lambda values, _: F.sum(values))
 
 
 def greatest(value: Column) -> Fold:
+    """The greatest of the values."""
     return Fold(value, F.max, lambda values, _: F.max(values))
 
 
@@ -81,7 +83,8 @@ class Ordering:
         if not self.cuts:
             return rows.withColumns(running(self.keys, place))
 
-        # One extra row at the head of each slice carries in the fold of all slices before it.
+        # One extra row at the head of each slice carries in the fold of all slices before it. The window that
+        # makes these rows sees one row per slice, so it stays small even without keys, where Spark warns of it.
         rows = rows.withColumn(_SLICE, self._slice_number())
         summaries = [fold.over_slice(F.col(name), F.struct(*place)).alias(name) for name, fold in folds.items()]
         carried = (

@@ -101,6 +101,7 @@ def _news(log: ChangeLog, start: int) -> DataFrame:
     The state holds the first and last change of each key's newest commit. Each is marked with the time of
     the micro-batch that first brought it, so a copy or an outdated change is recognised and sends nothing.
     """
+    # Negated, so that of a change's copies the maximum keeps the one that came first.
     now = -F.unix_millis(F.current_timestamp())
     ends = (
         log.after(start)
