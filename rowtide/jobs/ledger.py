@@ -53,9 +53,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(table_path(data_dir, name), "parquet", SCHEMAS.get(name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the tables in SCHEMAS, as a stream."""
-    return stream_table(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_table(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
 @dataclass(frozen=True)

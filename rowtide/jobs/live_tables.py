@@ -61,28 +61,39 @@ def stream_land_log(
     return StoredLog(spark, f"{out}/log").read()
 
 
-def stream_change_rate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_change_rate(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, out: str | None = None
+) -> DataFrame:
     """Keep the counts of inserts, updates and deletes per table and hour."""
     out = out or new_path(spark, "change-rates")
-    logs = {tracked.name: tracked.log_stream(spark, data_dir) for tracked in TRACKED}
+    logs = {tracked.name: tracked.log_stream(spark, data_dir, files_per_batch) for tracked in TRACKED}
     monitors.start_change_rates(logs, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return KeyedTable(spark, f"{out}/table").read()
 
 
 def stream_change_bursts(
-    spark: SparkSession, data_dir: str, gap_minutes: int = 10, out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    gap_minutes: int = 10,
+    files_per_batch: int | None = None,
+    out: str | None = None,
 ) -> DataFrame:
     """Fold each run of rapid changes to an account into one row, so that it causes one notification."""
     out = out or new_path(spark, "bursts")
-    log, gap = ACCOUNTS.log_stream(spark, data_dir), timedelta(minutes=gap_minutes)
+    log, gap = ACCOUNTS.log_stream(spark, data_dir, files_per_batch), timedelta(minutes=gap_minutes)
     monitors.start_bursts(log, gap, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return monitors.read_bursts(spark, f"{out}/table")
 
 
-def stream_commit_lag(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_commit_lag(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, out: str | None = None
+) -> DataFrame:
     """Keep, per transaction, what it touched in each table and how long it took to land."""
     out = out or new_path(spark, "transactions")
-    logs = {"account_rows": ACCOUNTS.log_stream(spark, data_dir), "stock_rows": STOCK.log_stream(spark, data_dir)}
-    commits = read_stream(spark, data_dir, "commit_log")
+    logs = {
+        "account_rows": ACCOUNTS.log_stream(spark, data_dir, files_per_batch),
+        "stock_rows": STOCK.log_stream(spark, data_dir, files_per_batch),
+    }
+    commits = read_stream(spark, data_dir, "commit_log", files_per_batch)
     monitors.start_transactions(logs, commits, f"{out}/table", f"{out}/checkpoint").awaitTermination()
     return monitors.read_transactions(spark, f"{out}/table")

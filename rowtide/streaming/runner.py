@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,9 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Without it, one starting query could take away the defaults that another is about to copy.
+_starting = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -42,7 +46,7 @@ def start_batches(
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch).trigger(**trigger)
-    with _unless_set(spark, _STATE_ON_DISK):
+    with _starting, _unless_set(spark, _stream_defaults(spark)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -57,6 +61,13 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    if not spark.sparkContext.master.startswith("local"):
+        return _STATE_ON_DISK
+    # Every partition has a state store of its own, and Spark's default of 200 is meant for a cluster.
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those settings that the user hasn't made, while a starting query takes its copy of the session."""

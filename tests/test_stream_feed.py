@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -195,6 +196,29 @@ def test_no_feed_starts_unless_all_settings_are_valid(spark, tmp_path, mistake):
     assert not Path(good.settings.sink).exists() and not spark.streams.active
 
 
+def test_state_is_on_disk_and_a_feed_neither_overrides_nor_alters_the_sessions_settings(spark, feed, configure):
+    configure("spark.sql.shuffle.partitions", "3")
+    before = spark.conf.getAll
+    arrive(feed.log, CHANGES)
+    query = feed.start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
+def test_a_job_run_again_on_its_folder_resumes_with_the_new_files(spark, small_data_dir, tmp_path):
+    changes = pq.read_table(f"{small_data_dir}/account_changes.parquet")
+    log, out = tmp_path / "account_changes.parquet", f"{tmp_path}/out"
+    log.mkdir()
+    shutil.copyfile(f"{small_data_dir}/accounts.parquet", tmp_path / "accounts.parquet")
+    assert streams.stream_feed(spark, str(tmp_path), out=out).count() == 0
+    for number, part in enumerate([changes[:900], changes[900:]]):
+        pq.write_table(part, log / f"{number}.parquet")
+        last_rows = streams.stream_feed(spark, str(tmp_path), max_changes=100, out=out)
+    assert_matches_sql(last_rows, expected_sql()["stream_feed"], small_data_dir)
+
+
 def test_one_failing_feed_stops_the_others(spark, tmp_path):
     def fail(rows, batch_no: int) -> None:
         raise RuntimeError("consumer is down")
