@@ -1,54 +1,57 @@
-"""Connected components of a graph whose nodes are integers.
+"""Connected components of a graph whose nodes are integers, by contraction.
 
-This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-2020): in each pass every node merges into the neighbour with the least hash, which removes a steady share
-of the nodes whatever the graph's shape. The merges are then undone, last first.
+In each pass every node takes the name of its least neighbour, until no link is left; the merges are then
+undone, last first. That collapses stars and cliques at once but hardly shortens a sorted chain. So after a
+poor pass, nodes choose among their lesser neighbours by hash, which removes a steady share of any chain
+(after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.scaling.joins import spread_join
+from rowtide.scaling.joins import Salting
 from rowtide.workspace import materialize
 
-# Contraction stops at this many links, about 1.6 MB: further passes would be nothing but scheduling.
-REMNANT_LINKS = 100_000
+# A pass is poor if it leaves more than this share of the links.
+_POOR_SHARE = 0.75
 
 
-def connected_components(links: DataFrame, remnant_links: int = REMNANT_LINKS) -> DataFrame:
-    """For the graph of a two-column table of links, `node` and a `component` label, which is one of its nodes.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For the graph of a two-column table of links, each `node` and its `component`: the least node it reaches.
 
     Nodes that are linked only to themselves are left out.
     """
-    edges, merges = materialize(_simplified(links)), []
-    while True:
-        merged = materialize(_merges(edges, seed=len(merges)))
-        merges.append(merged)
-        moved = spread_join(edges, merged.toDF("a", "_a"), ["a"], spread_by=["b"], how="inner")
-        moved = spread_join(moved, merged.toDF("b", "_b"), ["b"], spread_by=["a"], how="inner", like=edges)
-        edges = materialize(_simplified(moved.select("_a", "_b")))
-        if edges.count() <= remnant_links:
-            break
-
-    labels = _label_remnant(edges)
-    for merged in reversed(merges):
-        labelled = spread_join(merged, labels.toDF("into", "component"), ["into"], spread_by=["node"])
+    edges, passes, by_hash = materialize(_simplified(links)), [], False
+    left = edges.count()
+    while left:
+        merges = materialize(_merges(edges, seed=len(passes) if by_hash else None))
+        hubs = Salting.of(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"], spread_by=["other"])
+        passes.append((merges, hubs))
+        for _ in range(2):
+            edges = hubs.join(edges.toDF("node", "other"), merges, "inner").select("other", "into")
+        edges = materialize(_simplified(edges))
+        before, left = left, edges.count()
+        by_hash = not by_hash and left > _POOR_SHARE * before
+
+    labels = edges.limit(0).toDF("node", "component")
+    for merges, hubs in reversed(passes):
+        labelled = replace(hubs, on=["into"], spread_by=["node"]).join(merges, labels.toDF("into", "component"))
         labels = labelled.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the one it merges `into`: of itself and its neighbours, that with the least hash."""
+def _merges(edges: DataFrame, seed: int | None) -> DataFrame:
+    """For each `node`, the one it merges `into`: itself or a lesser neighbour, the least by value or by hash."""
 
     def rank(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.col(name) if seed is None else F.xxhash64(F.lit(seed), name)
 
-    into = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), into.alias("into"))
+    offer = F.when(rank("a") < rank("node"), F.col("a")).otherwise(F.col("node"))
+    offers = edges.select("a", F.explode(F.array("a", "b")).alias("node")).select("node", offer.alias("into"))
     return offers.groupBy("node").agg(F.min_by("into", rank("into")).alias("into"))
 
 
@@ -56,25 +59,3 @@ def _simplified(links: DataFrame) -> DataFrame:
     """Each link between two different nodes once, as (a, b) with a < b."""
     ends = [F.col(name).cast("bigint") for name in links.columns]
     return links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a < b").distinct()
-
-
-def _label_remnant(edges: DataFrame) -> DataFrame:
-    """Components of the few edges that contraction leaves, by union-find."""
-
-    # A closure, which Spark ships by value: executors needn't have this package.
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        parents = list(range(len(nodes)))
-
-        def root(node: int) -> int:
-            while parents[node] != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for a, b in ends.reshape(2, -1).T.tolist():
-            lower, higher = sorted((root(a), root(b)))
-            parents[higher] = lower
-        return pa.table({"node": nodes, "component": nodes[[root(node) for node in range(len(nodes))]]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")

@@ -74,15 +74,13 @@ def independent_commit_groups(log: ChangeLog, since: int) -> DataFrame:
     links = spread_join(touches, firsts, log.keys, spread_by=[VERSION], how="inner", like=changes)
     components = connected_components(links.select(VERSION, "_first")).withColumnRenamed("node", VERSION)
     members = changes.select(VERSION).distinct().join(components, VERSION, "left")
-    members = materialize(members.select(VERSION, F.coalesce("component", VERSION).alias("component")))
+    members = materialize(members.select(VERSION, F.coalesce("component", VERSION).alias("group_version")))
 
     def place_in_group(commits: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.preceding(commits, _earlier=total(F.lit(1)))
 
-    groups = members.groupBy("component").agg(
-        F.min(VERSION).alias("group_version"), F.count("*").alias("group_commits")
-    )
-    placed = in_order(members, ["component"], [VERSION], place_in_group)
-    return spread_join(placed, groups, ["component"], spread_by=[VERSION], like=members).select(
+    groups = members.groupBy("group_version").agg(F.count("*").alias("group_commits"))
+    placed = in_order(members, ["group_version"], [VERSION], place_in_group)
+    return spread_join(placed, groups, ["group_version"], spread_by=[VERSION], like=members).select(
         VERSION, "group_version", "group_commits", (F.coalesce("_earlier", F.lit(0)) + 1).alias("replay_position")
     )

@@ -61,11 +61,9 @@ def test_spacing_over_several_levels_equals_a_sequential_walk(spark):
     assert bag(spaced_points(points, "at", 5, "number", max_fan_out=8).select("number", "at")) == bag(enumerate(picked))
 
 
-@pytest.mark.parametrize("remnant_links", [0, 1_000])
-def test_components_of_a_chain_a_star_and_a_ring(spark, remnant_links):
-    chain, star, ring = list(range(-20, 20)), list(range(100, 400)), [500, 501, 2**63 - 1]
-    links = [*pairwise(chain), *((star[0], ray) for ray in star), *pairwise(ring * 2), (900, 900)]
-    members = {}
-    for node, label in connected_components(spark.createDataFrame(links, "x long, y long"), remnant_links).collect():
-        members.setdefault(label, []).append(node)
-    assert sorted(map(sorted, members.values())) == [chain, star, ring]
+def test_components_of_a_chain_two_stars_and_a_ring_are_named_after_their_least_nodes(spark):
+    chain, star, inward, ring = range(-20, 20), range(100, 400), range(600, 700), [500, 501, 2**63 - 1]
+    links = [*pairwise(chain), *((100, ray) for ray in star), *((699, ray) for ray in inward), *pairwise(ring * 2)]
+    components = connected_components(spark.createDataFrame([*links, (900, 900)], "x long, y long"))
+    assert bag(components) == bag((node, nodes[0]) for nodes in (chain, star, inward, ring) for node in nodes)
+    assert "Arrow" not in components._jdf.queryExecution().executedPlan().toString()
