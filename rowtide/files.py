@@ -20,12 +20,21 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system's scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -62,11 +71,15 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, note: dict) -> None:
-        """Save a new JSON note. Readers see all of it or nothing."""
+        """Save a new JSON note."""
+        self.write_file(name, json.dumps(note).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Save a new small file. Readers see all of it or nothing."""
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
         self._rename(draft, self._entry(name))
