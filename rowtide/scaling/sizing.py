@@ -24,22 +24,29 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def split_by(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(table: DataFrame, keys: DataFrame, max_bytes: float = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
     """The rows of `table` that may match a row of `keys`, and the others, which surely don't.
 
     A join with more keys than Spark broadcasts shuffles the whole table, however small a part of it they
-    are. A Bloom filter of the keys sets the rest aside while the table is read. If the table is small or
-    the keys are too many, no filter is built and all rows may match.
+    are. A Bloom filter of the keys sets the rest aside while the table is read. If the filter would exceed
+    `max_bytes`, none is built and all rows may match.
     """
-    table_bytes = planned_bytes(table)
-    if table_bytes >= LARGE_TABLE_BYTES and not keys.isStreaming and _hash_alike(table, keys):
+    if not keys.isStreaming and _hash_alike(table, keys):
         layout = BloomLayout.fitting(keys)
-        if layout.size <= min(MAX_FILTER_BYTES, MAX_FILTER_SHARE * table_bytes):
+        if layout.size <= max_bytes:
             probed = layout.probe(table, keys.columns, F.broadcast(layout.build(keys)), "_passes")
             return probed.where("_passes").drop("_passes"), probed.where("NOT _passes").drop("_passes")
     return table, table.limit(0)
 
 
+def split_by(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`sift`, if the table is large enough for a filter to pay. Otherwise all rows may match."""
+    table_bytes = planned_bytes(table)
+    if table_bytes < LARGE_TABLE_BYTES:
+        return table, table.limit(0)
+    return sift(table, keys, min(MAX_FILTER_BYTES, MAX_FILTER_SHARE * table_bytes))
+
+
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows of `table` that match a row of `keys`: the part that a lookup of these keys needs."""
     return split_by(table, keys)[0]
