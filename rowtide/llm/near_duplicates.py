@@ -26,7 +26,7 @@ from rowtide.llm.runtime import per_text, plain_text
 from rowtide.llm.words import Words
 from rowtide.operators.components import connected_components
 from rowtide.scaling.joins import Salting, spread_join
-from rowtide.scaling.sizing import narrowed_to
+from rowtide.scaling.sizing import sift
 from rowtide.workspace import materialize
 
 # A text takes at least this much of a block, which bounds the number of texts in one.
@@ -79,8 +79,8 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     copies = spread_join(named.select("doc_id", "digest"), distinct.select("digest", "node"), ["digest"], ["doc_id"])
 
     members = materialize(_group_members(distinct))
-    wanted = members.select("node").distinct()
-    texts = materialize(narrowed_to(docs.toDF("node", "text"), wanted).join(wanted, "node", "left_semi").distinct())
+    maybe_wanted, _ = sift(docs.toDF("node", "text"), members.select("node"))
+    texts = materialize(maybe_wanted.distinct())
     by_pivot = Salting.of(members, ["pivot"], spread_by=["node"])
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / matching.block_bytes).alias("blocks"))
     members = materialize(by_pivot.join(members, sizes, "inner"))
@@ -114,8 +114,9 @@ def _group_members(distinct: DataFrame) -> DataFrame:
     entries = distinct.select("node", "load", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     pivots = materialize(buckets.where("size > 1").drop("size"))
+    maybe_shared, _ = sift(entries, pivots.select("bucket"))
     return (
-        spread_join(entries, pivots, ["bucket"], spread_by=["node"], how="inner")
+        spread_join(materialize(maybe_shared), pivots, ["bucket"], spread_by=["node"], how="inner")
         .groupBy("pivot", "node")
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"), F.max("load").alias("load"))
     )
