@@ -100,13 +100,16 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row of each class, with all its columns: that with the least id, and then the least hash of its text.
 
-    Rows without an id all stay.
+    Rows without an id all stay. Only rows that may be duplicates or have a repeated id are shuffled.
     """
-    duplicates = materialize(near_duplicate_classes(docs, matching).where("is_duplicate").select("doc_id").distinct())
+    ids = near_duplicate_classes(docs, matching).dropna().groupBy("doc_id", "is_duplicate").count()
+    affected = materialize(ids.where("is_duplicate OR count > 1"))
     has_id = F.col("doc_id").isNotNull()
-    wrapped = docs.where(has_id).select("doc_id", F.struct("*").alias("doc"))
-    once = wrapped.groupBy("doc_id").agg(F.min_by("doc", F.xxhash64("doc.text")).alias("doc"))
-    return once.join(duplicates, "doc_id", "left_anti").select("doc.*").union(docs.where(~has_id))
+    wrapped = docs.where(has_id).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
+    maybe_affected, unaffected = sift(wrapped, affected.select("doc_id"))
+    once = maybe_affected.groupBy("doc_id").agg(F.min_by("doc", F.xxhash64("doc.text")).alias("doc"))
+    kept = unaffected.union(once.join(affected.where("is_duplicate"), "doc_id", "left_anti"))
+    return kept.select("doc.*").union(docs.where(~has_id))
 
 
 def _group_members(distinct: DataFrame) -> DataFrame:

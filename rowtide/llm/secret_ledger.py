@@ -20,7 +20,7 @@ from rowtide.llm.runtime import per_text, plain_text
 from rowtide.llm.secret_rules import DEFAULT_RULES, FINDINGS, Rule, scan_texts
 from rowtide.llm.spans import replace_spans, with_text
 from rowtide.scaling.joins import spread_join
-from rowtide.scaling.sizing import narrowed_to
+from rowtide.scaling.sizing import narrowed_to, sift
 from rowtide.workspace import materialize
 
 _ENTRY = f"blob binary, rules array<string>, findings {FINDINGS}"
@@ -52,14 +52,20 @@ class SecretLedger:
         """
         places = materialize(_addressed(versions, F.struct(*map(quoted, keys)), keys))
         self._update(versions, places.select("blob"))
-        return self._with_secrets(places, like=places).select("doc.*", "secrets")
+        found = spread_join(places, self._secrets_by_blob(), ["blob"], spread_by=["place"])
+        return found.select("doc.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), mask: str = "[SECRET]") -> DataFrame:
-        """Bring the ledger up to date, and return all rows with `mask` in place of the secrets in their texts."""
+        """Bring the ledger up to date, and return all rows with `mask` in place of the secrets in their texts.
+
+        Only the rows whose blob may have a finding are joined to the findings.
+        """
         blobs = materialize(versions.select(_blob()))
         self._update(versions, blobs)
-        found = self._with_secrets(_addressed(versions, F.struct("*"), keys), like=blobs)
-        return with_text(found, replace_spans(F.col("doc.text"), F.col("secrets"), mask))
+        secrets = self._secrets_by_blob()
+        suspects, clean = sift(_addressed(versions, F.struct("*"), keys), secrets.select("blob"))
+        found = spread_join(suspects, secrets, ["blob"], spread_by=["place"], like=blobs)
+        return clean.select("doc.*").union(with_text(found, replace_spans(F.col("doc.text"), F.col("secrets"), mask)))
 
     def _update(self, versions: DataFrame, blobs: DataFrame) -> None:
         """Run each rule over the `blobs` of `versions` that its present version hasn't seen."""
@@ -76,16 +82,14 @@ class SecretLedger:
             contents.join(due, "blob").select("blob", "rules", findings.alias("findings")).write.parquet(draft.path)
             draft.publish_as(self._folder / f"{_SCAN}={max(self._folder.numbers(_SCAN), default=0) + 1}")
 
-    def _with_secrets(self, rows: DataFrame, like: DataFrame) -> DataFrame:
-        """Join the findings of the present rules to `rows`, whose heavy blobs are those of `like`."""
+    def _secrets_by_blob(self) -> DataFrame:
+        """The findings of the present rules, for the blobs that have any."""
         place = F.array_position(self._versions, F.col("rule"))
         findings = self.entries().select("blob", F.inline("findings")).withColumn("place", place).where("place > 0")
         kind = F.get(F.lit([rule.kind for rule in self.rules]).cast("array<string>"), (F.col("place") - 1).cast("int"))
         ordered = F.array_sort(F.collect_set(F.struct("start", "place", "end", kind.alias("kind"))))
         secrets = F.transform(ordered, lambda found: F.struct(*[found[f].alias(f) for f in ("kind", "start", "end")]))
-        by_blob = materialize(findings.groupBy("blob").agg(secrets.alias("secrets")))
-        joined = spread_join(rows, by_blob, ["blob"], spread_by=["place"], like=like)
-        return joined.withColumn("secrets", F.coalesce("secrets", F.array()))
+        return materialize(findings.groupBy("blob").agg(secrets.alias("secrets")))
 
 
 def _blob() -> Column:
