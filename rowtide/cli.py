@@ -46,7 +46,7 @@ def _show(rows: DataFrame, batch_no: int) -> None:
     rows.orderBy(FEED_VERSION).show(truncate=False)
 
 
-def _read_database(spark: SparkSession, options: dict[str, str], out: str, start: int, end: int | None) -> None:
+def _read_database(spark: SparkSession, options: dict[str, str], out: str, start: int | None, end: int | None) -> None:
     DatabaseFeed(spark, options).land(out, start, end)
 
 
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--sink", required=True, help="the folder that batches of feed rows are appended to")
     stream.add_argument("--checkpoint", required=True, help="the folder in which progress is saved")
     stream.add_argument("--start-version", type=int, default=argparse.SUPPRESS, help="where a new feed begins")
+    stream.add_argument("--snapshot-first", action="store_true", help="begin with a copy of the whole table")
     stream.add_argument("--poll-every", help='such as "10 seconds"; without it, catch up once and end')
     stream.add_argument("--show", dest="on_batch", action="store_const", const=_show, help="print some of each batch")
     database = argparse.ArgumentParser(add_help=False)
@@ -76,7 +77,6 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--table", required=True, help="the tracked table")
     follow.add_argument("--keys", required=True, help="the table's key columns, as a comma list")
     follow.add_argument("--max-changes", type=int, default=DEFAULT_MAX_CHANGES, help="rows per batch; 0 for no cap")
-    follow.add_argument("--snapshot-first", action="store_true", help="begin with a copy of the whole table")
     follow.set_defaults(action=_follow)
 
     poll = commands.add_parser("follow-database", parents=[database, stream], help="stream a feed over JDBC")
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     read = commands.add_parser("read-database", parents=[database], help="land a version range of a feed over JDBC")
     read.add_argument("--out", required=True, help="a new folder for the feed rows")
-    read.add_argument("--start", type=int, default=0, help="the version after which the range begins")
+    read.add_argument("--start", type=int, help="the version after which the range begins; else all that is retained")
     read.add_argument("--end", type=int, help="the last version of the range")
     read.set_defaults(action=_read_database)
 

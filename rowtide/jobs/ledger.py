@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions.columns import union_all
-from rowtide.model import TABLE_NAME, ChangeLog
+from rowtide.model import LANDED_AT, OP, SEQ, TABLE_NAME, VERSION, ChangeLog
+from rowtide.operators.feed import feed_schema
 from rowtide.sources.parquet import read_log, stream_log, stream_table
 from rowtide.streaming.feed import FeedSettings
 
@@ -69,6 +71,12 @@ class Tracked:
     def table(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.name)
 
+    @property
+    def feed_schema(self) -> StructType:
+        """The columns of the table's feed, as its log declares them."""
+        logged = StructType.fromDDL(SCHEMAS[self.log_name])
+        return feed_schema(StructType([f for f in logged if f.name not in (SEQ, VERSION, OP, LANDED_AT)]), self.keys)
+
     def log(self, spark: SparkSession, data_dir: str) -> ChangeLog:
         return read_log(spark, table_path(data_dir, self.log_name), self.keys, SCHEMAS[self.log_name])
 

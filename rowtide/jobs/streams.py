@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.columns import union_all
 from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, read_stream
-from rowtide.model import BATCH_NO, FEED_OP, FEED_VERSION, HAS_ROW, NO_CAP, TABLE_NAME
-from rowtide.operators.feed import feed_schema, newest_versions
+from rowtide.model import BATCH_NO, DEFAULT_MAX_CHANGES, FEED_OP, FEED_VERSION, HAS_ROW, TABLE_NAME
+from rowtide.operators.feed import newest_versions
 from rowtide.operators.messages import MESSAGE_ID, OK, STATUS
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.streaming.feed import FeedSettings, latest_rows, start_feed, start_feeds
@@ -19,14 +19,16 @@ from rowtide.streaming.runner import await_all
 from rowtide.workspace import new_path
 
 
-def stream_feed(spark: SparkSession, data_dir: str, max_changes: int = NO_CAP, out: str | None = None) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, data_dir: str, max_changes: int = DEFAULT_MAX_CHANGES, out: str | None = None
+) -> DataFrame:
     """Append the account feed to a sink, and return the last row that each account received."""
     delivered = _follow(spark, ACCOUNTS, data_dir, out, max_changes=max_changes)
     return latest_rows(delivered, ACCOUNTS.keys).drop(BATCH_NO)
 
 
 def stream_feed_composite(
-    spark: SparkSession, data_dir: str, max_changes: int = NO_CAP, out: str | None = None
+    spark: SparkSession, data_dir: str, max_changes: int = DEFAULT_MAX_CHANGES, out: str | None = None
 ) -> DataFrame:
     """Append the stock feed, whose key has two columns, to a sink, and return each key's last row."""
     return latest_rows(_follow(spark, STOCK, data_dir, out, max_changes=max_changes), STOCK.keys).drop(BATCH_NO)
@@ -39,7 +41,7 @@ def stream_feed_capped(spark: SparkSession, data_dir: str, batches: int = 5, out
 
 
 def stream_feed_many_tables(
-    spark: SparkSession, data_dir: str, max_changes: int = NO_CAP, out: str | None = None
+    spark: SparkSession, data_dir: str, max_changes: int = DEFAULT_MAX_CHANGES, out: str | None = None
 ) -> DataFrame:
     """Run the feeds of all tracked tables side by side, and list every key's last change and whether it has a row."""
     out = out or new_path(spark, "feeds")
@@ -59,7 +61,7 @@ def snapshot_bootstrap(
     spark: SparkSession, data_dir: str, start: int = 90_000_000, out: str | None = None
 ) -> DataFrame:
     """Start a new consumer of the stock levels with a full copy, then hand over to the feed without a gap."""
-    delivered = _follow(spark, STOCK, data_dir, out, max_changes=NO_CAP, start_version=start, snapshot_first=True)
+    delivered = _follow(spark, STOCK, data_dir, out, start_version=start, snapshot_first=True)
     in_snapshot = F.col(BATCH_NO) == 0
     phases = {"snapshot": delivered.where(in_snapshot), "feed": latest_rows(delivered.where(~in_snapshot), STOCK.keys)}
     return union_all(rows.drop(BATCH_NO).withColumn("phase", F.lit(phase)) for phase, rows in phases.items())
@@ -68,7 +70,7 @@ def snapshot_bootstrap(
 def ingest_feed_messages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Type the JSON messages about accounts into a feed table, and quarantine those that don't fit."""
     out = out or new_path(spark, "ingested-messages")
-    schema = feed_schema(ACCOUNTS.table(spark, data_dir).schema, ACCOUNTS.keys)
+    schema = ACCOUNTS.feed_schema
     messages = read_stream(spark, data_dir, "feed_messages").where(F.col(TABLE_NAME) == ACCOUNTS.name)
     table, quarantine = f"{out}/feed", f"{out}/quarantine"
     start_ingest(messages, schema, ACCOUNTS.keys, table, quarantine, f"{out}/checkpoint").awaitTermination()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowtide.functions.columns import quoted
@@ -16,13 +16,17 @@ SAMPLES_PER_SLICE = 16
 MAX_SLICES = 32_768
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
-    """For the hash of each group that is larger than a slice, the `order` values of its sampled rows."""
+def bounded_sample(rows: DataFrame) -> list[Row]:
+    """About SAMPLES_PER_SLICE of the rows for each slice into which they should be cut."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = rows.select(group_hash(keys), *order).sample(wanted / max(rows.count(), wanted), seed=0)
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0).collect()
+
+
+def heavy_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> dict[int, list[tuple]]:
+    """For the hash of each group that is larger than a slice, the `order` values of its sampled rows."""
     sampled = defaultdict(list)
-    for group, *place in sample.collect():
+    for group, *place in bounded_sample(rows.select(group_hash(keys), *order)):
         sampled[group].append(tuple(place))
     return {group: places for group, places in sampled.items() if len(places) > SAMPLES_PER_SLICE}
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rowtide.files import Folder
 from rowtide.functions.columns import quoted
 from rowtide.model import ChangeLog
-from rowtide.sinks.batch_folder import BatchFolder
+from rowtide.sinks.batch_folder import FIRST_BATCH_NO, BatchFolder
 from rowtide.sinks.stored_log import StoredLog
 
 # By default Spark skips a file that is a week older than the newest it has seen, which would lose changes.
@@ -64,4 +64,4 @@ def stream_sink(spark: SparkSession, path: str) -> DataFrame:
     This is the way to any other Spark sink, and any number of consumers may follow one feed like this. A
     micro-batch can hold several of the feed's batches; the column `batch_no` tells their order.
     """
-    return stream_table(spark, path, BatchFolder(spark, path).numbered_schema)
+    return stream_table(spark, path, BatchFolder(spark, path).stored_schema).drop(FIRST_BATCH_NO)

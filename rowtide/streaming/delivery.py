@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.model import BATCH_NO, FEED_VERSION
-from rowtide.plans.batches import with_batch_numbers
+from rowtide.model import BATCH_NO, FEED_VERSION, NO_CAP
+from rowtide.plans.batches import BatchCut
 from rowtide.sinks.batch_folder import BatchFolder
 
 Consumer = Callable[[DataFrame, int], None]
 
+# The note in a feed's checkpoint that says where the feed began.
+START_NOTE = "_start.json"
+_SNAPSHOT = "snapshot"
+
 logger = logging.getLogger(__name__)
 
 
@@ -22,8 +26,8 @@ logger = logging.getLogger(__name__)
 class Delivery:
     """Appends feed rows to `sink` in version order, in batches of about `max_changes` whole commits' rows.
 
-    Each file of a batch is sorted by version. `on_batch(rows, batch_no)` is called once a batch is in the sink
-    and before the next appears. After a crash it may be called again, with the same rows under the same number.
+    The batches of one call reach the sink together, in files sorted by version. Then `on_batch(rows, batch_no)` is
+    called for each in turn. After a crash it may be called again, with the same rows under the same number.
     """
 
     sink: BatchFolder
@@ -31,11 +35,15 @@ class Delivery:
     max_changes: int
     on_batch: Consumer | None = None
 
+    def begin_with(self, snapshot: Callable[[], DataFrame]) -> None:
+        """Deliver a copy of the whole table as batch 0, unless the sink has that batch already."""
+        if not self.resume(_SNAPSHOT) and self.sink.next_number == 0:
+            replace(self, max_changes=NO_CAP).send(snapshot(), _SNAPSHOT)
+
     def resume(self, origin: str) -> bool:
         """Announce again the batches that `origin` put into the sink before a crash; say if there were any."""
         delivered = self.sink.last_batches_from(origin)
-        for batch_no in delivered:
-            self._announce(batch_no)
+        self._announce(delivered)
         return bool(delivered)
 
     def last_version(self) -> int | None:
@@ -47,15 +55,14 @@ class Delivery:
     def send(
         self, changes: DataFrame, origin: str, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Deliver materialized net changes. `complete` adds the feed's other columns, after the cut."""
-        if 0 < self.max_changes < changes.count():
-            numbered = complete(with_batch_numbers(changes, self.keys, self.max_changes))
-            for batch_no in self.sink.append_each(numbered, BATCH_NO, origin, sort_by=[FEED_VERSION]):
-                self._announce(batch_no)
-        else:
-            self._announce(self.sink.append(complete(changes).sortWithinPartitions(FEED_VERSION), origin))
-
-    def _announce(self, batch_no: int) -> None:
-        logger.info("batch %d is in %s", batch_no, self.sink.folder.path)
+        """Deliver materialized net changes. `complete` adds the feed's other columns."""
+        cut = BatchCut.of(changes, self.max_changes)
+        numbered = cut.number(complete(changes), self.keys).sortWithinPartitions(FEED_VERSION)
+        delivered = self.sink.append_batches(numbered, cut.count, origin)
+        logger.info("batches %d to %d are in %s", delivered[0], delivered[-1], self.sink.folder.path)
+        self._announce(delivered)
+
+    def _announce(self, batches: range) -> None:
         if self.on_batch:
-            self.on_batch(self.sink.read(batch_no).drop(BATCH_NO), batch_no)
+            for batch_no in batches:
+                self.on_batch(self.sink.read(batch_no).drop(BATCH_NO), batch_no)

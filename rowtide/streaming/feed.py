@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from rowtide.files import Folder
 from rowtide.functions.changes import first_change_of_last_commit, last_change
 from rowtide.functions.columns import quoted
 from rowtide.model import (
+    ALL_HISTORY,
     BATCH_NO,
     DEFAULT_MAX_CHANGES,
     FEED_VERSION,
-    NO_CAP,
     ChangeLog,
     FeedConfigError,
     parse_keys,
@@ -27,13 +28,10 @@ from rowtide.operators.feed import attach_rows, feed_schema, net_columns, snapsh
 from rowtide.scaling.sizing import narrowed_to
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.sources.parquet import read_log, stream_log
-from rowtide.streaming.delivery import Consumer, Delivery
+from rowtide.streaming.delivery import START_NOTE, Consumer, Delivery
 from rowtide.streaming.runner import start_batches
 from rowtide.workspace import materialize
 
-_START_NOTE = "_start.json"
-_SNAPSHOT = "snapshot"
-
 
 @dataclass(frozen=True)
 class FeedSettings:
@@ -45,8 +43,8 @@ class FeedSettings:
     - `keys`: the table's key, as a comma list or a sequence.
     - `sink`, `checkpoint`: folders of this feed alone. The sink is a BatchFolder.
     - `max_changes`: about how many rows a batch holds; 0 or less for no cap.
-    - `start_version`: the version after which a new feed begins. By default that is 0, or with a snapshot
-      a Parquet log's newest version. It is saved in the checkpoint, and a restart ignores the setting.
+    - `start_version`: the version after which a new feed begins. By default it reads all retained changes, or
+      with a snapshot those after a Parquet log's newest version. A restart goes by the checkpoint instead.
     - `snapshot_first`: deliver a copy of the whole table as batch 0.
     - `flag_rows`: add the column HAS_ROW.
     - `log_schema`, `files_per_batch`: see `stream_table`. `poll_every`: see `rowtide.streaming`.
@@ -136,33 +134,30 @@ class _Feed:
         sink = BatchFolder(self.spark, settings.sink, self.schema)
         delivery = Delivery(sink, self.keys, settings.max_changes, settings.on_batch)
         start = self._saved_start_version()
-        if settings.snapshot_first and not delivery.resume(_SNAPSHOT) and sink.next_number == 0:
-            copy = snapshot_rows(self._table_now(), self.keys, start, settings.flag_rows)
-            replace(delivery, max_changes=NO_CAP).send(copy, _SNAPSHOT)
-
-        def deliver(changes: DataFrame, origin: str) -> None:
-            self._deliver(delivery, materialize(changes), origin)
-
+        if settings.snapshot_first:
+            delivery.begin_with(lambda: snapshot_rows(self._table_now(), self.keys, start, settings.flag_rows))
+        deliver = partial(self._deliver, delivery)
         return start_batches(_news(self.log, start), deliver, settings.checkpoint, settings.poll_every, "update")
 
     def _deliver(self, delivery: Delivery, changes: DataFrame, origin: str) -> None:
-        if delivery.resume(origin):
-            # Batches go out in version order and hold whole commits, so the rest lies above the last one.
-            changes = changes.where(F.col(FEED_VERSION) > F.lit(delivery.last_version()))
-            if changes.isEmpty():
-                return
-        needed = narrowed_to(self._table_now(), changes.select(*map(quoted, self.keys)))
-        delivery.send(changes, origin, lambda rows: attach_rows(rows, needed, self.keys, self.settings.flag_rows))
+        # Also a replayed batch must be computed, so that the stream's state moves on.
+        changes = materialize(changes)
+        if not delivery.resume(origin):
+            needed = narrowed_to(self._table_now(), changes.select(*map(quoted, self.keys)))
+            delivery.send(changes, origin, lambda rows: attach_rows(rows, needed, self.keys, self.settings.flag_rows))
 
     def _saved_start_version(self) -> int:
         """Saved before any snapshot is taken, so that changes made during the copy follow in the feed."""
         checkpoint, start = Folder(self.spark, self.settings.checkpoint), self.settings.start_version
-        if not checkpoint.holds(_START_NOTE):
+        if not checkpoint.holds(START_NOTE):
             if start is None and self.settings.snapshot_first and isinstance(self.settings.log, str):
-                start = read_log(self.spark, self.settings.log, self.keys, self.log.rows.schema).newest_version()
-            require_retained(start or 0, self.log.min_valid_version)
-            checkpoint.write_note(_START_NOTE, {"start_version": start or 0})
-        return checkpoint.read_note(_START_NOTE)["start_version"]
+                log = read_log(self.spark, self.settings.log, self.keys, self.log.rows.schema)
+                start = log.version_reached_from(log.min_valid_version or 0)
+            if start is None:
+                start = ALL_HISTORY if self.log.min_valid_version else 0
+            require_retained(start, self.log.min_valid_version)
+            checkpoint.write_note(START_NOTE, {"start_version": start})
+        return checkpoint.read_note(START_NOTE)["start_version"]
 
     def _table_now(self) -> DataFrame:
         if callable(self.settings.table):

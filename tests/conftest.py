@@ -17,7 +17,7 @@ from tests.ledgers import awkward_tables, write_ledger
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "4g",
         # The tests run many short queries, for which the optimising compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",

@@ -14,12 +14,13 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from rowtide import BatchFolder, DatabaseFeed, FeedConfigError, HistoryExpiredError, start_database_feed
 from rowtide.cli import main
 from rowtide.sources.jdbc import Bin, Database, even_shares
+from rowtide.streaming.feed import latest_rows
 from tests.compare import bag
 from tests.logs import expected_feed, random_changes, replay
 
 CHANGES = random_changes(seed=11)
 TABLE = replay(CHANGES[::2])
-LOOKUPS, WHOLE_TABLE = {"bulkChanges": "1000000"}, {"bulkChanges": "0"}
+CONSTANT = "SELECT {} AS n FROM SYSIBM.SYSDUMMY1".format
 
 
 class Derby:
@@ -63,43 +64,42 @@ def derby(spark):
 def poll(spark, derby, tmp_path):
     """A function that starts a stream which polls the database once."""
 
-    def start(**options):
+    def start(settings: dict | None = None, **options):
         paths = f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
-        return start_database_feed(spark, {**derby.options, **options}, *paths, poll_every=None)
+        return start_database_feed(spark, {**derby.options, **options}, *paths, poll_every=None, **settings or {})
 
     return start
 
 
-@pytest.mark.parametrize("strategy", [LOOKUPS, WHOLE_TABLE])
 @pytest.mark.parametrize("connections", [1, 7])
-def test_feed_is_the_same_however_it_is_read(spark, derby, strategy, connections):
-    source = DatabaseFeed(spark, {**derby.options, **strategy, "numPartitions": connections})
+def test_feed_is_the_same_however_it_is_read(spark, derby, connections):
+    source = DatabaseFeed(spark, {**derby.options, "numPartitions": connections})
     feed = source.read(20, 90)
     assert feed.schema == source.schema
     assert bag(feed) == bag(expected_feed(CHANGES, TABLE, 20, 90))
     assert source.read(source.current_version()).count() == 0
 
 
-def test_a_table_is_not_copied_for_a_few_changes(spark, derby, capsys):
-    source = DatabaseFeed(spark, {**derby.options, **WHOLE_TABLE})
-    for start, scans in [(0, 2), (source.current_version() - 1, 1)]:
-        source.read(start).explain()
-        assert capsys.readouterr().out.count("Scan JDBCRelation") == scans
+@pytest.mark.parametrize("start", [0, 95])
+def test_only_changed_rows_are_fetched_and_each_once(spark, derby, monkeypatch, start):
+    fetched = []
+    monkeypatch.setattr("rowtide.sources.database.materialize", lambda rows: fetched.extend(rows.collect()) or rows)
+    DatabaseFeed(spark, derby.options).read(start)
+    changed = {change.item for change in CHANGES if change.change_version > start and change.change_op != "D"}
+    assert bag(fetched) == bag(row for row in TABLE if row[0] in changed)
 
 
-@pytest.mark.parametrize("strategy", [LOOKUPS, WHOLE_TABLE])
-def test_keys_match_exactly_although_the_database_ignores_trailing_blanks(spark, derby, strategy):
+def test_keys_match_exactly_although_the_database_ignores_trailing_blanks(spark, derby):
     derby.execute('CREATE TABLE stock ("units" INT, "sku" INT, "depot" VARCHAR(9))')
     derby.create_log("stock_log", '"depot" VARCHAR(9), "sku" INT')
     derby.insert("stock", [(1, 5, "A"), (2, 5, "A ")])
     derby.insert("stock_log", [(1, 1, "U", "A", 5), (2, 2, "I", "A ", 5), (3, 3, "U", "A  ", 5)])
     options = {"dbtable": "stock", "changeLog": "stock_log", "primaryKeyColumns": "depot, sku"}
-    feed = DatabaseFeed(spark, {**derby.options, **strategy, **options}).read()
+    feed = DatabaseFeed(spark, {**derby.options, **options}).read()
     assert bag(feed) == bag([(1, "U", "A", 5, 1), (2, "I", "A ", 5, 2), (3, "U", "A  ", 5, None)])
 
 
-@pytest.mark.parametrize("strategy", [LOOKUPS, WHOLE_TABLE])
-def test_values_of_every_type_and_nulls_arrive_unchanged(spark, derby, strategy, tmp_path):
+def test_values_of_every_type_and_nulls_arrive_unchanged(spark, derby, tmp_path):
     samples = {
         "BOOLEAN": "false",
         "SMALLINT": "-32768",
@@ -119,7 +119,7 @@ def test_values_of_every_type_and_nulls_arrive_unchanged(spark, derby, strategy,
     derby.execute('INSERT INTO typed ("item") VALUES (2)')
     log = """(SELECT "item" AS change_version, "item" AS change_seq, 'I' AS change_op, "item" FROM typed)"""
     options = {**derby.options, "dbtable": "typed"}
-    landed = DatabaseFeed(spark, {**options, **strategy, "changeLog": log}).land(f"{tmp_path}/feed")
+    landed = DatabaseFeed(spark, {**options, "changeLog": log}).land(f"{tmp_path}/feed")
     table = spark.read.format("jdbc").options(**options).load()
     assert landed.dtypes[2:] == table.dtypes
     assert [row[2:] for row in sorted(landed.collect())] == [tuple(row) for row in sorted(table.collect())]
@@ -210,8 +210,7 @@ def test_polls_deliver_every_change_once_across_a_crash(spark, derby, poll, cras
 
 def test_a_quiet_table_keeps_up_with_the_retention_but_a_stopped_feed_does_not(derby, poll):
     def poll_at(newest: int, oldest: int) -> None:
-        constant = "SELECT {} AS n FROM SYSIBM.SYSDUMMY1".format
-        poll(currentVersionQuery=constant(newest), minValidVersionQuery=constant(oldest)).awaitTermination()
+        poll(currentVersionQuery=CONSTANT(newest), minValidVersionQuery=CONSTANT(oldest)).awaitTermination()
 
     poll_at(100, 0)
     poll_at(500, 100)
@@ -220,10 +219,48 @@ def test_a_quiet_table_keeps_up_with_the_retention_but_a_stopped_feed_does_not(d
         poll_at(2000, 901)
 
 
+def test_a_new_feed_reads_all_that_is_retained_unless_it_names_its_start(spark, derby, poll, tmp_path):
+    cleaned = {"minValidVersionQuery": CONSTANT(60), "windowChanges": 200}
+    with pytest.raises(HistoryExpiredError):
+        poll({"start_version": 0}, **cleaned)
+    poll(**cleaned).awaitTermination()
+    last = latest_rows(BatchFolder(spark, f"{tmp_path}/sink").read(), ["item"]).drop("batch_no")
+    assert bag(last) == bag(DatabaseFeed(spark, derby.options | cleaned).read()) == bag(expected_feed(CHANGES, TABLE))
+
+
+def test_a_backlog_is_read_in_windows_whose_progress_survives_a_crash(spark, poll, tmp_path):
+    def fail(rows, batch_no: int) -> None:
+        raise RuntimeError("consumer is down")
+
+    with pytest.raises(StreamingQueryException, match="consumer is down"):
+        poll({"on_batch": fail}, windowChanges=110, numPartitions=1).awaitTermination()
+    assert BatchFolder(spark, f"{tmp_path}/sink").next_number == 1
+    poll(windowChanges=110, numPartitions=1).awaitTermination()
+
+    sink, start = BatchFolder(spark, f"{tmp_path}/sink"), 0
+    for number in range(sink.next_number):
+        rows = sink.read(number).drop("batch_no").collect()
+        end = max(row.SYS_CHANGE_VERSION for row in rows)
+        window = [change for change in CHANGES if start < change.change_version <= end]
+        assert len(window) <= 110 or {change.change_version for change in window} == {50}
+        assert bag(rows) == bag(expected_feed(window, TABLE))
+        start = end
+    assert start == max(CHANGES).change_version
+
+
+def test_a_snapshot_comes_first_and_only_once(spark, derby, poll, tmp_path):
+    poll({"snapshot_first": True}, minValidVersionQuery=CONSTANT(60)).awaitTermination()
+    derby.insert("changes", [(200, 2000, "D", 0)])
+    poll({"snapshot_first": True}).awaitTermination()
+    copied = [(max(CHANGES).change_version, "I", *row, 0) for row in TABLE]
+    assert bag(BatchFolder(spark, f"{tmp_path}/sink").read()) == bag([*copied, (200, "D", 0, None, None, 1)])
+
+
 def test_command_line_reads_and_follows_a_database(spark, derby, tmp_path):
     options = tmp_path / "options.json"
     options.write_text(json.dumps(derby.options))
     main(["read-database", str(options), "--out", f"{tmp_path}/range", "--end", "80"])
     assert bag(spark.read.parquet(f"{tmp_path}/range")) == bag(expected_feed(CHANGES, TABLE, end=80))
     main(["follow-database", str(options), "--sink", f"{tmp_path}/sink", "--checkpoint", f"{tmp_path}/checkpoint"])
-    assert bag(spark.read.parquet(f"{tmp_path}/sink").drop("batch_no")) == bag(expected_feed(CHANGES, TABLE))
+    delivered = spark.read.parquet(f"{tmp_path}/sink").drop("batch_no", "first_batch_no")
+    assert bag(delivered) == bag(expected_feed(CHANGES, TABLE))

@@ -108,6 +108,16 @@ def test_capped_job_delivers_the_feed_in_few_batches_of_whole_commits(spark, led
     assert_whole_commits_in_order(batches, cap=-(-len(rows) // 5))
 
 
+@pytest.mark.parametrize("cap", [1, 25])
+def test_a_micro_batch_is_one_folder_however_many_batches_it_has(feed, cap):
+    changes = random_changes(seed=2, count=6000, items=6000)
+    arrive(feed.log, changes)
+    batches = feed.run(max_changes=cap)
+    assert len(batches) > 50 and len(list(Path(feed.settings.sink).glob("*=*"))) == 1
+    assert bag(sum(batches, [])) == bag(expected_feed(changes, TABLE))
+    assert_whole_commits_in_order([[row[0] for row in batch] for batch in batches], cap)
+
+
 def test_a_consumer_that_fails_part_way_through_a_backlog_gets_every_row_once(feed):
     handled = {}
 
@@ -122,9 +132,11 @@ def test_a_consumer_that_fails_part_way_through_a_backlog_gets_every_row_once(fe
     arrive(feed.log, CHANGES)
     with pytest.raises(StreamingQueryException, match="consumer is down"):
         feed.run(max_changes=20, on_batch=fail_at_second)
-    assert len(feed.batches()) == 2
+    delivered = feed.batches()
+    assert handled == {0: delivered[0]}
 
     batches = feed.run(max_changes=20, on_batch=consume)
+    assert batches == delivered
     assert handled == dict(enumerate(batches))
     assert bag(sum(batches, [])) == bag(expected_feed(CHANGES, TABLE))
     assert_whole_commits_in_order([[row[0] for row in batch] for batch in batches], cap=20)
@@ -177,11 +189,12 @@ def test_snapshot_comes_first_is_taken_once_and_hands_over_at_its_version(feed,
     assert sum(later, []) == [(6, "D", 2, None, None), (7, "U", 1, "c", 3)]
 
 
-def test_a_feed_over_an_expired_log_must_start_within_what_is_left(spark, feed):
+@pytest.mark.parametrize("start", [60, None])
+def test_a_feed_over_an_expired_log_must_start_within_what_is_left(spark, feed, start):
     expire_log(log_of(spark, CHANGES), 60, str(feed.log))
     with pytest.raises(HistoryExpiredError):
         feed.start(start_version=59)
-    assert feed.run(start_version=60) == [sorted(expected_feed(CHANGES, TABLE, start=60))]
+    assert feed.run(start_version=start) == [sorted(expected_feed(CHANGES, TABLE, start=60))]
 
 
 @pytest.mark.parametrize("mistake", [{"keys": ""}, {"keys": "item,colour"}, {"max_changes": "100"}])
