@@ -13,29 +13,37 @@ from rowtide.scaling.joins import spread_join
 from rowtide.workspace import materialize
 
 DEFAULT_THRESHOLD = 4.0
+DEFAULT_TRUST_COMMITS = 10
 
-# A writer with fewer commits is held to the habits of all writers together.
-_MIN_COMMITS_FOR_HABITS = 20
 # The least spread of the logarithm of sizes, for writers whose commits are nearly all alike.
 _MIN_SIZE_SPREAD = 0.25
 # The changes of one commit aren't independent. With this correlation, no commit is more evidence than 50 changes.
 _CORRELATION_WITHIN_COMMIT = 0.02
 
 
-def score_commits(logs: Iterable[ChangeLog], commits: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def score_commits(
+    logs: Iterable[ChangeLog],
+    commits: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    trust_commits: int = DEFAULT_TRUST_COMMITS,
+) -> DataFrame:
     """Every commit with its writer's habits, its distance from them in standard deviations, and a `finding`.
 
     A 'mass_delete' has an unusual share of deletes (`delete_score`), and more of them than most of the
     writer's commits have changes. Else a commit is 'oversized' if its size is unusual (`size_score`).
+
+    A writer's habits are blended with those of all writers. Its own gain weight smoothly with the number of its
+    commits, and count half at `trust_commits`.
     """
     changes, deletes = F.col("changes"), F.col("deletes")
     # Inside an array, an unknown writer joins like any other.
     profiles = materialize(commit_profiles(logs, commits).withColumn("_writer", F.array(WRITER)))
     writers = profiles.groupBy("_writer").agg(_habits().alias("_own"), F.count("*").alias("_commits"))
-    known = writers.where(F.col("_commits") >= _MIN_COMMITS_FOR_HABITS)
-    compared = spread_join(profiles, known, ["_writer"], spread_by=[VERSION]).withColumn(
-        "_usual", F.coalesce("_own", profiles.select(_habits()).scalar())
+    trust = 1 / (1 + (trust_commits / F.col("_commits")) ** 2)
+    habits = writers.withColumn("_pooled", profiles.select(_habits()).scalar()).select(
+        "_writer", _blend(F.col("_own"), F.col("_pooled"), trust).alias("_usual")
     )
+    compared = spread_join(profiles, habits, ["_writer"], spread_by=[VERSION])
 
     median, large, share = F.col("_usual.sizes")[0], F.col("_usual.sizes")[1], F.col("_usual.delete_share")
     figures = {
@@ -58,6 +66,13 @@ def _habits() -> Column:
     return F.struct(sizes.alias("sizes"), delete_share.alias("delete_share"))
 
 
+def _blend(own: Column, pooled: Column, trust: Column) -> Column:
+    """Habits that lie the share `trust` of the way from `pooled` to `own`; for sizes, on a logarithmic scale."""
+    sizes = F.zip_with(own["sizes"], pooled["sizes"], lambda mine, usual: usual * (mine / usual) ** trust)
+    delete_share = trust * own["delete_share"] + (1 - trust) * pooled["delete_share"]
+    return F.struct(sizes.alias("sizes"), delete_share.alias("delete_share"))
+
+
 def _share_score(seen: Column, usual: Column, changes: Column) -> Column:
     """The signed root of the binomial deviance of the share `seen` among so many changes."""
 
