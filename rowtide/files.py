@@ -100,6 +100,10 @@ class Folder:
         """Give this folder its final name, which must be free."""
         self._rename(self._path, target._path)
 
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Move an entry of this folder into `target`, where `new_name` must be free."""
+        self._rename(self._entry(name), target._entry(new_name))
+
     @contextmanager
     def temporary(self) -> Iterator[Folder]:
         """A new hidden subfolder. What hasn't been published out of it is removed when the block ends."""

@@ -102,6 +102,12 @@ class ChangeLog:
         require_retained(start, self.min_valid_version)
         return self.rows if start < 0 else self._above(start)
 
+    def history(self) -> DataFrame:
+        """All retained changes, for uses that need every single one. A compacted log has folded some together."""
+        if FOLDED in self.rows.columns:
+            raise HistoryExpiredError(f"the log's single changes up to version {self.min_valid_version} are compacted")
+        return self.rows
+
     def newest_version(self) -> int | None:
         """The greatest logged version, or None for an empty log."""
         return self.rows.agg(F.max(VERSION)).first()[0]

@@ -24,7 +24,7 @@ def with_previous(log: ChangeLog, values: Sequence[str]) -> DataFrame:
     def look_back(changes: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.preceding(ordering.distinct(changes), **{PREVIOUS: nearest(F.struct(OP, *values))})
 
-    return in_order(log.rows.select(SEQ, VERSION, OP, *log.keys, *values), log.keys, [VERSION, SEQ], look_back)
+    return in_order(log.history().select(SEQ, VERSION, OP, *log.keys, *values), log.keys, [VERSION, SEQ], look_back)
 
 
 def before_after(log: ChangeLog) -> DataFrame:

@@ -50,7 +50,7 @@ def changes_since(log: ChangeLog, start: int) -> DataFrame:
 
     A row inserted and then updated is I; one deleted and inserted again is U.
     """
-    return _net(log, start, first_change())
+    return _net(log.after(start) if start >= 0 else log.history(), log.keys, first_change())
 
 
 def newest_changes(log: ChangeLog, start: int = 0, end: int | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def newest_changes(log: ChangeLog, start: int = 0, end: int | None = None) -> Da
     `end` applies after netting. A key that changes again after `end` belongs to the later range only,
     which makes adjoining ranges disjoint.
     """
-    changes = _net(log, start, first_change_of_last_commit())
+    changes = _net(log.after(start), log.keys, first_change_of_last_commit())
     return changes if end is None else changes.where(F.col(FEED_VERSION) <= end)
 
 
@@ -126,6 +126,6 @@ def net_columns(first: Column, last: Column, keys: Sequence[str]) -> list[Column
     return [last[VERSION].cast("bigint").alias(FEED_VERSION), operation.alias(FEED_OP), *map(quoted, keys)]
 
 
-def _net(log: ChangeLog, start: int, first: Column) -> DataFrame:
-    ends = log.after(start).groupBy(*map(quoted, log.keys)).agg(first.alias("_first"), last_change().alias("_last"))
-    return ends.select(*net_columns(F.col("_first"), F.col("_last"), log.keys))
+def _net(changes: DataFrame, keys: Sequence[str], first: Column) -> DataFrame:
+    ends = changes.groupBy(*map(quoted, keys)).agg(first.alias("_first"), last_change().alias("_last"))
+    return ends.select(*net_columns(F.col("_first"), F.col("_last"), keys))

@@ -35,7 +35,7 @@ def row_history(log: ChangeLog) -> DataFrame:
         turns = turns.where(~state.eqNullSafe(F.col("_before._state"))).drop("_before")
         return ordering.following(turns, **{VALID_TO: nearest(F.col(VERSION))}).where(state.isNotNull())
 
-    changes = log.rows.select(SEQ, VERSION, OP, *log.keys, *log.values)
+    changes = log.history().select(SEQ, VERSION, OP, *log.keys, *log.values)
     return in_order(changes, log.keys, [VERSION], to_ranges).select(
         *log.keys,
         F.col(VERSION).alias(VALID_FROM),
@@ -90,8 +90,8 @@ def join_as_of(
     own_columns = list(dict.fromkeys([*log.keys, *foreign_key]))
     events = union_all(
         [
-            timeline(related.rows, related.keys, 0, F.struct(VERSION, OP, *values).alias("_related")),
-            timeline(log.rows.where(F.col(OP) != DELETE), foreign_key, 1, F.struct(*own_columns).alias("_own")),
+            timeline(related.history(), related.keys, 0, F.struct(VERSION, OP, *values).alias("_related")),
+            timeline(log.history().where(F.col(OP) != DELETE), foreign_key, 1, F.struct(*own_columns).alias("_own")),
         ]
     )
     found = F.col("_related")
@@ -112,7 +112,7 @@ def daily_deltas(log: ChangeLog, commits: DataFrame, days: Sequence[date] | None
     A change belongs to the day of its commit, or to the day it landed if its commit isn't recorded.
     """
     commit_days = commits.select(VERSION, F.col(COMMITTED_AT).cast("date").alias(CHANGE_DAY))
-    changes, landed_day = log.rows, F.col(LANDED_AT).cast("date")
+    changes, landed_day = log.history(), F.col(LANDED_AT).cast("date")
     if days is not None:
         # Only the changes that can belong to these days need to be joined.
         low, high = commit_days.where(F.col(CHANGE_DAY).isin(*days)).agg(F.min(VERSION), F.max(VERSION)).first()

@@ -14,8 +14,8 @@ from rowtide.sinks.stored_log import StoredLog
 def compact_log(log: ChangeLog, horizon: int, path: str) -> StoredLog:
     """Store each key's last change up to `horizon`, and every change after it, each once.
 
-    Net changes since the horizon or any later version stay the same. FOLDED counts the original changes
-    that a row stands for, also if the log has been compacted before.
+    Net changes since the horizon or any later version stay the same, and the new log refuses reads from below
+    it. FOLDED counts the original changes that a row stands for, also if the log has been compacted before.
     """
     rows = log.rows if FOLDED in log.rows.columns else log.rows.withColumn(FOLDED, F.lit(1).cast("bigint"))
     old = rows.where(F.col(VERSION) <= horizon)
@@ -25,7 +25,7 @@ def compact_log(log: ChangeLog, horizon: int, path: str) -> StoredLog:
     survivors = old.groupBy(*log.keys).agg(F.max_by(F.struct(*others), F.struct(VERSION, SEQ)).alias("_last"))
     folded = survivors.join(counts, log.keys).select(*log.keys, "_last.*", FOLDED)
     recent = rows.where(F.col(VERSION) > horizon).distinct()
-    return StoredLog.write(recent.unionByName(folded), path, log.min_valid_version)
+    return StoredLog.write(recent.unionByName(folded), path, max(horizon, log.min_valid_version or 0))
 
 
 def expiry_version(commits: DataFrame, retention: timedelta) -> int:

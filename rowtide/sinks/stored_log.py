@@ -61,10 +61,20 @@ class StoredLog:
         bucket_versions: int = DEFAULT_BUCKET_VERSIONS,
         regroup: bool = True,
     ) -> StoredLog:
-        """Store `rows` in a new folder. Without `regroup` there is no shuffle: for rows that lie by version."""
+        """Store `rows` in a new folder, which appears with its note or not at all.
+
+        Without `regroup` there is no shuffle: for rows that lie by version.
+        """
+        spark, target = rows.sparkSession, Folder(rows.sparkSession, path)
+        if target.exists():
+            raise FileExistsError(path)
         bucketed = rows.withColumn(VERSION_BUCKET, floor_div(F.col(VERSION), bucket_versions))
-        _writer(bucketed, regroup).parquet(path)
-        return cls.open_or_create(rows.sparkSession, path, rows.schema, bucket_versions, min_valid_version)
+        with target.parent.temporary() as work:
+            staged = work / "log"
+            _writer(bucketed, regroup).parquet(staged.path)
+            cls.open_or_create(spark, staged.path, rows.schema, bucket_versions, min_valid_version)
+            staged.publish_as(target)
+        return cls(spark, path)
 
     def read(self, start: int = ALL_HISTORY) -> DataFrame:
         """The changes above version `start`, with their VERSION_BUCKET. Fails if some have expired."""

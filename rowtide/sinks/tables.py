@@ -22,6 +22,7 @@ from rowtide.scaling.sizing import narrowed_to, split_by, within_bounds_of
 REMOVE = "_remove"
 
 _REVISION = "_revision"
+_REPLACED = "replaced"
 _MANIFEST = "_manifest.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MIN_EDIT_REVISIONS = 8
@@ -32,7 +33,7 @@ class _StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.revision = max(self.folder.numbers(_REVISION), default=-1)
+        self.revision = max(self._revisions.numbers(_REVISION), default=-1)
         self._manifest = self._revision_folder(self.revision).read_note(_MANIFEST) or {"notes": {}}
 
     @property
@@ -50,19 +51,16 @@ class _StoredTable:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
         return StructType.fromJson(self._manifest["schema"])
 
+    @property
+    def _revisions(self) -> Folder:
+        return self.folder
+
     def _require_new(self) -> None:
         if self.exists:
             raise FileExistsError(f"there is already a table at {self.folder.path}")
 
     def _revision_folder(self, revision: int) -> Folder:
-        return self.folder / f"{_REVISION}={revision}"
-
-    def _read_folders(self, names: Iterable[str], *extra: StructField) -> DataFrame:
-        schema = StructType([*self.schema, *extra, StructField(_REVISION, LongType())])
-        paths = [f"{self.folder.path}/{name}" for name in names]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return self._revisions / f"{_REVISION}={revision}"
 
     @contextmanager
     def _next_revision(self, notes: dict) -> Iterator[tuple[Folder, dict]]:
@@ -101,10 +99,11 @@ class KeyedTable(_StoredTable):
                 manifest.update(schema=schema, keys=list(keys), base=0, base_bytes=0, edit_bytes=0)
         return self
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, exactly: bool = True) -> DataFrame:
         """The rows as of now; later revisions don't affect the result.
 
         `matching` holds some or all key columns and restricts the read to rows that agree with one of its rows.
+        Unless `exactly`, others may remain, and no rows are grouped by those columns.
         """
         columns, base = self.schema.names, self._manifest["base"]
         copy = self._read_folders([f"{_REVISION}={base}"] if self._manifest["base_bytes"] else [])
@@ -112,7 +111,7 @@ class KeyedTable(_StoredTable):
             (f"{_REVISION}={n}" for n in range(base + 1, self.revision + 1)), StructField(REMOVE, BooleanType())
         )
         if matching is not None:
-            copy, edits = _only_matching(copy, matching), _only_matching(edits, matching)
+            copy, edits = _only_matching(copy, matching, exactly), _only_matching(edits, matching, exactly)
         if self.revision == base:
             return copy.select(*columns)
         maybe_edited, unedited = split_by(copy, edits.select(*self.keys))
@@ -153,6 +152,10 @@ class KeyedTable(_StoredTable):
         revisions = self.folder.numbers(_REVISION)
         return [self._revision_folder(n).path for n in revisions if n < self._manifest["base"]]
 
+    def _read_folders(self, names: Iterable[str], *extra: StructField) -> DataFrame:
+        schema = StructType([*self.schema, *extra, StructField(_REVISION, LongType())])
+        return _read_subfolders(self.folder, names, schema)
+
     def _write_full_copy(self, rows: DataFrame, keys: Sequence[str], notes: dict) -> None:
         with self._next_revision(notes) as (staged, manifest):
             rows.write.parquet(staged.path)
@@ -162,7 +165,16 @@ class KeyedTable(_StoredTable):
 
 
 class PartitionedTable(_StoredTable):
-    """One folder per value of a date column. Replacing some dates leaves the files of all others alone."""
+    """One folder `column=date` per value of a date column, which any Parquet reader takes as the table.
+
+    Replacing some dates leaves the files of all others alone. The new folders are first published in a hidden
+    revision, and then trade places with the old ones. If that breaks off, opening the table finishes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists:
+            self._swap_folders()
 
     @property
     def partition_column(self) -> str:
@@ -172,41 +184,61 @@ class PartitionedTable(_StoredTable):
         self._require_new()
         if dict(rows.dtypes)[partition_column] != "date":
             raise ValueError(f"the partition column {partition_column} must be a date")
-        self._manifest.update(schema=rows.schema.jsonValue(), partition_column=partition_column, partitions={})
+        self._manifest.update(schema=rows.schema.jsonValue(), partition_column=partition_column)
         self.replace(rows, [], **notes)
         return self
 
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
-        """The rows as of now, of the given partitions or of all."""
-        live = self._manifest["partitions"]
-        names = live.keys() if partitions is None else live.keys() & map(_partition_name, partitions)
-        folders = [f"{_REVISION}={live[name]}/{self.partition_column}={name}" for name in sorted(names)]
-        return self._read_folders(folders).select(*self.schema.names)
+        """The rows of the given partitions or of all. Use the result before those partitions are next replaced."""
+        if partitions is None:
+            return self.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
+        values = set(self.folder.partitions(self.partition_column)) & set(map(_partition_value, partitions))
+        names = [f"{self.partition_column}={value}" for value in sorted(values)]
+        return _read_subfolders(self.folder, names, self.schema).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable[date | None], **notes) -> None:
         """Make `rows` the content of the partitions they fall in, and empty the rest of `partitions`."""
-        column, emptied = self.partition_column, set(map(_partition_name, partitions))
+        column = self.partition_column
         with self._next_revision(notes) as (staged, manifest):
             rows.hint("rebalance", column).write.partitionBy(column).parquet(staged.path)
-            kept = {name: revision for name, revision in manifest["partitions"].items() if name not in emptied}
-            manifest["partitions"] = kept | dict.fromkeys(staged.partitions(column), self.revision + 1)
+            manifest["emptied"] = sorted(set(map(_partition_value, partitions)) - set(staged.partitions(column)))
+        self._swap_folders()
 
     def superseded_paths(self) -> list[str]:
-        """Folders that new reads no longer use, for the table's owner to archive or remove."""
-        return [
-            f"{self._revision_folder(revision).path}/{self.partition_column}={name}"
-            for revision in self.folder.numbers(_REVISION)
-            for name in sorted(self._revision_folder(revision).partitions(self.partition_column))
-            if self._manifest["partitions"].get(name) != revision and revision <= self.revision
-        ]
+        """The folders that have been replaced, for the table's owner to archive or remove."""
+        revisions = map(self._revision_folder, self._revisions.numbers(_REVISION))
+        return [f"{each.path}/{_REPLACED}={value}" for each in revisions for value in sorted(each.partitions(_REPLACED))]
 
-
-def _partition_name(value: date | None) -> str:
+    @property
+    def _revisions(self) -> Folder:
+        return self.folder / "_revisions"
+
+    def _swap_folders(self) -> None:
+        """Put those of the newest revision's folders in place that aren't yet."""
+        column, revision = self.partition_column, self._revision_folder(self.revision)
+        waiting = revision.partitions(column)
+        for value in [*waiting, *self._manifest["emptied"]]:
+            name = f"{column}={value}"
+            if self.folder.holds(name):
+                self.folder.move(name, revision, f"{_REPLACED}={value}")
+            if value in waiting:
+                revision.move(name, self.folder, name)
+
+
+def _partition_value(value: date | None) -> str:
     return _NULL_PARTITION if value is None else value.isoformat()
 
 
-def _only_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return _filter_by(narrowed_to(within_bounds_of(rows, keys), keys), keys, "left_semi")
+def _read_subfolders(folder: Folder, names: Iterable[str], schema: StructType) -> DataFrame:
+    paths = [f"{folder.path}/{name}" for name in names]
+    if not paths:
+        return no_rows(folder.spark, schema)
+    return folder.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths)
+
+
+def _only_matching(rows: DataFrame, keys: DataFrame, exactly: bool) -> DataFrame:
+    narrowed = narrowed_to(within_bounds_of(rows, keys), keys)
+    return _filter_by(narrowed, keys, "left_semi") if exactly else narrowed
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -21,7 +22,9 @@ from rowtide import (
     changes_since,
     read_log,
 )
-from rowtide.model import FOLDED
+from rowtide.files import Folder
+from rowtide.model import ALL_HISTORY, FOLDED
+from rowtide.operators.history import row_history, table_as_of
 from rowtide.operators.upkeep import compact_log, expire_log
 from rowtide.sinks.tables import REMOVE
 from rowtide.workspace import materialize, scratch_scope, shared_folder
@@ -108,8 +111,27 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table.replace(rows((4, replaced)), [replaced, None])
     assert bag(PartitionedTable(spark, str(tmp_path)).read()) == bag([(1, kept), (4, replaced)])
     assert table.read([kept]).inputFiles() == files
-    superseded = [path.removeprefix(f"{tmp_path}/_revision=0/") for path in table.superseded_paths()]
-    assert superseded == ["day=2025-03-02", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert bag(spark.read.parquet(str(tmp_path))) == bag([(1, kept), (4, replaced)])
+    assert sorted(path.name for path in tmp_path.glob("day=*")) == ["day=2025-03-01", "day=2025-03-02"]
+    assert [spark.read.parquet(path).first().value for path in table.superseded_paths()] == [2, 3]
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2])
+def test_a_swap_of_partitions_that_broke_off_is_finished_on_opening(spark, tmp_path, monkeypatch, moves_done):
+    day, move, moves = date(2025, 3, 1), Folder.move, count()
+
+    def failing_move(*arguments):
+        if next(moves) == moves_done:
+            raise OSError("power cut")
+        move(*arguments)
+
+    rows = spark.createDataFrame([(1, day), (2, None)], "value long, day date")
+    table = PartitionedTable(spark, str(tmp_path)).create(rows, "day", step=0)
+    monkeypatch.setattr(Folder, "move", failing_move)
+    with pytest.raises(OSError, match="power cut"):
+        table.replace(spark.createDataFrame([(3, day)], rows.schema), [None], step=1)
+    reopened = PartitionedTable(spark, str(tmp_path))
+    assert (bag(reopened.read()), reopened.notes) == (bag([(3, day)]), {"step": 1})
 
 
 def test_batch_folder_is_plain_parquet_with_a_fixed_schema(spark, tmp_path):
@@ -117,8 +139,8 @@ def test_batch_folder_is_plain_parquet_with_a_fixed_schema(spark, tmp_path):
     sink = BatchFolder(spark, str(tmp_path), rows.schema)
     assert sink.read().count() == 0
     assert [sink.append(rows, origin) for origin in "xyy"] == [0, 1, 2]
-    assert bag(spark.read.parquet(str(tmp_path))) == bag((1, "a", 1, number) for number in range(3))
-    assert BatchFolder(spark, str(tmp_path)).last_batches_from("y") == [1, 2]
+    assert bag(spark.read.parquet(str(tmp_path))) == bag((1, "a", 1, number, number) for number in range(3))
+    assert list(BatchFolder(spark, str(tmp_path)).last_batches_from("y")) == [1, 2]
     with pytest.raises(FeedConfigError):
         BatchFolder(spark, str(tmp_path), rows.drop("units").schema)
 
@@ -148,6 +170,23 @@ def test_compacting_twice_keeps_later_net_changes_and_the_count_of_changes(spark
     assert twice.values == log.values
 
 
+def test_a_compacted_log_refuses_reads_from_below_its_horizon(spark, tmp_path):
+    log, table = log_of(spark, CHANGES), table_of(spark, [])
+    compact_log(log, 60, f"{tmp_path}/log")
+    compacted = read_log(spark, f"{tmp_path}/log", "item")
+    assert bag(table_as_of(compacted, table, 60)) == bag(table_as_of(log, table, 60))
+    for read, *arguments in [(table_as_of, table, 59), (changes_since, 0), (changes_since, ALL_HISTORY), (row_history,)]:
+        with pytest.raises(HistoryExpiredError):
+            read(compacted, *arguments)
+
+
+def test_a_crash_leaves_no_log_without_its_note(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "write_note", Mock(side_effect=OSError("power cut")))
+    with pytest.raises(OSError, match="power cut"):
+        expire_log(log_of(spark, CHANGES), 50, f"{tmp_path}/log")
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_expired_log_refuses_reads_from_before_its_oldest_version(spark, tmp_path):
     log = log_of(spark, CHANGES)
     expire_log(log, 50, f"{tmp_path}/log")
