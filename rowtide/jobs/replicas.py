@@ -79,16 +79,14 @@ def changed_key_prefilter(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def incremental_aggregate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the replica's totals per tier, update them from the feed alone, and show both side by side.
-
-    The update takes back rows as `account_replica` holds them, so it starts from that table's own totals
-    and `out` must be new.
-    """
+    """Keep the replica's totals per tier from the feed alone, and show them before and after this run."""
     copy, log, table = _inputs(spark, data_dir)
+    out = out or new_path(spark, "totals")
     totals = views.Totals(["tier"], count="accounts", sums={"balance": F.col("balance")})
-    stored = KeyedTable(spark, out or new_path(spark, "totals"))
-    before = stored.create(totals.of(copy), totals.groups, sync_version=SYNC_VERSION).read()
-    views.update_totals(stored, totals, copy, log, table)
+    counted = _seeded(spark, f"{out}/counted", copy.select(*ACCOUNTS.keys, "tier", "balance"), ACCOUNTS.keys)
+    stored = _seeded(spark, f"{out}/totals", totals.of(copy), totals.groups)
+    before = stored.read()
+    views.update_totals(stored, totals, counted, log, table)
     both = union_all(
         rows.toDF("tier", f"accounts_{when}", f"balance_{when}")
         for when, rows in [("before", before), ("after", stored.read())]

@@ -1,8 +1,7 @@
 """Keeping a consumer's copy of a tracked table in step, and auditing it.
 
-A stored replica carries the note `sync_version`: the version up to which the feed has been applied. It is
-saved in the same step as the rows, so that a crash never leaves one ahead of the other. The operators
-start from it unless they are given an earlier `since`, which picks up changes that landed late.
+A stored replica is created with the note `sync_version`, the version of its first copy. From then on the operators
+keep its position, late changes included (see `rowtide.operators.sync`). An earlier `since` applies changes again.
 """
 
 from __future__ import annotations
@@ -14,13 +13,25 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETES, last_change, last_row
 from rowtide.functions.columns import differing_fields, nulls, rows_differ, union_all, unpack
-from rowtide.model import DELETE, FEED_OP, FEED_VERSION, HAS_ROW, INSERT, OP, ROW_VERSION, UPDATE, VERSION, ChangeLog
+from rowtide.model import (
+    ALL_HISTORY,
+    DELETE,
+    FEED_OP,
+    FEED_VERSION,
+    HAS_ROW,
+    INSERT,
+    OP,
+    ROW_VERSION,
+    UPDATE,
+    VERSION,
+    ChangeLog,
+)
 from rowtide.operators.feed import attach_rows, change_feed, lookup_side, newest_changes, newest_versions, value_columns
+from rowtide.operators.sync import SYNC_VERSION, notes_after_sync, pending_changes
 from rowtide.scaling.sizing import narrowed_to, split_by
 from rowtide.sinks.tables import REMOVE, KeyedTable, PartitionedTable
 from rowtide.workspace import materialize
 
-SYNC_VERSION = "sync_version"
 IS_DELETED = "is_deleted"
 DELETED_VERSION = "deleted_version"
 
@@ -31,12 +42,14 @@ def merge_feed(replica: KeyedTable, log: ChangeLog, table: DataFrame, since: int
     A change never replaces a row whose ROW_VERSION is as new, so merging a feed twice changes nothing.
     Columns that only the replica has are cleared in the rows that are replaced.
     """
-    since, reached = _sync_range(replica, log, since)
+    pending = pending_changes(replica.notes, log, since)
     own_columns = [field for field in replica.schema if field.name not in [*table.columns, ROW_VERSION]]
+    # The rest of a commit can land after its beginning has been merged, and delete the row that this wrote.
+    was_merged = (F.col(FEED_VERSION) == F.col(ROW_VERSION)) & (F.col(FEED_VERSION) <= replica.notes[SYNC_VERSION])
     edits = (
-        change_feed(log, table, since, flag_rows=True)
-        .join(lookup_side(replica.read(), log, since).select(*log.keys, ROW_VERSION), log.keys, "left")
-        .where(_is_newer_than_row())
+        change_feed(pending, table, ALL_HISTORY, flag_rows=True)
+        .join(lookup_side(replica.read(), pending, ALL_HISTORY).select(*log.keys, ROW_VERSION), log.keys, "left")
+        .where(_is_newer_than_row() | was_merged & (F.col(FEED_OP) == DELETE))
         .select(
             *table.columns,
             *nulls(own_columns),
@@ -44,7 +57,7 @@ def merge_feed(replica: KeyedTable, log: ChangeLog, table: DataFrame, since: int
             (~F.col(HAS_ROW)).alias(REMOVE),
         )
     )
-    replica.apply(edits, sync_version=reached)
+    replica.apply(edits, **notes_after_sync(replica.notes, log))
 
 
 def with_delete_flags(rows: DataFrame) -> DataFrame:
@@ -54,13 +67,13 @@ def with_delete_flags(rows: DataFrame) -> DataFrame:
 
 def merge_keeping_deleted(replica: KeyedTable, log: ChangeLog, since: int | None = None) -> None:
     """Merge logged values into a replica in which deleted rows stay, flagged and with their last values."""
-    since, reached = _sync_range(replica, log, since)
+    pending = pending_changes(replica.notes, log, since)
     values = [name for name in replica.schema.names if name not in [*log.keys, IS_DELETED, DELETED_VERSION]]
-    changed = log.after(since).groupBy(*log.keys).agg(
+    changed = pending.rows.groupBy(*log.keys).agg(
         last_change().alias("_last"), last_row(*values, where=F.col(OP) != DELETE).alias("_logged")
     )
     last, logged, held = F.col("_last"), F.col("_logged"), F.col("_held")
-    stored = _packed(lookup_side(replica.read(), log, since), log.keys, values, "_held")
+    stored = _packed(lookup_side(replica.read(), pending, ALL_HISTORY), log.keys, values, "_held")
     edits = changed.join(stored, log.keys, "left").select(
         *log.keys,
         *[F.when(logged.isNull(), held[name]).otherwise(logged[name]).alias(name) for name in values],
@@ -68,7 +81,7 @@ def merge_keeping_deleted(replica: KeyedTable, log: ChangeLog, since: int | None
         F.when(last[DELETES], last[VERSION].cast("bigint")).alias(DELETED_VERSION),
         F.lit(False).alias(REMOVE),
     )
-    replica.apply(edits, sync_version=reached)
+    replica.apply(edits, **notes_after_sync(replica.notes, log))
 
 
 def resync(replica: KeyedTable, log: ChangeLog, table: DataFrame) -> DataFrame:
@@ -77,13 +90,12 @@ def resync(replica: KeyedTable, log: ChangeLog, table: DataFrame) -> DataFrame:
     While the replica's version is within the log's retention, only changed keys are compared (`sync_mode`
     'incremental'). Beyond it the log may have lost changes, and every row is compared ('full').
     """
-    since, reached = _sync_range(replica, log, None)
     values = value_columns(table, log.keys)
     source, copy = table, replica.read()
-    expired = since < (log.min_valid_version or 0)
+    expired = replica.notes[SYNC_VERSION] < (log.min_valid_version or 0)
     if not expired:
-        changed = log.after(since).select(*log.keys).distinct()
-        source, copy = (lookup_side(rows, log, since).join(changed, log.keys, "left_semi") for rows in (source, copy))
+        changed = pending_changes(replica.notes, log).rows.select(*log.keys).distinct()
+        source, copy = (narrowed_to(rows, changed).join(changed, log.keys, "left_semi") for rows in (source, copy))
     fixes = _differences(source, copy, log.keys, values).select(
         F.lit("full" if expired else "incremental").alias("sync_mode"),
         _by_side(only_source=INSERT, only_copy=DELETE, both=UPDATE).alias("fix_op"),
@@ -92,7 +104,7 @@ def resync(replica: KeyedTable, log: ChangeLog, table: DataFrame) -> DataFrame:
     )
     own_columns = [field for field in replica.schema if field.name not in table.columns]
     removes = (F.col("fix_op") == DELETE).alias(REMOVE)
-    replica.apply(fixes.select("*", *nulls(own_columns), removes), sync_version=reached)
+    replica.apply(fixes.select("*", *nulls(own_columns), removes), **notes_after_sync(replica.notes, log))
     return replica.last_edits().select(*fixes.columns)
 
 
@@ -104,9 +116,9 @@ def refresh_partitions(
     `partition_of` computes a table row's partition. Finding where changed rows were reads only the keys of
     the replica; all columns are read only in the touched partitions.
     """
-    since, reached = _sync_range(replica, log, since)
+    pending = pending_changes(replica.notes, log, since)
     partition = replica.partition_column
-    feed = materialize(change_feed(log, table, since, flag_rows=True))
+    feed = materialize(change_feed(pending, table, ALL_HISTORY, flag_rows=True))
     changed = feed.select(*log.keys)
     added = feed.where(HAS_ROW).withColumn(partition, partition_of).select(*table.columns, partition)
 
@@ -123,7 +135,7 @@ def refresh_partitions(
     touched = [row[0] for row in report.select(partition).collect()]
     maybe_changed, unchanged = split_by(replica.read(touched), changed)
     rewritten = union_all([unchanged, maybe_changed.join(changed, log.keys, "left_anti"), added])
-    replica.replace(rewritten, touched, sync_version=reached)
+    replica.replace(rewritten, touched, **notes_after_sync(replica.notes, log))
     return report
 
 
@@ -182,14 +194,6 @@ def filter_feed(
     )
 
 
-def _sync_range(replica: KeyedTable | PartitionedTable, log: ChangeLog, since: int | None) -> tuple[int, int]:
-    """Where a merge starts, and the version that the replica will have reached after it."""
-    synced = replica.notes[SYNC_VERSION]
-    if since is not None and since > synced:
-        raise ValueError(f"the replica stands at version {synced}; starting at {since} would skip changes")
-    return synced if since is None else since, log.version_reached_from(synced)
-
-
 def _is_newer_than_row() -> Column:
     return F.col(ROW_VERSION).isNull() | (F.col(FEED_VERSION) > F.col(ROW_VERSION))
 

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from rowtide.functions.columns import union_all
-from rowtide.model import HAS_ROW, ChangeLog
+from rowtide.model import ALL_HISTORY, HAS_ROW, ChangeLog
 from rowtide.operators.feed import change_feed, lookup_side, value_columns
-from rowtide.operators.replica import SYNC_VERSION
+from rowtide.operators.sync import notes_after_sync, pending_changes
 from rowtide.scaling.joins import Salting
 from rowtide.scaling.sizing import narrowed_to, split_by
 from rowtide.sinks.tables import REMOVE, KeyedTable
 from rowtide.workspace import materialize
 
+_STEP = "step"
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -75,19 +77,29 @@ def accumulate(
     stored.apply(combined.withColumn(REMOVE, F.lit(False) if remove is None else remove), **notes)
 
 
-def update_totals(stored: KeyedTable, totals: Totals, replica: DataFrame, log: ChangeLog, table: DataFrame) -> None:
-    """Bring the stored totals of a replica up to date from the changed rows alone.
+def update_totals(stored: KeyedTable, totals: Totals, counted: KeyedTable, log: ChangeLog, table: DataFrame) -> None:
+    """Bring stored totals, and the replica of the rows that are `counted` in them, up to date from the changed rows.
 
-    Each changed key's row in `replica`, which must stand at the same version as the totals, is taken back,
-    and its row in the feed is added. A row that moved thus leaves one group and enters another.
+    Each changed key's row in the replica is taken back, and its row in the feed is added. A row that moved thus
+    leaves one group and enters another. The replica moves first and saves what it replaced, so totals that a crash
+    has left behind catch up at the next call.
     """
-    since = stored.notes[SYNC_VERSION]
-    row = F.struct(*table.columns)
-    replacements = change_feed(log, table, since, flag_rows=True).join(
-        lookup_side(replica, log, since).select(*log.keys, row.alias("_held")), log.keys, "left"
-    )
-    movements = totals.of_replacements(replacements, F.col("_held"), F.when(F.col(HAS_ROW), row))
-    totals.add_to(stored, movements, sync_version=log.version_reached_from(since))
+
+    def follow_replica() -> None:
+        if stored.notes.get(_STEP, 0) != counted.notes.get(_STEP, 0):
+            new = F.when(~F.col(REMOVE), row)
+            movements = totals.of_replacements(counted.last_edits(), F.col("_held"), new)
+            totals.add_to(stored, movements, **counted.notes)
+
+    columns = counted.schema.names
+    row = F.struct(*columns)
+    follow_replica()
+    pending = pending_changes(counted.notes, log)
+    held = lookup_side(counted.read(), pending, ALL_HISTORY).select(*log.keys, row.alias("_held"))
+    feed = change_feed(pending, table.select(*columns), ALL_HISTORY, flag_rows=True)
+    edits = feed.join(held, log.keys, "left").select(*columns, "_held", (~F.col(HAS_ROW)).alias(REMOVE))
+    counted.apply(edits, **notes_after_sync(counted.notes, log), **{_STEP: counted.notes.get(_STEP, 0) + 1})
+    follow_replica()
 
 
 def join_view_changes(

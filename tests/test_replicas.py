@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ from rowtide.jobs import history
 from rowtide.operators import replica
 from rowtide.operators.audit import undo_commit
 from rowtide.operators.history import table_as_of
+from rowtide.operators.views import Totals, update_totals
 from tests.compare import bag
-from tests.logs import Change, log_of, random_changes, replay, table_of
+from tests.logs import NOON, Change, log_of, random_changes, replay, table_of
 
 CHANGES = random_changes(seed=10)
 NEWEST = max(change.change_version for change in CHANGES)
@@ -31,7 +35,7 @@ def test_merges_follow_the_table_and_save_their_version(spark, tmp_path):
     for version in (50, NEWEST):
         replica.merge_feed(KeyedTable(spark, str(tmp_path)), *source_at(spark, version))
         stored = KeyedTable(spark, str(tmp_path))
-        assert stored.notes == {"sync_version": version}
+        assert stored.notes["sync_version"] == version
         assert bag(stored.read().drop("row_version")) == bag(replay(up_to(version)))
 
     replica.merge_feed(stored, *source_at(spark, NEWEST), since=30)
@@ -49,6 +53,47 @@ def test_a_merge_never_skips_changes(spark, tmp_path):
         replica.merge_feed(stored, log.with_retention(10), table)
 
 
+def late_arrivals() -> list[list[Change]]:
+    """The log as three syncs see it. Old versions keep landing, and item 77's commit arrives in two parts."""
+    split_commit = [Change(40, 900, "U", 77, "a", 1), Change(40, 901, "D", 77, landed_at=NOON + timedelta(hours=20))]
+    limits = [NOON + timedelta(hours=hours) for hours in (10, 25, 99)]
+    return [[change for change in CHANGES + split_commit if change.landed_at <= limit] for limit in limits]
+
+
+@pytest.mark.parametrize("kind", ["merge", "soft_delete", "resync", "partitions"])
+def test_syncing_while_changes_land_late_ends_like_one_sync(spark, tmp_path, kind):
+    copy, table = table_of(spark, replay(up_to(30))), table_of(spark, [*replay(CHANGES), (77, "back", 2)])
+    day = F.date_from_unix_date(F.col("units").cast("int"))
+    first_copy, sync = {
+        "merge": (copy.withColumn("row_version", F.lit(30).cast("long")), lambda *at: replica.merge_feed(*at, table)),
+        "soft_delete": (replica.with_delete_flags(copy), replica.merge_keeping_deleted),
+        "resync": (copy, lambda *at: replica.resync(*at, table)),
+        "partitions": (copy.withColumn("day", day), lambda *at: replica.refresh_partitions(*at, table, day)),
+    }[kind]
+    stored_as, layout = (PartitionedTable, "day") if kind == "partitions" else (KeyedTable, ["item"])
+
+    def synced(name: str, logs: list[list[Change]]):
+        stored_as(spark, f"{tmp_path}/{name}").create(first_copy, layout, sync_version=30)
+        for changes in logs:
+            sync(stored_as(spark, f"{tmp_path}/{name}"), log_of(spark, changes))
+        return bag(stored_as(spark, f"{tmp_path}/{name}").read())
+
+    assert synced("often", late_arrivals()) == synced("once", late_arrivals()[-1:])
+
+
+def test_totals_follow_late_changes_and_catch_up_after_a_crash(spark, tmp_path, monkeypatch):
+    copy, table = table_of(spark, replay(up_to(30))), table_of(spark, replay(CHANGES))
+    totals = Totals(["shelf"], count="items", sums={"units": F.col("units")})
+    counted = KeyedTable(spark, f"{tmp_path}/counted").create(copy, ["item"], sync_version=30)
+    stored = KeyedTable(spark, f"{tmp_path}/totals").create(totals.of(copy), totals.groups)
+    early, _, complete = (log_of(spark, changes) for changes in late_arrivals())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(stored, "apply", Mock(side_effect=OSError("power cut")))
+        update_totals(stored, totals, counted, early, table)
+    update_totals(stored, totals, counted, complete, table)
+    assert bag(stored.read()) == bag(totals.of(table))
+
+
 def test_deleted_rows_stay_flagged_with_their_last_values(spark, tmp_path):
     copy = replica.with_delete_flags(table_of(spark, [(1, "held", 1), (2, "held", 2), (3, "held", 3)]))
     stored = KeyedTable(spark, str(tmp_path)).create(copy, ["item"], sync_version=0)
@@ -69,7 +114,7 @@ def test_resync_makes_the_replica_equal_to_the_table(spark, tmp_path, retention,
     stored = KeyedTable(spark, str(tmp_path)).create(copy, ["item"], sync_version=30)
     fixes = replica.resync(stored, log.with_retention(retention), table)
     assert {row.sync_mode for row in fixes.collect()} == {mode}
-    assert (bag(stored.read()), stored.notes) == (bag(table), {"sync_version": NEWEST})
+    assert (bag(stored.read()), stored.notes["sync_version"]) == (bag(table), NEWEST)
     assert replica.resync(stored, log.with_retention(retention), table).count() == 0
 
 
@@ -87,9 +132,10 @@ def test_partition_refresh_moves_rows_and_rewrites_only_touched_folders(spark, t
 
 def test_running_a_day_again_replaces_only_that_days_delta(spark, small_data_dir, tmp_path):
     first = history.daily_net_deltas(spark, small_data_dir, out=str(tmp_path))
+    rows, files = bag(first), set(first.inputFiles())
     again = history.daily_net_deltas(spark, small_data_dir, day="2025-03-10", out=str(tmp_path))
-    assert bag(again) == bag(first)
-    rewritten = set(again.inputFiles()) ^ set(first.inputFiles())
+    assert bag(again) == bag(spark.read.parquet(str(tmp_path))) == rows
+    rewritten = set(again.inputFiles()) ^ files
     assert {file.split("/")[-2] for file in rewritten} == {"change_day=2025-03-10"}
 
 
