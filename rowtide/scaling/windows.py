@@ -113,8 +113,8 @@ def in_order(
     """Apply `build`, which works group by group and in order, without giving one task a heavy group.
 
     `build` is called once for the ordinary groups, whose aggregates and windows then share one shuffle,
-    and once for the heavy ones, which are sliced. With no `keys`, all rows form one group. The `order`
-    columns must be integers and not null.
+    and once for the heavy ones, which are set aside once and sliced. With no `keys`, all rows form one
+    group. The `order` columns must be integers and not null.
     """
     heavy = heavy_groups(rows, keys, order)
     cuts = [
@@ -128,7 +128,7 @@ def in_order(
     ordinary = build(rows.where(~is_heavy).repartition(*keys), Ordering(keys, order))
     if not heavy:
         return ordinary
-    return ordinary.unionByName(build(rows.where(is_heavy), Ordering(keys, order, cuts)))
+    return ordinary.unionByName(build(materialize(rows.where(is_heavy)), Ordering(keys, order, cuts)))
 
 
 def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:

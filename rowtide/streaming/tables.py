@@ -99,14 +99,18 @@ def start_history(log: ChangeLog, path: str, checkpoint: str, poll_every: str |
     def to_ranges(states: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.following(last_of_each_commit(states), **{VALID_TO: nearest(F.col(VALID_FROM))})
 
+    def ends_after(version: Column) -> Column:
+        return F.col(VALID_TO).isNull() | (F.col(VALID_TO) > version)
+
     def update(batch: DataFrame, origin: str) -> None:
         if history.notes.get(ORIGIN) == origin:
             return
         arrived = materialize(last_of_each_commit(batch))
         earliest = arrived.groupBy(*log.keys).agg(F.min(VALID_FROM).alias("_earliest"))
-        held = history.read(matching=earliest.select(*log.keys))
-        held = spread_join(held, earliest, log.keys, spread_by=[VALID_FROM], how="inner", like=arrived)
-        affected = materialize(held.where(F.col(VALID_TO).isNull() | (F.col(VALID_TO) > F.col("_earliest"))))
+        (least,) = arrived.agg(F.min(VALID_FROM)).first()
+        recent = materialize(history.read(arrived.select(*log.keys), exactly=False).where(ends_after(F.lit(least))))
+        held = spread_join(recent, earliest, log.keys, spread_by=[VALID_FROM], how="inner")
+        affected = materialize(held.where(ends_after(F.col("_earliest"))))
         ranges = in_order(union_all([affected.select(*arrived.columns), arrived]), log.keys, [VALID_FROM], to_ranges)
         history.apply(ranges.withColumn(REMOVE, F.lit(False)), origin=origin)
 

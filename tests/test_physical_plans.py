@@ -97,6 +97,13 @@ def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeyp
     assert "REPARTITION" not in plan("schema_drift_report")
 
 
+@pytest.mark.parametrize("name", ["row_history", "as_of_join"])
+def test_heavy_keys_do_not_make_a_log_be_scanned_again(plan, name):
+    text = plan(name)
+    assert "_slice" in text
+    assert all(text.count(f"/{log}.parquet") <= 1 for log in ("account_changes", "stock_changes"))
+
+
 def test_deletes_are_listed_without_reading_the_table(plan):
     assert "stock_levels" not in plan("deleted_rows")
 
