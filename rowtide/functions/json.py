@@ -51,5 +51,12 @@ def is_json_string(variant: Column, text: Column) -> Column:
     return (F.schema_of_variant(variant) == "STRING") & variant.try_cast("string").eqNullSafe(text)
 
 
+def array_elements(variant: Column, text: Column) -> Column:
+    """For a member that was written as a JSON array, structs of each element's `variant` and `text`; else null."""
+    variants = variant.try_cast(ArrayType(VariantType()))
+    texts = F.from_json(text, ArrayType(StringType()), _STANDARD_ONLY)
+    return F.zip_with(variants, texts, lambda one, written: F.struct(one.alias("variant"), written.alias("text")))
+
+
 def _fields(names: Sequence[str], data_type: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name in names])

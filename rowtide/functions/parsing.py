@@ -68,6 +68,17 @@ def parse_timestamp(text: Column) -> Column:
     return zoned.try_cast("timestamp_ltz")
 
 
+def parse_clock_time(text: Column) -> Column:
+    """Like `parse_timestamp`, for a timestamp without time zone, which takes no offset."""
+    return F.when(matches(text, f"{_DAY}[ T]{_TIME}"), text.try_cast("timestamp_ntz"))
+
+
+def parse_base64(text: Column) -> Column:
+    """Bytes in the standard base 64 alphabet, padded and without line breaks."""
+    is_padded = matches(text, "[A-Za-z0-9+/]*={0,2}") & (F.length(text) % 4 == 0)
+    return F.when(is_padded, F.try_to_binary(text, F.lit("base64")))
+
+
 def parse_time_of_day(text: Column, zone: str = "UTC") -> Column:
     """HH:mm:ss with an optional fraction, as that clock time on 1970-01-01 in `zone`.
 
@@ -94,6 +105,10 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
             return parse_date(text)
         case T.TimestampType():
             return parse_timestamp(text)
+        case T.TimestampNTZType():
+            return parse_clock_time(text)
+        case T.BinaryType():
+            return parse_base64(text)
     raise ValueError(f"text can't be read as {data_type.simpleString()}")
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import all_of
-from rowtide.functions.json import is_json_object, is_json_string, member_texts, member_variants
+from rowtide.functions.json import array_elements, is_json_object, is_json_string, member_texts, member_variants
 from rowtide.functions.parsing import matches, parse_as
-from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE
+from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE, FeedConfigError
 from rowtide.scaling.sizing import spread_if_small
 
 MESSAGE_ID = "message_id"
@@ -22,7 +22,7 @@ BODY = "body_json"
 STATUS = "status"
 OK = "ok"
 
-_WRITTEN_AS_STRINGS = (T.StringType, T.DecimalType, T.DateType, T.TimestampType)
+_WRITTEN_AS_STRINGS = (T.StringType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BinaryType)
 
 
 def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +31,9 @@ def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]
     A body is 'malformed' unless it is one JSON object, has a 'bad_header' without a valid version,
     operation and key, and a 'bad_value' if another member doesn't have its column's type. Nothing is
     coerced: "7" is no integer. Absent members are null, unknown ones ignored; of repeated ones the last counts.
+    Bytes are written in base 64, and arrays may hold nulls.
     """
+    require_message_types(schema)
     texts, typed = F.col("_texts"), F.col("_typed")
     parsed = (
         messages.withColumn("_texts", member_texts(F.col(BODY), schema.names))
@@ -68,9 +70,32 @@ def unknown_members(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def require_message_types(schema: T.StructType) -> None:
+    """Fail unless messages can carry every column: scalars and arrays of scalars."""
+    for field in schema:
+        scalar = field.dataType.elementType if isinstance(field.dataType, T.ArrayType) else field.dataType
+        if not isinstance(scalar, (*_WRITTEN_AS_STRINGS, T.BooleanType, T.NumericType)):
+            raise FeedConfigError(f"messages can't carry the column {field.name} of type {field.dataType.simpleString()}")
+
+
 def _typed_member(field: T.StructField) -> Column:
-    text, data_type = F.col("_texts")[field.name], field.dataType
-    valid = is_json_string(F.col("_variants")[field.name], text) == isinstance(data_type, _WRITTEN_AS_STRINGS)
+    variant, text = F.col("_variants")[field.name], F.col("_texts")[field.name]
+    if not isinstance(field.dataType, T.ArrayType):
+        return _typed_scalar(variant, text, field.dataType)
+
+    def read(element: Column) -> Column:
+        value = _typed_scalar(element["variant"], element["text"], field.dataType.elementType)
+        return F.struct(value.alias("value"), element["text"].isNull().alias("is_null"))
+
+    def unless_bad(elements: Column) -> Column:
+        return F.when(F.forall(elements, lambda one: one["is_null"] | one["value"].isNotNull()), elements["value"])
+
+    # The one-element array binds the elements to a name, so that they are read only once.
+    return F.get(F.transform(F.array(F.transform(array_elements(variant, text), read)), unless_bad), 0)
+
+
+def _typed_scalar(variant: Column, text: Column, data_type: T.DataType) -> Column:
+    valid = is_json_string(variant, text) == isinstance(data_type, _WRITTEN_AS_STRINGS)
     if isinstance(data_type, T.DecimalType):
         fraction = rf"\.[0-9]{{{data_type.scale}}}" if data_type.scale else ""
         valid &= matches(text, f"-?[0-9]{{1,{max(data_type.precision - data_type.scale, 1)}}}{fraction}")
