@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.jobs.ledger import ACCOUNTS, STOCK, SYNC_VERSION, read_table
-from rowtide.operators import audit, history
+from rowtide.operators import audit, closing, history
 from rowtide.sinks.tables import PartitionedTable
 from rowtide.workspace import new_path
 
@@ -51,6 +52,23 @@ def as_of_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.join_as_of(stock, accounts, ["owner_id"], ["tier", "balance"], prefix="owner_")
 
 
+def joined_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the version ranges in which a stock row's units and its owner's tier held together."""
+    out = out or new_path(spark, "joined-history")
+    stock = STOCK.log(spark, data_dir).with_values("owner_id", "on_hand")
+    owners = ACCOUNTS.log(spark, data_dir).with_values("tier")
+    history.join_histories(stock, owners, ["owner_id"], prefix="owner_").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each depot's articles, units and stock value at the close of every past day."""
+    log, table = STOCK.log(spark, data_dir), STOCK.table(spark, data_dir)
+    sums = {"units": F.col("on_hand"), "stock_value": F.col("on_hand") * F.col("unit_cost")}
+    totals = closing.closing_totals(log, table, read_table(spark, data_dir, "commit_log"), ["depot_code"], sums)
+    return totals.withColumnsRenamed({"known_rows": "known_skus", "unknown_rows": "unknown_skus"})
+
+
 def daily_net_deltas(spark: SparkSession, data_dir: str, day: str | None = None, out: str | None = None) -> DataFrame:
     """Store one folder per day with that day's net stock changes. With `day` (yyyy-MM-dd), redo only that one."""
     days = None if day is None else [date.fromisoformat(day)]

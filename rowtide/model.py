@@ -108,6 +108,10 @@ class ChangeLog:
             raise HistoryExpiredError(f"the log's single changes up to version {self.min_valid_version} are compacted")
         return self.rows
 
+    def with_values(self, *names: str) -> ChangeLog:
+        """The `history` of only these value columns."""
+        return ChangeLog(self.history().select(SEQ, VERSION, OP, *self.keys, *names), self.keys, self.min_valid_version)
+
     def newest_version(self) -> int | None:
         """The greatest logged version, or None for an empty log."""
         return self.rows.agg(F.max(VERSION)).first()[0]

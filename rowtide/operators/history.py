@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.changes import DELETES, INSERTS, first_change, last_row, unless_deleted
 from rowtide.functions.columns import union_all, unpack
-from rowtide.model import COMMITTED_AT, DELETE, LANDED_AT, OP, ROW_VERSION, SEQ, VERSION, ChangeLog, require_retained
+from rowtide.model import (
+    COMMITTED_AT,
+    DELETE,
+    LANDED_AT,
+    OP,
+    ROW_VERSION,
+    SEQ,
+    UPDATE,
+    VERSION,
+    ChangeLog,
+    require_retained,
+)
 from rowtide.operators.feed import net_columns, value_columns
-from rowtide.scaling.joins import spread_log_join
-from rowtide.scaling.windows import Ordering, in_order, nearest
+from rowtide.scaling.joins import spread_join, spread_log_join
+from rowtide.scaling.windows import Ordering, in_order, nearest, total, with_preceding
+from rowtide.workspace import materialize
 
 VALID_FROM = "valid_from_version"
 VALID_TO = "valid_to_version"
@@ -106,6 +118,51 @@ def join_as_of(
     )
 
 
+def join_histories(log: ChangeLog, related: ChangeLog, foreign_key: Sequence[str], prefix: str) -> DataFrame:
+    """The longest version ranges in which a row of `log` and its related row both stayed as they were.
+
+    The related row gives the columns `state` ('live', 'deleted' or 'unknown') and its values, each under `prefix`.
+    Its states are numbered along one timeline with both ends of the ranges that refer to it. A range then asks for
+    just the numbers between its ends, so no pair is formed that isn't in the result.
+    """
+    is_live = F.col(OP) != DELETE
+    added = {f"{prefix}state": F.when(is_live, "live").otherwise("deleted")}
+    added |= {prefix + name: F.when(is_live, F.col(name)) for name in related.values}
+    links = [F.col(key).alias(name) for key, name in zip(related.keys, foreign_key, strict=True)]
+    # Here a delete is a state like any other.
+    changes = related.history().withColumns(added).select(SEQ, VERSION, F.lit(UPDATE).alias(OP), *links, *added)
+    states = row_history(ChangeLog(changes, foreign_key)).select(
+        *foreign_key, F.col(VALID_FROM).alias("_at"), F.struct(VALID_FROM, VALID_TO, *added).alias("_state")
+    )
+    both_ends = F.explode(F.array(VALID_FROM, F.coalesce(F.col(VALID_TO) - 1, F.lit(2**63 - 1))))
+    own = F.struct(*log.keys, VALID_FROM, VALID_TO, *log.values)
+    ends = row_history(log).select(*foreign_key, both_ends.alias("_at"), own.alias("_range"))
+
+    # A state goes first within its version; the hash lets a crowd of ranges at one version be sliced.
+    span = F.col("_range")
+    turn = F.when(span.isNull(), -1).otherwise(F.shiftrightunsigned(F.xxhash64(span), 1))
+    timeline = materialize(union_all([states, ends]).withColumn("_turn", turn))
+    counted = with_preceding(timeline, foreign_key, ["_at", "_turn"], _number=total(span.isNull().cast("int")))
+    counted = materialize(counted.fillna({"_number": 0}))
+    known = counted.where(span.isNull()).select(*foreign_key, (F.col("_number") + 1).alias("_number"), "_state.*")
+    before_first = known.where("_number = 1").select(
+        *foreign_key, F.lit(0).alias("_number"), F.col(VALID_FROM).alias(VALID_TO)
+    )
+    between_ends = F.explode(F.sequence(F.min("_number"), F.max("_number"))).alias("_number")
+    wanted = materialize(counted.where(span.isNotNull()).groupBy(*foreign_key, span).agg(between_ends))
+    return (
+        spread_join(wanted, union_all([before_first, known]), [*foreign_key, "_number"], spread_by=["_range"])
+        .select(
+            *unpack(span, log.keys),
+            F.greatest(span[VALID_FROM], VALID_FROM).alias(VALID_FROM),
+            F.least(span[VALID_TO], VALID_TO).alias(VALID_TO),
+            *unpack(span, log.values),
+            *added,
+        )
+        .fillna({f"{prefix}state": "unknown"})
+    )
+
+
 def daily_deltas(log: ChangeLog, commits: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Per day, or per one of `days`, each key's net change with the values it had at the day's end.
 
