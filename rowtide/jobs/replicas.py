@@ -5,13 +5,17 @@ A job that maintains a stored table seeds it from `account_replica` on its first
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.files import Folder
 from rowtide.functions.columns import union_all
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, SYNC_VERSION, read_table
-from rowtide.model import ROW_VERSION, ChangeLog
-from rowtide.operators import key_filter, replica, views
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, SYNC_VERSION, read_table, table_path
+from rowtide.model import ROW_VERSION, SEQ, ChangeLog, parse_keys
+from rowtide.operators import erasure, key_filter, replica, views
+from rowtide.operators.messages import BODY, MESSAGE_ID
 from rowtide.sinks.tables import KeyedTable, PartitionedTable
 from rowtide.workspace import new_path
 
@@ -108,6 +112,37 @@ def incremental_join_view(spark: SparkSession, data_dir: str, since: int = 90_00
     )
 
 
+def erase_deleted_accounts(
+    spark: SparkSession, data_dir: str, columns: str = "holder_name,remarks", out: str | None = None
+) -> DataFrame:
+    """Store the log, the replica and the messages without deleted accounts' personal `columns`, and list them.
+
+    No erased value is ever written under `out`. It is for their owner to put these copies in the originals' place.
+    """
+    out, personal = out or new_path(spark, "erased"), parse_keys(columns)
+    keys = erasure.erased_keys(ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir))
+
+    def erased_copy(name: str, erase: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        path = table_path(out, name)
+        is_stored = Folder(spark, path).exists()
+        rows = read_table(spark, out if is_stored else data_dir, name)
+        erased = erase(rows).select(*rows.columns)
+        if not is_stored:
+            with Folder(spark, out).temporary() as work:
+                erased.write.parquet(f"{work.path}/{name}")
+                (work / name).publish_as(Folder(spark, path))
+        elif not rows.subtract(erased).isEmpty():
+            raise FileExistsError(f"{path} holds accounts that were deleted since; erase into a new folder")
+        return read_table(spark, out, name)
+
+    log = erased_copy(ACCOUNTS.log_name, lambda rows: erasure.erase_in_log(rows, keys, personal))
+    copy = erased_copy("account_replica", lambda rows: rows.join(keys, ACCOUNTS.keys, "left_anti"))
+    messages = erased_copy("feed_messages", lambda rows: erasure.erase_in_messages(rows, keys))
+    stores = [("log", log, SEQ), ("replica", copy, "account_id"), ("messages", messages, MESSAGE_ID)]
+    listed = union_all(rows.withColumns({"store": F.lit(store), "row_id": F.col(key)}) for store, rows, key in stores)
+    return listed.select("store", "row_id", *ACCOUNTS.keys, *personal, BODY)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ChangeLog, DataFrame]:
     copy = read_table(spark, data_dir, "account_replica")
     return copy, ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide import HistoryExpiredError, KeyedTable, PartitionedTable
-from rowtide.jobs import history
+from rowtide.jobs import history, replicas
 from rowtide.operators import replica
 from rowtide.operators.audit import undo_commit
 from rowtide.operators.history import table_as_of
@@ -139,6 +139,16 @@ def test_running_a_day_again_replaces_only_that_days_delta(spark, small_data_dir
     assert {file.split("/")[-2] for file in rewritten} == {"change_day=2025-03-10"}
 
 
+def test_totals_and_erased_copies_can_be_run_again_on_their_folders(spark, small_data_dir, tmp_path):
+    first, again = (replicas.incremental_aggregate(spark, small_data_dir, f"{tmp_path}/totals") for _ in range(2))
+    after = first.where("accounts_after > 0").select("tier", *["accounts_after"] * 2, *["balance_after"] * 2)
+    assert bag(again) == bag(after)
+    first, again = (replicas.erase_deleted_accounts(spark, small_data_dir, out=f"{tmp_path}/erased") for _ in range(2))
+    assert sorted(again.inputFiles()) == sorted(first.inputFiles())
+    with pytest.raises(FileExistsError):
+        replicas.erase_deleted_accounts(spark, small_data_dir, columns="tier", out=f"{tmp_path}/erased")
+
+
 def test_an_expired_version_can_be_neither_rebuilt_nor_undone(spark):
     log, table = source_at(spark, NEWEST)
     log = log.with_retention(NEWEST - 50)
