@@ -8,7 +8,7 @@ from rowtide.sinks.stored_log import StoredLog
 from rowtide.sinks.tables import KeyedTable, PartitionedTable
 from rowtide.sources.database import DatabaseFeed
 from rowtide.sources.parquet import read_log, stream_log, stream_sink
-from rowtide.streaming.database import start_database_feed
+from rowtide.streaming.database import start_database_feed, start_database_mirror
 from rowtide.streaming.feed import FeedSettings, start_feed, start_feeds
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "changes_since",
     "read_log",
     "start_database_feed",
+    "start_database_mirror",
     "start_feed",
     "start_feeds",
     "stream_log",

@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -17,13 +17,25 @@ from rowtide.jobs import all_jobs
 from rowtide.model import DEFAULT_MAX_CHANGES, FEED_VERSION, FeedConfigError, HistoryExpiredError
 from rowtide.session import build_session
 from rowtide.sources.database import DatabaseFeed
-from rowtide.streaming.database import start_database_feed
+from rowtide.streaming.database import start_database_feed, start_database_mirror
 from rowtide.streaming.feed import FeedSettings, start_feed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of this module's commands."""
+    run_command(_parser(), arguments)
+
+
+def add_jobs(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Give the parser one command per job."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
+        _add_job_arguments(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
     """Run one command. Settings that can't work end it with a one-line message and the status 2."""
-    parser = _parser()
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rowtide").setLevel(logging.INFO)
@@ -41,6 +53,10 @@ def _follow_database(spark: SparkSession, **settings) -> None:
     start_database_feed(spark, **settings).awaitTermination()
 
 
+def _mirror_database(spark: SparkSession, options: dict[str, str], target: dict[str, str], **settings) -> None:
+    start_database_mirror(spark, options, target, **settings).awaitTermination()
+
+
 def _show(rows: DataFrame, batch_no: int) -> None:
     print(f"Batch {batch_no}")
     rows.orderBy(FEED_VERSION).show(truncate=False)
@@ -82,16 +98,19 @@ def _parser() -> argparse.ArgumentParser:
     poll = commands.add_parser("follow-database", parents=[database, stream], help="stream a feed over JDBC")
     poll.set_defaults(action=_follow_database)
 
+    mirror = commands.add_parser("mirror-database", parents=[database], help="keep a copy in another database")
+    mirror.add_argument("target", type=_json_file, help="a JSON file with the copy's url, dbtable and so on")
+    mirror.add_argument("--folder", required=True, help="the folder for the feed and the progress")
+    mirror.add_argument("--poll-every", help='such as "10 seconds"; without it, catch up once and end')
+    mirror.set_defaults(action=_mirror_database)
+
     read = commands.add_parser("read-database", parents=[database], help="land a version range of a feed over JDBC")
     read.add_argument("--out", required=True, help="a new folder for the feed rows")
     read.add_argument("--start", type=int, help="the version after which the range begins; else all that is retained")
     read.add_argument("--end", type=int, help="the last version of the range")
     read.set_defaults(action=_read_database)
 
-    jobs = commands.add_parser("run", help="run a ready-made job").add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        _add_job_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), job)
+    add_jobs(commands.add_parser("run", help="run a ready-made job"), all_jobs())
     return parser
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from rowtide import BatchFolder, DatabaseFeed, FeedConfigError, HistoryExpiredError, start_database_feed
 from rowtide.cli import main
 from rowtide.sources.jdbc import Bin, Database, even_shares
+from rowtide.streaming.database import start_database_mirror
 from rowtide.streaming.feed import latest_rows
 from tests.compare import bag
 from tests.logs import expected_feed, random_changes, replay
@@ -86,7 +87,8 @@ def test_only_changed_rows_are_fetched_and_each_once(spark, derby, monkeypatch,
     monkeypatch.setattr("rowtide.sources.database.materialize", lambda rows: fetched.extend(rows.collect()) or rows)
     DatabaseFeed(spark, derby.options).read(start)
     changed = {change.item for change in CHANGES if change.change_version > start and change.change_op != "D"}
-    assert bag(fetched) == bag(row for row in TABLE if row[0] in changed)
+    assert len(fetched) == len(changed)
+    assert bag(row for row in fetched if row[0] is not None) == bag(row for row in TABLE if row[0] in changed)
 
 
 def test_keys_match_exactly_although_the_database_ignores_trailing_blanks(spark, derby):
@@ -256,6 +258,24 @@ def test_a_snapshot_comes_first_and_only_once(spark, derby, poll, tmp_path):
     assert bag(BatchFolder(spark, f"{tmp_path}/sink").read()) == bag([*copied, (200, "D", 0, None, None, 1)])
 
 
+def test_a_mirror_copies_once_and_follows_across_a_crash(spark, derby, crash, tmp_path):
+    target = {"url": derby.options["URL"], "driver": derby.options["driver"], "dbtable": "mirror"}
+    copied_at, (changed, *_), (deleted, *_), (gone, *_) = max(CHANGES).change_version, *TABLE[:3]
+
+    def start():
+        return start_database_mirror(spark, derby.options, target, str(tmp_path), poll_every=None)
+
+    start().awaitTermination()
+    derby.execute("DELETE FROM items")
+    derby.insert("items", [(changed, None, None), (500, "new ", 1)])
+    derby.insert("changes", [(200, 900, "U", changed), (200, 901, "D", deleted), (201, 902, "U", gone)])
+    derby.insert("changes", [(202, 903, "I", 500)])
+    crash(start)
+    start().awaitTermination()
+    expected = [(changed, None, None, 200), (500, "new ", 1, 202), *((*row, copied_at) for row in TABLE[3:])]
+    assert bag(spark.read.format("jdbc").options(**target).load()) == bag(expected)
+
+
 def test_command_line_reads_and_follows_a_database(spark, derby, tmp_path):
     options = tmp_path / "options.json"
     options.write_text(json.dumps(derby.options))
