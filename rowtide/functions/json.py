@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
@@ -58,5 +61,39 @@ def array_elements(variant: Column, text: Column) -> Column:
     return F.zip_with(variants, texts, lambda one, written: F.struct(one.alias("variant"), written.alias("text")))
 
 
+def written_members(text: Column) -> Column:
+    """A map of all members of one standard JSON object, whatever their names; null if `text` is no such object.
+
+    Each has `is_string` and a `text`: a string's content, null for null, and else the value exactly as written.
+    Spark's parser would respell numbers and nested values, so this runs in Python.
+    """
+
+    # Closures, which Spark ships by value: executors needn't have this package.
+    def read_all(bodies: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int)
+        gap, lone_surrogate = re.compile(r"[ \t\r\n,:]*"), re.compile(r"[\ud800-\udfff]")
+
+        def read(body: str) -> dict | None:
+            try:
+                if not isinstance(decoder.decode(body), dict):
+                    return None
+            except (ValueError, RecursionError):
+                return None
+            members, end = {}, body.index("{") + 1
+            while body[start := gap.match(body, end).end()] != "}":
+                name, end = decoder.raw_decode(body, start)
+                value, end = decoder.raw_decode(body, start := gap.match(body, end).end())
+                is_string = body[start] == '"'
+                written = None if value is None else lone_surrogate.sub("?", value if is_string else body[start:end])
+                members[lone_surrogate.sub("?", name)] = written, is_string
+            return members
+
+        member = pa.struct({"text": pa.string(), "is_string": pa.bool_()})
+        return pa.array(list(map(read, bodies.to_pylist())), pa.map_(pa.string(), member))
+
+    body = F.coalesce(F.try_validate_utf8(text), F.lit(""))
+    return F.arrow_udf(read_all, "map<string, struct<text: string, is_string: boolean>>")(body)
+
+
 def _fields(names: Sequence[str], data_type: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name in names])

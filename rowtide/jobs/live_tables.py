@@ -10,12 +10,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, read_stream
+from rowtide.functions.columns import union_all
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, read_stream, read_table
+from rowtide.model import ROW_VERSION, TABLE_NAME
 from rowtide.operators.views import Totals
 from rowtide.sinks.stored_log import StoredLog
 from rowtide.sinks.tables import KeyedTable
-from rowtide.streaming import monitors, tables
+from rowtide.streaming import evolving, monitors, tables
 from rowtide.workspace import new_path
 
 
@@ -51,6 +54,31 @@ def stream_row_history(
     return tables.read_history(spark, f"{out}/table")
 
 
+def stream_schema_evolution(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, out: str | None = None
+) -> DataFrame:
+    """Keep a replica of each table from the message queue, and list its rows' values in the columns it has gained."""
+    out = out or new_path(spark, "evolving-replicas")
+    messages = read_stream(spark, data_dir, "feed_messages", files_per_batch)
+    keys = {tracked.name: StructType([tracked.feed_schema[key] for key in tracked.keys]) for tracked in TRACKED}
+    catalog = read_table(spark, data_dir, "tracked_columns")
+    evolving.start_evolving_replicas(messages, catalog, keys, f"{out}/tables", f"{out}/checkpoint").awaitTermination()
+
+    def added_values(tracked: Tracked) -> DataFrame:
+        replica = evolving.read_replica(spark, f"{out}/tables", tracked.name)
+        added = [field for field in replica.schema if field.metadata.get(evolving.IS_ADDED)]
+        members = F.lit([field.metadata[evolving.MEMBER] for field in added])
+        pairs = F.arrays_zip(members, F.array(*[field.name for field in added]))
+        return replica.select(
+            F.lit(tracked.name).alias(TABLE_NAME),
+            F.concat_ws(",", *tracked.keys).alias("row_key"),
+            ROW_VERSION,
+            F.inline(pairs.cast("array<struct<field_name: string, field_value: string>>")),
+        )
+
+    return union_all(map(added_values, TRACKED))
+
+
 def stream_land_log(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, out: str | None = None
 ) -> DataFrame:

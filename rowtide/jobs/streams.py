@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rowtide.files import Folder
 from rowtide.functions.columns import union_all
-from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, read_stream
-from rowtide.model import BATCH_NO, DEFAULT_MAX_CHANGES, FEED_OP, FEED_VERSION, HAS_ROW, TABLE_NAME
+from rowtide.functions.parsing import matches, parse_as
+from rowtide.jobs.ledger import ACCOUNTS, STOCK, TRACKED, Tracked, read_stream, read_table
+from rowtide.model import BATCH_NO, DEFAULT_MAX_CHANGES, FEED_OP, FEED_VERSION, HAS_ROW, OP, TABLE_NAME, VERSION
+from rowtide.operators.export import message_bodies
 from rowtide.operators.feed import newest_versions
-from rowtide.operators.messages import MESSAGE_ID, OK, STATUS
+from rowtide.operators.messages import BODY, MESSAGE_ID, OK, STATUS
 from rowtide.sinks.batch_folder import BatchFolder
 from rowtide.streaming.feed import FeedSettings, latest_rows, start_feed, start_feeds
 from rowtide.streaming.messages import start_ingest
@@ -78,6 +82,45 @@ def ingest_feed_messages(spark: SparkSession, data_dir: str, out: str | None = N
     return union_all([accepted, BatchFolder(spark, quarantine).read().select(MESSAGE_ID, STATUS)])
 
 
+def typed_message_relay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Send the device feed, with its bytes, arrays and clock times, as JSON lines, and receive it as a typed table."""
+    out, feed = out or new_path(spark, "relay"), _device_feed(read_table(spark, data_dir, "device_changes"))
+    queue = Folder(spark, f"{out}/messages")
+    if not queue.exists():
+        with queue.parent.temporary() as work:
+            message_bodies(feed).write.text(f"{work.path}/messages")
+            (work / "messages").publish_as(queue)
+    messages = spark.readStream.text(queue.path).toDF(BODY).withColumn(MESSAGE_ID, F.xxhash64(BODY))
+    folders = f"{out}/feed", f"{out}/quarantine", f"{out}/checkpoint"
+    start_ingest(messages, feed.schema, ["device_id"], *folders).awaitTermination()
+    return BatchFolder(spark, folders[0]).read().select(*feed.columns)
+
+
+def _device_feed(records: DataFrame) -> DataFrame:
+    """The records with a valid header as feed rows. Values that aren't written plainly are null."""
+    digits, clock = "[0-9]{1,18}", r"[0-9-]{10} [0-9:]{8}(?:\.[0-9]{1,6})?"
+
+    def read(text: Column, pattern: str, data_type: T.DataType) -> Column:
+        return F.when(matches(text, pattern), parse_as(text, data_type))
+
+    def read_each(name: str, pattern: str, data_type: T.DataType) -> Column:
+        return F.transform(name, lambda text: read(text, pattern, data_type)).alias(name)
+
+    return records.select(
+        read(F.col(VERSION), digits, T.LongType()).alias(FEED_VERSION),
+        read(F.col(OP), "[IUD]", T.StringType()).alias(FEED_OP),
+        read(F.col("device_id"), digits, T.LongType()).alias("device_id"),
+        "record_id",
+        read(F.col("seen_at"), clock, T.TimestampNTZType()).alias("seen_at"),
+        "flag_bits",
+        "firmware",
+        "tag_list",
+        read_each("tariffs", r"-?[0-9]{1,10}\.[0-9]{2}", T.DecimalType(12, 2)),
+        read_each("service_dates", "[0-9-]{10}", T.DateType()),
+        read_each("alarm_times", clock, T.TimestampType()),
+    ).dropna(subset=[FEED_VERSION, FEED_OP, "device_id"])
+
+
 def _follow(spark: SparkSession, tracked: Tracked, data_dir: str, out: str | None, **options) -> DataFrame:
     settings = tracked.feed_settings(data_dir, out or new_path(spark, "feed"), **options)
     start_feed(spark, settings).awaitTermination()

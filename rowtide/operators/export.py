@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StructType
 
 from rowtide.functions.columns import quoted
 from rowtide.model import FEED_VERSION, HAS_ROW, ChangeLog
 from rowtide.operators.feed import change_feed
+from rowtide.operators.messages import BODY, require_message_types
 from rowtide.scaling.windows import numbered
 
 _JSON_OPTIONS = {
@@ -43,9 +44,20 @@ def feed_messages(log: ChangeLog, table: DataFrame, start: int) -> DataFrame:
     )
 
 
+def message_bodies(feed: DataFrame) -> DataFrame:
+    """Each feed row as one line of JSON, from which `type_messages` gets back every value unchanged."""
+    require_message_types(feed.schema)
+    return feed.select(_json_object(feed.schema, feed.columns).alias(BODY))
+
+
 def _json_object(schema: StructType, names: Sequence[str]) -> Column:
     def member(name: str) -> Column:
         value = F.col(quoted(name))
-        return (value.cast("string") if isinstance(schema[name].dataType, DecimalType) else value).alias(name)
+        match schema[name].dataType:
+            case DecimalType():
+                value = value.cast("string")
+            case ArrayType(elementType=DecimalType()):
+                value = value.cast("array<string>")
+        return value.alias(name)
 
     return F.to_json(F.struct(*map(member, names)), _JSON_OPTIONS)

@@ -23,6 +23,7 @@ STATUS = "status"
 OK = "ok"
 
 _WRITTEN_AS_STRINGS = (T.StringType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType, T.BinaryType)
+SCALAR_TYPES = (*_WRITTEN_AS_STRINGS, T.BooleanType, T.NumericType)
 
 
 def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
@@ -74,17 +75,18 @@ def require_message_types(schema: T.StructType) -> None:
     """Fail unless messages can carry every column: scalars and arrays of scalars."""
     for field in schema:
         scalar = field.dataType.elementType if isinstance(field.dataType, T.ArrayType) else field.dataType
-        if not isinstance(scalar, (*_WRITTEN_AS_STRINGS, T.BooleanType, T.NumericType)):
-            raise FeedConfigError(f"messages can't carry the column {field.name} of type {field.dataType.simpleString()}")
+        if not isinstance(scalar, SCALAR_TYPES):
+            raise FeedConfigError(f"messages can't carry the column {field.simpleString()}")
 
 
 def _typed_member(field: T.StructField) -> Column:
     variant, text = F.col("_variants")[field.name], F.col("_texts")[field.name]
     if not isinstance(field.dataType, T.ArrayType):
-        return _typed_scalar(variant, text, field.dataType)
+        return typed_scalar(text, is_json_string(variant, text), field.dataType)
 
     def read(element: Column) -> Column:
-        value = _typed_scalar(element["variant"], element["text"], field.dataType.elementType)
+        is_string = is_json_string(element["variant"], element["text"])
+        value = typed_scalar(element["text"], is_string, field.dataType.elementType)
         return F.struct(value.alias("value"), element["text"].isNull().alias("is_null"))
 
     def unless_bad(elements: Column) -> Column:
@@ -94,8 +96,9 @@ def _typed_member(field: T.StructField) -> Column:
     return F.get(F.transform(F.array(F.transform(array_elements(variant, text), read)), unless_bad), 0)
 
 
-def _typed_scalar(variant: Column, text: Column, data_type: T.DataType) -> Column:
-    valid = is_json_string(variant, text) == isinstance(data_type, _WRITTEN_AS_STRINGS)
+def typed_scalar(text: Column, is_string: Column, data_type: T.DataType) -> Column:
+    """A JSON value as one of the SCALAR_TYPES; null unless it is written as messages write that type."""
+    valid = is_string == isinstance(data_type, _WRITTEN_AS_STRINGS)
     if isinstance(data_type, T.DecimalType):
         fraction = rf"\.[0-9]{{{data_type.scale}}}" if data_type.scale else ""
         valid &= matches(text, f"-?[0-9]{{1,{max(data_type.precision - data_type.scale, 1)}}}{fraction}")

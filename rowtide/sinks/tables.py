@@ -138,6 +138,11 @@ class KeyedTable(_StoredTable):
             edits.write.parquet(staged.path)
             manifest.update(edit_bytes=manifest["edit_bytes"] + staged.size(), edit_schema=edits.schema.jsonValue())
 
+    def add_columns(self, fields: Iterable[StructField]) -> None:
+        """Widen the table without rewriting it. The rows that it has are null in the new columns."""
+        with self._next_revision({}) as (_, manifest):
+            manifest.update(schema=StructType([*self.schema, *fields]).jsonValue())
+
     def last_edits(self) -> DataFrame:
         """What the newest revision applied, read back from the table."""
         schema = StructType.fromJson(self._manifest["edit_schema"])
@@ -207,7 +212,7 @@ class PartitionedTable(_StoredTable):
     def superseded_paths(self) -> list[str]:
         """The folders that have been replaced, for the table's owner to archive or remove."""
         revisions = map(self._revision_folder, self._revisions.numbers(_REVISION))
-        return [f"{each.path}/{_REPLACED}={value}" for each in revisions for value in sorted(each.partitions(_REPLACED))]
+        return [f"{one.path}/{_REPLACED}={value}" for one in revisions for value in sorted(one.partitions(_REPLACED))]
 
     @property
     def _revisions(self) -> Folder:

@@ -18,7 +18,6 @@ from rowtide.model import (
     ALL_HISTORY,
     BATCH_NO,
     DEFAULT_MAX_CHANGES,
-    FEED_VERSION,
     ChangeLog,
     FeedConfigError,
     parse_keys,

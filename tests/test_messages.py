@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
-from rowtide import BatchFolder
+import pytest
+from pyspark.sql.types import StructType
+
+from rowtide import BatchFolder, FeedConfigError
 from rowtide.jobs import landing, streams
+from rowtide.operators.messages import type_messages
 from tests.compare import bag, select
 
 HEADER = ["SYS_CHANGE_VERSION", "SYS_CHANGE_OPERATION"]
@@ -83,3 +87,47 @@ def test_drift_report_lists_the_members_that_the_catalog_lacks(spark, ledger_dir
                 sightings.setdefault((table, name), []).append(received)
     expected = [(*member, len(times), min(times), max(times)) for member, times in sightings.items()]
     assert bag(landing.schema_drift_report(spark, ledger_dir)) == bag(expected)
+
+
+def test_bytes_arrays_and_clock_times_must_be_written_in_their_own_way(spark):
+    header = "SYS_CHANGE_VERSION bigint, SYS_CHANGE_OPERATION string, id int"
+    schema = StructType.fromDDL(f"{header}, raw binary, counts array<int>, tags array<string>, at timestamp_ntz")
+    good = ['"raw":"AP8="', '"raw":""', '"counts":[1,null]', '"tags":[]', '"at":"2025-03-01T10:00:00.5"']
+    bad = ['"raw":"AP8"', '"raw":1234', '"counts":["1"]', '"counts":"[1]"', '"counts":1', '"counts":{}', '"tags":[1]']
+    bad += ['"tags":[["a"]]', '"at":"2025-03-01T10:00:00Z"']
+    rows = [(member, f'{{"SYS_CHANGE_VERSION":1,"SYS_CHANGE_OPERATION":"I","id":1,{member}}}') for member in good + bad]
+    messages = spark.createDataFrame(rows, "member string, body_json string")
+    statuses = dict(type_messages(messages, schema, ["id"]).select("member", "status").collect())
+    assert statuses == dict.fromkeys(good, "ok") | dict.fromkeys(bad, "bad_value")
+    for unsupported in "map<int,int>", "array<array<int>>", "struct<a:int>":
+        with pytest.raises(FeedConfigError):
+            type_messages(messages, StructType.fromDDL(f"{header}, value {unsupported}"), ["id"])
+
+
+def test_relayed_device_rows_arrive_unchanged_and_once(spark, ledger_dir, configure, tmp_path):
+    def read(value, pattern, convert):
+        try:
+            return convert(text(value, pattern))
+        except ValueError:
+            return None
+
+    def read_each(values, pattern, convert):
+        return values and [read(value, pattern, convert) for value in values]
+
+    day = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    clock, expected = day + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", {}
+    columns = "change_version, change_op, device_id, record_id, seen_at, flag_bits, firmware, tag_list"
+    for record in select(f"SELECT {columns}, tariffs, service_dates, alarm_times FROM device_changes", ledger_dir):
+        version, op, device, record_id, seen_at, *copied, tariffs, dates, alarms = record
+        header = [read(version, "[0-9]{1,18}", int), read(op, "[IUD]", str), read(device, "[0-9]{1,18}", int)]
+        if None not in header:
+            expected[record_id] = [*header, record_id, read(seen_at, clock, datetime.fromisoformat), *copied] + [
+                read_each(tariffs, r"-?[0-9]{1,10}\.[0-9]{2}", Decimal),
+                read_each(dates, day, date.fromisoformat),
+                read_each(alarms, clock, lambda value: datetime.fromisoformat(value).replace(tzinfo=UTC)),
+            ]
+
+    configure("spark.sql.session.timeZone", "America/New_York")
+    streams.typed_message_relay(spark, ledger_dir, str(tmp_path))
+    received = streams.typed_message_relay(spark, ledger_dir, str(tmp_path)).orderBy("record_id").toArrow().to_pylist()
+    assert [list(row.values()) for row in received] == [row for _, row in sorted(expected.items())]
