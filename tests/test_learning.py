@@ -6,6 +6,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
+from itertools import pairwise
 from statistics import mean
 
 import pytest
@@ -86,6 +87,18 @@ def test_commits_are_judged_by_their_own_writers_habits(spark):
     assert bag(flagged) == bag([(230, "mass_delete"), (231, "oversized"), (232, "oversized"), (233, "oversized")])
 
 
+def test_a_writers_own_habits_gain_weight_gradually(spark):
+    commits = [("others", 1)] * 2000 + [(f"{count:02}", 8) for count in range(1, 26) for _ in range(count)]
+    versions = [version for version, (_, size) in enumerate(commits) for _ in range(size)]
+    records = spark.createDataFrame(
+        [(version, NOON, writer) for version, (writer, _) in enumerate(commits)],
+        "change_version long, committed_at timestamp_ntz, writer_app string",
+    )
+    scored = score_commits([log_of(spark, [(version, seq, "U", seq) for seq, version in enumerate(versions)])], records)
+    *usual, _ = [size for _, size in sorted(scored.select("writer_app", "usual_changes").distinct().collect())]
+    assert usual[0] < 1.1 and usual[-1] > 5 and all(1 < later / earlier < 1.2 for earlier, later in pairwise(usual))
+
+
 def test_every_commit_gets_finite_scores(spark, ledger_dir):
     logged = "SELECT change_version FROM account_changes UNION SELECT change_version FROM stock_changes"
     rows = monitoring.unusual_commits(spark, ledger_dir).collect()

@@ -175,7 +175,8 @@ def test_a_compacted_log_refuses_reads_from_below_its_horizon(spark, tmp_path):
     compact_log(log, 60, f"{tmp_path}/log")
     compacted = read_log(spark, f"{tmp_path}/log", "item")
     assert bag(table_as_of(compacted, table, 60)) == bag(table_as_of(log, table, 60))
-    for read, *arguments in [(table_as_of, table, 59), (changes_since, 0), (changes_since, ALL_HISTORY), (row_history,)]:
+    reads = [(table_as_of, table, 59), (changes_since, 0), (changes_since, ALL_HISTORY), (row_history,)]
+    for read, *arguments in reads:
         with pytest.raises(HistoryExpiredError):
             read(compacted, *arguments)
 

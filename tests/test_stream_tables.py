@@ -148,3 +148,21 @@ def test_commits_meet_their_changes_whichever_comes_first(spark, log, run_with_r
         lag = committed and (max(landings) - committed) // timedelta(microseconds=1)
         expected.append((version, len(landings), committed, writer, max(landings), lag))
     assert bag(monitors.read_transactions(spark, path)) == bag(expected)
+
+
+def test_a_key_that_is_heavy_only_in_the_stored_history_is_spread(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    join, tasks = tables.spread_join, Counter()
+
+    def watched_join(*arguments, **options):
+        joined = join(*arguments, **options)
+        tasks.update(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+        return joined
+
+    monkeypatch.setattr(tables, "spread_join", watched_join)
+    arrive(tmp_path / "log", [(2 * number, number, "U", 0) for number in range(1, 2001)])
+    arrive(tmp_path / "log", [(2001, 9000, "U", 0)])
+    log = stream_log(spark, f"{tmp_path}/log", "item", files_per_batch=1)
+    tables.start_history(log, f"{tmp_path}/table", f"{tmp_path}/checkpoint").awaitTermination()
+    assert tasks.total() == 1001 and max(tasks.values()) < 1001 / 3
