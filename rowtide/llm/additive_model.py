@@ -42,7 +42,7 @@ class Term:
 
     def cells(self, matrix: np.ndarray) -> np.ndarray:
         """For each row of features, its place in the flattened table."""
-        bins = [np.searchsorted(own, matrix[:, feature]) for feature, own in zip(self.features, self.edges, strict=True)]
+        bins = [np.searchsorted(self.edges[axis], matrix[:, feature]) for axis, feature in enumerate(self.features)]
         return np.ravel_multi_index(bins, self.table.shape)
 
 

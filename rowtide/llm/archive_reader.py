@@ -55,7 +55,9 @@ _HEADER_COLUMNS = {
     "stated_digest": "warc-payload-digest",
 }
 _RECORDS = pa.schema(
-    {"package": pa.string(), "offset": pa.int64()} | dict.fromkeys(_HEADER_COLUMNS, pa.string()) | {"payload": pa.binary()}
+    {"package": pa.string(), "offset": pa.int64()}
+    | dict.fromkeys(_HEADER_COLUMNS, pa.string())
+    | {"payload": pa.binary()}
 )
 
 
@@ -99,11 +101,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     payload = F.struct(
         F.octet_length("payload").cast("bigint").alias("bytes"), payload_digest("payload").alias("digest"), "page_id"
     )
-    captures = materialize(
-        records.where(F.col("record_type").isin("response", "revisit")).select(
-            "record_id", "record_type", "page_id", "refers_to", "stated_digest", F.when(is_response, payload).alias("own")
-        )
-    )
+    captures = records.where("record_type IN ('response', 'revisit')").withColumn("own", F.when(is_response, payload))
+    captures = materialize(captures.select("record_id", "record_type", "page_id", "refers_to", "stated_digest", "own"))
     responses = captures.where(is_response)
     originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.min("own").alias("original"))
     revisits = spread_join(captures.where(~is_response), originals, ["refers_to"], spread_by=["record_id"])

@@ -25,6 +25,7 @@ from rowtide.scaling.joins import spread_join
 from rowtide.workspace import materialize
 
 _WARC_NAME = "data.warc.gz"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 # The WARC standard's name for a revisit whose payload equals an earlier one.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -132,7 +133,7 @@ def _record(page: dict, date: str, level: int) -> bytes:
             "WARC-Refers-To-Target-URI": _escaped(original["url"]),
             "WARC-Refers-To-Date": date,
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = f"{_HTTP_HEAD}Content-Length: {len(page['payload'])}\r\n\r\n"
     return format_record(fields, http.encode() + (b"" if original else page["payload"]), level)
 
 

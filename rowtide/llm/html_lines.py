@@ -142,7 +142,7 @@ class _LineReader:
         # An article's own header holds its headline.
         is_marked = "hidden" in hints or bool(marks - {"header"} if area else marks)
         if tag not in _BLOCKS:
-            return _Element(tag, area, is_prose, is_headline, is_link or tag == "a", is_furniture, is_muted or is_marked)
+            return self._open[-1]._replace(tag=tag, is_link=is_link or tag == "a", is_muted=is_muted or is_marked)
 
         # An article inside another is a comment on it. The main element is content whatever wraps it.
         is_furniture = tag != "main" and (is_furniture or is_marked or (tag == "article" and area > 0))

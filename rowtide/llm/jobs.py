@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 
 from rowtide.llm import decontamination, near_duplicates, quality
 from rowtide.llm.additive_model import AdditiveModel
+from rowtide.llm.archive_reader import read_index, read_records, resolve_revisits
 from rowtide.llm.fragments import tokenizer_file
 from rowtide.llm.main_text import extract_main_text
 from rowtide.llm.packing import pack_documents
 from rowtide.llm.repeated_passages import remove_repeated_passages
 from rowtide.llm.secret_ledger import SecretLedger
 from rowtide.llm.secret_rules import BASE_RULES
+from rowtide.llm.simhash import simhash, with_close_counts
 from rowtide.llm.token_counts import token_count
 from rowtide.workspace import new_path
 
@@ -31,9 +33,9 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus's tables."""
-    return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def expected_sql(job: str) -> str:
@@ -46,27 +48,33 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def fit_on_training_labels(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> AdditiveModel:
+def fit_on_training_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> AdditiveModel:
     """A quality model from those of `docs` that have a label and aren't held out."""
-    return quality.fit_quality_model(docs, read_table(spark, corpus_dir, "labels").where(~is_held_out()))
+    return quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label. The held-out ones show how well the model does."""
-    docs = read_table(spark, corpus_dir, "documents")
-    score = quality.quality_score("text", fit_on_training_labels(spark, docs, corpus_dir))
+    docs = read_table(spark, data_dir, "documents")
+    score = quality.quality_score("text", fit_on_training_labels(spark, docs, data_dir))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.PASS_MARK).cast("int"))
 
 
-def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
+    """Every document's SimHash fingerprint, and how many other documents lie within `radius` bits of it."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_close_counts(docs.select("doc_id", simhash("text").alias("fingerprint")), radius, blocks=radius + 3)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies: five-word shingles, a similarity of at least 0.8."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, corpus_dir, "documents"))
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, from which items, and whether that is too many."""
-    docs, benchmark = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark")
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     return decontamination.benchmark_overlap(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -77,22 +85,27 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
-def page_main_text(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without the page's template and furniture."""
-    return extract_main_text(read_table(spark, corpus_dir, "pages"))
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def archived_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and digest of every payload in the folder's `.wacz` packages, checked against the records' headers."""
+    return resolve_revisits(read_records(read_index(spark, data_dir)))
 
 
-def secret_findings(spark: SparkSession, corpus_dir: str, ledger: str | None = None) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """The secrets in every document, as `kind:start:end`. With the `ledger` of an earlier run, only news is scanned."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    found = SecretLedger(spark, ledger or new_path(spark, "secrets")).scan(read_table(spark, corpus_dir, "documents"))
+    found = SecretLedger(spark, ledger or new_path(spark, "secrets")).scan(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds],
@@ -101,17 +114,18 @@ def secret_findings(spark: SparkSession, corpus_dir: str, ledger: str | None = N
     )
 
 
-def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum in place of its ids."""
-    pieces = pack_documents(read_table(spark, corpus_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def token_counts(
-    spark: SparkSession, corpus_dir: str, limit: int = 2048, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, limit: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's size in bytes and in tokens, and whether it exceeds a model's context of `limit` tokens."""
-    counted = read_table(spark, corpus_dir, "documents").select(
+    counted = read_table(spark, data_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         token_count("text", tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)).alias("n_tokens"),
@@ -119,6 +133,6 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long passages that an earlier document has too, and where they were."""
-    return remove_repeated_passages(read_table(spark, corpus_dir, "documents"))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rowtide.functions.columns import count_below
-from rowtide.scaling.sampling import MAX_SLICES, SAMPLES_PER_SLICE, SLICES_PER_PARTITION
+from rowtide.scaling.sampling import SAMPLES_PER_SLICE, bounded_sample
 
 
 def overlapping_slices(rows: DataFrame, key: str, circular: bool = False) -> DataFrame:
@@ -27,9 +27,7 @@ def overlapping_slices(rows: DataFrame, key: str, circular: bool = False) -> Dat
         return F.from_json(F.lit(json.dumps(values)), ArrayType(rows.schema[key].dataType))
 
     keys = rows.select(key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    sample = sorted(value for (value,) in keys.sample(wanted / max(keys.count(), wanted), seed=0).collect())
+    sample = sorted(value for (value,) in bounded_sample(keys))
     cuts = sorted(set(sample[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]))
     number = count_below(constants(cuts), len(cuts), F.col(key))
     ends = sorted(keys.groupBy(number).agg(F.min(key).alias("least"), F.max(key).alias("greatest")).collect())

@@ -58,7 +58,8 @@ def read_members(file: pa.NativeFile) -> list[Member]:
     count, size, offset = _directory_place(file)
     directory, at, members = read_range(file, offset, size), 0, []
     for _ in range(count):
-        flags, method, stored, plain, name_size, extra_size, comment_size, start = _fields(_CENTRAL_HEADER, directory, at)
+        header = _fields(_CENTRAL_HEADER, directory, at)
+        flags, method, stored, plain, name_size, extra_size, comment_size, start = header
         at += _CENTRAL_HEADER[1].size
         name = directory[at : at + name_size].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         if flags & _ENCRYPTED_FLAG:

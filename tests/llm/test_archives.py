@@ -42,7 +42,8 @@ def expected_captures(min_revisit_bytes: int) -> list[tuple]:
         first = min(other for other, _, text in ROWS if other is not None and (text or "") == (html or ""))
         is_revisit = page_id is not None and page_id > first and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        captures.append((page_id, len(payload), digest, *(("revisit", first) if is_revisit else ("response", None)), True))
+        kind = ("revisit", first) if is_revisit else ("response", None)
+        captures.append((page_id, len(payload), digest, *kind, True))
     return captures
 
 
@@ -51,7 +52,8 @@ def foreign_package(path, warc_method: int = zipfile.ZIP_STORED) -> None:
     lines = [b'!meta 0 {"format": "cdxj-gzip-1.0"}\n']
     with zipfile.ZipFile(path, "w") as package:
         for name in "ab":
-            record = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:{name}\r\nContent-Length: 2\r\n\r\n{name}!\r\n\r\n"
+            head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n urn:{name}\r\nContent-Length: 2"
+            record = f"{head}\r\n\r\n{name}!\r\n\r\n"
             package.writestr(f"archive/{name}.warc", f"garbage{record}garbage", warc_method)
             entry = {"url": f"urn:{name}", "filename": f"{name}.warc", "offset": "7", "length": str(len(record))}
             lines.append(f"urn:{name} 2020 {json.dumps(entry)}\n".encode())

@@ -55,7 +55,7 @@ def test_alignment_is_a_longest_common_subsequence(lines, others):
         ("<nav>Menu</nav><div class='top ad'>Buy</div><p>Text<aside>More</aside><form>Name</form></i></div>", "Text"),
         ("<header>Site</header><article><header><h1>Head</h1></header><p>Body<footer>Tags</footer>", "Head Body"),
         ("<article><p>Short</p><div id=comments><p>A far longer remark</p></div><article>Reply</article>", "Short"),
-        ("<p>Today's offer for all</p><h1>Head</h1><article>Body text</article><article>Teaser</article>", "Head Body text"),
+        ("<p>Today's offer</p><h1>Head</h1><article>Body text</article><article>Teaser</article>", "Head Body text"),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a href=/b>this</a> page", "See this page"),
         ("<form><main><p>Kept<span hidden>not</span></p></main></form>", "Kept"),
         ("<div class='has-sidebar'><p>Kept</p></div><script>never closed <p>x", "Kept"),

@@ -94,6 +94,7 @@ def test_redaction_masks_the_secrets_and_nothing_else(spark, tmp_path):
     ledger, docs = SecretLedger(spark, str(tmp_path)), documents(spark, [*ROWS[:2], *ROWS[4:]])
     assert ledger.redact(documents(spark, [])).collect() == []
     masked = ledger.redact(docs)
-    assert texts_of(masked) == bag([(1, "é😀 [SECRET]' and [SECRET]."), ROWS[1], (5, f"{LONG_TEXT} [SECRET]"), *ODD_ROWS])
+    changed = [(1, "é😀 [SECRET]' and [SECRET]."), (5, f"{LONG_TEXT} [SECRET]")]
+    assert texts_of(masked) == bag([*changed, ROWS[1], *ODD_ROWS])
     assert masked.where("NOT n_chars <=> length(text)").count() == 0
     assert_columns_kept(masked, docs)
