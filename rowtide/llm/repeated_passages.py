@@ -3,6 +3,7 @@
 A gear hash rolls over the bytes of a text (Xia and others, "FastCDC", 2016). Of every few consecutive word starts,
 the one with the least hash is a cut. Cuts depend only on the nearby text, so a passage is chunked alike wherever it
 stands, and an insertion disturbs only the chunks around it. Only the chunks' digests are grouped and joined.
+Hashes and digests see just the folded words, so case, punctuation and white space hide no repeat.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.arrays import GOLDEN, code_points, hash_ranges, lists, mix, run_starts, structs, utf8
+from rowtide.llm.arrays import GOLDEN, code_points, flat_bytes, hash_ranges, lists, mix, run_starts, structs
 from rowtide.llm.runtime import per_text
 from rowtide.llm.spans import replace_in_texts
+from rowtide.llm.words import Words
 from rowtide.scaling.joins import spread_join
 from rowtide.workspace import materialize
 
@@ -37,11 +39,11 @@ class Chunking:
 
     Repeated chunks count only in unbroken runs of `min_run_words`, so stock phrases and chance matches of a digest
     are left alone. The chunks that straddle a passage's two ends differ and stay. With the defaults that leaves
-    some 15 words of a passage, and one of 50 words is found practically always.
+    some 10 words of a passage and hardly ever more than 22, so passages of 50 words are found.
     """
 
-    window_words: int = 16
-    min_run_words: int = 20
+    window_words: int = 10
+    min_run_words: int = 28
 
 
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -81,25 +83,26 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
 
 
 class Chunks:
-    """The chunks of a slice of texts. Together, those of a text cover it exactly."""
+    """The chunks of a slice of texts. Together, those of a text cover it exactly, unless it has no words."""
 
     def __init__(self, texts: pa.Array, window_words: int):
-        # The spaces keep one text out of the next one's hashes.
-        self.data, offsets = utf8(texts, prefix=" " * _HASH_BYTES)
-        self.origins = offsets[:-1] + _HASH_BYTES
-        is_start = self.data >= _IDEOGRAPH_LEAD
-        is_start[1:] |= (self.data[:-1] <= 0x20) & (self.data[1:] > 0x20)
-        filled = self.origins[self.origins < offsets[1:]]
-        is_start[filled] = True
-        word_starts = np.flatnonzero(is_start)
-
-        hashes = gear_hashes(self.data)[word_starts - 1]
-        cuts = _window_minima(hashes, np.searchsorted(word_starts, filled), window_words)
-        self.starts = word_starts[cuts]
-        self.owners = np.searchsorted(offsets, self.starts, side="right") - 1
-        self.ends = np.minimum(np.append(self.starts[1:], len(self.data)), offsets[self.owners + 1])
-        self.word_offsets = np.append(cuts, len(word_starts))
-        self.digests = hash_ranges(self.data, self.starts, self.ends).view(np.int64)
+        words = Words(texts)
+        letters, letter_offsets = flat_bytes(words.strings())
+        is_start = letters >= _IDEOGRAPH_LEAD
+        is_start[letter_offsets[:-1]] = True
+        places = np.flatnonzero(is_start)
+        text_starts = np.searchsorted(places, letter_offsets[words.offsets[:-1][words.counts > 0]])
+
+        cuts = _window_minima(_hashes_before(letters, places, text_starts), text_starts, window_words)
+        borders = np.append(places[cuts], len(letters))
+        self.digests = hash_ranges(letters, borders[:-1], borders[1:]).view(np.int64)
+        self.word_offsets = np.append(cuts, len(places))
+
+        first_words = np.searchsorted(letter_offsets, borders[:-1], side="right") - 1
+        self.data, self.origins, self.owners = words.data, words.text_offsets[:-1] + 1, words.owners[first_words]
+        starts = words.starts[first_words] + borders[:-1] - letter_offsets[first_words]
+        self.starts = np.where(run_starts(self.owners), self.origins[self.owners], starts)
+        self.ends = np.minimum(np.append(self.starts, len(self.data))[1:], words.text_offsets[self.owners + 1])
 
     def among(self, digests: pa.Array) -> np.ndarray:
         """Whether each chunk's digest is in its own text's list."""
@@ -127,6 +130,13 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _hashes_before(letters: np.ndarray, places: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The hash that has rolled up to each place, less what it still holds of the text before."""
+    rolled = np.insert(gear_hashes(letters), 0, 0)
+    origins = np.repeat(places[text_starts], np.diff(text_starts, append=len(places)))
+    return (rolled[places] - (rolled[origins] << np.minimum(places - origins, _HASH_BYTES))).astype(np.uint16)
+
+
 def _window_minima(hashes: np.ndarray, text_starts: np.ndarray, window: int) -> np.ndarray:
     """The words that start a text, and those with the least hash of `window` consecutive words within a text."""
     least = (hashes.astype(np.int64) + 1) << 32 | np.arange(len(hashes))

@@ -31,7 +31,7 @@ def test_the_hashes_are_those_of_rolling_byte_by_byte():
 @given(st.lists(st.text("abé日  \n", max_size=120), min_size=1, max_size=5))
 def test_chunks_cover_each_text_and_do_not_depend_on_other_texts(texts):
     together = chunks_of(*texts)
-    assert list(map("".join, together)) == texts
+    assert list(map("".join, together)) == [text if text.strip() else "" for text in texts]
     assert together == [chunks_of(text)[0] for text in texts]
 
 
@@ -62,8 +62,9 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
 
 
 def test_odd_rows(spark):
-    twice = prose(7, 100) * 2
-    untouched = [*ODD_ROWS, (1, twice), (None, twice), (2, "spam " * 50), (3, "spam " * 70 + "ham")]
-    result = remove_repeated_passages(documents(spark, [*untouched, (9010, LONG_TEXT)]))
-    assert texts_of(result) == bag([*untouched, (9010, "")])
+    twice, unspaced = prose(7, 100) * 2, "".join(chr(0x4E00 + n * n % 997) for n in range(80))
+    copies = [(9010, LONG_TEXT), (9011, twice.replace(" ", " -\n").replace("a", "A")), (9012, unspaced)]
+    untouched = [*ODD_ROWS, (1, twice), (None, twice), (2, "spam " * 50), (3, "spam " * 70 + "ham"), (4, unspaced)]
+    result = remove_repeated_passages(documents(spark, [*untouched, *copies]))
+    assert texts_of(result) == bag([*untouched, (9010, ""), (9011, ""), (9012, "")])
     assert remove_repeated_passages(documents(spark, [])).collect() == []
