@@ -52,12 +52,14 @@ class Role(IntEnum):
 class Lines(NamedTuple):
     """A page's lines in order: each one's text, role and area.
 
-    Areas are numbered per page: positive for an article, negative for a region, and 0 outside both.
+    Areas are numbered per page: positive for an article, negative for a region, and 0 outside both. `headed`
+    has the first and end place of the lines from the first headline to the end of the element around it.
     """
 
     texts: list[str]
     roles: list[int]
     areas: list[int]
+    headed: list[int]
 
 
 class _Element(NamedTuple):
@@ -94,7 +96,8 @@ def page_lines(html: str) -> Lines:
 
 class _LineReader:
     def __init__(self):
-        self.lines = Lines([], [], [])
+        self.lines = Lines([], [], [], [0, 0])
+        self._headed_depth = None
         self._open, self._open_tags, self._areas = [_Element()], Counter(), 0
         self._parts, self._link_chars, self._holder = [], 0, None
 
@@ -112,6 +115,8 @@ class _LineReader:
             self.lines.texts.append(text)
             self.lines.roles.append(self._role(len(text)))
             self.lines.areas.append(self._holder.area)
+            if self._headed_depth:
+                self.lines.headed[1] += 1
         self._parts, self._link_chars, self._holder = [], 0, None
 
     def open(self, tag: str, attributes: str) -> None:
@@ -124,6 +129,8 @@ class _LineReader:
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
             self._open.append(self._inside(tag, _hints(attributes) if tag not in ("html", "body") else frozenset()))
             self._open_tags[tag] += 1
+        if tag == "h1" and self._headed_depth is None and not self._open[-1].is_furniture:
+            self._headed_depth, self.lines.headed[:] = len(self._open) - 1, [len(self.lines.texts)] * 2
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -135,6 +142,8 @@ class _LineReader:
         wanted = self._open_tags[tag] - 1
         while 0 <= wanted < self._open_tags[tag]:
             self._open_tags[self._open.pop().tag] -= 1
+            if self._headed_depth and len(self._open) < self._headed_depth:
+                self._headed_depth = 0
 
     def _inside(self, tag: str, hints: frozenset[str]) -> _Element:
         _, area, is_prose, is_headline, is_link, is_furniture, is_muted = self._open[-1]

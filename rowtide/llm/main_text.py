@@ -26,12 +26,15 @@ from rowtide.llm.runtime import per_text, plain_text, slices
 # The host, the path and the query of a URL.
 _URL_PARTS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^?#]*)([^#]*)"
 
-_LINES = "struct<texts: string, roles: array<tinyint>, areas: array<int>>"
-_ARROW_LINES = pa.struct({"texts": pa.string(), "roles": pa.list_(pa.int8()), "areas": pa.list_(pa.int32())})
+_LINES = "struct<texts: string, roles: array<tinyint>, areas: array<int>, headed: array<int>>"
+_ARROW_LINES = pa.struct(
+    {"texts": pa.string(), "roles": pa.list_(pa.int8()), "areas": pa.list_(pa.int32()), "headed": pa.list_(pa.int32())}
+)
 _RESULT = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "partner_id": pa.int64(), "n_shared": pa.int64()}
 )
 _RESULT_ROWS = 256
+_HEADED_SHARE = 1 / 3
 
 
 class _Page(NamedTuple):
@@ -87,6 +90,12 @@ def article_text(lines: Lines, shared: set[int]) -> str:
     if not kept:
         return ""
 
+    # Where no article is declared, the headline's element stands for it if that holds a good part of the text.
+    headed = kept.intersection(range(*lines.headed))
+    beneath_headline = sum(len(lines.texts[place]) for place in headed if lines.roles[place] != Role.HEADLINE)
+    if body <= 0 and beneath_headline >= _HEADED_SHARE * weights[body]:
+        kept = headed
+
     first, last = min(kept), max(kept)
     for place in shared:
         is_prose = lines.areas[place] == body and lines.roles[place] in (Role.PROSE, Role.HEADLINE)
@@ -103,7 +112,7 @@ def _own_places(lines: Lines, shared: set[int]) -> list[int]:
 
 def _parse(htmls: pa.Array) -> pa.Array:
     pages = map(page_lines, htmls.to_pylist())
-    return pa.array([("\n".join(lines.texts), lines.roles, lines.areas) for lines in pages], _ARROW_LINES)
+    return pa.array([("\n".join(lines.texts), *lines[1:]) for lines in pages], _ARROW_LINES)
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +127,8 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
     for batch in batches:
         for rows in slices(batch["lines"].field("texts")):
             for row in batch[rows].to_pylist():
-                texts, roles, areas = row.pop("lines").values()
-                yield _Page(**row, lines=Lines(texts.split("\n") if texts else [], roles, areas))
+                texts, *marks = row.pop("lines").values()
+                yield _Page(**row, lines=Lines(texts.split("\n") if texts else [], *marks))
 
 
 def _extract(page: _Page, neighbours: list[_Page | None]) -> tuple:

@@ -57,6 +57,8 @@ def test_alignment_is_a_longest_common_subsequence(lines, others):
         ("<article><p>Short</p><div id=comments><p>A far longer remark</p></div><article>Reply</article>", "Short"),
         ("<p>Today's offer</p><h1>Head</h1><article>Body text</article><article>Teaser</article>", "Head Body text"),
         ("<div><a href=/>Home</a> | <a href=/a>About</a></div><p>See <a href=/b>this</a> page", "See this page"),
+        ("<div>Offer</div><div><h1>Head</h1><p>The story</p></div><div><p>A remark</p></div>", "Head The story"),
+        ("<div><h1>Head</h1><p>By me</p></div><div><p>The whole story</p></div>", "Head By me The whole story"),
         ("<form><main><p>Kept<span hidden>not</span></p></main></form>", "Kept"),
         ("<div class='has-sidebar'><p>Kept</p></div><script>never closed <p>x", "Kept"),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, "deep"),
