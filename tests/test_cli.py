@@ -19,13 +19,14 @@ def test_follow_appends_the_feed_to_its_sink(spark, follow, small_data_dir, tmp_
     main([*follow, "--keys", "depot_code,sku_id", "--start-version", "5000", "--max-changes", "100"])
     delivered = spark.read.parquet(f"{tmp_path}/sink")
     assert delivered.select("batch_no").distinct().count() > 1
-    assert bag(delivered.drop("batch_no")) == bag(feeds.enriched_feed_composite(spark, small_data_dir, start=5000))
+    expected = feeds.enriched_feed_composite(spark, small_data_dir, start=5000)
+    assert bag(delivered.drop("batch_no", "first_batch_no")) == bag(expected)
 
 
 def test_follow_can_show_and_logs_each_batch(follow, capsys, caplog):
     main([*follow, "--keys", "depot_code,sku_id", "--show"])
     assert "SYS_CHANGE_OPERATION" in capsys.readouterr().out
-    assert "batch 0 is in" in caplog.text
+    assert "batches 0 to 0 are in" in caplog.text
 
 
 def test_bad_settings_end_with_a_message(follow, capsys):

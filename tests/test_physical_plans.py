@@ -7,6 +7,8 @@ import re
 import pytest
 
 from rowtide.jobs import all_jobs, expected_sql
+from rowtide.jobs.ledger import ACCOUNTS
+from rowtide.operators.history import row_history
 from rowtide.scaling import sizing
 from tests.compare import assert_matches_sql
 
@@ -97,11 +99,11 @@ def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeyp
     assert "REPARTITION" not in plan("schema_drift_report")
 
 
-@pytest.mark.parametrize("name", ["row_history", "as_of_join"])
-def test_heavy_keys_do_not_make_a_log_be_scanned_again(plan, name):
-    text = plan(name)
-    assert "_slice" in text
-    assert all(text.count(f"/{log}.parquet") <= 1 for log in ("account_changes", "stock_changes"))
+def test_heavy_keys_do_not_make_a_log_be_scanned_again(spark, data_dir, plan, capsys):
+    row_history(ACCOUNTS.log(spark, data_dir)).explain()
+    for text in capsys.readouterr().out, plan("as_of_join"):
+        assert "_slice" in text
+        assert text.count("/account_changes.parquet") == 1 and text.count("/stock_changes.parquet") <= 1
 
 
 def test_deletes_are_listed_without_reading_the_table(plan):
