@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,10 +55,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and it tells Spark the true size of the rows when it plans the next join. The
     table lasts until the enclosing `scratch_scope` ends, or else the application.
     """
-    folder = _scope.get() or shared_folder(rows.sparkSession).temporary_until_exit()
-    path = f"{folder.path}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return folder.spark.read.schema(rows.schema).parquet(path)
+    return _written_to(_scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the rows that `steps` returns, and remove the tables that it materialized on the way."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(folder.spark):
+        return _written_to(folder, steps())
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
@@ -68,3 +72,13 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return rows.checkpoint()
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    return _scope.get() or shared_folder(spark).temporary_until_exit()
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
