@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.scaling.joins import Salting
-from rowtide.workspace import materialize
+from rowtide.workspace import materialize, materialize_last
 
 # A pass is poor if it leaves more than this share of the links.
 _POOR_SHARE = 0.75
@@ -23,8 +23,12 @@ _POOR_SHARE = 0.75
 def connected_components(links: DataFrame) -> DataFrame:
     """For the graph of a two-column table of links, each `node` and its `component`: the least node it reaches.
 
-    Nodes that are linked only to themselves are left out.
+    Nodes that are linked only to themselves are left out. The result is materialized, and the passes are removed.
     """
+    return materialize_last(links.sparkSession, lambda: _contracted(links))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
     edges, passes, by_hash = materialize(_simplified(links)), [], False
     left = edges.count()
     while left:

@@ -1,7 +1,8 @@
 """How changes reach other rows and other commits.
 
 Both operators iterate, and both need a number of passes that grows with the logarithm of the longest
-chain. Every pass is materialized, so a lost executor repeats part of one pass and no more.
+chain. Every pass is materialized, so a lost executor repeats part of one pass and no more. The passes
+are removed once the last is done.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from rowtide.operators.components import connected_components
 from rowtide.operators.feed import newest_versions
 from rowtide.scaling.joins import spread_join
 from rowtide.scaling.windows import Ordering, in_order, total
-from rowtide.workspace import materialize
+from rowtide.workspace import materialize, materialize_last
 
 
 def rows_beneath_changes(log: ChangeLog, table: DataFrame, parent_column: str, since: int) -> DataFrame:
@@ -27,6 +28,10 @@ def rows_beneath_changes(log: ChangeLog, table: DataFrame, parent_column: str, s
     Each row keeps a pointer upwards, and a pass replaces it by the pointer of the row pointed at, which
     doubles its reach. Distances have no gaps, so once a pass finds no new row there is none further away.
     """
+    return materialize_last(table.sparkSession, lambda: _follow_parents(log, table, parent_column, since))
+
+
+def _follow_parents(log: ChangeLog, table: DataFrame, parent_column: str, since: int) -> DataFrame:
     (key,) = log.keys
     changed = newest_versions(log, since)
     is_changed = F.col(FEED_VERSION).isNotNull()

@@ -7,6 +7,8 @@ from itertools import accumulate, pairwise
 
 import pytest
 
+from rowtide import workspace
+from rowtide.files import Folder
 from rowtide.model import NO_CAP
 from rowtide.operators.components import connected_components
 from rowtide.plans.batches import batch_chain, even_batches, next_batches
@@ -67,3 +69,10 @@ def test_components_of_a_chain_two_stars_and_a_ring_are_named_after_their_least_
     components = connected_components(spark.createDataFrame([*links, (900, 900)], "x long, y long"))
     assert bag(components) == bag((node, nodes[0]) for nodes in (chain, star, inward, ring) for node in nodes)
     assert "Arrow" not in components._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_result_of_a_contraction_stays_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda session: Folder(session, str(tmp_path)))
+    components = connected_components(spark.createDataFrame(list(pairwise(range(4))), "x long, y long"))
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+    assert bag(components) == bag((node, 0) for node in range(4))
