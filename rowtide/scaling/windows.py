@@ -136,13 +136,17 @@ def with_preceding(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return in_order(rows, keys, order, lambda part, ordering: ordering.preceding(part, **folds))
 
 
+def probe_turn(probes: DataFrame) -> Column:
+    """An order within a position: after marks, whose turn is -1, and by a hash, so that a crowd can be sliced."""
+    return F.shiftrightunsigned(F.xxhash64(*probes.columns), 1)
+
+
 def fold_up_to(probes: DataFrame, marks: DataFrame, position: str, **folds: Fold) -> DataFrame:
     """Add to each of `probes` the folds over all `marks` whose integer `position` is at most its own.
 
     This answers an inequality join by sorting both sides together, so the work is their sum, not their product.
     """
-    # Marks go first within a position; the hash lets a crowd of probes at one position be sliced.
-    turn = F.shiftrightunsigned(F.xxhash64(*probes.columns), 1).alias("_turn")
+    turn = probe_turn(probes).alias("_turn")
     values = [fold.value.alias(name) for name, fold in folds.items()]
     line = union_all([probes.select("*", turn), marks.select(position, F.lit(-1).alias("_turn"), *values)])
     folds = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
