@@ -22,7 +22,7 @@ from rowtide.model import (
     parse_keys,
     require_columns,
 )
-from rowtide.scaling.sizing import narrowed_to
+from rowtide.scaling.sizing import KeySieve
 
 
 def value_columns(table: DataFrame | StructType, keys: Sequence[str]) -> list[str]:
@@ -71,10 +71,15 @@ def newest_versions(log: ChangeLog, start: int) -> DataFrame:
     return log.after(start).groupBy(*map(quoted, log.keys)).agg(F.max(VERSION).alias(FEED_VERSION))
 
 
+def changed_keys_sieve(log: ChangeLog, start: int, end: int | None = None) -> KeySieve:
+    """The sieve of the keys changed in a version range."""
+    changes = log.after(start) if end is None else log.after(start).where(F.col(VERSION) <= end)
+    return KeySieve(changes.select(*map(quoted, log.keys)))
+
+
 def lookup_side(table: DataFrame, log: ChangeLog, start: int, end: int | None = None) -> DataFrame:
     """`table` for looking up the keys changed in a version range: it has at least their rows."""
-    changes = log.after(start) if end is None else log.after(start).where(F.col(VERSION) <= end)
-    return narrowed_to(table, changes.select(*map(quoted, log.keys)))
+    return changed_keys_sieve(log, start, end).narrow(table)
 
 
 def attach_rows(changes: DataFrame, table: DataFrame, keys: Sequence[str], flag_rows: bool = False) -> DataFrame:

@@ -26,7 +26,15 @@ from rowtide.model import (
     VERSION,
     ChangeLog,
 )
-from rowtide.operators.feed import attach_rows, change_feed, lookup_side, newest_changes, newest_versions, value_columns
+from rowtide.operators.feed import (
+    attach_rows,
+    change_feed,
+    changed_keys_sieve,
+    lookup_side,
+    newest_changes,
+    newest_versions,
+    value_columns,
+)
 from rowtide.operators.sync import SYNC_VERSION, notes_after_sync, pending_changes
 from rowtide.scaling.sizing import narrowed_to, split_by
 from rowtide.sinks.tables import REMOVE, KeyedTable, PartitionedTable
@@ -46,9 +54,10 @@ def merge_feed(replica: KeyedTable, log: ChangeLog, table: DataFrame, since: int
     own_columns = [field for field in replica.schema if field.name not in [*table.columns, ROW_VERSION]]
     # The rest of a commit can land after its beginning has been merged, and delete the row that this wrote.
     was_merged = (F.col(FEED_VERSION) == F.col(ROW_VERSION)) & (F.col(FEED_VERSION) <= replica.notes[SYNC_VERSION])
+    sieve = changed_keys_sieve(pending, ALL_HISTORY)
     edits = (
-        change_feed(pending, table, ALL_HISTORY, flag_rows=True)
-        .join(lookup_side(replica.read(), pending, ALL_HISTORY).select(*log.keys, ROW_VERSION), log.keys, "left")
+        attach_rows(newest_changes(pending, ALL_HISTORY), sieve.narrow(table), log.keys, flag_rows=True)
+        .join(sieve.narrow(replica.read()).select(*log.keys, ROW_VERSION), log.keys, "left")
         .where(_is_newer_than_row() | was_merged & (F.col(FEED_OP) == DELETE))
         .select(
             *table.columns,

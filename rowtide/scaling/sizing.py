@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
@@ -24,32 +26,53 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def sift(table: DataFrame, keys: DataFrame, max_bytes: float = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
-    """The rows of `table` that may match a row of `keys`, and the others, which surely don't.
+class KeySieve:
+    """Parts tables into the rows that may match a row of `keys`, and the others, which surely don't.
 
     A join with more keys than Spark broadcasts shuffles the whole table, however small a part of it they
-    are. A Bloom filter of the keys sets the rest aside while the table is read. If the filter would exceed
-    `max_bytes`, none is built and all rows may match.
+    are. A Bloom filter of the keys sets the rest aside while the table is read. It is fitted once for all
+    tables, and those of one query share its broadcast.
     """
-    if not keys.isStreaming and _hash_alike(table, keys):
-        layout = BloomLayout.fitting(keys)
-        if layout.size <= max_bytes:
-            probed = layout.probe(table, keys.columns, F.broadcast(layout.build(keys)), "_passes")
-            return probed.where("_passes").drop("_passes"), probed.where("NOT _passes").drop("_passes")
-    return table, table.limit(0)
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+
+    def sift(self, table: DataFrame, max_bytes: float = MAX_FILTER_BYTES) -> tuple[DataFrame, DataFrame]:
+        """Both parts of `table`. If the filter would exceed `max_bytes`, none is built and all rows may match."""
+        if self._keys.isStreaming or not _hash_alike(table, self._keys) or self._layout.size > max_bytes:
+            return table, table.limit(0)
+        probed = self._layout.probe(table, self._keys.columns, F.broadcast(self._layout.build(self._keys)), "_passes")
+        return probed.where("_passes").drop("_passes"), probed.where("NOT _passes").drop("_passes")
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`sift`, if the table is large enough for a filter to pay. Otherwise all rows may match."""
+        table_bytes = planned_bytes(table)
+        if table_bytes < LARGE_TABLE_BYTES:
+            return table, table.limit(0)
+        return self.sift(table, min(MAX_FILTER_BYTES, MAX_FILTER_SHARE * table_bytes))
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least the rows of `table` that match a key: the part that a lookup of these keys needs."""
+        return self.split(table)[0]
+
+    @cached_property
+    def _layout(self) -> BloomLayout:
+        return BloomLayout.fitting(self._keys)
+
+
+def sift(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`KeySieve.sift` for a single table."""
+    return KeySieve(keys).sift(table)
 
 
 def split_by(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`sift`, if the table is large enough for a filter to pay. Otherwise all rows may match."""
-    table_bytes = planned_bytes(table)
-    if table_bytes < LARGE_TABLE_BYTES:
-        return table, table.limit(0)
-    return sift(table, keys, min(MAX_FILTER_BYTES, MAX_FILTER_SHARE * table_bytes))
+    """`KeySieve.split` for a single table."""
+    return KeySieve(keys).split(table)
 
 
 def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows of `table` that match a row of `keys`: the part that a lookup of these keys needs."""
-    return split_by(table, keys)[0]
+    """`KeySieve.narrow` for a single table."""
+    return KeySieve(keys).narrow(table)
 
 
 def within_bounds_of(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from rowtide.jobs import all_jobs, expected_sql
 from rowtide.jobs.ledger import ACCOUNTS
 from rowtide.operators.history import row_history
+from rowtide.operators.replica import merge_feed
 from rowtide.scaling import sizing
+from rowtide.scaling.bloom import BloomLayout
 from tests.compare import assert_matches_sql
 
 JOBS = all_jobs()
@@ -93,6 +96,16 @@ def test_a_key_filter_drops_nearly_all_other_rows_but_none_that_a_join_would_mat
         assert sizing.narrowed_to(table, keys).join(keys, keys.columns).count() == 500
 
 
+def test_a_merge_fits_one_key_filter_for_the_table_and_the_replica(spark, awkward_dir, large_tables, monkeypatch):
+    fitting = Mock(wraps=BloomLayout.fitting)
+    monkeypatch.setattr(BloomLayout, "fitting", fitting)
+    table = ACCOUNTS.table(spark, awkward_dir)
+    held = table.selectExpr("*", "0L AS row_version")
+    replica = Mock(notes={"sync_version": 0}, schema=held.schema, read=lambda: held)
+    merge_feed(replica, ACCOUNTS.log(spark, awkward_dir), table)
+    assert fitting.call_count == 1
+
+
 def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeypatch):
     assert "REPARTITION" in plan("schema_drift_report")
     monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)
