@@ -15,6 +15,19 @@ _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SEAL = "_seal"
 _ERROR = "error"
 
+# Spark's parser refuses a whole text for one number that is longer than this.
+_LONGEST_NUMBER = 1000
+_AT_LONG_NUMBER = rf"[-+.eE0-9]{{{_LONGEST_NUMBER + 1}}}"
+# JSON's grammar of strings and numbers.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?+[0-9]++)?+"
+
+
+def without_long_numbers(text: Column) -> Column:
+    """`text` with an empty object in place of each number that is too long to parse. Invalid JSON stays invalid."""
+    up_to_next = rf'\G((?:{_STRING}|(?!{_AT_LONG_NUMBER})[^"])*+){_NUMBER}'
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, F.regexp_replace(text, up_to_next, "$1{}")).otherwise(text)
+
 
 def member_texts(text: Column, names: Sequence[str]) -> Column:
     """A struct with the text of each named member; null unless `text` is one standard JSON object.

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.functions.columns import all_of
-from rowtide.functions.json import array_elements, is_json_object, is_json_string, member_texts, member_variants
+from rowtide.functions.json import (
+    array_elements,
+    is_json_object,
+    is_json_string,
+    member_texts,
+    member_variants,
+    without_long_numbers,
+)
 from rowtide.functions.parsing import matches, parse_as
 from rowtide.model import DELETE, FEED_OP, FEED_VERSION, INSERT, TABLE_NAME, UPDATE, FeedConfigError
 from rowtide.scaling.sizing import spread_if_small
@@ -32,13 +39,14 @@ def type_messages(messages: DataFrame, schema: T.StructType, keys: Sequence[str]
     A body is 'malformed' unless it is one JSON object, has a 'bad_header' without a valid version,
     operation and key, and a 'bad_value' if another member doesn't have its column's type. Nothing is
     coerced: "7" is no integer. Absent members are null, unknown ones ignored; of repeated ones the last counts.
-    Bytes are written in base 64, and arrays may hold nulls.
+    Bytes are written in base 64, and arrays may hold nulls. A number of over 1,000 characters fits no column.
     """
     require_message_types(schema)
     texts, typed = F.col("_texts"), F.col("_typed")
     parsed = (
-        messages.withColumn("_texts", member_texts(F.col(BODY), schema.names))
-        .withColumn("_variants", member_variants(F.col(BODY), schema.names))
+        messages.withColumn("_body", without_long_numbers(F.col(BODY)))
+        .withColumn("_texts", member_texts(F.col("_body"), schema.names))
+        .withColumn("_variants", member_variants(F.col("_body"), schema.names))
         .withColumn("_typed", F.struct(*[_typed_member(field).alias(field.name) for field in schema]))
     )
     header_ok = all_of(typed[name].isNotNull() for name in [FEED_VERSION, FEED_OP, *keys])
@@ -59,6 +67,7 @@ def unknown_members(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     names = F.array_except(members, F.lit([FEED_VERSION, FEED_OP]))
     return (
         spread_if_small(messages, by=MESSAGE_ID)
+        .withColumn(BODY, without_long_numbers(F.col(BODY)))
         .select(TABLE_NAME, "received_at", F.explode(names).alias("field_name"))
         .groupBy(TABLE_NAME, "field_name")
         .agg(

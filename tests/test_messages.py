@@ -70,6 +70,28 @@ def test_messages_are_typed_as_a_strict_json_reader_types_them(spark, ledger_dir
     assert bag(streams.ingest_feed_messages(spark, ledger_dir)) == bag(expected)
 
 
+def test_very_long_numbers_are_ignored_in_unknown_members_and_kept_in_strings(spark):
+    digits = "12" * 600
+    members = [
+        *(f'"extra": {number}' for number in (digits[:1000], digits[:1001], f"-0.{digits}e+5", f"1E{digits}")),
+        *(f'"extra": {invalid}' for invalid in (f"0{digits}", f"{digits}.", f"{digits}-1", f"+{digits}", f'"{digits}')),
+        f'"extra": [{digits}, {{"deeper": {digits}}}], "parent_id": 5',
+        f'"remarks": "\\" {digits} \\\\", "extra": {digits}',
+        f'"remarks": {json.dumps(chr(10) * 50_000)}, "extra": {[0] * 50_000}, "more": {digits}',
+        f'"parent_id": {digits}',
+        f'"tier": {digits}',
+        f'"account_id": {digits}',
+    ]
+    bodies = [f'{{"{HEADER[0]}": 1, "{HEADER[1]}": "U", "account_id": 2, {member}}}' for member in members]
+    schema = StructType.fromDDL(
+        f"{HEADER[0]} bigint, {HEADER[1]} string, account_id bigint, holder_name string, tier string, "
+        "parent_id bigint, balance decimal(14,2), opened_on date, remarks string"
+    )
+    messages = spark.createDataFrame(list(enumerate(bodies)), "message_id bigint, body_json string")
+    typed = type_messages(messages, schema, ["account_id"]).drop("body_json")
+    assert bag(typed) == bag((number, *typed_message(body)) for number, body in enumerate(bodies))
+
+
 def test_ingest_keeps_bad_bodies_and_writes_no_message_twice_after_a_crash(spark, awkward_dir, tmp_path, crash):
     crash(lambda: streams.ingest_feed_messages(spark, awkward_dir, str(tmp_path)))
     messages = select("SELECT message_id, body_json FROM feed_messages WHERE dbtable = 'accounts'", awkward_dir)
