@@ -33,6 +33,8 @@ from rowtide.workspace import materialize
 _LEAST_LOAD = 2048
 # One text in this many also joins a second block of its group, so that a class grows together across blocks.
 _BRIDGE_EVERY = 8
+# A text is known by its least id and by a hash, which parts the texts of an id that many rows have.
+_TEXT_KEY = ["node", "variant"]
 
 
 @dataclass(frozen=True)
@@ -62,31 +64,30 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     class is null and it is no duplicate.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text"))
+    docs = docs.withColumn("variant", F.hash("text"))
     sketches = materialize(
         docs.select(
             "doc_id",
+            "variant",
             F.unhex(F.sha2("text", 256)).alias("digest"),
             F.greatest(F.octet_length("text"), F.lit(_LEAST_LOAD)).alias("load"),
             per_text(partial(_buckets, matching=matching), "array<bigint>", "text").alias("buckets"),
         )
     )
     named = sketches.where(F.col("doc_id").isNotNull())
-    distinct = materialize(
-        named.groupBy("digest").agg(
-            F.min("doc_id").alias("node"), F.first("load").alias("load"), F.first("buckets").alias("buckets")
-        )
-    )
+    of_text = [F.first(name).alias(name) for name in ("variant", "load", "buckets")]
+    distinct = materialize(named.groupBy("digest").agg(F.min("doc_id").alias("node"), *of_text))
     copies = spread_join(named.select("doc_id", "digest"), distinct.select("digest", "node"), ["digest"], ["doc_id"])
 
     members = materialize(_group_members(distinct))
-    maybe_wanted, _ = sift(docs.toDF("node", "text"), members.select("node"))
+    maybe_wanted, _ = sift(docs.withColumnRenamed("doc_id", "node"), members.select(*_TEXT_KEY))
     texts = materialize(maybe_wanted.distinct())
-    by_pivot = Salting.of(members, ["pivot"], spread_by=["node"])
+    by_pivot = Salting.of(members, ["pivot"], spread_by=_TEXT_KEY)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / matching.block_bytes).alias("blocks"))
     members = materialize(by_pivot.join(members, sizes, "inner"))
 
     links = _verified_links(_within_blocks(members), texts, matching).union(copies.select("doc_id", "node"))
-    classes = materialize(connected_components(links))
+    classes = connected_components(links)
     crowded = materialize(_with_labels(members.where("blocks > 1"), classes))
     mergers = connected_components(_verified_links(_between_blocks(crowded, by_pivot, matching), texts, matching))
 
@@ -114,13 +115,13 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 def _group_members(distinct: DataFrame) -> DataFrame:
     """Each text once per group, with a bit in `bands` for every bucket that it shares with the group's pivot."""
-    entries = distinct.select("node", "load", F.posexplode("buckets").alias("band", "bucket"))
+    entries = distinct.select(*_TEXT_KEY, "load", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
     pivots = materialize(buckets.where("size > 1").drop("size"))
     maybe_shared, _ = sift(entries, pivots.select("bucket"))
     return (
-        spread_join(materialize(maybe_shared), pivots, ["bucket"], spread_by=["node"], how="inner")
-        .groupBy("pivot", "node")
+        spread_join(materialize(maybe_shared), pivots, ["bucket"], spread_by=_TEXT_KEY, how="inner")
+        .groupBy("pivot", *_TEXT_KEY)
         .agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"), F.max("load").alias("load"))
     )
 
@@ -130,14 +131,14 @@ def _with_labels(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _block(blocks: Column | str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64("pivot", "node", F.lit(seed)), blocks)
+    return F.pmod(F.xxhash64("pivot", *_TEXT_KEY, F.lit(seed)), blocks)
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block."""
     bridge = F.when(_block(F.lit(_BRIDGE_EVERY), seed=1) == 0, _block("blocks", seed=2))
     tiles = F.array_distinct(F.array_compact(F.array(_block("blocks"), bridge)))
-    return members.select("pivot", F.explode(tiles).alias("tile"), "node", "bands", F.col("node").alias("label"))
+    return members.select("pivot", F.explode(tiles).alias("tile"), *_TEXT_KEY, "bands", F.col("node").alias("label"))
 
 
 def _between_blocks(members: DataFrame, by_pivot: Salting, matching: Matching) -> DataFrame:
@@ -156,7 +157,7 @@ def _between_blocks(members: DataFrame, by_pivot: Salting, matching: Matching) -
         by_pivot.join(members, groups.where(outside > 0), "inner")
         .select("*", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
-        .select("pivot", tile.alias("tile"), "node", "bands", "label")
+        .select("pivot", tile.alias("tile"), *_TEXT_KEY, "bands", "label")
     )
 
 
@@ -164,7 +165,7 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, matching: Matching) -> D
     def verify(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, matching)
 
-    return tiles.join(texts, "node").groupBy("pivot", "tile").applyInArrow(verify, "label bigint, linked bigint")
+    return tiles.join(texts, _TEXT_KEY).groupBy("pivot", "tile").applyInArrow(verify, "label bigint, linked bigint")
 
 
 def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:
