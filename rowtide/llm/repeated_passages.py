@@ -2,8 +2,12 @@
 
 A gear hash rolls over the bytes of a text (Xia and others, "FastCDC", 2016). Of every few consecutive word starts,
 the one with the least hash is a cut. Cuts depend only on the nearby text, so a passage is chunked alike wherever it
-stands, and an insertion disturbs only the chunks around it. Only the chunks' digests are grouped and joined.
-Hashes and digests see just the folded words, so case, punctuation and white space hide no repeat.
+stands, and an insertion disturbs only the chunks around it. Hashes and digests see just the folded words, so case,
+punctuation and white space hide no repeat.
+
+Chunks are short, so that little of a passage stays behind. But in a large corpus nearly every short chunk occurs
+somewhere else. So the digests of consecutive chunks are chained, and a chunk is a duplicate only as part of a run
+that another document has as a whole. Only these digests are grouped and joined.
 """
 
 from __future__ import annotations
@@ -22,29 +26,36 @@ from rowtide.llm.runtime import per_text
 from rowtide.llm.spans import replace_in_texts
 from rowtide.llm.words import Words
 from rowtide.scaling.joins import spread_join
-from rowtide.workspace import materialize
+from rowtide.scaling.sizing import sift
+from rowtide.workspace import materialize, materialize_last
 
 # The hash has 16 bits and shifts by one per byte, so it forgets all but the last 16 bytes.
 _HASH_BYTES = 16
 _GEAR = mix(GOLDEN * np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # Characters from U+3000 on begin with this byte or a greater one. Their scripts use no spaces, so each is a word.
 _IDEOGRAPH_LEAD = 0xE3
+_INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
-_CLEANED = "struct<shared_chars: bigint, spans: array<struct<start: bigint, end: bigint>>, text: string>"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_CLEANED = f"struct<shared_chars: bigint, spans: {_SPANS}, text: string>"
 
 
 @dataclass(frozen=True)
 class Chunking:
     """A chunk has at most `window_words` words, and about half as many on average.
 
-    Repeated chunks count only in unbroken runs of `min_run_words`, so stock phrases and chance matches of a digest
-    are left alone. The chunks that straddle a passage's two ends differ and stay. With the defaults that leaves
-    some 10 words of a passage and hardly ever more than 22, so passages of 50 words are found.
+    Chunks count as repeated only in runs of `min_run_words`, so stock phrases are left alone. The chunks that
+    straddle a passage's two ends differ and stay. With the defaults that leaves some 10 words of a passage and
+    hardly ever more than 22, so passages of 50 words are found.
     """
 
     window_words: int = 10
     min_run_words: int = 28
 
+    def __post_init__(self):
+        if min(self.window_words, self.min_run_words) < 1:
+            raise ValueError("windows and runs must have at least one word")
+
 
 def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """For each row, its text without the passages that a document with a lesser `doc_id` has too.
@@ -52,25 +63,18 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     The result has `doc_id`, `shared_chars` (in passages that any other document has), `removed_chars`, the removed
     `spans` and the remaining `text`. Repeats within one document, or between rows with the same id, don't count.
     Rows without an id take no part and keep their text. A null text stays null.
+
+    Only texts that may share a passage are shuffled and chunked a second time.
     """
-    docs = docs.select("doc_id", "text")
-    digests = per_text(partial(_distinct_digests, chunking=chunking), "array<bigint>", "text")
-    chunked = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", digests.alias("digests")))
-    chunks = chunked.select("doc_id", F.explode("digests").alias("digest"))
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = materialize(holders.where("first < last").drop("last"))
-    marks = (
-        spread_join(chunks, repeated, ["digest"], spread_by=["doc_id"], how="inner")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set(F.when(F.col("doc_id") == F.col("first"), F.col("digest"))).alias("owned"),
-            F.collect_set(F.when(F.col("doc_id") > F.col("first"), F.col("digest"))).alias("copied"),
-        )
-    )
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    marks = materialize_last(docs.sparkSession, partial(_shared_runs, docs, chunking))
+    maybe_marked, unmarked = sift(docs, marks.select("row"))
+
     cleaned = per_text(partial(_clean, chunking=chunking), _CLEANED, "text", F.col("owned"), F.col("copied"))
-    removed = F.aggregate("cleaned.spans", F.lit(0).cast("bigint"), lambda chars, span: chars + span.end - span.start)
+    nothing = F.lit(0).cast("bigint")
+    removed = F.aggregate("cleaned.spans", nothing, lambda chars, span: chars + span.end - span.start)
     return (
-        docs.join(marks, "doc_id", "left")
+        maybe_marked.join(marks, "row", "left")
         .withColumn("cleaned", cleaned)
         .select(
             "doc_id",
@@ -79,6 +83,25 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
             "cleaned.spans",
             F.when(F.size("cleaned.spans") > 0, F.col("cleaned.text")).otherwise(F.col("text")).alias("text"),
         )
+        .union(unmarked.select("doc_id", nothing, nothing, F.array().cast(_SPANS), "text"))
+    )
+
+
+def _shared_runs(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per `row` that shares runs, the digests of those it is the first to have, `owned`, and of the `copied` ones."""
+    digests = per_text(partial(_distinct_digests, chunking=chunking), "array<bigint>", "text")
+    chunked = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "row", digests.alias("digests")))
+    runs = chunked.select("doc_id", "row", F.explode("digests").alias("digest"))
+    holders = runs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = materialize(holders.where("first < last").drop("last"))
+    maybe_repeated, _ = sift(runs, repeated.select("digest"))
+    return (
+        spread_join(maybe_repeated, repeated, ["digest"], spread_by=["row"], how="inner", like=runs)
+        .groupBy("row")
+        .agg(
+            F.collect_set(F.when(F.col("doc_id") == F.col("first"), F.col("digest"))).alias("owned"),
+            F.collect_set(F.when(F.col("doc_id") > F.col("first"), F.col("digest"))).alias("copied"),
+        )
     )
 
 
@@ -95,7 +118,7 @@ class Chunks:
 
         cuts = _window_minima(_hashes_before(letters, places, text_starts), text_starts, window_words)
         borders = np.append(places[cuts], len(letters))
-        self.digests = hash_ranges(letters, borders[:-1], borders[1:]).view(np.int64)
+        self.digests = hash_ranges(letters, borders[:-1], borders[1:])
         self.word_offsets = np.append(cuts, len(places))
 
         first_words = np.searchsorted(letter_offsets, borders[:-1], side="right") - 1
@@ -104,23 +127,49 @@ class Chunks:
         self.starts = np.where(run_starts(self.owners), self.origins[self.owners], starts)
         self.ends = np.minimum(np.append(self.starts, len(self.data))[1:], words.text_offsets[self.owners + 1])
 
-    def among(self, digests: pa.Array) -> np.ndarray:
-        """Whether each chunk's digest is in its own text's list."""
-        listed = digests.flatten().to_numpy() + pc.list_parent_indices(digests).to_numpy()
-        return pc.is_in(pa.array(self.digests + self.owners), pa.array(listed)).to_numpy(zero_copy_only=False)
-
-    def runs(self, marked: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, start and end, in code points, of each unbroken run of marked chunks that has enough words."""
+    def spans(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, start and end, in code points, of each unbroken stretch of marked chunks."""
         firsts = np.flatnonzero(run_starts(marked) | run_starts(self.owners))
         stops = np.append(firsts, len(marked))[1:]
-        counts = marked[firsts] & (self.word_offsets[stops] - self.word_offsets[firsts] >= min_words)
-        firsts, stops = firsts[counts], stops[counts]
+        firsts, stops = firsts[marked[firsts]], stops[marked[firsts]]
         owners = self.owners[firsts]
         places = np.stack([self.origins[owners], self.starts[firsts], self.ends[stops - 1]])
         origin, start, end = code_points(self.data, places)
         return owners, start - origin, end - origin
 
 
+class Runs:
+    """For each chunk of a slice, the shortest runs with enough words that begin and that end with it.
+
+    Any longer run is covered by those of them that lie inside it, so they stand for all runs.
+    """
+
+    def __init__(self, texts: pa.Array, chunking: Chunking):
+        self.chunks = chunks = Chunks(texts, chunking.window_words)
+        words, borders = chunks.word_offsets, np.arange(len(chunks.word_offsets))
+        stops = np.searchsorted(words, words + chunking.min_run_words)
+        other_stops = np.flatnonzero(~np.isin(borders, stops))
+        other_firsts = np.searchsorted(words, words[other_stops] - chunking.min_run_words, side="right") - 1
+        firsts, stops = np.append(borders, other_firsts), np.append(stops, other_stops)
+
+        whole = np.flatnonzero((firsts >= 0) & (stops < len(borders)))
+        whole = whole[chunks.owners[firsts[whole]] == chunks.owners[stops[whole] - 1]]
+        whole = whole[np.argsort(firsts[whole], kind="stable")]
+        self.firsts, self.stops, self.owners = firsts[whole], stops[whole], chunks.owners[firsts[whole]]
+        self.digests = _chained(chunks.digests, self.firsts, self.stops).view(np.int64)
+
+    def among(self, digests: pa.Array) -> np.ndarray:
+        """Whether each run's digest is in its own text's list."""
+        listed = digests.flatten().to_numpy() + pc.list_parent_indices(digests).to_numpy()
+        return pc.is_in(pa.array(self.digests + self.owners), pa.array(listed)).to_numpy(zero_copy_only=False)
+
+    def spans(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, start and end, in code points, of each stretch that marked runs cover."""
+        count_at = partial(np.bincount, minlength=len(self.chunks.word_offsets))
+        depths = np.cumsum(count_at(self.firsts[marked]) - count_at(self.stops[marked]))
+        return self.chunks.spans(depths[:-1] > 0)
+
+
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """After each byte, the value of `hash = (hash << 1) + gear[byte]`, built up by doubling the bytes it covers."""
     hashes, covered = _GEAR.take(data), 1
@@ -153,19 +202,26 @@ def _window_minima(hashes: np.ndarray, text_starts: np.ndarray, window: int) ->
     return np.flatnonzero(is_cut)
 
 
+def _chained(digests: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of digests, from one running sum."""
+    powers, inverse_powers = (np.cumprod(np.full(len(digests), base)) for base in (GOLDEN, _INVERSE_GOLDEN))
+    sums = np.insert(np.cumsum(digests * powers), 0, 0)
+    return (sums[stops] - sums[firsts]) * inverse_powers[firsts]
+
+
 def _distinct_digests(texts: pa.Array, chunking: Chunking) -> pa.Array:
-    chunks = Chunks(texts, chunking.window_words)
-    firsts = np.sort(np.unique(chunks.digests + chunks.owners, return_index=True)[1])
-    return lists(chunks.digests[firsts], chunks.owners[firsts], len(texts))
+    runs = Runs(texts, chunking)
+    firsts = np.sort(np.unique(runs.digests + runs.owners, return_index=True)[1])
+    return lists(runs.digests[firsts], runs.owners[firsts], len(texts))
 
 
 def _clean(texts: pa.Array, owned: pa.Array, copied: pa.Array, chunking: Chunking) -> pa.Array:
     """Only texts that lose something are sent back; the others come out empty."""
-    chunks = Chunks(texts, chunking.window_words)
-    is_copied = chunks.among(copied)
-    sharers, starts, ends = chunks.runs(is_copied | chunks.among(owned), chunking.min_run_words)
+    runs = Runs(texts, chunking)
+    is_copied = runs.among(copied)
+    sharers, starts, ends = runs.spans(is_copied | runs.among(owned))
     shared_chars = np.bincount(sharers, ends - starts, len(texts)).astype(np.int64)
-    losers, starts, ends = chunks.runs(is_copied, chunking.min_run_words)
+    losers, starts, ends = runs.spans(is_copied)
     spans = lists(structs(start=starts, end=ends), losers, len(texts))
     changing = pc.if_else(np.isin(np.arange(len(texts)), losers), texts, "")
     return structs(shared_chars=shared_chars, spans=spans, text=replace_in_texts(changing, spans))

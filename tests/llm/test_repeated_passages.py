@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowtide.llm.repeated_passages import Chunks, gear_hashes, remove_repeated_passages
+from rowtide.llm.repeated_passages import Chunking, Chunks, Runs, gear_hashes, remove_repeated_passages
 from tests.compare import bag
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, texts_of
 
@@ -42,6 +44,22 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(before) - set(after)) <= 8
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 3), max_size=8), min_size=2, max_size=2))
+def test_shortest_runs_cover_the_same_chunks_as_all_shared_runs(phrases):
+    texts = pa.array([" ".join(prose(seed, 9) for seed in own) for own in phrases])
+    runs = Runs(texts, Chunking(window_words=4, min_run_words=7))
+    chunks, long_runs = runs.chunks, ({}, {})
+    for first, stop in combinations(range(len(chunks.word_offsets)), 2):
+        is_long = chunks.word_offsets[stop] - chunks.word_offsets[first] >= 7
+        if is_long and chunks.owners[first] == chunks.owners[stop - 1]:
+            long_runs[chunks.owners[first]].setdefault(tuple(chunks.digests[first:stop]), []).extend(range(first, stop))
+    covered = [chunk for digests, places in long_runs[1].items() if digests in long_runs[0] for chunk in places]
+
+    is_copied = (runs.owners == 1) & np.isin(runs.digests, runs.digests[runs.owners == 0])
+    assert np.array_equal(runs.spans(is_copied), chunks.spans(np.isin(np.arange(len(chunks.digests)), covered)))
+
+
 def test_planted_passages_stay_only_in_their_first_document(spark):
     passages = [prose(5000 + n, 51) for n in range(100)] + [prose(4000, 120)] * 50
     planted = {n: (prose(n, 5 + n % 40), passages[n % 150], prose(1000 + n, 30)) for n in range(300)}
@@ -61,6 +79,13 @@ def test_planted_passages_stay_only_in_their_first_document(spark):
             assert len(head) - 20 <= start and end <= len(text) - len(tail) + 20
 
 
+def test_a_text_stays_if_others_have_all_its_phrases_but_none_of_its_passages(spark):
+    words = prose(8, 120).split()
+    rows = [*((n, " ".join(words[n : n + 27])) for n in range(len(words))), (1000, " ".join(words))]
+    result = remove_repeated_passages(documents(spark, rows))
+    assert bag(result.select("doc_id", "text", "shared_chars")) == bag((*row, 0) for row in rows)
+
+
 def test_odd_rows(spark):
     twice, unspaced = prose(7, 100) * 2, "".join(chr(0x4E00 + n * n % 997) for n in range(80))
     copies = [(9010, LONG_TEXT), (9011, twice.replace(" ", " -\n").replace("a", "A")), (9012, unspaced)]
