@@ -27,7 +27,7 @@ from rowtide.llm.words import Words
 from rowtide.operators.components import connected_components
 from rowtide.scaling.joins import Salting, spread_join
 from rowtide.scaling.sizing import sift
-from rowtide.workspace import materialize
+from rowtide.workspace import materialize, materialize_last
 
 # A text takes at least this much of a block, which bounds the number of texts in one.
 _LEAST_LOAD = 2048
@@ -103,8 +103,12 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
     Rows without an id all stay. Only rows that may be duplicates or have a repeated id are shuffled.
     """
-    ids = near_duplicate_classes(docs, matching).dropna().groupBy("doc_id", "is_duplicate").count()
-    affected = materialize(ids.where("is_duplicate OR count > 1"))
+
+    def affected_ids() -> DataFrame:
+        ids = near_duplicate_classes(docs, matching).dropna().groupBy("doc_id", "is_duplicate").count()
+        return ids.where("is_duplicate OR count > 1")
+
+    affected = materialize_last(docs.sparkSession, affected_ids)
     has_id = F.col("doc_id").isNotNull()
     wrapped = docs.where(has_id).select(F.col("doc_id").cast("bigint"), F.struct("*").alias("doc"))
     maybe_affected, unaffected = sift(wrapped, affected.select("doc_id"))
