@@ -68,18 +68,24 @@ class SecretLedger:
         return clean.select("doc.*").union(with_text(found, replace_spans(F.col("doc.text"), F.col("secrets"), mask)))
 
     def _update(self, versions: DataFrame, blobs: DataFrame) -> None:
-        """Run each rule over the `blobs` of `versions` that its present version hasn't seen."""
+        """Run each rule over the `blobs` of `versions` that its present version hasn't seen.
+
+        A new blob that only one row has is scanned where it lies, so its text needs no shuffle.
+        """
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        unseen = F.coalesce(F.array_except(self._versions, "seen"), self._versions)
-        due = blobs.distinct().join(seen, "blob", "left").select("blob", unseen.alias("rules"))
-        due = materialize(due.where(F.size("rules") > 0))
+        unseen = F.coalesce(F.array_except(self._versions, "seen"), self._versions).alias("rules")
+        is_single = ((F.col("count") == 1) & F.col("seen").isNull()).alias("is_single")
+        states = materialize(blobs.groupBy("blob").count().join(seen, "blob", "left").select("blob", unseen, is_single))
+        due = states.where(F.size("rules") > 0).drop("is_single")
         if due.isEmpty():
             return
-        contents = narrowed_to(versions.select(_blob(), "text"), due.select("blob")).dropDuplicates(["blob"])
+        contents = narrowed_to(versions.select(_blob(), "text"), due.select("blob"))
+        others, singles = sift(contents, states.where("NOT is_single").select("blob"))
+        once = singles.withColumn("rules", self._versions).union(others.dropDuplicates(["blob"]).join(due, "blob"))
         findings = per_text(partial(scan_texts, rules=self.rules), FINDINGS, "text", F.col("rules"))
         with self._folder.temporary() as work:
             draft = work / "entries"
-            contents.join(due, "blob").select("blob", "rules", findings.alias("findings")).write.parquet(draft.path)
+            once.select("blob", "rules", findings.alias("findings")).write.parquet(draft.path)
             draft.publish_as(self._folder / f"{_SCAN}={max(self._folder.numbers(_SCAN), default=0) + 1}")
 
     def _secrets_by_blob(self) -> DataFrame:
