@@ -39,7 +39,7 @@ def write_archives(
     the one with the least `page_id` is a response and the others are revisits of it. Rows that tie for the least id,
     and rows without an id, are responses. A null URL is written as "about:blank". `level` is that of gzip.
 
-    Each task streams one package, and gives it its name only when it is complete.
+    Each task streams one package, which joins the others only when it is complete. So a lost task leaves nothing.
     """
     spark = pages.sparkSession
     target = Folder(spark, path)
@@ -47,8 +47,9 @@ def write_archives(
         raise FileExistsError(path)
     ship_package(spark.sparkContext)
     records = _with_originals(pages, min_revisit_bytes).withColumn("partition", F.spark_partition_id())
-    with target.parent.temporary() as draft:
-        write = partial(_write_package, draft.qualified_path, (captured_at or datetime.now()).astimezone(UTC), level)
+    captured_at = (captured_at or datetime.now()).astimezone(UTC)
+    with target.parent.temporary() as attempts, target.parent.temporary() as draft:
+        write = partial(_write_package, attempts.qualified_path, draft.qualified_path, captured_at, level)
         records.mapInArrow(write, "package string").write.format("noop").mode("append").save()
         draft.publish_as(target)
 
@@ -69,13 +70,13 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _write_package(
-    folder: str, captured_at: datetime, level: int, batches: Iterator[pa.RecordBatch]
+    attempts: str, folder: str, captured_at: datetime, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for rows in slices(batch["payload"]) for page in batch[rows].to_pylist())
     if (first := next(pages, None)) is None:
         return
-    file_system, folder = locate(folder)
-    attempt, name = f"{folder}/_attempt-{uuid.uuid4().hex}", f"{folder}/part-{first['partition']:05}.wacz"
+    file_system, attempt = locate(f"{attempts}/{uuid.uuid4().hex}")
+    _, name = locate(f"{folder}/part-{first['partition']:05}.wacz")
     date, index, page_list = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}", [], []
     timestamp = re.sub(r"\D", "", date)
 
