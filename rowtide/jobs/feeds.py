@@ -12,8 +12,11 @@ from rowtide.workspace import new_path
 
 
 def enriched_feed(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
-    """Every changed account with its newest operation and the columns that it has now."""
-    return feed.change_feed(ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir), start)
+    """Every changed account with its newest operation and the columns that it has now.
+
+    The whole log names nearly every account, so only a later `start` filters the table by the changed keys.
+    """
+    return feed.change_feed(ACCOUNTS.log(spark, data_dir), ACCOUNTS.table(spark, data_dir), start, key_filter=start > 0)
 
 
 def enriched_feed_composite(spark: SparkSession, data_dir: str, start: int = SYNC_VERSION) -> DataFrame:

@@ -98,15 +98,24 @@ def attach_rows(changes: DataFrame, table: DataFrame, keys: Sequence[str], flag_
 
 
 def change_feed(
-    log: ChangeLog, table: DataFrame, start: int = 0, end: int | None = None, flag_rows: bool = False
+    log: ChangeLog,
+    table: DataFrame,
+    start: int = 0,
+    end: int | None = None,
+    flag_rows: bool = False,
+    key_filter: bool = True,
 ) -> DataFrame:
     """The feed of a version range: `newest_changes` with the columns of `attach_rows`.
 
     Values come from `table`, never from the log, so they may be newer than the row's version. Over a
     streaming log the result is a stream too, to be written in update mode.
+
+    The `key_filter` keeps a large table's unchanged rows out of the shuffle, at the cost of two more passes over
+    the range's keys. Turn it off where most rows have changed. The result is the same.
     """
     require_columns(table.columns, log.keys, "the tracked table")
-    return attach_rows(newest_changes(log, start, end), lookup_side(table, log, start, end), log.keys, flag_rows)
+    current = lookup_side(table, log, start, end) if key_filter else table
+    return attach_rows(newest_changes(log, start, end), current, log.keys, flag_rows)
 
 
 def deleted_rows(log: ChangeLog, table: DataFrame, start: int = 0) -> DataFrame:

@@ -106,6 +106,13 @@ def test_a_merge_fits_one_key_filter_for_the_table_and_the_replica(spark, awkwar
     assert fitting.call_count == 1
 
 
+def test_the_feed_of_a_whole_log_spends_no_pass_on_a_key_filter(plan, large_tables, monkeypatch):
+    fitting = Mock(wraps=BloomLayout.fitting)
+    monkeypatch.setattr(BloomLayout, "fitting", fitting)
+    assert plan("enriched_feed").count("/account_changes.parquet") == 1
+    assert not fitting.called
+
+
 def test_messages_are_shuffled_before_parsing_only_if_they_are_few(plan, monkeypatch):
     assert "REPARTITION" in plan("schema_drift_report")
     monkeypatch.setattr(sizing, "ROW_GROUP_BYTES", 1)
