@@ -187,7 +187,11 @@ def _hashes_before(letters: np.ndarray, places: np.ndarray, text_starts: np.ndar
 
 
 def _window_minima(hashes: np.ndarray, text_starts: np.ndarray, window: int) -> np.ndarray:
-    """The words that start a text, and those with the least hash of `window` consecutive words within a text."""
+    """The words that start a text, and those with the least hash of `window` consecutive words within a text.
+
+    The first of equal hashes wins. So one word said over and over is cut at every word, and such stretches have the
+    same runs whatever their lengths.
+    """
     least = (hashes.astype(np.int64) + 1) << 32 | np.arange(len(hashes))
     least[text_starts] = text_starts
     covered = 1
@@ -196,8 +200,6 @@ def _window_minima(hashes: np.ndarray, text_starts: np.ndarray, window: int) ->
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     is_cut = np.zeros(len(hashes), bool)
     is_cut[least & 0xFFFFFFFF] = True
-    # One word said over and over has one hash, and stays in one chunk.
-    is_cut &= run_starts(hashes)
     is_cut[text_starts] = True
     return np.flatnonzero(is_cut)
 

@@ -86,10 +86,26 @@ def test_a_text_stays_if_others_have_all_its_phrases_but_none_of_its_passages(sp
     assert bag(result.select("doc_id", "text", "shared_chars")) == bag((*row, 0) for row in rows)
 
 
+def test_chunks_stay_short_where_one_word_is_repeated():
+    (chunks,) = chunks_of(f"{prose(1, 20)} {'of ' * 150}{prose(2, 20)}")
+    assert max(len(chunk.split()) for chunk in chunks) <= 6
+
+
+def test_one_repeated_word_is_matched_at_any_length(spark):
+    # These junk texts are made up for the test.
+    texts = [f"{prose(n, 40)} {'of ' * count}{prose(10 + n, 40)}" for n, count in enumerate([60, 150, 55])]
+    first, *later = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+    assert first.text == texts[0] and first.shared_chars > 0
+    for row in later:
+        assert len(row.spans) == 1 and row.text.split().count("of") <= 22
+        assert row.text.startswith(prose(row.doc_id, 40)) and row.text.endswith(prose(10 + row.doc_id, 40))
+
+
 def test_odd_rows(spark):
     twice, unspaced = prose(7, 100) * 2, "".join(chr(0x4E00 + n * n % 997) for n in range(80))
     copies = [(9010, LONG_TEXT), (9011, twice.replace(" ", " -\n").replace("a", "A")), (9012, unspaced)]
-    untouched = [*ODD_ROWS, (1, twice), (None, twice), (2, "spam " * 50), (3, "spam " * 70 + "ham"), (4, unspaced)]
-    result = remove_repeated_passages(documents(spark, [*untouched, *copies]))
-    assert texts_of(result) == bag([*untouched, (9010, ""), (9011, ""), (9012, "")])
+    untouched = [*ODD_ROWS, (1, twice), (None, twice), (2, "spam " * 50), (4, unspaced)]
+    result = remove_repeated_passages(documents(spark, [*untouched, *copies, (3, "spam " * 70 + "ham")]))
+    assert texts_of(result) == bag([*untouched, (9010, ""), (9011, ""), (9012, ""), (3, "spam " * 9 + "ham")])
     assert remove_repeated_passages(documents(spark, [])).collect() == []
