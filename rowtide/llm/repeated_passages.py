@@ -31,6 +31,8 @@ from rowtide.workspace import materialize, materialize_last
 
 # The hash has 16 bits and shifts by one per byte, so it forgets all but the last 16 bytes.
 _HASH_BYTES = 16
+# Those bytes can be as many words. Cuts heed only the last few, or a passage's context would reach far into it.
+_HASH_WORDS = 3
 _GEAR = mix(GOLDEN * np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 # Characters from U+3000 on begin with this byte or a greater one. Their scripts use no spaces, so each is a word.
 _IDEOGRAPH_LEAD = 0xE3
@@ -45,8 +47,8 @@ class Chunking:
     """A chunk has at most `window_words` words, and about half as many on average.
 
     Chunks count as repeated only in runs of `min_run_words`, so stock phrases are left alone. The chunks that
-    straddle a passage's two ends differ and stay. With the defaults that leaves some 10 words of a passage and
-    hardly ever more than 22, so passages of 50 words are found.
+    straddle a passage's two ends differ and stay. They hold at most `2 * window_words + 2` of its words, however
+    short those are. With the defaults that is some 10 words and never more than 22, so every passage of 50 is found.
     """
 
     window_words: int = 10
@@ -180,9 +182,10 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _hashes_before(letters: np.ndarray, places: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The hash that has rolled up to each place, less what it still holds of the text before."""
+    """The hash that has rolled up to each place, less what it holds beyond the last few words of the same text."""
     rolled = np.insert(gear_hashes(letters), 0, 0)
-    origins = np.repeat(places[text_starts], np.diff(text_starts, append=len(places)))
+    first_words = np.repeat(text_starts, np.diff(text_starts, append=len(places)))
+    origins = places[np.maximum(first_words, np.arange(len(places)) - _HASH_WORDS)]
     return (rolled[places] - (rolled[origins] << np.minimum(places - origins, _HASH_BYTES))).astype(np.uint16)
 
 

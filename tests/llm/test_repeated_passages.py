@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -102,6 +104,22 @@ def test_one_repeated_word_is_matched_at_any_length(spark):
         assert row.text.startswith(prose(row.doc_id, 40)) and row.text.endswith(prose(10 + row.doc_id, 40))
 
 
+@pytest.mark.parametrize(("letters", "width"), [("0123456789", 1), ("01", 1), ("abcdefgh", 2), ("日本語文字", 1)])
+@pytest.mark.parametrize("length", [50, 51])
+def test_every_long_passage_of_very_short_words_is_found(letters, width, length):
+    dice = random.Random(0)
+
+    def words(count: int) -> list[str]:
+        return ["".join(dice.choices(letters, k=width)) for _ in range(count)]
+
+    for _ in range(300):
+        passage, heads = words(length), [words(dice.randrange(30)) for _ in range(2)]
+        runs = Runs(pa.array([" ".join(head + passage + words(dice.randrange(30))) for head in heads]), Chunking())
+        _, starts, ends = runs.spans((runs.owners == 1) & np.isin(runs.digests, runs.digests[runs.owners == 0]))
+        places = (width + 1) * (len(heads[1]) + np.arange(length))
+        assert sum(not any((starts <= place) & (place < ends)) for place in places) <= 22
+
+
 def test_odd_rows(spark):
     twice, unspaced = prose(7, 100) * 2, "".join(chr(0x4E00 + n * n % 997) for n in range(80))
     copies = [(9010, LONG_TEXT), (9011, twice.replace(" ", " -\n").replace("a", "A")), (9012, unspaced)]
