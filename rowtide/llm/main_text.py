@@ -78,9 +78,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
-def article_text(lines: Lines, shared: set[int]) -> str:
-    """What is left of a page without its furniture and the lines at the places `shared`."""
+def article_text(lines: Lines, shared: set[int], has_partner: bool = False) -> str:
+    """What is left of a page without its furniture and the lines at the places `shared`.
+
+    A partner settles what is template, even if it shares no line. Only without one is the article's extent guessed.
+    """
     own = _own_places(lines, shared)
+    kept = {*own, *_shared_prose(lines, own, shared)} if shared or has_partner else _likely_article(lines, own)
+    return " ".join(lines.texts[place] for place in sorted(kept))
+
+
+def _shared_prose(lines: Lines, own: list[int], shared: set[int]) -> Iterator[int]:
+    """The shared paragraphs that are no template: those in a declared article, or amid the own lines of an area."""
+    firsts, lasts = ({lines.areas[place]: place for place in places} for places in (reversed(own), own))
+    for place in shared:
+        area = lines.areas[place]
+        is_prose = area in firsts and lines.roles[place] in (Role.PROSE, Role.HEADLINE)
+        if is_prose and (area > 0 or firsts[area] < place < lasts[area]):
+            yield place
+
+
+def _likely_article(lines: Lines, own: list[int]) -> set[int]:
+    """The places of the article, as far as the markup alone tells it from the template."""
     weights = Counter()
     for place in own:
         weights[lines.areas[place]] += len(lines.texts[place])
@@ -88,22 +107,23 @@ def article_text(lines: Lines, shared: set[int]) -> str:
     body = max(weights, key=lambda area: (area > 0, weights[area]), default=0)
     kept = {place for place in own if lines.areas[place] == body}
     if not kept:
-        return ""
+        return kept
 
     # Where no article is declared, the headline's element stands for it if that holds a good part of the text.
+    # If more text follows than it holds, it is only the lead.
     headed = kept.intersection(range(*lines.headed))
     beneath_headline = sum(len(lines.texts[place]) for place in headed if lines.roles[place] != Role.HEADLINE)
-    if body <= 0 and beneath_headline >= _HEADED_SHARE * weights[body]:
+    is_lead = beneath_headline < sum(len(lines.texts[place]) for place in kept if place >= lines.headed[1])
+    if body <= 0 and not is_lead and beneath_headline >= _HEADED_SHARE * weights[body]:
         kept = headed
 
-    first, last = min(kept), max(kept)
-    for place in shared:
-        is_prose = lines.areas[place] == body and lines.roles[place] in (Role.PROSE, Role.HEADLINE)
-        if is_prose and (body > 0 or first < place < last):
-            kept.add(place)
+    first = min(kept)
     if all(lines.roles[place] != Role.HEADLINE for place in kept):
         kept.update([place for place in own if place < first and lines.roles[place] == Role.HEADLINE][-1:])
-    return " ".join(lines.texts[place] for place in sorted(kept))
+    # An article can be spread over several regions.
+    if body < 0:
+        kept.update(place for place in own if lines.areas[place] < 0)
+    return kept
 
 
 def _own_places(lines: Lines, shared: set[int]) -> list[int]:
@@ -140,7 +160,8 @@ def _extract(page: _Page, neighbours: list[_Page | None]) -> tuple:
     for partner in sorted(same_host, key=nearness, reverse=True):
         shared = shared_places(page.lines.texts, partner.lines.texts)
         if not _is_copy(page, partner, shared):
-            return page.page_id, page.url, article_text(page.lines, shared), partner.page_id, len(shared)
+            text = article_text(page.lines, shared, has_partner=True)
+            return page.page_id, page.url, text, partner.page_id, len(shared)
     return page.page_id, page.url, article_text(page.lines, set()), None, 0
 
 

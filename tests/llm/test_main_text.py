@@ -82,6 +82,32 @@ def test_differencing_removes_each_sections_unmarked_template(spark):
     assert result.where("page_id = 7").first().text.count("Home | Archive") == 1
 
 
+@pytest.mark.parametrize("template", ["<p>Welcome</p>{}<p>All rights kept</p>", "{}"], ids=["template", "bare"])
+@pytest.mark.parametrize("block", ["div", "div class=story-part", "article"])
+def test_a_page_with_a_partner_keeps_all_parts_of_its_article(spark, template, block):
+    rows, expected, end = [], [], f"</{block.split()[0]}>"
+    for number, lengths in enumerate([(3, 40, 70, 4), (3, 70, 40, 4)]):
+        head, lead, rest, last = parts = [prose(10 * number + part, words) for part, words in enumerate(lengths)]
+        advert = f"<div class=ad>Offer {number}</div>"
+        body = f"<{block}><h1>{head}</h1><p>{lead}</p>{end}{advert}<{block}><p>{rest}</p>{end}<p>{last}</p>"
+        rows.append((number, f"http://a.example/{number}", template.format(body)))
+        expected.append((number, flat(" ".join(parts)), 1 - number))
+    assert bag(extract_main_text(pages(spark, rows)).select("page_id", "text", "partner_id")) == bag(expected)
+
+
+def test_shared_paragraphs_stay_amid_each_part_of_an_article():
+    part = "<div class=story-part><p>Read on<p>{}<p>A quote<p>{}</div>"
+    lines = page_lines(part.format("One", "Two") + part.format("Three", "Four"))
+    assert article_text(lines, {0, 2, 4, 6}) == "One A quote Two Three A quote Four"
+
+
+@pytest.mark.parametrize(("block", "chars"), [("div", 700), ("div class=story-part", 700), ("div class=story", 100)])
+def test_a_page_without_a_partner_keeps_its_lead_and_its_body(block, chars):
+    lead, body = "a" * 400, "b" * chars
+    page = f"<{block}><h1>T</h1><p>{lead}</p></div><{block}><p>{body}</p></div>"
+    assert article_text(page_lines(page), set()) == f"T {lead} {body}"
+
+
 def test_odd_pages(spark):
     first, second = unmarked_page("news", ["First story"]), unmarked_page("news", ["Second story"])
     quoting = "<article><h1>{}</h1><p>A well-known quote.</p><div class=x>Tell a friend</div></article>"
