@@ -13,14 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowtide.llm.arrays import byte_ranges, utf8
 
 # Fragments are looked up once per slice, so larger slices than usual pay off.
 FRAGMENT_SLICE_BYTES = 4 << 20
-# A cache of this many fragments of at most this many characters takes about 80 MB.
-_CACHE_ENTRIES = 500_000
+# A cache stays in its worker, so it is bounded in bytes. These hold about half a million words with their ids.
+_CACHE_BYTES = 20 << 20
 _CACHED_CHARACTERS = 48
 
 _LATIN_LETTERS = "".join(char for char in map(chr, range(0x100)) if char.isalpha())
@@ -102,24 +103,38 @@ class WordSplitter:
         return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
 
 
-class FragmentCache(dict):
-    """Remembers what `compute` gives for short fragments, and starts afresh when it is full."""
+class FragmentCache:
+    """Remembers what `compute` gives for short fragments, and starts afresh when it is full.
 
-    def __init__(self, compute: Callable[[str], object], kind: pa.DataType):
-        super().__init__()
-        self._compute, self._kind = compute, kind
+    Fragments and values are two Arrow arrays. As Python objects they would take several times the memory.
+    """
 
-    def __missing__(self, fragment: str):
-        value = self._compute(fragment)
-        if len(fragment) <= _CACHED_CHARACTERS:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[fragment] = value
-        return value
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType):
+        self._compute = compute
+        self._fragments, self._values = pa.array([], pa.large_string()), pa.array([], kind)
 
     def of_texts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of all fragments of the texts, and the offsets of each text's values."""
         fragments, offsets = cut_fragments(texts)
-        coded = fragments.dictionary_encode()
-        values = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        return pa.array(values, self._kind).take(coded.indices), offsets
+        fragments = fragments.dictionary_encode()
+        return self._of_distinct(fragments.dictionary).take(fragments.indices), offsets
+
+    def _of_distinct(self, fragments: pa.Array) -> pa.Array:
+        # Searching the slice for the cache's fragments needs a hash table of the slice only.
+        places = pc.index_in(self._fragments, fragments)
+        known, known_values = places.drop_null().to_numpy(), self._values.filter(places.is_valid())
+        new = np.delete(np.arange(len(fragments)), known)
+        new_fragments = fragments.take(new)
+        new_values = pa.array(list(map(self._compute, new_fragments.to_numpy(zero_copy_only=False))), self._values.type)
+        self._remember(new_fragments, new_values)
+        return pa.concat_arrays([known_values, new_values]).take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, fragments: pa.Array, values: pa.Array) -> None:
+        is_short = pc.less_equal(pc.utf8_length(fragments), _CACHED_CHARACTERS)
+        fragments, values = fragments.filter(is_short), values.filter(is_short)
+        room = _CACHE_BYTES - fragments.nbytes - values.nbytes
+        if self._fragments.nbytes + self._values.nbytes <= room:
+            self._fragments = pa.concat_arrays([self._fragments, fragments])
+            self._values = pa.concat_arrays([self._values, values])
+        elif room >= 0:
+            self._fragments, self._values = fragments, values

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.arrays import byte_ranges, expand, flat_bytes, offsets_of
 from rowtide.llm.fragments import FRAGMENT_SLICE_BYTES, FragmentCache, WordSplitter, load_tokenizer, read_tokenizer
-from rowtide.llm.runtime import plain_text, ship_package, slices
+from rowtide.llm.runtime import plain_text, release_free_memory, ship_package, slices
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 _ID_BYTES = 4
@@ -125,13 +125,23 @@ def _pack_partition(
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
+    first_id = first["partition"][0].as_py() << _COUNTER_BITS
+    # Only an iterator holds the first batch, so that it is freed like the others once it is cut.
+    batches = chain(iter([first]), batches)
+    del first
     pieces = (
         _cut_pieces(batch[rows], _cached_ids(tokenizer.value), capacity, end_id)
-        for batch in chain([first], batches)
+        for batch in batches
         for rows in slices(batch["text"], FRAGMENT_SLICE_BYTES)
     )
-    next_id = first["partition"][0].as_py() << _COUNTER_BITS
-    for pool in _pools(pieces, capacity, pool_tokens):
+    yield from _placed(_pools(pieces, capacity, pool_tokens), capacity, first_id)
+    release_free_memory()
+
+
+def _placed(pools: Iterator[pa.Table], capacity: int, next_id: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of each pool with their places, in sequences that are numbered from `next_id`."""
+    for pool in pools:
+        release_free_memory()
         if len(pool):
             sequences, offsets = place_pieces(pool["length"].to_numpy(), capacity)
             placed = pool.append_column("sequence_id", [next_id + sequences]).append_column("offset", [offsets])

@@ -51,6 +51,13 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_free_memory() -> None:
+    """Hand freed pages back to the system. Allocators keep them, and Spark keeps the worker for later jobs."""
+    pa.default_memory_pool().release_unused()
+    # This pool is the C library's heap, which NumPy uses too.
+    pa.system_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
 def ship_package(context: SparkContext) -> None:
     """Send the library's source to the executors, once per application, so that they needn't have it installed."""
