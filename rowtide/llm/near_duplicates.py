@@ -33,8 +33,9 @@ from rowtide.workspace import materialize, materialize_last
 _LEAST_LOAD = 2048
 # One text in this many also joins a second block of its group, so that a class grows together across blocks.
 _BRIDGE_EVERY = 8
-# A text is known by its least id and by a hash, which parts the texts of an id that many rows have.
+# A text is known by its least id and by a 64-bit hash, which parts the texts of an id that many rows have.
 _TEXT_KEY = ["node", "variant"]
+_MEMBER_KEY = ["pivot", *_TEXT_KEY]
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     class is null and it is no duplicate.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), plain_text("text").alias("text"))
-    docs = docs.withColumn("variant", F.hash("text"))
+    docs = docs.withColumn("variant", F.xxhash64("text"))
     sketches = materialize(
         docs.select(
             "doc_id",
@@ -81,15 +82,18 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
 
     members = materialize(_group_members(distinct))
     maybe_wanted, _ = sift(docs.withColumnRenamed("doc_id", "node"), members.select(*_TEXT_KEY))
-    texts = materialize(maybe_wanted.distinct())
+    # Repeated rows are dropped by the key of the join below, so that one shuffle and sort of the texts serves both.
+    texts = maybe_wanted.dropDuplicates(_TEXT_KEY)
     by_pivot = Salting.of(members, ["pivot"], spread_by=_TEXT_KEY)
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load") / matching.block_bytes).alias("blocks"))
-    members = materialize(by_pivot.join(members, sizes, "inner"))
+    members = materialize(by_pivot.join(members, sizes, "inner").join(texts, _TEXT_KEY))
 
-    links = _verified_links(_within_blocks(members), texts, matching).union(copies.select("doc_id", "node"))
+    links = _verified_links(_within_blocks(members), matching).union(copies.select("doc_id", "node"))
     classes = connected_components(links)
-    crowded = materialize(_with_labels(members.where("blocks > 1"), classes))
-    mergers = connected_components(_verified_links(_between_blocks(crowded, by_pivot, matching), texts, matching))
+    crowded = members.where("blocks > 1")
+    tiles = _between_blocks(materialize(_with_labels(crowded.drop("text"), classes)), by_pivot, matching)
+    tiles = tiles.join(crowded.select(*_MEMBER_KEY, "text"), _MEMBER_KEY)
+    mergers = connected_components(_verified_links(tiles, matching))
 
     labelled = _with_labels(sketches.select(F.col("doc_id").alias("node")), classes)
     sampled = classes.toDF("node", "label")
@@ -142,7 +146,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block."""
     bridge = F.when(_block(F.lit(_BRIDGE_EVERY), seed=1) == 0, _block("blocks", seed=2))
     tiles = F.array_distinct(F.array_compact(F.array(_block("blocks"), bridge)))
-    return members.select("pivot", F.explode(tiles).alias("tile"), *_TEXT_KEY, "bands", F.col("node").alias("label"))
+    return members.select("pivot", F.explode(tiles).alias("tile"), "bands", F.col("node").alias("label"), "text")
 
 
 def _between_blocks(members: DataFrame, by_pivot: Salting, matching: Matching) -> DataFrame:
@@ -165,11 +169,11 @@ def _between_blocks(members: DataFrame, by_pivot: Salting, matching: Matching) -
     )
 
 
-def _verified_links(tiles: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+def _verified_links(tiles: DataFrame, matching: Matching) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, matching)
 
-    return tiles.join(texts, _TEXT_KEY).groupBy("pivot", "tile").applyInArrow(verify, "label bigint, linked bigint")
+    return tiles.groupBy("pivot", "tile").applyInArrow(verify, "label bigint, linked bigint")
 
 
 def _buckets(texts: pa.Array, matching: Matching) -> pa.Array:

@@ -76,6 +76,13 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_joins(configure):
+    """Makes Spark fix its plans beforehand, and join as if no table were small enough to broadcast."""
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
 def large_tables(monkeypatch):
     """Makes the library plan for every table as it would for a very large one."""
