commit_sizes: count and join ordinary commits in one shuffle

Symptom: Profiling commits wrote and read 57 MB of shuffle for 0.06 GB of tables, of which it needs only a few narrow columns.
Evidence: Dropping copies scattered each commit over all partitions (2.6 million rows, 40 MB), so counting by version had to shuffle 1.4 million rows again (12 MB).
Fix: Shuffle changes once by version, count the distinct ones by rank, and join the commit records in the same stage; commits too large for one task are still spread out as before. unusual_commits shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 223 -> 244 s, shuffle 0.68 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 336 -> 106 MB; at 6 GB of input CPU 642 -> 467 s, shuffle 4.21 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.91 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 604 -> 143 MB; with hot keys, at 1 GB of input CPU 223 -> 250 s, shuffle 0.67 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.32 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 336 -> 106 MB.

@@ -11,6 +11,8 @@ from rowtide.functions.clock import micros_between
 from rowtide.functions.columns import union_all
 from rowtide.model import COMMITTED_AT, DEFAULT_MAX_CHANGES, DELETE, LANDED_AT, OP, SEQ, VERSION, WRITER, ChangeLog
 from rowtide.scaling.joins import spread_join
+from rowtide.scaling.sampling import heavy_groups
+from rowtide.scaling.sizing import spread_fully
 from rowtide.workspace import materialize
 
 LANDED_DAY = "landed_day"
@@ -22,17 +24,25 @@ _PERCENTILE_ACCURACY = 2_000
 
 
 def commit_profiles(logs: Iterable[ChangeLog], commits: DataFrame) -> DataFrame:
-    """One row per version in any log: its `changes`, its `deletes`, and its commit record if there is one."""
+    """One row per version in any log: its `changes`, its `deletes`, and its commit record if there is one.
+
+    One shuffle by version serves to count the ordinary commits and to join them. Only the changes of a commit that
+    is too large for one task are dealt out singly, and their counts shuffled again.
+    """
     changes = union_all(
         log.rows.select(F.lit(number).alias("_log"), VERSION, SEQ, (F.col(OP) == DELETE).alias("_deletes"))
         for number, log in enumerate(logs)
     )
-    return (
-        changes.distinct()
+    records, is_heavy = commits.select(VERSION, COMMITTED_AT, WRITER), _in_heavy_commit(changes)
+    ordinary = _counted_by_rank(changes.where(~is_heavy)).join(records, VERSION, "left")
+    heavy = (
+        changes.where(is_heavy)
+        .distinct()
         .groupBy(VERSION)
         .agg(F.count("*").alias("changes"), F.count_if("_deletes").alias("deletes"))
-        .join(commits.select(VERSION, COMMITTED_AT, WRITER), VERSION, "left")
+        .join(records.where(is_heavy), VERSION, "left")
     )
+    return ordinary.unionByName(heavy)
 
 
 def commit_size_summary(logs: Iterable[ChangeLog], commits: DataFrame, cap: int = DEFAULT_MAX_CHANGES) -> DataFrame:
@@ -128,5 +138,29 @@ def landing_lag(log: ChangeLog, commits: DataFrame) -> DataFrame:
     )
 
 
+def _in_heavy_commit(changes: DataFrame) -> Column:
+    """A condition that is never null. It lists the versions, so that a scan for them can skip other row groups."""
+    heavy = {version for sampled in heavy_groups(changes, [VERSION], [VERSION]).values() for (version,) in sampled}
+    is_listed = F.col(VERSION).isNotNull() & F.col(VERSION).isin(heavy - {None})
+    return is_listed | F.col(VERSION).isNull() if None in heavy else is_listed
+
+
+def _counted_by_rank(changes: DataFrame) -> DataFrame:
+    """Copies share a dense rank, so a commit's last rank is its size. Deletes rank first, and are counted likewise."""
+    in_commit = Window.partitionBy(VERSION).orderBy(F.desc("_deletes"), "_log", SEQ)
+    last_delete = F.max(F.when(F.col("_deletes"), F.col("changes"))).over(in_commit)
+    ranks = {
+        "changes": F.dense_rank().over(in_commit).cast("bigint"),
+        "_is_last": F.lead("_log").over(in_commit).isNull(),
+    }
+    return (
+        spread_fully(changes, VERSION)
+        .withColumns(ranks)
+        .withColumn("deletes", F.coalesce(last_delete, F.lit(0)))
+        .where("_is_last")
+        .select(VERSION, "changes", "deletes")
+    )
+
+
 def _landed_day() -> Column:
     return F.col(LANDED_AT).cast("date").alias(LANDED_DAY)

@@ -93,6 +93,14 @@ def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(by) if planned_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
+def spread_fully(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle `rows` into all of the session's shuffle partitions.
+
+    Left to itself, Spark merges partitions by compressed size, which gives one task very many narrow rows to sort.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def _hash_alike(table: DataFrame, keys: DataFrame) -> bool:
     """Keys that are equal only after a cast, or under a collation, have different hashes."""
     return set(keys.dtypes) <= set(table.dtypes) and not any("collate" in kind for _, kind in keys.dtypes)

@@ -10,6 +10,11 @@ def shuffled_bytes(rows: DataFrame) -> int:
     return _total(rows, "dataSize")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query, and return how many rows all its shuffles move."""
+    return _total(rows, "shuffleRecordsWritten")
+
+
 def _total(rows: DataFrame, metric: str) -> int:
     def below(node) -> int:
         own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
