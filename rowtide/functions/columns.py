@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+_DIGEST_BYTES = 32
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or backticks."""
@@ -51,6 +53,12 @@ def differing_fields(left: Column, right: Column, names: Sequence[str]) -> Colum
     return F.array_compact(F.array(*marks)).cast("array<string>")
 
 
+def digest_if_long(name: str) -> Column:
+    """For tests of equality, a text's SHA-256 digest, or its own bytes if they are fewer than any digest's."""
+    value = F.col(quoted(name)).cast("binary")
+    return F.when(F.length(value) < _DIGEST_BYTES, value).otherwise(F.unhex(F.sha2(value, 8 * _DIGEST_BYTES)))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact over the whole bigint range."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")

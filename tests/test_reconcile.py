@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
 from rowtide import ChangeLog
@@ -48,3 +50,31 @@ def test_the_values_of_differing_rows_are_not_shuffled_again(spark, shuffled_joi
         for copy in (table.drop("amount").selectExpr("*", f"{n} AS amount", "1L AS row_version") for n in (0, 1))
     )
     assert same < different < 1.25 * same
+
+
+def test_longer_texts_take_no_more_shuffle(spark, shuffled_joins):
+    def shuffled(length: int) -> int:
+        table = spark.range(100).selectExpr("id", f"rpad(string(id), {length}, '.') AS note")
+        return shuffled_bytes(reconcile(table.selectExpr("*", "1L AS row_version"), log_of(spark, []), table, SYNCED))
+
+    assert shuffled(10_000) == shuffled(40)
+
+
+def test_texts_of_any_length_compare_exactly(spark):
+    ends = ["", " ", "e", "E", "\u00e9", "e\u0301"]
+    texts = [None, *("x" * length + end for length in (0, 30, 31, 32, 5000) for end in ends)]
+    pairs = [(number, *pair) for number, pair in enumerate(product(texts, texts))]
+    rows = spark.createDataFrame(pairs, "id bigint, one string, other string")
+    table, copy = rows.selectExpr("id", "one AS note"), rows.selectExpr("id", "other AS note", "1L AS row_version")
+    expected = [(number, "different", ["note"], False) for number, one, other in pairs if one != other]
+    assert findings_of(reconcile(copy, log_of(spark, []), table, SYNCED)) == sorted(expected, key=repr)
+
+
+def test_collations_and_casts_decide_equality_and_no_text_passes_for_its_digest(spark):
+    table = spark.range(1).selectExpr(
+        "id", "collate(repeat('a', 50), 'UTF8_LCASE') AS name", "'007' AS code", "repeat('a', 50) AS note"
+    )
+    copy = table.selectExpr(
+        "id", "upper(name) AS name", "7 AS code", "string(unhex(sha2(note, 256))) AS note", "1L AS row_version"
+    )
+    assert findings_of(reconcile(copy, log_of(spark, []), table, SYNCED)) == [(0, "different", ["note"], False)]
