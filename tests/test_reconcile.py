@@ -44,11 +44,10 @@ def test_null_keys_match_nothing_and_repeated_keys_are_compared_in_pairs(spark):
 
 
 def test_the_values_of_differing_rows_are_not_shuffled_again(spark, shuffled_joins):
-    table = spark.range(500).selectExpr("id", "0 AS amount", *[f"id + {n} AS value{n}" for n in range(40)])
-    same, different = (
-        shuffled_bytes(reconcile(copy, log_of(spark, []), table, SYNCED))
-        for copy in (table.drop("amount").selectExpr("*", f"{n} AS amount", "1L AS row_version") for n in (0, 1))
-    )
+    # If the sides differed only in constants, Spark would let them share one shuffle.
+    table = spark.range(500).selectExpr("id", "id AS amount", *[f"id + {n} AS value{n}" for n in range(40)])
+    copies = [table.drop("amount").selectExpr("*", f"id + {n} AS amount", "id AS row_version") for n in (0, 1)]
+    same, different = (shuffled_bytes(reconcile(copy, log_of(spark, []), table, SYNCED)) for copy in copies)
     assert same < different < 1.25 * same
 
 
@@ -78,3 +77,10 @@ def test_collations_and_casts_decide_equality_and_no_text_passes_for_its_digest(
         "id", "upper(name) AS name", "7 AS code", "string(unhex(sha2(note, 256))) AS note", "1L AS row_version"
     )
     assert findings_of(reconcile(copy, log_of(spark, []), table, SYNCED)) == [(0, "different", ["note"], False)]
+
+
+def test_equal_rows_take_no_more_shuffle_than_their_plain_columns(spark, shuffled_joins):
+    table = spark.range(100).selectExpr("id * 2 AS id", "id AS amount")
+    copy = table.selectExpr("*", "id AS row_version")
+    audit = reconcile(copy.selectExpr("*", "id AS own_column"), log_of(spark, []), table, SYNCED)
+    assert shuffled_bytes(audit) == sum(shuffled_bytes(rows.repartition("id")) for rows in (table, copy))
